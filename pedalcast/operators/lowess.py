@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from pedalcast.schemas import schema
-from pedalcast.session import materialize, task_count
+from pedalcast.session import materialize, no_rows, task_count
 
 SPAN = 2 / 3
 REFITS = 3
@@ -50,7 +50,7 @@ def smooth_rows(rows: DataFrame, x: str, y: str, anchors: int = ANCHORS, span: f
     points = materialize(rows.select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")).dropna())
     low, high, quartiles = points.agg(F.min("x"), F.max("x"), F.percentile_approx("x", [0.25, 0.5, 0.75], 100)).first()
     if low == high:
-        return rows.sparkSession.createDataFrame([], result)
+        return no_rows(rows.sparkSession, result)
 
     centre, scale = quartiles[1], (quartiles[2] - quartiles[0]) or (high - low) / X_COLUMNS
     width = float(np.arcsinh((high - centre) / scale) - np.arcsinh((low - centre) / scale)) / X_COLUMNS

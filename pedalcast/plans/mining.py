@@ -13,7 +13,7 @@ from pedalcast.operators.selection import PLACES, apply_selections, with_chosen_
 from pedalcast.periods import STUDY_WINDOW, Period
 from pedalcast.plans.building import current_gold, outputs_with_gold
 from pedalcast.schemas import ANALYZED, DAILY_KEY, MEASURES, require_measures
-from pedalcast.session import run_together
+from pedalcast.session import no_rows, run_together
 from pedalcast.sources.inputs import open_inputs
 from pedalcast.sources.outputs import Outputs
 
@@ -100,7 +100,9 @@ def pca_scatter_sample(spark: SparkSession, data_dir: str, window: Period = STUD
     """A weighted sample of the analyzed rows that is small enough to plot and keeps rare groups visible."""
     labelled = current_analysis(spark, data_dir, window, *DAILY_KEY).labelled()
     identity = [*DAILY_KEY, "amount", *MEASURES]
-    return stratified_sample(labelled, PLOTTED_PER_GROUP, ["cluster_label", "anomaly_flag"], identity).drop(*MEASURES)
+    group = ["cluster_label", "anomaly_flag"]
+    sample = stratified_sample(labelled, PLOTTED_PER_GROUP, group, identity)
+    return sample.select(*DAILY_KEY, "amount", "pca1", "pca2", *group, "weight")
 
 
 def publish_profile(outputs: Outputs, clean: DataFrame) -> DataFrame:
@@ -126,7 +128,7 @@ def publish_analysis(outputs: Outputs) -> DataFrame:
 def stored_analyzed(outputs: Outputs) -> DataFrame:
     """The analyzed table with checked types; no rows if it has not been built."""
     if not outputs.analyzed.exists():
-        return outputs.spark.createDataFrame([], ANALYZED)
+        return no_rows(outputs.spark, ANALYZED)
     return coerce_types(outputs.analyzed.read())
 
 

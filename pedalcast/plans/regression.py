@@ -12,7 +12,7 @@ from pedalcast.operators.gold import daily_counts
 from pedalcast.periods import STUDY_HOLDOUT, STUDY_WINDOW, Holdout, Period
 from pedalcast.plans.building import current_gold, gold_after, outputs_with_gold
 from pedalcast.schemas import DAILY_KEY, METRICS, require_columns
-from pedalcast.session import materialize
+from pedalcast.session import materialize, no_rows
 from pedalcast.sources.inputs import open_inputs
 from pedalcast.sources.outputs import Outputs
 
@@ -121,7 +121,7 @@ def publish_metrics(
 def stored_metrics(outputs: Outputs) -> DataFrame:
     """The metrics report, whose header may have any case and order. No rows if there is no report."""
     if not outputs.model_metrics.exists():
-        return outputs.spark.createDataFrame([], METRICS)
+        return no_rows(outputs.spark, METRICS)
     report = outputs.model_metrics.read()
     report = report.toDF(*(name.lower() for name in report.columns))
     require_columns(report, METRICS.names)

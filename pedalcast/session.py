@@ -8,6 +8,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
@@ -46,6 +47,11 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Count the rows of `table` and hint a broadcast if they are few; larger tables join by shuffle."""
     return F.broadcast(table) if table.count() <= max_rows else table

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from pedalcast.functions.calendar import year_month
 from pedalcast.notices import NoInput
+from pedalcast.session import no_rows
 from pedalcast.sources.folders import Folder
 
 # RFC 4180 quoting without trimming, so that any text survives being written and read.
@@ -47,7 +48,7 @@ class StoredTable(ABC):
 
     def read_or_empty(self, schema: StructType) -> DataFrame:
         """The table, or no rows if it has never been written."""
-        return self.read(schema) if self.exists() else self.spark.createDataFrame([], schema).limit(0)
+        return self.read(schema) if self.exists() else no_rows(self.spark, schema)
 
     def current_path(self) -> str:
         """The folder of the last complete write."""
@@ -132,9 +133,8 @@ class MonthlyTable(StoredTable):
         """The rows of some months; the files of other months are not even listed."""
         stored = self._month_paths()
         paths = [stored[month] for month in months if month in stored]
-        if not paths:
-            return (self.read() if schema is None else self.spark.createDataFrame([], schema)).limit(0)
-        return self._reader(schema).parquet(*paths)
+        schema = schema or self.read().schema
+        return self._reader(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
     def replace_months(self, rows: DataFrame, months: Iterable[str], label: str = "update") -> None:
         """Make `rows` the whole content of `months`, all at once. A month without rows becomes empty."""

@@ -1,5 +1,7 @@
 """Folders in which Parquet files keep arriving, read as streams with declared schemas."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -7,23 +9,27 @@ from pedalcast.operators.cleaning import nans_to_nulls
 from pedalcast.schemas import DELIVERED_COUNTS, DELIVERED_SITE_WEATHER, LINES
 
 
-def count_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Arriving interval counts with their `file_name`."""
-    return _feed(spark, folder, DELIVERED_COUNTS, files_per_batch)
-
+@dataclass(frozen=True)
+class Feed:
+    """A folder to follow, with its subfolders, and the most files to take in per batch."""
 
-def site_weather_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Arriving hourly site weather with its `file_name`."""
-    return _feed(spark, folder, DELIVERED_SITE_WEATHER, files_per_batch)
+    folder: str
+    files_per_batch: int | None = None
 
+    def of_counts(self, spark: SparkSession) -> DataFrame:
+        """Interval counts with their `file_name`."""
+        return self._read(spark, DELIVERED_COUNTS)
 
-def line_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Arriving unparsed lines."""
-    return _feed(spark, folder, LINES, files_per_batch)
+    def of_site_weather(self, spark: SparkSession) -> DataFrame:
+        """Hourly site weather with its `file_name`."""
+        return self._read(spark, DELIVERED_SITE_WEATHER)
 
+    def of_lines(self, spark: SparkSession) -> DataFrame:
+        """Unparsed lines."""
+        return self._read(spark, LINES)
 
-def _feed(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return nans_to_nulls(reader.parquet(folder))
+    def _read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+        if self.files_per_batch is not None:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        return nans_to_nulls(reader.parquet(self.folder))

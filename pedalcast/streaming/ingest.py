@@ -14,10 +14,10 @@ class CountIngest:
     Each table has its own file sink, whose commit log lets it resume without losing or doubling a line.
     """
 
-    def __init__(self, lines: DataFrame, folder: str):
+    def __init__(self, lines: DataFrame, folder: Folder):
         checked = check_count_lines(lines)
         self._streams = {"intervals": accepted_lines(checked), "quarantine": rejected_lines(checked)}
-        self._folder = Folder(lines.sparkSession, folder)
+        self._folder = folder
 
     def start(self, every: str | None = None) -> list[StreamingQuery]:
         """Start or resume both streams, to run `every` interval or until they have caught up."""
@@ -30,9 +30,9 @@ class CountIngest:
             for name, rows in self._streams.items()
         ]
 
-    def catch_up(self) -> DataFrame:
-        """Take in everything that has arrived and return the valid intervals."""
-        for query in self.start():
+    def run(self, every: str | None = None) -> DataFrame:
+        """Start both streams, wait until they end and return the valid intervals."""
+        for query in self.start(every):
             query.awaitTermination()
         return self.read("intervals")
 

@@ -1,6 +1,6 @@
 """The tables that are kept current from streaming counts. Each equals its batch counterpart at all times.
 
-Every function takes streams from `feeds` and a folder, and returns `RunningTotals` that are yet to be started.
+Every function takes streaming DataFrames and a folder, and returns `RunningTotals` that are yet to be started.
 """
 
 from pyspark.sql import DataFrame
@@ -15,12 +15,13 @@ from pedalcast.operators.nearest import assign_cell
 from pedalcast.periods import STUDY_WINDOW, Period
 from pedalcast.schemas import DAILY_KEY, MEASURES
 from pedalcast.session import materialize
+from pedalcast.sources.folders import Folder
 from pedalcast.sources.inputs import Inputs
 from pedalcast.sources.weather_files import with_site_from_file
 from pedalcast.streaming.running_totals import RunningTotals
 
 
-def live_daily_counts(counts: DataFrame, folder: str) -> RunningTotals:
+def daily_counts(counts: DataFrame, folder: Folder) -> RunningTotals:
     """Cyclists, intervals and intervals without an amount per site, direction and day."""
     terms = dated_cyclists(counts).select(
         *DAILY_KEY, "amount", F.lit(1).alias("intervals"), F.isnull("amount").cast("int").alias("missing_intervals")
@@ -28,14 +29,14 @@ def live_daily_counts(counts: DataFrame, folder: str) -> RunningTotals:
     return RunningTotals(terms, folder, DAILY_KEY, "date")
 
 
-def live_gold(counts: DataFrame, inputs: Inputs, folder: str, window: Period = STUDY_WINDOW) -> RunningTotals:
+def gold(counts: DataFrame, inputs: Inputs, folder: Folder, window: Period = STUDY_WINDOW) -> RunningTotals:
     """Gold, from streaming counts and the standing registers and weather of `inputs`."""
     terms = dated_cyclists(counts.where(delivered_in(window))).select(*DAILY_KEY, "amount")
     standing = _standing_tables(inputs, inputs.grid_weather().where(window.covers("day")))
     return RunningTotals(terms, folder, DAILY_KEY, "date", lambda totals: gold_rows(totals, *standing))
 
 
-def live_district_traffic(counts: DataFrame, sites: DataFrame, folder: str) -> RunningTotals:
+def district_traffic(counts: DataFrame, sites: DataFrame, folder: Folder) -> RunningTotals:
     """Cyclists and the exact number of active stations per district and day."""
     placed = sites.where(F.isnotnull("district")).select("site_id", "district", "name_site")
 
@@ -47,14 +48,14 @@ def live_district_traffic(counts: DataFrame, sites: DataFrame, folder: str) -> R
     return RunningTotals(dated_cyclists(counts).select(*key, "amount"), folder, key, "date", per_district)
 
 
-def live_hourly_weather(counts: DataFrame, site_weather: DataFrame, folder: str) -> RunningTotals:
+def hourly_weather(counts: DataFrame, site_weather: DataFrame, folder: Folder) -> RunningTotals:
     """Each site's hourly cyclists beside its own weather, whichever of the two streams delivers first."""
     terms = hourly.hourly_terms(counts, with_site_from_file(site_weather.where(file_matches(SITE_WEATHER_FILES))))
     return RunningTotals(terms, folder, hourly.HOUR_KEY, "hour_ts", hourly.hours_from_sums)
 
 
-def live_anomaly_flags(
-    counts: DataFrame, inputs: Inputs, model: AnalysisModel, folder: str, window: Period = STUDY_WINDOW
+def anomaly_flags(
+    counts: DataFrame, inputs: Inputs, model: AnalysisModel, folder: Folder, window: Period = STUDY_WINDOW
 ) -> RunningTotals:
     """The clean days after the window, labelled by a model fitted on it. A late row relabels its day."""
     terms = dated_cyclists(counts).where(F.col("date") > window.end).select(*DAILY_KEY, "amount")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pedalcast.operators.gold import sum_by
-from pedalcast.session import materialize
+from pedalcast.session import materialize, no_rows
 from pedalcast.sources.folders import Folder
 from pedalcast.sources.stored import MonthlyTable
 
@@ -32,13 +32,12 @@ class RunningTotals:
     def __init__(
         self,
         terms: DataFrame,
-        folder: str,
+        folder: Folder,
         key: Sequence[str],
         dated_by: str,
         view: Callable[[DataFrame], DataFrame] | None = None,
     ):
-        self._terms, self._key, self._view = terms, key, view
-        self._folder = Folder(terms.sparkSession, folder)
+        self._terms, self._folder, self._key, self._view = terms, folder, key, view
         self._schema = sum_by(terms, key).schema
         self.totals = MonthlyTable(self._folder / "totals", dated_by)
         self.published = self.totals if view is None else MonthlyTable(self._folder / "published", dated_by)
@@ -47,20 +46,15 @@ class RunningTotals:
         """Start or resume the stream, to run `every` interval such as "1 minute", or until it has caught up."""
         return start_stream(self._terms.writeStream.foreachBatch(self._add), self._folder / "checkpoint", every)
 
-    def catch_up(self) -> DataFrame:
-        """Take in everything that has arrived and return the table."""
-        self.start().awaitTermination()
+    def run(self, every: str | None = None) -> DataFrame:
+        """Start the stream, wait until it ends and return the table."""
+        self.start(every).awaitTermination()
         return self.read()
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
-        if self.published.exists():
-            return self.published.read(self._published_schema())
-        return self._folder.spark.createDataFrame([], self._published_schema())
-
-    def _published_schema(self):
-        no_totals = self.totals.read_months([], self._schema)
-        return self._schema if self._view is None else self._view(no_totals).schema
+        nothing = no_rows(self._folder.spark, self._schema)
+        return self.published.read_or_empty((nothing if self._view is None else self._view(nothing)).schema)
 
     def _add(self, batch: DataFrame, batch_id: int) -> None:
         sums = materialize(sum_by(batch, self._key))
