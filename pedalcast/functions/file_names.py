@@ -33,7 +33,7 @@ def file_matches(pattern: str) -> Column:
 
 def delivered_in(period: Period) -> Column:
     """Whether the row came in the count file of one of the period's months, whatever its own time."""
-    return F.col("file_name").isin([count_file(month) for month in period.months()])
+    return F.expr(f"file_name IN ({', '.join(repr(count_file(month)) for month in period.months())})")
 
 
 def source_month() -> Column:

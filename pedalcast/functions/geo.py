@@ -1,23 +1,21 @@
 """The Web Mercator projection (EPSG:3857)."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EARTH_RADIUS_M = 6378137.0
+EARTH_RADIUS_M = 6378137
 
 
 def is_projectable(longitude: str, latitude: str) -> Column:
     """Whether a position in degrees has a place on the map. Nulls, NaN and the poles do not."""
-    return (F.abs(longitude) <= 180) & (F.abs(latitude) < 90)
+    return F.expr(f"abs({longitude}) <= 180 AND abs({latitude}) < 90")
 
 
 def mercator_x(longitude: str) -> Column:
     """Metres east of the prime meridian."""
-    return F.radians(longitude) * EARTH_RADIUS_M
+    return F.expr(f"{EARTH_RADIUS_M} * radians({longitude})")
 
 
 def mercator_y(latitude: str) -> Column:
     """Metres north of the equator."""
-    return F.log(F.tan(F.radians(latitude) / 2 + math.pi / 4)) * EARTH_RADIUS_M
+    return F.expr(f"{EARTH_RADIUS_M} * ln(tan(pi() / 4 + radians({latitude}) / 2))")

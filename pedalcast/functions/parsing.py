@@ -13,11 +13,6 @@ TIMESTAMP = r"^(?!0000)\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?\z"
 QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 
 
-def nan_to_null(value: Column | str) -> Column:
-    """`value`, with NaN replaced by null."""
-    return F.nanvl(value, F.lit(None))
-
-
 def parse_value(text: Column, kind: DataType) -> Column:
     """Read `text` as a value of type `kind`. Empty text and NaN are null; integers may end in `.0`."""
     if isinstance(kind, StringType):

@@ -88,7 +88,8 @@ class Analysis:
     def sample(self) -> np.ndarray:
         """A uniform sample of standardized rows that has room for a separate draw for every isolation tree."""
         features = self.scaling.columns
-        drawn = uniform_sample(self.rows.select(features), TREES * ROWS_PER_TREE).toArrow().sort_by("draw")
+        sample = uniform_sample(self.rows.select(features), TREES * ROWS_PER_TREE, self.scaling.row_count)
+        drawn = sample.toArrow().sort_by("draw")
         raw = np.column_stack([drawn[name].to_numpy().astype(float) for name in features])
         return (raw - self.scaling.mean) / self.scaling.scale
 

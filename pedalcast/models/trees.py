@@ -18,7 +18,7 @@ def bin_edges(bins: int = BINS) -> np.ndarray:
 def descend(features: np.ndarray, node: np.ndarray, feature_at: np.ndarray, threshold_at: np.ndarray) -> np.ndarray:
     """Move each row of `features` one level down. The root is node 1, and node n has children 2n and 2n + 1."""
     values = features.ravel().take(np.arange(0, features.size, features.shape[1]) + feature_at.take(node))
-    return 2 * node + (values > threshold_at.take(node))
+    return node + node + (values > threshold_at.take(node))
 
 
 def sum_of_leaves(features: np.ndarray, feature_at: np.ndarray, threshold_at: np.ndarray, leaves: np.ndarray):

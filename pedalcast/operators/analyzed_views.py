@@ -10,6 +10,7 @@ from pedalcast.operators.ranking import top_rows
 from pedalcast.schemas import require_columns
 
 TOP_ANOMALIES = 25
+TIE_BREAKERS = ("date", "site_id", "direction", "weather_value", "cluster_label")
 
 
 def with_display_labels(analyzed: DataFrame) -> DataFrame:
@@ -41,6 +42,6 @@ def anomaly_counts(analyzed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def top_anomalies(analyzed: DataFrame, by: Sequence[str] = (), limit: int = TOP_ANOMALIES) -> DataFrame:
     """The flagged rows with the most cyclists, with their `rank` and `anomaly_label`."""
-    ties = [name for name in ("date", "site_id", "direction", "weather_value", "cluster_label") if name in analyzed.columns]
+    ties = [name for name in TIE_BREAKERS if name in analyzed.columns]
     flagged = analyzed.where(F.col("anomaly_flag") == ANOMALY)
     return top_rows(flagged, limit, [F.desc("amount"), *ties], by).withColumn("anomaly_label", anomaly_label())

@@ -63,9 +63,8 @@ def late_rows(counts: DataFrame) -> DataFrame:
     named = per_file.withColumn("source_month", F.explode(F.array_compact(F.array(source_month()))))
     delivered = F.col("source_month").cast("date")
     lag = 12 * (F.year(delivered) - F.year("month")) + F.month(delivered) - F.month("month")
-    return named.select(
-        "source_month", year_month("month").alias("event_month"), lag.alias("lag_months"), "row_count", "sites", "cyclists"
-    )
+    months = ["source_month", year_month("month").alias("event_month"), lag.alias("lag_months")]
+    return named.select(*months, "row_count", "sites", "cyclists")
 
 
 def stage_totals(stages: Mapping[str, DataFrame]) -> DataFrame:

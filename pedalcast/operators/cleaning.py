@@ -1,19 +1,18 @@
 """Bringing stored tables to the types and the completeness that views and models rely on."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType
+from pyspark.sql.types import NumericType
 
 from pedalcast.functions.calendar import calendar_columns
-from pedalcast.functions.parsing import nan_to_null
-from pedalcast.schemas import available_measures, require_columns, require_measures
+from pedalcast.schemas import MEASURES, quoted, require_columns, require_measures
 
 
 def nans_to_nulls(table: DataFrame) -> DataFrame:
     """Replace NaN by null in every double column, so that "missing" has one spelling."""
-    return table.withColumns({name: nan_to_null(name) for name, kind in table.dtypes if kind == "double"})
+    return _rewrite(table, {name: "nanvl({}, NULL)" for name, kind in table.dtypes if kind == "double"})
 
 
 def coerce_types(table: DataFrame) -> DataFrame:
@@ -21,13 +20,10 @@ def coerce_types(table: DataFrame) -> DataFrame:
 
     Amounts and measures that are not numbers become null.
     """
-    typed = {name: nan_to_null(F.col(name).try_cast("double")) for name in available_measures(table)}
-    if "date" in table.columns:
-        typed["date"] = F.col("date").cast("date")
-    if "amount" in table.columns:
-        integral = isinstance(table.schema["amount"].dataType, IntegralType)
-        typed["amount"] = (F.col("amount") if integral else F.col("amount").try_cast("double")).try_cast("bigint")
-    return table.withColumns(typed)
+    casts = {"date": "date({})", **dict.fromkeys(MEASURES, "nanvl(try_cast({} AS DOUBLE), NULL)")}
+    if ("amount", "bigint") not in table.dtypes:
+        casts["amount"] = "try_cast(try_cast({} AS DOUBLE) AS BIGINT)"
+    return _rewrite(table, casts)
 
 
 def prepare_for_views(gold: DataFrame) -> DataFrame:
@@ -49,3 +45,11 @@ def numeric_columns(table: DataFrame, exclude: Iterable[str] = ()) -> list[str]:
     return [
         field.name for field in table.schema if isinstance(field.dataType, NumericType) and field.name not in excluded
     ]
+
+
+def _rewrite(table: DataFrame, templates: Mapping[str, str]) -> DataFrame:
+    """Replace columns in place by SQL expressions in which {} stands for the column."""
+    if not templates:
+        return table
+    columns = ((quoted(name), templates.get(name, "{}")) for name in table.columns)
+    return table.selectExpr(*(f"{template.format(name)} AS {name}" for name, template in columns))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pedalcast.functions.calendar import day_of
 from pedalcast.operators.nearest import assign_cell
-from pedalcast.schemas import DAILY_KEY, DIRECTIONS, MEASURES
+from pedalcast.schemas import DAILY_KEY, MEASURES, quoted
 
 # The value of `type` that marks cyclists.
 CYCLISTS = "FIETSERS"
@@ -35,7 +35,7 @@ def only_cyclists(counts: DataFrame) -> DataFrame:
 
 def dated_cyclists(counts: DataFrame) -> DataFrame:
     """The cyclist rows that have a site, a direction and a start, with the `date` on which they start."""
-    keyed = only_cyclists(counts).where(F.isnotnull("site_id") & F.isnotnull("direction") & F.isnotnull("start_ts"))
+    keyed = only_cyclists(counts).where("site_id IS NOT NULL AND direction IS NOT NULL AND start_ts IS NOT NULL")
     return keyed.withColumn("date", day_of("start_ts"))
 
 
@@ -46,7 +46,7 @@ def daily_counts(counts: DataFrame) -> DataFrame:
 
 def join_directions(rows: DataFrame, directions: DataFrame) -> DataFrame:
     """Add `direction_name`."""
-    return _look_up(rows, directions.select(DIRECTIONS.names), ["site_id", "direction"])
+    return _look_up(rows, directions, ["site_id", "direction"])
 
 
 def join_sites(rows: DataFrame, sites: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def join_sites(rows: DataFrame, sites: DataFrame) -> DataFrame:
 
 def join_weather(rows: DataFrame, weather: DataFrame) -> DataFrame:
     """Add the measures of each row's own cell and date. Gaps in the weather are not filled."""
-    return _look_up(rows, weather.select("pixel_id", F.col("day").alias("date"), *MEASURES), ["pixel_id", "date"])
+    return _look_up(rows, weather.selectExpr("pixel_id", "day AS date", *MEASURES), ["pixel_id", "date"])
 
 
 def describe_counts(rows: DataFrame, directions: DataFrame, sites: DataFrame) -> DataFrame:
@@ -77,4 +77,4 @@ def gold_rows(totals: DataFrame, directions: DataFrame, located_sites: DataFrame
 
 def _look_up(rows: DataFrame, register: DataFrame, key: list[str]) -> DataFrame:
     added = [name for name in register.columns if name not in key]
-    return rows.join(register, key, "left").select(*rows.columns, *added)
+    return rows.join(register, key, "left").selectExpr(*map(quoted, [*rows.columns, *added]))

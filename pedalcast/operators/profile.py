@@ -1,16 +1,15 @@
 """Descriptive statistics, with quantiles that are exact at any size or approximate in one pass."""
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from pedalcast.session import materialize
-
 QUARTILES = {"25%": 0.25, "50%": 0.5, "75%": 0.75}
 HISTOGRAM_BINS = 4096
 # Sketch size for a rank error of 1 / 2000.
@@ -59,8 +58,11 @@ def exact_quantiles(
 
 
 def describe(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Eight rows: count, mean, sample standard deviation, minimum, exact quartiles and maximum."""
-    values = materialize(table.select(*(F.col(name).cast("double") for name in columns)))
+    """Eight rows: count, mean, sample standard deviation, minimum, exact quartiles and maximum.
+
+    The table is scanned several times.
+    """
+    values = table.select(*(F.col(name).cast("double") for name in columns))
     aggregates = {"count": F.count, "mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
     moments = values.agg(*(F.array(*(of(name) for of in aggregates.values())).alias(name) for name in columns)).first()
     quartiles = exact_quantiles(values, columns, list(QUARTILES.values()))
@@ -89,7 +91,7 @@ def approximate_quartiles(table: DataFrame, columns: Sequence[str]) -> DataFrame
     )
 
 
-def _extent(name: str):
+def _extent(name: str) -> Column:
     finite = f"FILTER (WHERE abs({name}) < double('inf'))"
     return F.expr(
         f"struct(count({name}) AS size, count_if({name} = double('-inf')) AS below, count({name}) {finite} AS finite,"
@@ -97,7 +99,7 @@ def _extent(name: str):
     )
 
 
-def _first_search(name: str, extent, rank: int) -> _Search:
+def _first_search(name: str, extent: Row, rank: int) -> _Search:
     """Infinite values cannot be binned, so the ranks that they hold are settled at once."""
     if extent.below <= rank < extent.below + extent.finite:
         return _Search(name, extent.low, extent.high, rank - extent.below)
@@ -108,20 +110,25 @@ def _first_search(name: str, extent, rank: int) -> _Search:
 def _narrow(values: DataFrame, searches: list[_Search], bins: int) -> list[_Search]:
     """One pass for all searches. What comes back is bounded by `bins` rows per distinct range."""
     ranges = list(dict.fromkeys((search.column, search.low, search.high) for search in searches))
-    cases = ", ".join(f"{at}, {name}, {low!r}D, {high!r}D" for at, (name, low, high) in enumerate(ranges))
+    # The ranges of one column are bins of the previous pass, so a value lies in at most one.
+    cases = defaultdict(list)
+    for at, (name, low, high) in enumerate(ranges):
+        position = f"{at * (bins + 1)} + floor(({name} - {low!r}D) / {high - low!r}D * {bins})"
+        cases[name].append(f"WHEN {name} BETWEEN {low!r}D AND {high!r}D THEN {position}")
+    cells = ", ".join(f"CASE {' '.join(whens)} END, {name}" for name, whens in cases.items())
     histograms = (
-        values.selectExpr(f"stack({len(ranges)}, {cases}) AS (range, value, low, high)")
-        .where("value BETWEEN low AND high")
-        .groupBy("range", F.expr(f"floor((value - low) / (high - low) * {bins}) AS bin"))
+        values.selectExpr(f"stack({len(cases)}, {cells}) AS (cell, value)")
+        .where(F.isnotnull("cell"))
+        .groupBy("cell")
         .agg(F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
         .toArrow()
-        .sort_by("bin")
+        .sort_by("cell")
     )
-    of_range, size, low, high = (histograms[name].to_numpy() for name in ("range", "size", "low", "high"))
+    cell, size, low, high = (histograms[name].to_numpy() for name in ("cell", "size", "low", "high"))
 
     narrowed = []
     for search in searches:
-        own = np.flatnonzero(of_range == ranges.index((search.column, search.low, search.high)))
+        own = np.flatnonzero(cell // (bins + 1) == ranges.index((search.column, search.low, search.high)))
         before = np.cumsum(size[own]) - size[own]
         found = np.searchsorted(before, search.rank, side="right") - 1
         row = own[found]

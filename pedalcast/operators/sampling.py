@@ -1,4 +1,9 @@
-"""Samples of an exact size that do not depend on how the rows are partitioned or ordered."""
+"""Samples of an exact size that do not depend on how the rows are partitioned or ordered.
+
+Every row waits an exponential time that is hashed from its values, and the earliest rows are drawn.
+Identical rows would share a hash, so k copies are folded into one row whose waits follow the order
+statistics of k draws: gaps of Exp(1) / k, Exp(1) / (k - 1), and so on.
+"""
 
 from collections.abc import Sequence
 
@@ -6,37 +11,50 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalcast.operators.ranking import top_rows
+from pedalcast.session import broadcast_if_small, materialize
 
 SEED = 42
 
 
-def uniform_sample(
-    rows: DataFrame, size: int, by: Sequence[str] = (), identity: Sequence[str] | None = None, seed: int = SEED
+def uniform_sample(rows: DataFrame, size: int, row_count: int, seed: int = SEED) -> DataFrame:
+    """Up to `size` of the `row_count` rows, drawn uniformly without replacement and numbered by `draw`."""
+    folded = _fold(rows).withColumn("population", F.lit(row_count))
+    return _draw(folded, size, (), rows.columns, seed).select(*rows.columns, "draw")
+
+
+def stratified_sample(
+    rows: DataFrame, size: int, by: Sequence[str], identity: Sequence[str] | None = None, seed: int = SEED
 ) -> DataFrame:
-    """Draw min(`size`, n) rows from each group, uniformly and without replacement, numbered by `draw`.
+    """Up to `size` rows of each group, each with the `weight` in rows that it stands for.
 
-    Every row waits an exponential time that is hashed from its `identity` columns (all, by default), and
-    the earliest are drawn. Identical rows would share a hash, so k copies are folded into one row whose
-    waits follow the order statistics of k draws: gaps of Exp(1) / k, Exp(1) / (k - 1), and so on.
+    `identity` names the columns to hash, if the others follow from them and may carry float error.
     """
+    populations = broadcast_if_small(materialize(rows.groupBy(*by).agg(F.count("*").alias("population"))))
+    drawn = _draw(_fold(rows).join(populations, list(by)), size, by, identity or rows.columns, seed)
+    return drawn.select(*rows.columns, F.greatest(F.col("population") / size, F.lit(1.0)).alias("weight"))
+
+
+def _fold(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+
+def _draw(folded: DataFrame, size: int, by: Sequence[str], identity: Sequence[str], seed: int) -> DataFrame:
+    """Only a few more than `size` rows per group are ranked; the others wait too long to have a chance."""
 
     def gap(copy: Column) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), copy, *(identity or rows.columns)), 11)
+        bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), copy, *identity), 11)
         return -F.log((bits + 1) / 2.0**53) / (F.col("copies") - copy)
 
-    folded = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")).withColumn("first_wait", gap(F.lit(0)))
-    # A row whose first copy is not among the earliest `size` firsts cannot have any copy drawn.
-    candidates = top_rows(folded, size, ["first_wait", *rows.columns], by, name="candidate")
-    last_copy = F.least("copies", F.lit(size)).cast("int") - 1
-    waits = candidates.withColumn("copy", F.explode(F.sequence(F.lit(0), last_copy))).withColumn(
-        "wait", F.sum(gap(F.col("copy"))).over(Window.partitionBy(*by, "candidate").orderBy("copy"))
+    share = F.try_divide(_almost_surely_at_most(F.lit(size)), "population")
+    early_copies = F.least("copies", _almost_surely_at_most(F.col("copies") * share)).cast("int")
+    waits = (
+        folded.where(-F.expm1(-gap(F.lit(0))) <= share)
+        .withColumn("copy", F.explode(F.sequence(F.lit(0), early_copies - 1)))
+        .withColumn("wait", F.sum(gap(F.col("copy"))).over(Window.partitionBy(*folded.columns).orderBy("copy")))
     )
-    return top_rows(waits, size, ["wait", "candidate", "copy"], by, name="draw").select(*rows.columns, "draw")
+    return top_rows(waits, size, ["wait"], by, name="draw")
 
 
-def stratified_sample(
-    rows: DataFrame, size: int, by: Sequence[str], identity: Sequence[str] | None = None, seed: int = SEED
-) -> DataFrame:
-    """Up to `size` rows of each group, each with the `weight` in rows that it stands for."""
-    weights = rows.groupBy(*by).agg(F.greatest(F.count("*") / size, F.lit(1.0)).alias("weight"))
-    return uniform_sample(rows, size, by, identity, seed).join(weights, list(by)).select(*rows.columns, "weight")
+def _almost_surely_at_most(expected: Column) -> Column:
+    """A count with this mean strays further than this margin less than once in 10^15 times."""
+    return expected + 9 * F.sqrt(expected) + 40

@@ -86,5 +86,7 @@ def store_daily(outputs: Outputs, counts: DataFrame, directions: DataFrame, site
     return outputs.daily.write(describe_counts(daily_counts(counts), directions, sites))
 
 
-def store_gold(outputs: Outputs, daily: DataFrame, sites: DataFrame, pixels: DataFrame, weather: DataFrame) -> DataFrame:
+def store_gold(
+    outputs: Outputs, daily: DataFrame, sites: DataFrame, pixels: DataFrame, weather: DataFrame
+) -> DataFrame:
     return outputs.gold.write(join_weather(attach_pixel(daily, sites, pixels), weather))

@@ -13,7 +13,7 @@ from pedalcast.operators.selection import PLACES, apply_selections, with_chosen_
 from pedalcast.periods import STUDY_WINDOW, Period
 from pedalcast.plans.building import current_gold, outputs_with_gold
 from pedalcast.schemas import ANALYZED, DAILY_KEY, MEASURES, require_measures
-from pedalcast.session import no_rows, run_together
+from pedalcast.session import materialize, no_rows, run_together
 from pedalcast.sources.inputs import open_inputs
 from pedalcast.sources.outputs import Outputs
 
@@ -25,7 +25,8 @@ def descriptive_statistics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, window: Period = STUDY_WINDOW
 ) -> DataFrame:
     """Store the count, mean, spread and exact quartiles of cyclists, weather and the weekend flag."""
-    return publish_profile(Outputs(spark, output_dir), clean_rows(current_gold(spark, data_dir, window)))
+    clean = materialize(clean_rows(current_gold(spark, data_dir, window)).select("date", "amount", *MEASURES))
+    return publish_profile(Outputs(spark, output_dir), clean)
 
 
 def approx_profile_quartiles(spark: SparkSession, data_dir: str, window: Period = STUDY_WINDOW) -> DataFrame:

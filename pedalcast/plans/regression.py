@@ -131,7 +131,8 @@ def stored_metrics(outputs: Outputs) -> DataFrame:
 def store_ridge_models(outputs: Outputs, gold: DataFrame, holdout: Holdout = STUDY_HOLDOUT) -> DataFrame:
     """Store one row per eligible district with its ridge model, its weekday encoding and its scaling."""
     design, encodings = prepare_design(gold, holdout)
-    return outputs.ridge_models.write(linear.fit_least_squares(design, linear.RIDGE_PENALTY).join(encodings, "district"))
+    models = linear.fit_least_squares(design, linear.RIDGE_PENALTY)
+    return outputs.ridge_models.write(models.join(encodings, "district"))
 
 
 def score_with_stored_models(outputs: Outputs, gold: DataFrame) -> DataFrame:

@@ -96,6 +96,11 @@ class MissingColumns(ValueError):
     """A table lacks columns that an operation needs."""
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL text."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def require_columns(table: DataFrame, names: Iterable[str]) -> None:
     """Raise `MissingColumns` unless `table` has all of `names`."""
     missing = [name for name in names if name not in table.columns]

@@ -58,12 +58,12 @@ def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> Data
 
 
 def spread(table: DataFrame) -> DataFrame:
-    """Give every core a share of a file scan that precedes heavy work per row.
+    """Give every core a share of a scan that precedes heavy work per row.
 
-    A scan that already has a partition per core, as any large one does, is not shuffled.
+    A scan that already occupies most cores, as any large one does, is not shuffled.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table
+    return table.repartition(cores) if 2 * table.rdd.getNumPartitions() <= cores else table
 
 
 def task_count(spark: SparkSession, per_core: int = 1) -> int:
