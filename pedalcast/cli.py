@@ -42,6 +42,7 @@ JOBS = (
     loading.read_pixel_files,
     loading.read_grid_weather_files,
     loading.export_full_history,
+    building.daily_history,
     building.build_daily,
     building.build_gold,
     building.gold_from_text_files,
@@ -63,6 +64,7 @@ JOBS = (
     dashboard.filter_gold,
     dashboard.filter_options,
     dashboard.selection_kpis,
+    dashboard.selection_station_totals,
     dashboard.selection_weather_trend,
     dashboard.dashboard_rollup,
     dashboard.dashboard_snapshot,
@@ -90,6 +92,7 @@ JOBS = (
     regression.gradient_boosting,
     regression.baseline_metrics,
     regression.ridge_weather_effects,
+    regression.weather_adjusted_growth,
     regression.score_new_days,
     regression.model_comparison,
     regression.model_leaderboard,
@@ -98,9 +101,11 @@ JOBS = (
     mining.approx_profile_quartiles,
     mining.standard_scale,
     mining.kmeans_clusters,
+    mining.cluster_profiles,
     mining.pca_projection,
     mining.pca_explained_variance,
     mining.isolation_anomalies,
+    mining.anomalous_days,
     mining.build_analyzed,
     mining.filter_analyzed,
     mining.cluster_summary,

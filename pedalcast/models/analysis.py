@@ -73,13 +73,12 @@ class AnalysisModel:
 class Analysis:
     """Models of the standardized `features` of complete rows, each fitted when it is first asked for.
 
-    The features are `amount` and the weather measures unless they are named.
+    The features are `amount` and the weather measures unless they are named. The rows are scanned many
+    times, so they should be stored or materialized.
     """
 
     def __init__(self, rows: DataFrame, features: list[str] | None = None, anomaly_share: float = ANOMALY_SHARE):
-        stored = materialize(rows)
-        wide = spread(stored)
-        self.rows = stored if wide is stored else materialize(wide)
+        self.rows = rows
         self.anomaly_share = anomaly_share
         self.scaling = Scaling.fit(self.rows, features or ["amount", *require_measures(rows)])
         self._vectors = self.scaling.vectors(self.rows)
@@ -108,7 +107,8 @@ class Analysis:
     @cached_property
     def scored(self) -> DataFrame:
         """The rows with their isolation `score`."""
-        return materialize(self._with_columns({"score": self.forest.score(self.scaling.z_names)}))
+        z = self.scaling.z_names
+        return materialize(self.scaling.apply(spread(self.rows)).withColumn("score", self.forest.score(z)).drop(*z))
 
     @cached_property
     def threshold(self) -> float:

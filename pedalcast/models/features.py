@@ -9,9 +9,10 @@ from pedalcast.functions.calendar import DAY_NAMES, day_name, is_weekend
 from pedalcast.models.scaling import scaling_aggregates
 from pedalcast.models.vectors import is_finite
 from pedalcast.operators.cleaning import clean_rows
+from pedalcast.operators.joins import broadcast_if_small
 from pedalcast.periods import STUDY_HOLDOUT, Holdout
 from pedalcast.schemas import DAILY_KEY, MEASURES, require_measures
-from pedalcast.session import broadcast_if_small, materialize
+from pedalcast.session import materialize
 
 TRAIN = "train"
 TEST = "test"
@@ -70,7 +71,7 @@ def encode(rows: DataFrame, encodings: DataFrame) -> "Design":
         f"dow_{day.lower()}": f"int(day_of_week = '{day}' AND bit_get(seen_days & (seen_days - 1), {bit}) = 1)"
         for bit, day in enumerate(INDICATED_DAYS, start=1)
     }
-    scores = {f"z_{name}": f"({name} - mean_{name}) / scale_{name}" for name in numbers}
+    scores = {f"z_{name}": f"try_divide({name} - mean_{name}, scale_{name})" for name in numbers}
     features = {**indicators, **scores}
     encoded = rows.join(broadcast_if_small(encodings), "district").selectExpr(
         *ROW_COLUMNS, *(f"{value} AS {name}" for name, value in features.items())

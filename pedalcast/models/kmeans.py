@@ -61,11 +61,12 @@ class Clusters:
 
     def label(self, columns: Sequence[str]) -> Column:
         """The number of the centre nearest to the standardized `columns`."""
-        distances = ", ".join(
+        distances = (
             " + ".join(f"pow({name} - {sql_double(at)}, 2)" for name, at in zip(columns, centre))
             for centre in self.centres
         )
-        return F.expr(f"int(array_position(array({distances}), array_min(array({distances})))) - 1")
+        candidates = (f"struct({distance} AS distance, {label} AS label)" for label, distance in enumerate(distances))
+        return F.expr(f"array_min(array({', '.join(candidates)})).label")
 
 
 def _stand_in(vectors: DataFrame, sample: np.ndarray, row_count: int) -> tuple[np.ndarray, np.ndarray]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pedalcast.functions.labels import ANOMALY, NORMAL, anomaly_label
 from pedalcast.operators.ranking import top_rows
-from pedalcast.schemas import require_columns
+from pedalcast.schemas import require_columns, require_measures
 
 TOP_ANOMALIES = 25
 TIE_BREAKERS = ("date", "site_id", "direction", "weather_value", "cluster_label")
@@ -45,3 +45,15 @@ def top_anomalies(analyzed: DataFrame, by: Sequence[str] = (), limit: int = TOP_
     ties = [name for name in TIE_BREAKERS if name in analyzed.columns]
     flagged = analyzed.where(F.col("anomaly_flag") == ANOMALY)
     return top_rows(flagged, limit, [F.desc("amount"), *ties], by).withColumn("anomaly_label", anomaly_label())
+
+
+def cluster_profiles(analyzed: DataFrame) -> DataFrame:
+    """Each cluster's size and its mean cyclists and weather in their own units, which say what it stands for."""
+    means = (F.avg(name).alias(name) for name in ["amount", *require_measures(analyzed)])
+    return analyzed.groupBy("cluster_label").agg(F.count("*").alias("row_count"), *means)
+
+
+def anomalous_days(analyzed: DataFrame) -> DataFrame:
+    """The dates with flagged rows. A high `share` points to the weather or an event, a low one to a counter."""
+    counted = anomaly_counts(analyzed, ["date"]).where(F.col("anomalies") > 0)
+    return counted.select("date", "row_count", "anomalies", (F.col("anomalies") / F.col("row_count")).alias("share"))

@@ -12,11 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalcast.functions.calendar import day_of
+from pedalcast.operators.joins import look_up, look_up_skewed
 from pedalcast.operators.nearest import assign_cell
-from pedalcast.schemas import DAILY_KEY, MEASURES, quoted
+from pedalcast.schemas import DAILY_KEY, MEASURES
 
 # The value of `type` that marks cyclists.
 CYCLISTS = "FIETSERS"
+DIRECTION_KEY = ("site_id", "direction")
 
 
 def total(column: Column | str = "amount") -> Column:
@@ -44,37 +46,27 @@ def daily_counts(counts: DataFrame) -> DataFrame:
     return dated_cyclists(counts).groupBy(*DAILY_KEY).agg(total().alias("amount"))
 
 
-def join_directions(rows: DataFrame, directions: DataFrame) -> DataFrame:
-    """Add `direction_name`."""
-    return _look_up(rows, directions, ["site_id", "direction"])
+def describe_days(totals: DataFrame, directions: DataFrame, sites: DataFrame) -> DataFrame:
+    """Add the direction's name and the site's attributes to daily totals."""
+    return look_up(look_up(totals, directions, DIRECTION_KEY), sites, ["site_id"])
 
 
-def join_sites(rows: DataFrame, sites: DataFrame) -> DataFrame:
-    """Add the other columns of `sites`."""
-    return _look_up(rows, sites, ["site_id"])
+def describe_intervals(counts: DataFrame, directions: DataFrame, sites: DataFrame) -> DataFrame:
+    """The same for interval counts, of which a single site may hold a large share."""
+    return look_up_skewed(look_up_skewed(counts, directions, DIRECTION_KEY), sites, ["site_id"])
 
 
 def join_weather(rows: DataFrame, weather: DataFrame) -> DataFrame:
     """Add the measures of each row's own cell and date. Gaps in the weather are not filled."""
-    return _look_up(rows, weather.selectExpr("pixel_id", "day AS date", *MEASURES), ["pixel_id", "date"])
-
-
-def describe_counts(rows: DataFrame, directions: DataFrame, sites: DataFrame) -> DataFrame:
-    """Add the direction's name and the site's attributes to counts of any grain."""
-    return join_sites(join_directions(rows, directions), sites)
+    return look_up(rows, weather.selectExpr("pixel_id", "day AS date", *MEASURES), ["pixel_id", "date"])
 
 
 def attach_pixel(daily: DataFrame, sites: DataFrame, pixels: DataFrame) -> DataFrame:
     """Add `pixel_id` to rows that carry coordinates from `sites`. The search runs per site, not per row."""
     location = ["site_id", "longitude", "latitude"]
-    return _look_up(daily, assign_cell(sites.select(location).distinct(), pixels), location)
+    return look_up(daily, assign_cell(sites.select(location).distinct(), pixels), location)
 
 
 def gold_rows(totals: DataFrame, directions: DataFrame, located_sites: DataFrame, weather: DataFrame) -> DataFrame:
     """Gold from daily totals and sites that have been through `assign_cell`."""
-    return join_weather(describe_counts(totals, directions, located_sites), weather)
-
-
-def _look_up(rows: DataFrame, register: DataFrame, key: list[str]) -> DataFrame:
-    added = [name for name in register.columns if name not in key]
-    return rows.join(register, key, "left").selectExpr(*map(quoted, [*rows.columns, *added]))
+    return join_weather(describe_days(totals, directions, located_sites), weather)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalcast.functions.geo import is_projectable, mercator_x, mercator_y
-from pedalcast.session import BROADCAST_ROWS, materialize
+from pedalcast.session import materialize
 
 BROADCAST_CELLS = 20_000
 DISTANCES_AT_ONCE = 250_000
@@ -22,6 +22,7 @@ ROOT_SIDE_M = 2.0**30
 CUTS = 8
 LEVELS = 12
 CENTRES_PER_LEAF = 32
+BROADCAST_SQUARES = 500_000
 
 
 def nearest_cells(sites: DataFrame, pixels: DataFrame, broadcast_cells: int = BROADCAST_CELLS) -> DataFrame:
@@ -128,7 +129,7 @@ def _search_tree(points: DataFrame, cells: DataFrame) -> DataFrame:
             .withColumns({f"square_{axis}": F.floor(F.col(f"child_{axis}") / CUTS) for axis in "xy"})
         )
         frontier = (
-            frontier.join(F.broadcast(children) if count <= BROADCAST_ROWS else children, ["square_x", "square_y"])
+            frontier.join(F.broadcast(children) if count <= BROADCAST_SQUARES else children, ["square_x", "square_y"])
             .withColumn("bound", F.min(_squared_distance()).over(per_point))
             .where(gap_x * gap_x + gap_y * gap_y <= F.col("bound"))
             .select("x", "y", F.col("child_x").alias("square_x"), F.col("child_y").alias("square_y"))

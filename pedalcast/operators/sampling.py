@@ -10,8 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pedalcast.operators.joins import broadcast_if_small
 from pedalcast.operators.ranking import top_rows
-from pedalcast.session import broadcast_if_small, materialize
+from pedalcast.session import materialize
 
 SEED = 42
 

@@ -12,17 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalcast.functions.calendar import day_type
+from pedalcast.operators.joins import BROADCAST_BYTES, look_up_skewed
 from pedalcast.operators.ranking import number_rows
 from pedalcast.periods import Period
 from pedalcast.schemas import require_measures
-from pedalcast.session import BROADCAST_ROWS, materialize
+from pedalcast.session import materialize
 
 ANY = "All"
 # The drill-down from the whole network to one station: level name and column.
 PLACE_LEVELS = {"district": "district", "council": "council", "station": "name_site"}
 PLACES = tuple(PLACE_LEVELS.values())
 FILTERS = (*PLACES, "day_type", "start_date", "end_date")
-SHUFFLE_SALTS = 256
 
 
 @dataclass(frozen=True)
@@ -49,7 +49,7 @@ class Selection:
 
 
 def apply_selections(
-    rows: DataFrame, selections: DataFrame, carry: Sequence[str] = (), broadcast_rows: int = BROADCAST_ROWS
+    rows: DataFrame, selections: DataFrame, carry: Sequence[str] = (), broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
     """One row per saved selection and row that it picks, with `selection_id` and the `carry` columns.
 
@@ -57,50 +57,46 @@ def apply_selections(
     at most eight times, so this is a hash join whose cost does not depend on the number of selections.
     """
     places = [place for place in PLACES if place in rows.columns]
-    shape = sum((_is_on(place).cast("int") * 2**bit for bit, place in enumerate(places)), F.lit(0))
-    wanted = selections.select(
+    shape = " + ".join(["0", *(f"IF({place} <> '{ANY}', {2**bit}, 0)" for bit, place in enumerate(places))])
+    hashes = [f"xxhash64({bit}, {place}) AS hash_{bit}" for bit, place in enumerate(places)]
+    lookup = " ^ ".join(["bigint(shape)", *(f"(hash_{bit} * bit_get(shape, {bit}))" for bit in range(len(places)))])
+    wanted = selections.selectExpr("*", f"{shape} AS shape", *hashes).selectExpr(
         "selection_id",
         *carry,
-        shape.alias("shape"),
-        *(F.when(_is_on(place), F.col(place)).otherwise("").alias(f"wanted_{place}") for place in places),
-        F.when(_is_on("day_type"), F.col("day_type")).alias("wanted_day_type"),
-        F.col("start_date").alias("wanted_start"),
-        F.col("end_date").alias("wanted_end"),
+        f"{lookup} AS lookup",
+        *(f"nullif({name}, '{ANY}') AS wanted_{name}" for name in [*places, "day_type"]),
+        *(f"{name} AS wanted_{name}" for name in ["shape", "start_date", "end_date"]),
     )
-    shapes = dict(wanted.groupBy("shape").count().collect())
-
-    probes = rows.withColumn("shape", F.explode(F.lit(sorted(shapes) or [0]))).withColumns(
-        {
-            f"wanted_{place}": F.when(F.bit_get("shape", F.lit(bit)) == 1, F.col(place)).otherwise("")
-            for bit, place in enumerate(places)
-        }
+    shapes = [row.wanted_shape for row in wanted.select("wanted_shape").distinct().collect()]
+    probes = (
+        rows.selectExpr("*", *hashes)
+        .withColumn("shape", F.explode(F.lit(sorted(shapes) or [0])))
+        .withColumn("lookup", F.expr(lookup))
     )
-    key = ["shape", *(f"wanted_{place}" for place in places)]
-    if sum(shapes.values()) <= broadcast_rows:
-        picked = probes.join(F.broadcast(wanted), key)
-    else:
-        # The shape without place filters gives all rows one key, so a shuffle needs a salt.
-        salted = probes.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(SHUFFLE_SALTS)))
-        every_salt = F.explode(F.sequence(F.lit(0), F.lit(SHUFFLE_SALTS - 1)))
-        picked = salted.join(wanted.withColumn("salt", every_salt), [*key, "salt"])
+    picked = look_up_skewed(probes, wanted, ["lookup"], "inner", broadcast_bytes)
 
+    # The hash only finds candidates; the texts themselves decide.
+    same_places = (f"(wanted_{place} IS NULL OR wanted_{place} = {place})" for place in places)
+    picked = picked.where(" AND ".join(["shape - wanted_shape = 0", *same_places]))
     if "date" in rows.columns:
-        in_range = F.col("date").between(F.col("wanted_start"), F.col("wanted_end"))
-        picked = picked.where(F.isnull("wanted_start") | F.isnull("wanted_end") | in_range)
+        in_range = F.col("date").between(F.col("wanted_start_date"), F.col("wanted_end_date"))
+        picked = picked.where(F.isnull("wanted_start_date") | F.isnull("wanted_end_date") | in_range)
         picked = picked.where(F.isnull("wanted_day_type") | (F.col("wanted_day_type") == day_type("date")))
     return picked.select("selection_id", *carry, *rows.columns)
 
 
-def with_chosen_measure(picked: DataFrame) -> DataFrame:
-    """Add the `weather_variable` that each row's `weather_measure` asks for, and its `weather_value`.
+def chosen_measure(rows: DataFrame) -> Column:
+    """A selection's `weather_measure` if `rows` has that measure, else its first one, normally `temp_max`."""
+    measures = require_measures(rows)
+    return F.when(F.col("weather_measure").isin(measures), F.col("weather_measure")).otherwise(measures[0])
 
-    A name that is not a measure of the table falls back to the first one, normally `temp_max`.
-    """
+
+def with_chosen_measure(picked: DataFrame) -> DataFrame:
+    """Add each row's `chosen_measure` as `weather_variable`, and its `weather_value`."""
     measures = require_measures(picked)
-    asked = F.col("weather_measure")
-    variable = F.when(asked.isin(measures), asked).otherwise(measures[0])
-    value = F.coalesce(*(F.when(F.col("weather_variable") == name, F.col(name)) for name in measures))
-    return picked.withColumn("weather_variable", variable).withColumn("weather_value", value)
+    cases = " ".join(f"WHEN '{name}' THEN {name}" for name in measures)
+    value = F.expr(f"CASE weather_measure {cases} ELSE {measures[0]} END")
+    return picked.withColumns({"weather_variable": chosen_measure(picked), "weather_value": value})
 
 
 def cascading_options(places: DataFrame, selections: DataFrame) -> DataFrame:
@@ -112,7 +108,3 @@ def cascading_options(places: DataFrame, selections: DataFrame) -> DataFrame:
         offered = apply_selections(choices, selections).select("selection_id", F.lit(level).alias("level"), "value")
         options = offered if options is None else options.unionByName(offered)
     return number_rows(options.distinct(), ["value"], by=["selection_id", "level"])
-
-
-def _is_on(column: str) -> Column:
-    return F.isnotnull(column) & (F.col(column) != ANY)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalcast.notices import require_rows
-from pedalcast.operators.gold import attach_pixel, daily_counts, describe_counts, gold_rows, join_weather
+from pedalcast.operators.gold import attach_pixel, daily_counts, describe_days, gold_rows, join_weather
 from pedalcast.operators.nearest import assign_cell
 from pedalcast.periods import STUDY_WINDOW, Period
 from pedalcast.plans import loading
@@ -41,6 +41,11 @@ def outputs_with_gold(spark: SparkSession, data_dir: str, output_dir: str | None
     return outputs
 
 
+def daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cyclists per site, direction and day over all count files, not only those of a study window."""
+    return daily_counts(open_inputs(spark, data_dir).counts())
+
+
 def build_daily(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, window: Period = STUDY_WINDOW
 ) -> DataFrame:
@@ -83,7 +88,7 @@ def window_counts(inputs: Inputs, window: Period) -> DataFrame:
 
 
 def store_daily(outputs: Outputs, counts: DataFrame, directions: DataFrame, sites: DataFrame) -> DataFrame:
-    return outputs.daily.write(describe_counts(daily_counts(counts), directions, sites))
+    return outputs.daily.write(describe_days(daily_counts(counts), directions, sites))
 
 
 def store_gold(

@@ -43,6 +43,7 @@ def _gold(daily: str, weather: str, sites: str = SITES, pixels: str = "FROM grid
 
 WINDOW_COUNTS = f"SELECT * FROM traffic_counts WHERE {IN_WINDOW}"
 DAILY_TOTALS = daily_totals(WINDOW_COUNTS)
+DAILY_HISTORY = daily_totals("FROM traffic_counts")
 DAILY = _daily(DAILY_TOTALS)
 GOLD = _gold(DAILY, f"{GRID_WEATHER} WHERE year(day) IN (2024, 2025)")
 LATER_GOLD = _gold(_daily(daily_totals("FROM traffic_counts WHERE year(start_ts) >= 2026")), GRID_WEATHER)

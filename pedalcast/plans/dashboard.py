@@ -10,9 +10,16 @@ from pedalcast.functions.calendar import day_type
 from pedalcast.notices import log, warn_about
 from pedalcast.operators import panels
 from pedalcast.operators.cleaning import prepare_for_views
-from pedalcast.operators.gold import dated_cyclists
+from pedalcast.operators.gold import dated_cyclists, total
 from pedalcast.operators.lowess import smooth_series
-from pedalcast.operators.selection import FILTERS, PLACES, apply_selections, cascading_options, with_chosen_measure
+from pedalcast.operators.selection import (
+    FILTERS,
+    PLACES,
+    apply_selections,
+    cascading_options,
+    chosen_measure,
+    with_chosen_measure,
+)
 from pedalcast.periods import STUDY_WINDOW, Period
 from pedalcast.plans.building import current_gold, outputs_with_gold
 from pedalcast.schemas import DAILY_KEY, MissingColumns
@@ -22,6 +29,7 @@ from pedalcast.sources.outputs import Outputs
 
 BY = ["selection_id"]
 HEADLINES = ["total_cyclists", "stations", "days", *panels.HEADLINE_MEANS]
+SCATTER_COLUMNS = [*BY, "date", "weather_variable", "amount", "weather_value"]
 
 
 def filter_gold(spark: SparkSession, data_dir: str, window: Period = STUDY_WINDOW) -> DataFrame:
@@ -42,9 +50,15 @@ def selection_kpis(spark: SparkSession, data_dir: str, window: Period = STUDY_WI
     return panels.kpis(_picked_gold(spark, data_dir, window), BY).select(*BY, *HEADLINES)
 
 
+def selection_station_totals(spark: SparkSession, data_dir: str, window: Period = STUDY_WINDOW) -> DataFrame:
+    """The station map of every saved selection."""
+    return panels.station_totals(_picked_gold(spark, data_dir, window), BY)
+
+
 def selection_weather_trend(spark: SparkSession, data_dir: str, window: Period = STUDY_WINDOW) -> DataFrame:
     """Each saved selection's scatter points for its chosen measure, with their smooth trend."""
-    points = _chosen_scatter(current_gold(spark, data_dir, window), open_inputs(spark, data_dir).selections())
+    picked = with_chosen_measure(_picked_gold(spark, data_dir, window))
+    points = panels.scatter_points(picked, "weather_value", [*BY, "weather_variable"]).select(SCATTER_COLUMNS)
     return smooth_series(points, "weather_value", "amount", BY)
 
 
@@ -74,28 +88,36 @@ def publish_snapshot(outputs: Outputs, selections: DataFrame) -> DataFrame:
     first_alike = F.min("selection_id").over(Window.partitionBy(*FILTERS))
     alike = materialize(selections.withColumns({"saved_id": F.col("selection_id"), "selection_id": first_alike}))
     picked = apply_selections(gold, alike.where(F.col("saved_id") == F.col("selection_id")))
+    labels = [name for name in ("name_site", "latitude", "longitude", "direction_name") if name in gold.columns]
+    summaries = [
+        panels.kpis(picked, BY),
+        panels.summarise_days(picked, BY),
+        picked.groupBy(*BY, *labels).agg(total().alias("amount")),
+    ]
+    ids = alike.select(*BY, "saved_id", "weather_measure")
+    per_saved_id = (summary.join(ids, BY).withColumn("selection_id", F.col("saved_id")) for summary in summaries)
+    kpis, days, places = run_together(outputs.spark, [partial(materialize, summary) for summary in per_saved_id])
 
-    def for_every_id(result: DataFrame) -> DataFrame:
-        ids = alike.select("selection_id", "saved_id")
-        return result.join(ids, BY).withColumn("selection_id", F.col("saved_id")).drop("saved_id")
+    def scatter() -> DataFrame:
+        points = panels.weather_points(days, [*BY, "weather_measure"])
+        return points.where(F.col("weather_variable") == chosen_measure(gold)).select(SCATTER_COLUMNS)
 
     writes = {
-        "station map": lambda: outputs.dashboard_stations.write(for_every_id(panels.station_totals(picked, BY))),
-        "weather scatter": lambda: outputs.dashboard_scatter.write(_chosen_scatter(gold, selections)),
-        "panels": lambda: outputs.dashboard_panels.write(for_every_id(_panel_items(picked))),
+        "station map": lambda: outputs.dashboard_stations.write(panels.station_totals(places, BY)),
+        "weather scatter": lambda: outputs.dashboard_scatter.write(scatter()),
+        "panels": lambda: outputs.dashboard_panels.write(_panel_items(kpis, days, places)),
     }
     items = run_together(outputs.spark, [partial(_if_possible, name, write) for name, write in writes.items()])[-1]
-    warn_about(selections.select(BY).subtract(items.select(BY)), "Selections that pick nothing")
+    warn_about(selections.select(BY).subtract(kpis.select(BY)), "Selections that pick nothing")
     return items
 
 
-def _panel_items(picked: DataFrame) -> DataFrame:
-    days = materialize(panels.summarise_days(picked, BY))
+def _panel_items(kpis: DataFrame, days: DataFrame, places: DataFrame) -> DataFrame:
     # Each panel's table, and the columns of it that become `item` and `value`.
     layouts = {
-        "traffic_kpis": (lambda: panels.kpis(picked, BY).unpivot(BY, HEADLINES, "name", "figure"), "name", "figure"),
+        "traffic_kpis": (lambda: kpis.unpivot(BY, HEADLINES, "name", "figure"), "name", "figure"),
         "daily_traffic": (lambda: panels.daily_traffic(days, BY), "date", "amount"),
-        "top_directions": (lambda: panels.top_directions(picked, BY), "direction_name", "amount"),
+        "top_directions": (lambda: panels.top_directions(places, BY), "direction_name", "amount"),
         "monthly_totals": (lambda: panels.monthly_totals(days, BY), "month_name", "amount"),
         "weekday_totals": (lambda: panels.weekday_totals(days, BY), "day_of_week", "amount"),
         "day_type_average": (lambda: panels.day_type_average(days, BY), "day_type", "avg_amount"),
@@ -123,10 +145,5 @@ def _if_possible(name: str, build: Callable[[], DataFrame]) -> DataFrame | None:
 
 
 def _picked_gold(spark: SparkSession, data_dir: str, window: Period) -> DataFrame:
-    return apply_selections(current_gold(spark, data_dir, window), open_inputs(spark, data_dir).selections())
-
-
-def _chosen_scatter(gold: DataFrame, selections: DataFrame) -> DataFrame:
-    picked = with_chosen_measure(apply_selections(gold, selections, carry=["weather_measure"]))
-    points = panels.scatter_points(picked, "weather_value", [*BY, "weather_variable"])
-    return points.select(*BY, "date", "weather_variable", "amount", "weather_value")
+    selections = open_inputs(spark, data_dir).selections()
+    return apply_selections(current_gold(spark, data_dir, window), selections, carry=["weather_measure"])

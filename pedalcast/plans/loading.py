@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from pedalcast.functions.file_names import COUNT_FILES, count_file, site_weather_file, source_month
 from pedalcast.notices import require_rows, warn_about
-from pedalcast.operators.gold import describe_counts, join_directions, join_sites
+from pedalcast.operators.gold import describe_intervals
 from pedalcast.periods import HISTORY_START, STUDY_WINDOW, Period
-from pedalcast.schemas import COUNTS
+from pedalcast.schemas import COUNTS, DIRECTIONS, SITES, schema
 from pedalcast.session import run_together, spread
 from pedalcast.sources.count_files import check_count_lines, count_manifest, load_months, rejected_lines
 from pedalcast.sources.inputs import open_inputs
@@ -28,7 +28,8 @@ def load_counts(spark: SparkSession, data_dir: str, year: int | None = None) ->
 def enrich_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All interval counts, of every type, with their site's attributes and their direction's name."""
     inputs = open_inputs(spark, data_dir)
-    return join_directions(join_sites(load_counts(spark, data_dir), inputs.sites()), inputs.directions())
+    enriched = describe_intervals(load_counts(spark, data_dir), inputs.directions(), inputs.sites())
+    return enriched.select(schema(COUNTS, SITES, DIRECTIONS).names)
 
 
 def load_site_weather(spark: SparkSession, data_dir: str, site_id: int) -> DataFrame:
@@ -97,7 +98,7 @@ def export_full_history(
     inputs, outputs = open_inputs(spark, data_dir), Outputs(spark, output_dir)
     delivered = inputs.monthly_counts(window or Period(HISTORY_START, date.today()))
     counts = spread(delivered).select(*COUNTS.names, source_month().alias("source_month"))
-    enriched = describe_counts(counts, inputs.directions(), inputs.sites())
+    enriched = describe_intervals(counts, inputs.directions(), inputs.sites())
     # Most CSV readers cannot tell empty text from no value, so the export does not either.
     texts = {name: F.nullif(name, F.lit("")) for name, kind in enriched.dtypes if kind == "string"}
     writes = [

@@ -45,6 +45,11 @@ def kmeans_clusters(spark: SparkSession, data_dir: str, window: Period = STUDY_W
     return current_analysis(spark, data_dir, window, *DAILY_KEY).clustered().drop(*MEASURES)
 
 
+def cluster_profiles(spark: SparkSession, data_dir: str, window: Period = STUDY_WINDOW) -> DataFrame:
+    """The size, mean cyclists and mean weather of each of the three clusters."""
+    return analyzed_views.cluster_profiles(current_analysis(spark, data_dir, window).clustered())
+
+
 def pca_projection(spark: SparkSession, data_dir: str, window: Period = STUDY_WINDOW) -> DataFrame:
     """Each clean row's scores on the first two principal components."""
     return current_analysis(spark, data_dir, window, *DAILY_KEY).projected().drop(*MEASURES)
@@ -61,6 +66,11 @@ def isolation_anomalies(spark: SparkSession, data_dir: str, window: Period = STU
     return current_analysis(spark, data_dir, window, *DAILY_KEY).flagged().drop(*MEASURES)
 
 
+def anomalous_days(spark: SparkSession, data_dir: str, window: Period = STUDY_WINDOW) -> DataFrame:
+    """The share of each date's rows that is flagged, to tell unusual days from faulty counters."""
+    return analyzed_views.anomalous_days(current_analysis(spark, data_dir, window, "date").flagged())
+
+
 def build_analyzed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, window: Period = STUDY_WINDOW
 ) -> DataFrame:
@@ -73,7 +83,7 @@ def filter_analyzed(
 ) -> DataFrame:
     """Store the analyzed table, and give the labelled points of it that each saved selection picks."""
     outputs = Outputs(spark, output_dir)
-    outputs.analyzed.write(_analysis_of(current_gold(spark, data_dir, window)).labelled())
+    outputs.analyzed.write(_analysis_of(materialize(current_gold(spark, data_dir, window))).labelled())
     return analyzed_points(outputs, open_inputs(spark, data_dir).selections())
 
 
@@ -99,7 +109,7 @@ def top_anomalies(spark: SparkSession, data_dir: str, window: Period = STUDY_WIN
 
 def pca_scatter_sample(spark: SparkSession, data_dir: str, window: Period = STUDY_WINDOW) -> DataFrame:
     """A weighted sample of the analyzed rows that is small enough to plot and keeps rare groups visible."""
-    labelled = current_analysis(spark, data_dir, window, *DAILY_KEY).labelled()
+    labelled = materialize(current_analysis(spark, data_dir, window, *DAILY_KEY).labelled())
     identity = [*DAILY_KEY, "amount", *MEASURES]
     group = ["cluster_label", "anomaly_flag"]
     sample = stratified_sample(labelled, PLOTTED_PER_GROUP, group, identity)
@@ -141,7 +151,8 @@ def analyzed_points(outputs: Outputs, selections: DataFrame) -> DataFrame:
 
 def current_analysis(spark: SparkSession, data_dir: str, window: Period, *carried: str) -> Analysis:
     """The analysis of current gold, keeping only the features and the `carried` columns."""
-    return Analysis(clean_rows(current_gold(spark, data_dir, window)).select(*carried, "amount", *MEASURES))
+    clean = clean_rows(current_gold(spark, data_dir, window)).select(*carried, "amount", *MEASURES)
+    return Analysis(materialize(clean))
 
 
 def _analysis_of(gold: DataFrame) -> Analysis:

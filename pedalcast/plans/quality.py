@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pedalcast.operators import audits
 from pedalcast.operators.cleaning import clean_rows
-from pedalcast.operators.gold import daily_counts, describe_counts, gold_rows, only_cyclists
+from pedalcast.operators.gold import daily_counts, describe_days, gold_rows, only_cyclists
 from pedalcast.operators.nearest import assign_cell, nearest_cells
 from pedalcast.periods import STUDY_WINDOW, Period
 from pedalcast.plans.building import current_gold
+from pedalcast.session import materialize
 from pedalcast.sources.inputs import open_inputs
 from pedalcast.sources.weather_files import with_site_from_file
 
@@ -34,7 +35,7 @@ def reconcile_stage_totals(spark: SparkSession, data_dir: str, window: Period =
     """The rows and passages at each stage from raw counts to model input."""
     inputs = open_inputs(spark, data_dir)
     in_window, directions, sites = inputs.monthly_counts(window), inputs.directions(), inputs.sites()
-    summed = daily_counts(in_window)
+    summed = materialize(daily_counts(in_window))
     weather = inputs.grid_weather().where(window.covers("day"))
     gold = gold_rows(summed, directions, assign_cell(sites, inputs.pixels()), weather)
     return audits.stage_totals(
@@ -43,7 +44,7 @@ def reconcile_stage_totals(spark: SparkSession, data_dir: str, window: Period =
             "in_window": in_window,
             "cyclists": only_cyclists(in_window),
             "summed": summed,
-            "daily": describe_counts(summed, directions, sites),
+            "daily": describe_days(summed, directions, sites),
             "gold": gold,
             "clean": clean_rows(gold),
         }

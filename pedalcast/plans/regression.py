@@ -71,6 +71,11 @@ def ridge_weather_effects(spark: SparkSession, data_dir: str, window: Period = S
     return linear.coefficient_table(linear.fit_least_squares(design, linear.RIDGE_PENALTY), design.features)
 
 
+def weather_adjusted_growth(spark: SparkSession, data_dir: str, window: Period = STUDY_WINDOW) -> DataFrame:
+    """Each district's growth from the train to the test year, before and after allowing for the weather."""
+    return evaluation.adjusted_growth(ridge_regression(spark, data_dir, window))
+
+
 def score_new_days(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, window: Period = STUDY_WINDOW
 ) -> DataFrame:

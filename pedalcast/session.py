@@ -7,13 +7,10 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
-BROADCAST_ROWS = 50_000
-
 
 def session_builder(app_name: str = "pedalcast") -> SparkSession.Builder:
     """A builder with the settings the jobs are tuned for. Master and resources are left to the caller."""
@@ -22,6 +19,7 @@ def session_builder(app_name: str = "pedalcast") -> SparkSession.Builder:
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        .config("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "64m")
         .config("spark.sql.files.openCostInBytes", "512k")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
@@ -52,11 +50,6 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Count the rows of `table` and hint a broadcast if they are few; larger tables join by shuffle."""
-    return F.broadcast(table) if table.count() <= max_rows else table
-
-
 def spread(table: DataFrame) -> DataFrame:
     """Give every core a share of a scan that precedes heavy work per row.
 

@@ -1,6 +1,7 @@
 """A data folder, which holds the inputs either as Parquet tables or as the delivered CSV files."""
 
 from abc import ABC, abstractmethod
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -10,6 +11,7 @@ from pedalcast.functions import file_names
 from pedalcast.functions.file_names import delivered_in, file_matches
 from pedalcast.operators.cleaning import nans_to_nulls
 from pedalcast.periods import Period
+from pedalcast.session import materialize
 from pedalcast.sources.count_files import load_months, read_count_csv
 from pedalcast.sources.folders import Folder
 from pedalcast.sources.lines import read_lines
@@ -133,23 +135,28 @@ class CsvInputs(Inputs):
         return parse_grid_weather(self.weather_lines()).select(schemas.GRID_WEATHER.names)
 
     def site_weather(self, pattern: str = file_names.SITE_WEATHER_FILES) -> DataFrame:
-        return parse_site_weather(self._lines(pattern))
+        return parse_site_weather(self._numbered_lines(pattern))
 
     def selections(self) -> DataFrame:
         reader = self.spark.read.schema(schemas.SELECTIONS).options(**CSV_READING)
         return reader.csv((self.folder / "saved_selections.csv").path, header=True, enforceSchema=False)
 
     def count_lines(self) -> DataFrame:
-        return self._lines(file_names.COUNT_FILES)
+        return read_lines(self.spark, self.folder.path, file_names.COUNT_FILES)
 
     def register_lines(self) -> DataFrame:
-        return self._lines(f"{{{file_names.SITE_FILE},{file_names.DIRECTION_FILE},{file_names.PIXEL_FILES}}}")
+        return self._register_lines
 
     def weather_lines(self) -> DataFrame:
-        return self._lines(file_names.GRID_WEATHER_FILES)
+        return self._numbered_lines(file_names.GRID_WEATHER_FILES)
 
-    def _lines(self, pattern: str) -> DataFrame:
-        return read_lines(self.spark, self.folder.path, pattern)
+    @cached_property
+    def _register_lines(self) -> DataFrame:
+        return self._numbered_lines(f"{{{file_names.SITE_FILE},{file_names.DIRECTION_FILE},{file_names.PIXEL_FILES}}}")
+
+    def _numbered_lines(self, pattern: str) -> DataFrame:
+        """Headers are found in one job and skipped in the next, so the line ids must not change in between."""
+        return materialize(read_lines(self.spark, self.folder.path, pattern))
 
 
 def open_inputs(spark: SparkSession, data_dir: str) -> Inputs:

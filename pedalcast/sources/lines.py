@@ -13,14 +13,16 @@ from pyspark.sql.types import StructType
 
 from pedalcast.functions.parsing import computed_once, parse_value, split_quoted
 from pedalcast.notices import warn_about
-from pedalcast.session import broadcast_if_small, materialize
+from pedalcast.operators.joins import broadcast_if_small
+from pedalcast.session import materialize
 
 
 def read_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """The lines of the files named like `pattern` anywhere below `folder`.
 
     Here `line_id` is a sortable struct, because numbering lines across the splits of a large file would
-    take another pass. `file_path` tells apart files of one name in different subfolders.
+    take another pass; its values depend on how the scan is split. `file_path` tells apart files of one
+    name in different subfolders.
     """
     text = spark.read.text(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
     order = F.monotonically_increasing_id().alias("order")

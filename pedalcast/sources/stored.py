@@ -8,9 +8,10 @@ Each table has one writer at a time.
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,7 +21,7 @@ from pedalcast.session import no_rows
 from pedalcast.sources.folders import Folder
 
 # RFC 4180 quoting without trimming, so that any text survives being written and read.
-CSV_DIALECT = {"escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # With a noncharacter as the null marker, an absent value is still null but a quoted "" stays text.
 CSV_READING = {**CSV_DIALECT, "nullValue": "\uffff"}
 # Quoted line breaks keep Spark from splitting a CSV file, so files stay small enough for one task each.
@@ -70,18 +71,18 @@ class StoredTable(ABC):
     def _load(self, path: str, schema: StructType | None) -> DataFrame:
         """Read the table whose last complete write is at `path`."""
 
-    def _reader(self, schema: StructType | None):
+    def _reader(self, schema: StructType | None) -> DataFrameReader:
         return self.spark.read if schema is None else self.spark.read.schema(schema)
 
     def _versions(self) -> list[str]:
         return [name for name in self.folder.names() if re.match(r"v\d{9}", name)]
 
-    def _complete_versions(self) -> Iterable[str]:
+    def _complete_versions(self) -> Iterator[str]:
         """Newest first."""
         return (name for name in reversed(self._versions()) if (self.folder / name / "_SUCCESS").exists())
 
     def _latest(self) -> str | None:
-        return next(iter(self._complete_versions()), None)
+        return next(self._complete_versions(), None)
 
     def _next_version(self, suffix: str = "") -> Folder:
         number = max((int(name[1:10]) for name in self._versions()), default=0) + 1
@@ -105,10 +106,11 @@ class CsvTable(StoredTable):
         # The writer's own time format would cut microseconds off.
         times = {name: F.col(name).cast("string") for name, kind in rows.dtypes if kind == "timestamp_ntz"}
         writer = rows.withColumns(times).write.options(maxRecordsPerFile=CSV_ROWS_PER_FILE, **CSV_DIALECT)
-        writer.csv(version.path, header=True)
+        writer.csv(version.path, header=True, lineSep="\n")
 
     def _load(self, path: str, schema: StructType | None) -> DataFrame:
-        return self._reader(schema).options(**CSV_READING).csv(path, header=True, multiLine=True)
+        # Naming the line separator stops the parser from rewriting the line breaks inside quotes.
+        return self._reader(schema).options(**CSV_READING).csv(path, header=True, multiLine=True, lineSep="\n")
 
 
 class MonthlyTable(StoredTable):
@@ -131,8 +133,8 @@ class MonthlyTable(StoredTable):
 
     def read_months(self, months: Iterable[str], schema: StructType | None = None) -> DataFrame:
         """The rows of some months; the files of other months are not even listed."""
-        stored = self._month_paths()
-        paths = [stored[month] for month in months if month in stored]
+        wanted = set(months)
+        paths = list(islice((path for month, path in self._month_paths() if month in wanted), len(wanted)))
         schema = schema or self.read().schema
         return self._reader(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
@@ -148,10 +150,11 @@ class MonthlyTable(StoredTable):
         return (self._latest() or "").partition("-")[2]
 
     def superseded(self) -> list[str]:
-        current = set(self._month_paths().values())
-        versions = [Folder(self.spark, path) for path in super().superseded()]
-        months = ((version / name).path for version in versions for name in self._partition_names(version))
-        return [path for path in months if path not in current]
+        current, stale = {path for _, path in self._month_paths()}, []
+        for version in (Folder(self.spark, path) for path in super().superseded()):
+            months = [(version / name).path for name in self._partition_names(version)]
+            stale += [version.path] if current.isdisjoint(months) else [path for path in months if path not in current]
+        return stale
 
     def _month(self) -> Column:
         return F.coalesce(year_month(self.dated_by), F.lit(self.UNDATED))
@@ -168,16 +171,18 @@ class MonthlyTable(StoredTable):
         by_month.write.partitionBy(self.PARTITION).parquet(version.path, mode="append")
 
     def _load(self, path: str, schema: StructType | None) -> DataFrame:
-        return self._reader(schema).parquet(*self._month_paths().values())
+        return self._reader(schema).parquet(*(path for _, path in self._month_paths()))
 
     def _partition_names(self, version: Folder) -> list[str]:
         return [name for name in version.names() if name.startswith(f"{self.PARTITION}=")]
 
-    def _month_paths(self) -> dict[str, str]:
-        paths: dict[str, str] = {}
+    def _month_paths(self) -> Iterator[tuple[str, str]]:
+        """Each month with its current folder. Versions are listed newest first, and only as far as needed."""
+        seen = set()
         for name in self._complete_versions():
             for partition in self._partition_names(self.folder / name):
-                paths.setdefault(partition.partition("=")[2], (self.folder / name / partition).path)
+                if partition not in seen:
+                    seen.add(partition)
+                    yield partition.partition("=")[2], (self.folder / name / partition).path
             if "-" not in name:
-                break
-        return paths
+                return

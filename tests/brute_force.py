@@ -10,7 +10,8 @@ def lowess(x: np.ndarray, y: np.ndarray, anchors: np.ndarray | None = None) -> n
     def fit_at(position: float, fallback: float) -> float:
         distance = np.abs(x - position)
         reach = np.partition(distance, neighbours - 1)[neighbours - 1]
-        weight = robustness * (np.where(distance < reach, (1 - (distance / reach) ** 3) ** 3, 0) if reach else distance == 0)
+        kernel = np.where(distance < reach, (1 - (distance / reach) ** 3) ** 3, 0) if reach else distance == 0
+        weight = robustness * kernel
         if not weight.sum():
             return fallback
         weight = weight / weight.sum()

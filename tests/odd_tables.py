@@ -149,7 +149,7 @@ REGISTER_FILES = {
         "",
     ],
     "richtingen.csv": ['30, IN ,"To, fro"', "30, IN ,Twice", "x,IN,Bad id", '1,IN,""', "1", "1,OUT,Too,many", ""],
-    "pixel_metadata_0.csv": ["PIXEL_LAT_CENTER;HEIGHT;Pixel_Id;PIXEL_LON_CENTER", "51;9;40;4;extra", "51.2;9;41;4.5", ""],
+    "pixel_metadata_0.csv": ["PIXEL_LAT_CENTER;ALT;Pixel_Id;PIXEL_LON_CENTER", "51;9;40;4;extra", "51.2;9;41;4.5", ""],
     "pixel_metadata_1.csv": ["pixel_id;pixel_lon_center;pixel_lat_center", ";4.01;51.01", "42;NaN", "43;east;1e1"],
     "pixel_metadata_2.csv": ["pixel_id;pixel_lon_center", "44;4.0"],
 }

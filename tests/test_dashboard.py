@@ -26,7 +26,7 @@ def gold(spark, odd_tables):
 def test_one_selection_picks_what_the_join_picks_whether_broadcast_or_shuffled(spark, gold):
     selections = table(spark, odd.SELECTIONS, SELECTIONS)
     picked = materialize(apply_selections(gold, selections))
-    assert_same_rows(apply_selections(gold, selections, broadcast_rows=0), picked)
+    assert_same_rows(apply_selections(gold, selections, broadcast_bytes=0), picked)
     for selection_id, *filters, _ in odd.SELECTIONS:
         own = picked.where(F.col("selection_id") == selection_id).drop("selection_id")
         assert_same_rows(Selection(*filters).apply(gold), own)
@@ -62,14 +62,16 @@ def test_text_columns_are_coerced(spark):
     stored = table(spark, content, "date string, amount string, pressure string")
     assert rows_of(coerce_types(stored)) == [(SATURDAY, 3, 3.0)] * 2 + [(SATURDAY, None, None)] * 4
     calendar = (1, "January", 5, "Saturday", 1, "Weekend")
-    assert rows_of(prepare_for_views(stored)) == [(SATURDAY, 0, None, *calendar)] * 4 + [(SATURDAY, 3, 3.0, *calendar)] * 2
+    expected = [(SATURDAY, 0, None, *calendar)] * 4 + [(SATURDAY, 3, 3.0, *calendar)] * 2
+    assert rows_of(prepare_for_views(stored)) == expected
     assert numeric_columns(coerce_types(stored), exclude=["amount"]) == ["pressure"]
 
 
 def test_rain_classes_include_their_upper_edge_and_stay_when_empty(spark):
     observed = [(0.0, 10), (0.0, 20), (1 + 1e-12, 30), (1.01, 40), (12.0, 50), (None, 60)]
-    content = [{"date": date(2024, 1, day), "precip_quantity": rain, "amount": amount} for day, (rain, amount) in enumerate(observed, 1)]
-    summary = panels.rain_bin_summary(panels.summarise_days(table(spark, content, GOLD)))
+    content = [(date(2024, 1, day), *values) for day, values in enumerate(observed, start=1)]
+    rows = table(spark, content, "date date, precip_quantity double, amount bigint")
+    summary = panels.rain_bin_summary(panels.summarise_days(rows))
     assert rows_of(summary, "bin_order", "avg_daily_cyclists", "days") == [
         (1, 15, 2),
         (2, 30, 1),

@@ -76,7 +76,8 @@ def test_gold_stores_the_daily_table_before_it_misses_the_weather(spark, odd_tab
 
 def test_counts_of_a_year_are_chosen_by_file_name(spark, tmp_path):
     late = '1,"IN,OUT",FIETSERS,2023-12-31 23:45:00.0,2024-01-01 00:00:00,3.0'
-    folder = write_files(tmp_path, {"data-2024-01.csv": [late, "x,,,soon"], "data-2025-01.csv": [late], "data.txt": ["1"]})
+    files = {"data-2024-01.csv": [late, "x,,,soon"], "data-2025-01.csv": [late], "data.txt": ["1"]}
+    folder = write_files(tmp_path, files, ending="\r\n")
     assert rows_of(loading.load_counts(spark, folder, 2024)) == [
         (1, "IN,OUT", "FIETSERS", datetime(2023, 12, 31, 23, 45), datetime(2024, 1, 1), 3),
         (None,) * 6,
@@ -97,7 +98,8 @@ def test_site_weather_follows_each_header_and_file_name(spark, tmp_path, caplog)
     folder = write_files(tmp_path, files)
     own = (datetime(2024, 3, 31, 2), 4.5, None, None)
     assert rows_of(loading.load_site_weather(spark, folder, 12)) == [own]
-    assert rows_of(loading.load_all_site_weather(spark, folder)) == [(12, *own), (12, datetime(2024, 3, 31, 3), None, None, 3)]
+    older = (datetime(2024, 3, 31, 3), None, None, 3)
+    assert rows_of(loading.load_all_site_weather(spark, folder)) == [(12, *own), (12, *older)]
     assert "weather_site_12_copy.csv" in caplog.text
     with pytest.raises(NoInput):
         loading.load_site_weather(spark, folder, 13)

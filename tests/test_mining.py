@@ -9,6 +9,7 @@ from pedalcast.models.analysis import Analysis, AnalysisModel
 from pedalcast.notices import NoInput
 from pedalcast.plans import building_sql, dashboard_sql, mining, mining_sql
 from pedalcast.schemas import DAILY_KEY, GOLD, MEASURES, SELECTIONS
+from pedalcast.session import materialize
 from pedalcast.sources.outputs import Outputs
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of, table
@@ -43,7 +44,7 @@ def standardized(rows: pd.DataFrame) -> np.ndarray:
 
 def analysis_of(spark, points: np.ndarray, partitions: int = 4) -> Analysis:
     columns = {"id": np.arange(len(points)), **dict(zip("abc", points.T))}
-    return Analysis(spark.createDataFrame(pa.table(columns)).repartition(partitions), list("abc"))
+    return Analysis(materialize(spark.createDataFrame(pa.table(columns)).repartition(partitions)), list("abc"))
 
 
 def labels_of(analysis: Analysis) -> pd.DataFrame:
@@ -61,7 +62,8 @@ def test_clusters_are_as_tight_as_an_independent_best_of_ten(spark, tables, anal
     points, labels = standardized(analyzed), analyzed.cluster_label.to_numpy()
     means = np.array([points[labels == label].mean(axis=0) for label in range(3)])
     assert (brute_force.nearest_centre(points, means) == labels).mean() >= 0.99
-    assert brute_force.kmeans_cost(points, labels) <= 1.001 * brute_force.best_kmeans_cost(points, np.random.default_rng(1))
+    best_cost = brute_force.best_kmeans_cost(points, np.random.default_rng(1))
+    assert brute_force.kmeans_cost(points, labels) <= 1.001 * best_cost
     assert_same_rows(mining.kmeans_clusters(spark, tables.folder), analyzed[[*ROW, "cluster_label"]])
 
 
@@ -83,12 +85,24 @@ def test_isolation_scores_agree_with_an_independent_forest(spark, tables, analyz
     assert ((scored.score > scored.score.quantile(0.98)) == (scored.anomaly_flag == -1)).all()
     assert_same_rows(scored.drop(columns="score"), analyzed[[*ROW, "anomaly_flag"]])
 
-    expected = analyzed[ROW].assign(expected=brute_force.isolation_scores(standardized(analyzed), np.random.default_rng(1)))
-    both = scored.drop_duplicates(ROW, keep=False).merge(expected)
+    expected = brute_force.isolation_scores(standardized(analyzed), np.random.default_rng(1))
+    both = scored.drop_duplicates(ROW, keep=False).merge(analyzed[ROW].assign(expected=expected))
     assert both.score.corr(both.expected) > 0.9
     assert both.score.mean() == pytest.approx(both.expected.mean(), abs=0.015)
 
 
+def test_cluster_profiles_are_the_means_of_their_rows(spark, tables, analyzed):
+    clusters = analyzed.groupby("cluster_label")
+    expected = clusters.size().to_frame("row_count").join(clusters[FEATURES].mean()).reset_index()
+    assert_same_rows(mining.cluster_profiles(spark, tables.folder), expected)
+
+
+def test_anomalous_days_count_the_flags_of_each_date(spark, tables, analyzed):
+    flagged = (analyzed.anomaly_flag == -1).groupby(analyzed.date)
+    expected = flagged.agg(row_count="size", anomalies="sum", share="mean").query("anomalies > 0").reset_index()
+    assert_same_rows(mining.anomalous_days(spark, tables.folder), expected)
+
+
 def test_analyzed_points_under_saved_selections(spark, tables, picked):
     expected = picked[["selection_id", *ROW, "pca1", "pca2"]].assign(
         cluster_label=picked.cluster_label.astype(str),

@@ -103,6 +103,16 @@ def test_stored_models_score_later_days(spark, request, dataset):
     assert_same_rows(regression.score_new_days(spark, data.folder), expected.drop(columns="split"), 1e-7)
 
 
+def test_growth_is_adjusted_by_what_the_ridge_model_expects(spark, odd_tables):
+    design = odd_tables.frame(regression_sql.DESIGN_MATRIX)
+    predicted = predict_each_district(design, fit_each_district(design, 1.0))
+    means = predicted.pivot_table(["amount", "prediction"], "district", "split")
+    before, after, expected = means.amount.train, means.amount.test, means.prediction.test
+    growth = pd.DataFrame({"train_mean": before, "test_mean": after, "expected_mean": expected})
+    growth = growth.assign(raw_ratio=after / before, adjusted_ratio=after / expected).reset_index()
+    assert_same_rows(regression.weather_adjusted_growth(spark, odd_tables.folder), growth)
+
+
 def test_poisson_fit_has_zero_gradient(spark, tables):
     design, _ = regression.prepare_design(current_gold(spark, tables.folder))
     predicted = poisson_regression(design).toArrow().to_pandas()
@@ -132,7 +142,8 @@ def test_tree_models_hold_up_against_the_linear_ones(spark, tables, job):
 
     def typical_correlation(predicted: pd.DataFrame) -> float:
         districts = (rows for _, rows in predicted.query("split == 'test'").groupby("district"))
-        return np.median([rows.prediction.corr(rows.amount) for rows in districts if rows.prediction.std() * rows.amount.std()])
+        varying = (rows for rows in districts if rows.prediction.std() and rows.amount.std())
+        return np.median([rows.prediction.corr(rows.amount) for rows in varying])
 
     design = tables.frame(regression_sql.DESIGN_MATRIX)
     linear, ridge = (predict_each_district(design, fit_each_district(design, penalty)) for penalty in (0.0, 1.0))
@@ -197,7 +208,7 @@ def test_forest_predictions_stay_within_the_train_range(spark):
 @pytest.mark.parametrize("depth", [0, 1, 3, 60])
 def test_deep_trees_match_exhaustive_search_on_their_own_points(depth):
     random = np.random.default_rng(depth)
-    points = np.column_stack([random.normal(size=(150, 2)).round(1), random.integers(0, 2, (150, 2))]).astype(np.float32)
+    points = np.column_stack([random.normal(size=(150, 2)).round(1), random.integers(0, 2, (150, 2))]).astype("f4")
     weight = random.poisson(1.0, (4, 150)).astype(float)
     weight[2] = 0
     total = weight * random.integers(0, 10**6, 150)
@@ -236,9 +247,10 @@ def test_split_and_eligibility_edges(spark):
 
     train, test = date(2024, 1, 1), date(2025, 1, 1)
     edges = [date(2023, 12, 31), date(2024, 12, 31), date(2025, 12, 31), date(2026, 1, 1)]
-    content = [*days("full", train, 500), *days("full", test, 500), *days("short", train, 500), *days("short", test, 499)]
+    content = days("full", train, 500) + days("full", test, 500) + days("short", train, 500) + days("short", test, 499)
     content += [row for edge in edges for row in days("edges", edge, 1)]
-    gold = table(spark, content, "district string, site_id int, direction string, date date, amount int, pressure double")
+    columns = "district string, site_id int, direction string, date date, amount int, pressure double"
+    gold = table(spark, content, columns)
     assert rows_of(features.district_eligibility(features.model_rows(gold))) == [
         ("edges", 1, 1, False),
         ("full", 500, 500, True),
@@ -304,7 +316,8 @@ def test_leaderboard_keeps_listed_districts_and_marks_the_first_five(spark):
 
 def test_stored_metrics_are_checked(spark, outputs):
     assert evaluation.leaderboard(regression.stored_metrics(outputs)).isEmpty()
-    report = table(spark, [("M", "d", 1.0, 2.0, 0.5)], "Model string, District string, MAE double, RMSE double, R2_Score double")
+    columns = "Model string, District string, MAE double, RMSE double, R2_Score double"
+    report = table(spark, [("M", "d", 1.0, 2.0, 0.5)], columns)
     outputs.model_metrics.write(report)
     assert rows_of(regression.stored_metrics(outputs)) == [("d", "M", 0.5, 2.0, 1.0)]
     outputs.model_metrics.write(report.drop("MAE"))
