@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from pedalcast.functions.geo import is_projectable, mercator_x, mercator_y
 from pedalcast.session import materialize
 
-BROADCAST_CELLS = 20_000
-DISTANCES_AT_ONCE = 250_000
+BROADCAST_CELLS = 100_000
+DISTANCES_AT_ONCE = 20_000
 
-# The tree: one root square covers every projectable point, and each level cuts a square into 8 x 8.
+# The tree: one root square covers every projectable point, and each level cuts a square into 4 x 4.
 ROOT_SIDE_M = 2.0**30
-CUTS = 8
-LEVELS = 12
+CUTS = 4
+LEVELS = 17
 CENTRES_PER_LEAF = 32
 BROADCAST_SQUARES = 500_000
 
@@ -63,38 +63,52 @@ def _with_match(sites: DataFrame, cells: DataFrame, broadcast_cells: int) -> Dat
     points = sites.withColumns(
         {"x": F.when(located, mercator_x("longitude")), "y": F.when(located, mercator_y("latitude"))}
     )
-    grid = cells.take(broadcast_cells + 1)
+    grid = cells.limit(broadcast_cells + 1).toArrow()
     if len(grid) <= broadcast_cells:
         return _search_broadcast_grid(points, grid)
     return points.join(_search_tree(points, cells), ["x", "y"], "left")
 
 
-def _search_broadcast_grid(points: DataFrame, grid: list) -> DataFrame:
-    lowest_id = {(cell_x, cell_y): pixel_id for pixel_id, cell_x, cell_y in sorted(grid, reverse=True)}
-    shared = points.sparkSession.sparkContext.broadcast(lowest_id)
-    centre_type = pa.struct([("cell_x", pa.float64()), ("cell_y", pa.float64())])
-    match_type = pa.struct([("pixel_id", pa.int64()), ("centres", pa.list_(centre_type))])
+def _search_broadcast_grid(points: DataFrame, cells: pa.Table) -> DataFrame:
+    distinct = cells.group_by(["cell_x", "cell_y"]).aggregate([("pixel_id", "min")])
+    grid = np.array([distinct["cell_x"], distinct["cell_y"]]), distinct["pixel_id_min"].to_numpy()
+    shared = points.sparkSession.sparkContext.broadcast(grid)
 
     @F.arrow_udf("struct<pixel_id: bigint, centres: array<struct<cell_x: double, cell_y: double>>>")
     def search(x: pa.Array, y: pa.Array) -> pa.Array:
-        coordinates = (column.to_numpy(zero_copy_only=False) for column in (x, y))
-        matches = [
-            (min(shared.value[centre] for centre in centres), centres) if centres else None
-            for centres in _nearest_centres(*coordinates, list(shared.value))
-        ]
-        return pa.array(matches, match_type)
+        centres, lowest_id = shared.value
+        located = np.array([column.to_numpy(zero_copy_only=False) for column in (x, y)])
+        matches = [None] * len(x)
+        everything = np.flatnonzero(np.isfinite(located).all(axis=0)), np.arange(len(lowest_id))
+        for point, nearest in _nearest_centres(located, centres, *everything):
+            matches[point] = lowest_id[nearest].min(), list(zip(*centres[:, nearest].tolist()))
+        centre = pa.struct([("cell_x", pa.float64()), ("cell_y", pa.float64())])
+        return pa.array(matches, pa.struct([("pixel_id", pa.int64()), ("centres", pa.list_(centre))]))
 
     return points.withColumn("match", search("x", "y"))
 
 
-def _nearest_centres(x: np.ndarray, y: np.ndarray, centres: list[tuple[float, float]]) -> Iterator[list]:
-    """For each point the centres nearest to it; none for a point that is NaN."""
-    cell_x, cell_y = np.array(centres).reshape(-1, 2).T
-    step = DISTANCES_AT_ONCE // (len(centres) + 1) + 1
-    for start in range(0, len(x), step):
-        squared = (x[start : start + step, None] - cell_x) ** 2 + (y[start : start + step, None] - cell_y) ** 2
-        for nearest in squared == squared.min(axis=1, keepdims=True, initial=np.inf):
-            yield [centres[index] for index in np.flatnonzero(nearest)]
+def _nearest_centres(
+    points: np.ndarray, centres: np.ndarray, asking: np.ndarray, offered: np.ndarray
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each `asking` point with the nearest of the `offered` centres; both index columns of (x, y) arrays.
+
+    The points are halved until few distances are left, and each half keeps only the centres that could be
+    nearest to some spot in its bounding box.
+    """
+    if not len(asking) or not len(offered):
+        return
+    own, others = points.take(asking, axis=1), centres.take(offered, axis=1)
+    if len(asking) == 1 or len(asking) * len(offered) <= DISTANCES_AT_ONCE:
+        squared = ((own[:, :, None] - others[:, None, :]) ** 2).sum(axis=0)
+        yield from zip(asking, (offered[least] for least in squared == squared.min(axis=1, keepdims=True)))
+        return
+    low, high = own.min(axis=1, keepdims=True), own.max(axis=1, keepdims=True)
+    at_least = ((others.clip(low, high) - others) ** 2).sum(axis=0)
+    at_most = (np.maximum(high - others, others - low) ** 2).sum(axis=0)
+    contenders = offered[at_least <= at_most.min()]
+    for half in np.array_split(asking[own[(high - low).argmax()].argsort()], 2):
+        yield from _nearest_centres(points, centres, half, contenders)
 
 
 def _search_tree(points: DataFrame, cells: DataFrame) -> DataFrame:
@@ -130,8 +144,9 @@ def _search_tree(points: DataFrame, cells: DataFrame) -> DataFrame:
         )
         frontier = (
             frontier.join(F.broadcast(children) if count <= BROADCAST_SQUARES else children, ["square_x", "square_y"])
-            .withColumn("bound", F.min(_squared_distance()).over(per_point))
-            .where(gap_x * gap_x + gap_y * gap_y <= F.col("bound"))
+            .withColumn("at_least", gap_x * gap_x + gap_y * gap_y)
+            .withColumn("at_most", F.min(_squared_distance()).over(per_point))
+            .where(F.col("at_least") <= F.col("at_most"))
             .select("x", "y", F.col("child_x").alias("square_x"), F.col("child_y").alias("square_y"))
         )
         if fullest <= CENTRES_PER_LEAF:

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pedalcast.functions.calendar import day_type
@@ -26,6 +26,7 @@ from pedalcast.schemas import DAILY_KEY, MissingColumns
 from pedalcast.session import materialize, run_together
 from pedalcast.sources.inputs import open_inputs
 from pedalcast.sources.outputs import Outputs
+from pedalcast.sources.stored import StoredTable
 
 BY = ["selection_id"]
 HEADLINES = ["total_cyclists", "stations", "days", *panels.HEADLINE_MEANS]
@@ -94,21 +95,23 @@ def publish_snapshot(outputs: Outputs, selections: DataFrame) -> DataFrame:
         panels.summarise_days(picked, BY),
         picked.groupBy(*BY, *labels).agg(total().alias("amount")),
     ]
-    ids = alike.select(*BY, "saved_id", "weather_measure")
-    per_saved_id = (summary.join(ids, BY).withColumn("selection_id", F.col("saved_id")) for summary in summaries)
-    kpis, days, places = run_together(outputs.spark, [partial(materialize, summary) for summary in per_saved_id])
+    kpis, days, places = run_together(outputs.spark, [partial(materialize, summary) for summary in summaries])
 
-    def scatter() -> DataFrame:
-        points = panels.weather_points(days, [*BY, "weather_measure"])
-        return points.where(F.col("weather_variable") == chosen_measure(gold)).select(SCATTER_COLUMNS)
+    def store(table: StoredTable, rows: DataFrame, wanted: Column = F.lit(True)) -> DataFrame:
+        for_every_id = rows.join(alike.select(*BY, "saved_id", "weather_measure"), BY).where(wanted)
+        return table.write(for_every_id.withColumn("selection_id", F.col("saved_id")).select(rows.columns))
 
     writes = {
-        "station map": lambda: outputs.dashboard_stations.write(panels.station_totals(places, BY)),
-        "weather scatter": lambda: outputs.dashboard_scatter.write(scatter()),
-        "panels": lambda: outputs.dashboard_panels.write(_panel_items(kpis, days, places)),
+        "station map": lambda: store(outputs.dashboard_stations, panels.station_totals(places, BY)),
+        "weather scatter": lambda: store(
+            outputs.dashboard_scatter,
+            panels.weather_points(days, BY).select(SCATTER_COLUMNS),
+            wanted=F.col("weather_variable") == chosen_measure(gold),
+        ),
+        "panels": lambda: store(outputs.dashboard_panels, _panel_items(kpis, days, places)),
     }
     items = run_together(outputs.spark, [partial(_if_possible, name, write) for name, write in writes.items()])[-1]
-    warn_about(selections.select(BY).subtract(kpis.select(BY)), "Selections that pick nothing")
+    warn_about(selections.select(BY).subtract(items.select(BY)), "Selections that pick nothing")
     return items
 
 

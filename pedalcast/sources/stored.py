@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pedalcast.functions.calendar import year_month
+from pedalcast.functions.calendar import day_of, year_month
 from pedalcast.notices import NoInput
 from pedalcast.session import no_rows
 from pedalcast.sources.folders import Folder
@@ -129,7 +129,8 @@ class MonthlyTable(StoredTable):
 
     def months_of(self, rows: DataFrame) -> list[str]:
         """The partitions that `rows` belong to."""
-        return sorted(row[0] for row in rows.select(self._month()).distinct().collect())
+        first_days = rows.select(F.trunc(day_of(self.dated_by), "month").alias(self.dated_by)).distinct()
+        return sorted(row[0] for row in first_days.select(self._month()).collect())
 
     def read_months(self, months: Iterable[str], schema: StructType | None = None) -> DataFrame:
         """The rows of some months; the files of other months are not even listed."""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pedalcast.operators.gold import sum_by
-from pedalcast.session import materialize, no_rows
+from pedalcast.session import no_rows
 from pedalcast.sources.folders import Folder
 from pedalcast.sources.stored import MonthlyTable
 
@@ -57,12 +57,11 @@ class RunningTotals:
         return self.published.read_or_empty((nothing if self._view is None else self._view(nothing)).schema)
 
     def _add(self, batch: DataFrame, batch_id: int) -> None:
-        sums = materialize(sum_by(batch, self._key))
-        months, label = self.totals.months_of(sums), f"batch{batch_id}"
+        months, label = self.totals.months_of(batch), f"batch{batch_id}"
         if not months:
             return
         if self.totals.last_label() != label:
-            added = sum_by(self.totals.read_months(months, self._schema).unionByName(sums), self._key)
+            added = sum_by(self.totals.read_months(months, self._schema).unionByName(batch), self._key)
             self.totals.replace_months(added, months, label)
         if self.published.last_label() != label:
             self.published.replace_months(self._view(self.totals.read_months(months, self._schema)), months, label)

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from pedalcast.models import evaluation, features
+from pedalcast.models import evaluation, features, iterative
 from pedalcast.models.boosting import Boosting, gradient_boosting
 from pedalcast.models.deep_trees import grow_and_predict
 from pedalcast.models.features import ROW_COLUMNS, Design
@@ -176,7 +176,8 @@ def test_predictions_ignore_test_amounts_other_districts_and_partitioning(spark,
 
 
 @pytest.mark.parametrize("regressor", [poisson_regression, partial(gradient_boosting, settings=Boosting(trees=6))])
-def test_a_district_too_large_for_a_task_gets_the_same_model(spark, regressor):
+def test_a_district_too_large_for_a_task_gets_the_same_model(spark, regressor, monkeypatch):
+    monkeypatch.setattr(iterative, "FAN_IN", 2)
     design = as_design(spark, planted_rows({"large": 3000, "larger": 4000, "small": 400}))
     in_tasks, sharded = (predictions(partial(regressor, task_points=limit), design) for limit in (10**6, 500))
     np.testing.assert_allclose(sharded.prediction, in_tasks.prediction, rtol=1e-9)
