@@ -140,6 +140,7 @@ OPTIONS = {
     "lines": {"type": Feed, "help": "folder in which Parquet files of count lines arrive"},
     "site_weather": {"type": Feed, "help": "folder in which Parquet files of site weather arrive"},
     "every": {"help": "keep running and look for input at this interval, such as '1 minute'"},
+    "grain": {"choices": ["month", "day"], "help": "the partitions that a batch rewrites; fixed by the first run"},
 }
 
 

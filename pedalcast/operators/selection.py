@@ -7,6 +7,7 @@ that the table lacks is ignored. Text is compared exactly.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pedalcast.functions.calendar import day_type
 from pedalcast.operators.joins import BROADCAST_BYTES, look_up_skewed
 from pedalcast.operators.ranking import number_rows
 from pedalcast.periods import Period
-from pedalcast.schemas import require_measures
+from pedalcast.schemas import quoted, require_measures
 from pedalcast.session import materialize
 
 ANY = "All"
@@ -58,31 +59,25 @@ def apply_selections(
     """
     places = [place for place in PLACES if place in rows.columns]
     shape = " + ".join(["0", *(f"IF({place} <> '{ANY}', {2**bit}, 0)" for bit, place in enumerate(places))])
-    hashes = [f"xxhash64({bit}, {place}) AS hash_{bit}" for bit, place in enumerate(places)]
-    lookup = " ^ ".join(["bigint(shape)", *(f"(hash_{bit} * bit_get(shape, {bit}))" for bit in range(len(places)))])
-    wanted = selections.selectExpr("*", f"{shape} AS shape", *hashes).selectExpr(
+    shapes = sorted(row[0] for row in selections.selectExpr(shape).distinct().collect())
+    wanted = _with_lookup_key(selections, places, F.expr(shape)).selectExpr(
+        "lookup_key",
         "selection_id",
         *carry,
-        f"{lookup} AS lookup",
         *(f"nullif({name}, '{ANY}') AS wanted_{name}" for name in [*places, "day_type"]),
-        *(f"{name} AS wanted_{name}" for name in ["shape", "start_date", "end_date"]),
+        "start_date AS wanted_start",
+        "end_date AS wanted_end",
     )
-    shapes = [row.wanted_shape for row in wanted.select("wanted_shape").distinct().collect()]
-    probes = (
-        rows.selectExpr("*", *hashes)
-        .withColumn("shape", F.explode(F.lit(sorted(shapes) or [0])))
-        .withColumn("lookup", F.expr(lookup))
-    )
-    picked = look_up_skewed(probes, wanted, ["lookup"], "inner", broadcast_bytes)
+    probes = _with_lookup_key(rows, places, F.explode(F.lit(shapes or [0])))
+    picked = look_up_skewed(probes, wanted, ["lookup_key"], "inner", broadcast_bytes)
 
-    # The hash only finds candidates; the texts themselves decide.
-    same_places = (f"(wanted_{place} IS NULL OR wanted_{place} = {place})" for place in places)
-    picked = picked.where(" AND ".join(["shape - wanted_shape = 0", *same_places]))
+    # The key only finds candidates; the values themselves decide.
+    for place in places:
+        picked = picked.where(f"wanted_{place} IS NULL OR wanted_{place} = {place}")
     if "date" in rows.columns:
-        in_range = F.col("date").between(F.col("wanted_start_date"), F.col("wanted_end_date"))
-        picked = picked.where(F.isnull("wanted_start_date") | F.isnull("wanted_end_date") | in_range)
+        picked = picked.where("wanted_start IS NULL OR wanted_end IS NULL OR date BETWEEN wanted_start AND wanted_end")
         picked = picked.where(F.isnull("wanted_day_type") | (F.col("wanted_day_type") == day_type("date")))
-    return picked.select("selection_id", *carry, *rows.columns)
+    return picked.selectExpr(*map(quoted, ["selection_id", *carry, *rows.columns]))
 
 
 def chosen_measure(rows: DataFrame) -> Column:
@@ -102,9 +97,17 @@ def with_chosen_measure(picked: DataFrame) -> DataFrame:
 def cascading_options(places: DataFrame, selections: DataFrame) -> DataFrame:
     """The numbered choices at each `level` under each selection. Only the levels above narrow a level."""
     places = materialize(places.select(*PLACES).distinct())
-    options = None
+    levels = []
     for depth, (level, column) in enumerate(PLACE_LEVELS.items()):
         choices = places.select(*PLACES[:depth], F.col(column).alias("value")).where(F.isnotnull("value")).distinct()
         offered = apply_selections(choices, selections).select("selection_id", F.lit(level).alias("level"), "value")
-        options = offered if options is None else options.unionByName(offered)
-    return number_rows(options.distinct(), ["value"], by=["selection_id", "level"])
+        levels.append(offered)
+    return number_rows(reduce(DataFrame.union, levels).distinct(), ["value"], by=["selection_id", "level"])
+
+
+def _with_lookup_key(table: DataFrame, places: Sequence[str], shape: Column) -> DataFrame:
+    """Add one number made of `shape`, which has a bit per place, and a hash of the places whose bits are set."""
+    hashes = (f"xxhash64({bit}, {place}) AS hash_{bit}" for bit, place in enumerate(places))
+    combined = " ^ ".join(["0L", *(f"(hash_{bit} * bit_get(shape, {bit}))" for bit in range(len(places)))])
+    key = F.expr(f"shiftleft({combined}, {len(places)}) | shape")
+    return table.selectExpr("*", *hashes).withColumn("shape", shape).withColumn("lookup_key", key)

@@ -3,14 +3,12 @@
 import tempfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-T = TypeVar("T")
-
 
 def session_builder(app_name: str = "pedalcast") -> SparkSession.Builder:
     """A builder with the settings the jobs are tuned for. Master and resources are left to the caller."""
@@ -32,11 +30,13 @@ def checkpoint_folder(spark: SparkSession) -> str:
     Where the setting is absent, a local session gets a temporary folder and a cluster an error.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if not shared and not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="pedalcast-"))
+    shared, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if shared and (current is None or urlsplit(shared).path.strip("./") not in current):
+        context.setCheckpointDir(shared)
+    elif current is None and context.master.startswith("local"):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="pedalcast-"))
+    elif current is None:
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     return context.getCheckpointDir()
 
 
@@ -65,7 +65,7 @@ def task_count(spark: SparkSession, per_core: int = 1) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), per_core * spark.sparkContext.defaultParallelism)
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run a few independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from pedalcast.sources.folders import Folder
-from pedalcast.sources.stored import CsvTable, MonthlyTable, ParquetTable
+from pedalcast.sources.stored import CsvTable, DatedTable, ParquetTable
 
 
 class Outputs:
@@ -16,7 +16,7 @@ class Outputs:
         self.combined_counts = ParquetTable(folder / "combined_counts")
         self.combined_counts_csv = CsvTable(folder / "combined_counts_csv")
         self.daily = ParquetTable(folder / "daily")
-        self.gold = MonthlyTable(folder / "gold", dated_by="date")
+        self.gold = DatedTable(folder / "gold", dated_by="date")
 
         self.history_counts = CsvTable(folder / "history_counts")
         self.history_export = CsvTable(folder / "history_export")
@@ -25,7 +25,7 @@ class Outputs:
         self.model_metrics = CsvTable(folder / "model_metrics")
         self.ridge_models = ParquetTable(folder / "ridge_models")
         self.profile = CsvTable(folder / "profile")
-        self.analyzed = MonthlyTable(folder / "analyzed", dated_by="date")
+        self.analyzed = DatedTable(folder / "analyzed", dated_by="date")
         self.analysis_model = ParquetTable(folder / "analysis_model")
 
         self.dashboard_panels = ParquetTable(folder / "dashboard_panels")
@@ -33,7 +33,7 @@ class Outputs:
         self.dashboard_scatter = ParquetTable(folder / "dashboard_scatter")
         self.dashboard_rollup = ParquetTable(folder / "dashboard_rollup")
 
-        self.counts = MonthlyTable(folder / "counts", dated_by="start_ts")
+        self.counts = DatedTable(folder / "counts", dated_by="start_ts")
         self.site_register = ParquetTable(folder / "site_register")
-        self.merged_daily = MonthlyTable(folder / "merged_daily", dated_by="date")
+        self.merged_daily = DatedTable(folder / "merged_daily", dated_by="date")
         self.merged_files = ParquetTable(folder / "merged_files")

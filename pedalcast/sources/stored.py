@@ -10,8 +10,9 @@ import re
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator
 from itertools import islice
+from typing import Literal
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +21,8 @@ from pedalcast.notices import NoInput
 from pedalcast.session import no_rows
 from pedalcast.sources.folders import Folder
 
+Grain = Literal["month", "day"]
+
 # RFC 4180 quoting without trimming, so that any text survives being written and read.
 CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # With a noncharacter as the null marker, an absent value is still null but a quoted "" stays text.
@@ -74,6 +77,9 @@ class StoredTable(ABC):
     def _reader(self, schema: StructType | None) -> DataFrameReader:
         return self.spark.read if schema is None else self.spark.read.schema(schema)
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+
     def _versions(self) -> list[str]:
         return [name for name in self.folder.names() if re.match(r"v\d{9}", name)]
 
@@ -93,7 +99,7 @@ class ParquetTable(StoredTable):
     """A Parquet table that is always replaced as a whole."""
 
     def _save(self, rows: DataFrame, version: Folder) -> None:
-        rows.write.parquet(version.path)
+        self._writer(rows).parquet(version.path)
 
     def _load(self, path: str, schema: StructType | None) -> DataFrame:
         return self._reader(schema).parquet(path)
@@ -105,7 +111,7 @@ class CsvTable(StoredTable):
     def _save(self, rows: DataFrame, version: Folder) -> None:
         # The writer's own time format would cut microseconds off.
         times = {name: F.col(name).cast("string") for name, kind in rows.dtypes if kind == "timestamp_ntz"}
-        writer = rows.withColumns(times).write.options(maxRecordsPerFile=CSV_ROWS_PER_FILE, **CSV_DIALECT)
+        writer = self._writer(rows.withColumns(times)).options(maxRecordsPerFile=CSV_ROWS_PER_FILE, **CSV_DIALECT)
         writer.csv(version.path, header=True, lineSep="\n")
 
     def _load(self, path: str, schema: StructType | None) -> DataFrame:
@@ -113,77 +119,80 @@ class CsvTable(StoredTable):
         return self._reader(schema).options(**CSV_READING).csv(path, header=True, multiLine=True, lineSep="\n")
 
 
-class MonthlyTable(StoredTable):
-    """A Parquet table partitioned by the month of one column, in which single months can be replaced.
+class DatedTable(StoredTable):
+    """A Parquet table partitioned by the month or day of one column, in which single partitions can be replaced.
 
-    A version that replaces only some months carries a label after its number. Each month is read from
-    the newest version that has it, going no further back than the last whole write.
+    A version that replaces only some partitions carries a label after its number. Each partition is read
+    from the newest version that has it, going no further back than the last whole write.
     """
 
-    PARTITION = "stored_month"
     UNDATED = "undated"
 
-    def __init__(self, folder: Folder, dated_by: str):
+    def __init__(self, folder: Folder, dated_by: str, grain: Grain = "month"):
         super().__init__(folder)
-        self.dated_by = dated_by
+        self._dated_by, self._monthly, self._column = dated_by, grain == "month", f"stored_{grain}"
 
-    def months_of(self, rows: DataFrame) -> list[str]:
+    def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that `rows` belong to."""
-        first_days = rows.select(F.trunc(day_of(self.dated_by), "month").alias(self.dated_by)).distinct()
-        return sorted(row[0] for row in first_days.select(self._month()).collect())
-
-    def read_months(self, months: Iterable[str], schema: StructType | None = None) -> DataFrame:
-        """The rows of some months; the files of other months are not even listed."""
-        wanted = set(months)
-        paths = list(islice((path for month, path in self._month_paths() if month in wanted), len(wanted)))
+        day = day_of(self._dated_by)
+        first_days = rows.select((F.trunc(day, "month") if self._monthly else day).alias(self._dated_by)).distinct()
+        return sorted(row[0] for row in first_days.select(self._partition()).collect())
+
+    def read_partitions(self, partitions: Iterable[str], schema: StructType | None = None) -> DataFrame:
+        """The rows of some partitions; the files of the others are not even listed."""
+        wanted = set(partitions)
+        paths = list(islice((path for name, path in self._current_partitions() if name in wanted), len(wanted)))
         schema = schema or self.read().schema
         return self._reader(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
-    def replace_months(self, rows: DataFrame, months: Iterable[str], label: str = "update") -> None:
-        """Make `rows` the whole content of `months`, all at once. A month without rows becomes empty."""
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable[str], label: str = "update") -> None:
+        """Make `rows` the whole content of `partitions`, all at once. A partition without rows becomes empty."""
         version = self._next_version(f"-{label}")
-        for month in months:
-            (version / f"{self.PARTITION}={month}").create()
-        self._write_partitions(rows, version)
+        for name in partitions:
+            (version / f"{self._column}={name}").create()
+        self._write_partitioned(rows, version)
 
     def last_label(self) -> str:
         """The label of the last complete write; empty if that was a whole write or there is none."""
         return (self._latest() or "").partition("-")[2]
 
     def superseded(self) -> list[str]:
-        current, stale = {path for _, path in self._month_paths()}, []
-        for version in (Folder(self.spark, path) for path in super().superseded()):
-            months = [(version / name).path for name in self._partition_names(version)]
-            stale += [version.path] if current.isdisjoint(months) else [path for path in months if path not in current]
+        current, stale = {path for _, path in self._current_partitions()}, []
+        for version in super().superseded():
+            paths = self._partitions_in(Folder(self.spark, version)).values()
+            stale += [version] if current.isdisjoint(paths) else [path for path in paths if path not in current]
         return stale
 
-    def _month(self) -> Column:
-        return F.coalesce(year_month(self.dated_by), F.lit(self.UNDATED))
+    def _partition(self) -> Column:
+        name = year_month(self._dated_by) if self._monthly else day_of(self._dated_by).cast("string")
+        return F.coalesce(name, F.lit(self.UNDATED))
 
     def _save(self, rows: DataFrame, version: Folder) -> None:
-        self._write_partitions(rows, version)
-        if not self._partition_names(version):
+        self._write_partitioned(rows, version)
+        if not self._partitions_in(version):
             # A partitioned write of no rows leaves no file from which to learn the columns.
-            rows.limit(0).write.parquet((version / f"{self.PARTITION}={self.UNDATED}").path)
+            rows.limit(0).write.parquet((version / f"{self._column}={self.UNDATED}").path)
 
-    def _write_partitions(self, rows: DataFrame, version: Folder) -> None:
-        # Rebalancing gathers small months into few files and splits large ones over many tasks.
-        by_month = rows.withColumn(self.PARTITION, self._month()).hint("rebalance", self.PARTITION)
-        by_month.write.partitionBy(self.PARTITION).parquet(version.path, mode="append")
+    def _write_partitioned(self, rows: DataFrame, version: Folder) -> None:
+        # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
+        balanced = rows.withColumn(self._column, self._partition()).hint("rebalance", self._column)
+        self._writer(balanced).partitionBy(self._column).parquet(version.path, mode="append")
 
     def _load(self, path: str, schema: StructType | None) -> DataFrame:
-        return self._reader(schema).parquet(*(path for _, path in self._month_paths()))
+        return self._reader(schema).parquet(*dict(self._current_partitions()).values())
 
-    def _partition_names(self, version: Folder) -> list[str]:
-        return [name for name in version.names() if name.startswith(f"{self.PARTITION}=")]
+    def _partitions_in(self, version: Folder) -> dict[str, str]:
+        names = [name for name in version.names() if "=" in name]
+        if any(not name.startswith(f"{self._column}=") for name in names):
+            raise ValueError(f"{self.folder.path} is not partitioned by {self._column}")
+        return {name.partition("=")[2]: (version / name).path for name in names}
 
-    def _month_paths(self) -> Iterator[tuple[str, str]]:
-        """Each month with its current folder. Versions are listed newest first, and only as far as needed."""
+    def _current_partitions(self) -> Iterator[tuple[str, str]]:
+        """Each partition with its current folder. Versions are listed newest first, and only as far as needed."""
         seen = set()
-        for name in self._complete_versions():
-            for partition in self._partition_names(self.folder / name):
-                if partition not in seen:
-                    seen.add(partition)
-                    yield partition.partition("=")[2], (self.folder / name / partition).path
-            if "-" not in name:
+        for version in self._complete_versions():
+            partitions = self._partitions_in(self.folder / version)
+            yield from ((name, path) for name, path in partitions.items() if name not in seen)
+            seen.update(partitions)
+            if "-" not in version:
                 return

@@ -11,9 +11,11 @@ from pedalcast.periods import STUDY_WINDOW, Period
 from pedalcast.plans.mining import current_analysis
 from pedalcast.sources.inputs import open_inputs
 from pedalcast.sources.outputs import Outputs
+from pedalcast.sources.stored import Grain
 from pedalcast.streaming import live_tables
 from pedalcast.streaming.feeds import Feed
 from pedalcast.streaming.ingest import CountIngest
+from pedalcast.streaming.running_totals import RunningTotals
 
 
 def stream_ingest_counts(
@@ -24,11 +26,11 @@ def stream_ingest_counts(
 
 
 def stream_daily_counts(
-    spark: SparkSession, counts: Feed, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession, counts: Feed, output_dir: str | None = None, every: str | None = None, grain: Grain = "month"
 ) -> DataFrame:
     """Keep the daily cyclist totals per site and direction current."""
-    folder = Outputs(spark, output_dir).folder / "live_daily_counts"
-    return live_tables.daily_counts(counts.of_counts(spark), folder).run(every)
+    table = live_tables.daily_counts(counts.of_counts(spark))
+    return RunningTotals(table, Outputs(spark, output_dir).folder / "live_daily_counts", grain).run(every)
 
 
 def stream_gold(
@@ -38,27 +40,37 @@ def stream_gold(
     output_dir: str | None = None,
     window: Period = STUDY_WINDOW,
     every: str | None = None,
+    grain: Grain = "month",
 ) -> DataFrame:
     """Keep gold current from arriving counts and the registers and weather in the data folder."""
-    folder = Outputs(spark, output_dir).folder / "live_gold"
-    return live_tables.gold(counts.of_counts(spark), open_inputs(spark, data_dir), folder, window).run(every)
+    table = live_tables.gold(counts.of_counts(spark), open_inputs(spark, data_dir), window)
+    return RunningTotals(table, Outputs(spark, output_dir).folder / "live_gold", grain).run(every)
 
 
 def stream_district_traffic(
-    spark: SparkSession, counts: Feed, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    counts: Feed,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    grain: Grain = "month",
 ) -> DataFrame:
     """Keep the cyclists and active stations per district and day current."""
-    folder = Outputs(spark, output_dir).folder / "live_district_traffic"
-    sites = open_inputs(spark, data_dir).sites()
-    return live_tables.district_traffic(counts.of_counts(spark), sites, folder).run(every)
+    table = live_tables.district_traffic(counts.of_counts(spark), open_inputs(spark, data_dir).sites())
+    return RunningTotals(table, Outputs(spark, output_dir).folder / "live_district_traffic", grain).run(every)
 
 
 def stream_hourly_weather(
-    spark: SparkSession, counts: Feed, site_weather: Feed, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    counts: Feed,
+    site_weather: Feed,
+    output_dir: str | None = None,
+    every: str | None = None,
+    grain: Grain = "month",
 ) -> DataFrame:
     """Keep each site's hourly cyclists beside its own weather, whichever of the two arrives first."""
-    folder = Outputs(spark, output_dir).folder / "live_hourly_weather"
-    return live_tables.hourly_weather(counts.of_counts(spark), site_weather.of_site_weather(spark), folder).run(every)
+    table = live_tables.hourly_weather(counts.of_counts(spark), site_weather.of_site_weather(spark))
+    return RunningTotals(table, Outputs(spark, output_dir).folder / "live_hourly_weather", grain).run(every)
 
 
 def stream_anomaly_flags(
@@ -68,11 +80,12 @@ def stream_anomaly_flags(
     output_dir: str | None = None,
     window: Period = STUDY_WINDOW,
     every: str | None = None,
+    grain: Grain = "month",
 ) -> DataFrame:
     """Label the days after the window as their counts arrive, with models that are fitted and stored once."""
     outputs = Outputs(spark, output_dir)
     if not outputs.analysis_model.exists():
         outputs.analysis_model.write(current_analysis(spark, data_dir, window).model().to_table(spark))
     model = AnalysisModel.from_table(outputs.analysis_model.read())
-    inputs, folder = open_inputs(spark, data_dir), outputs.folder / "live_anomaly_flags"
-    return live_tables.anomaly_flags(counts.of_counts(spark), inputs, model, folder, window).run(every)
+    table = live_tables.anomaly_flags(counts.of_counts(spark), open_inputs(spark, data_dir), model, window)
+    return RunningTotals(table, outputs.folder / "live_anomaly_flags", grain).run(every)

@@ -1,7 +1,4 @@
-"""The tables that are kept current from streaming counts. Each equals its batch counterpart at all times.
-
-Every function takes streaming DataFrames and a folder, and returns `RunningTotals` that are yet to be started.
-"""
+"""The tables that are kept current from streaming counts. After every batch, each equals a rebuild."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,28 +12,27 @@ from pedalcast.operators.nearest import assign_cell
 from pedalcast.periods import STUDY_WINDOW, Period
 from pedalcast.schemas import DAILY_KEY, MEASURES
 from pedalcast.session import materialize
-from pedalcast.sources.folders import Folder
 from pedalcast.sources.inputs import Inputs
 from pedalcast.sources.weather_files import with_site_from_file
-from pedalcast.streaming.running_totals import RunningTotals
+from pedalcast.streaming.running_totals import LiveTable
 
 
-def daily_counts(counts: DataFrame, folder: Folder) -> RunningTotals:
+def daily_counts(counts: DataFrame) -> LiveTable:
     """Cyclists, intervals and intervals without an amount per site, direction and day."""
     terms = dated_cyclists(counts).select(
         *DAILY_KEY, "amount", F.lit(1).alias("intervals"), F.isnull("amount").cast("int").alias("missing_intervals")
     )
-    return RunningTotals(terms, folder, DAILY_KEY, "date")
+    return LiveTable(terms, DAILY_KEY, "date")
 
 
-def gold(counts: DataFrame, inputs: Inputs, folder: Folder, window: Period = STUDY_WINDOW) -> RunningTotals:
+def gold(counts: DataFrame, inputs: Inputs, window: Period = STUDY_WINDOW) -> LiveTable:
     """Gold, from streaming counts and the standing registers and weather of `inputs`."""
     terms = dated_cyclists(counts.where(delivered_in(window))).select(*DAILY_KEY, "amount")
     standing = _standing_tables(inputs, inputs.grid_weather().where(window.covers("day")))
-    return RunningTotals(terms, folder, DAILY_KEY, "date", lambda totals: gold_rows(totals, *standing))
+    return LiveTable(terms, DAILY_KEY, "date", lambda totals: gold_rows(totals, *standing))
 
 
-def district_traffic(counts: DataFrame, sites: DataFrame, folder: Folder) -> RunningTotals:
+def district_traffic(counts: DataFrame, sites: DataFrame) -> LiveTable:
     """Cyclists and the exact number of active stations per district and day."""
     placed = sites.where(F.isnotnull("district")).select("site_id", "district", "name_site")
 
@@ -45,18 +41,16 @@ def district_traffic(counts: DataFrame, sites: DataFrame, folder: Folder) -> Run
         return totals.join(placed, "site_id").groupBy("district", "date").agg(*figures)
 
     key = ["site_id", "date"]
-    return RunningTotals(dated_cyclists(counts).select(*key, "amount"), folder, key, "date", per_district)
+    return LiveTable(dated_cyclists(counts).select(*key, "amount"), key, "date", per_district)
 
 
-def hourly_weather(counts: DataFrame, site_weather: DataFrame, folder: Folder) -> RunningTotals:
+def hourly_weather(counts: DataFrame, site_weather: DataFrame) -> LiveTable:
     """Each site's hourly cyclists beside its own weather, whichever of the two streams delivers first."""
     terms = hourly.hourly_terms(counts, with_site_from_file(site_weather.where(file_matches(SITE_WEATHER_FILES))))
-    return RunningTotals(terms, folder, hourly.HOUR_KEY, "hour_ts", hourly.hours_from_sums)
+    return LiveTable(terms, hourly.HOUR_KEY, "hour_ts", hourly.hours_from_sums)
 
 
-def anomaly_flags(
-    counts: DataFrame, inputs: Inputs, model: AnalysisModel, folder: Folder, window: Period = STUDY_WINDOW
-) -> RunningTotals:
+def anomaly_flags(counts: DataFrame, inputs: Inputs, model: AnalysisModel, window: Period = STUDY_WINDOW) -> LiveTable:
     """The clean days after the window, labelled by a model fitted on it. A late row relabels its day."""
     terms = dated_cyclists(counts).where(F.col("date") > window.end).select(*DAILY_KEY, "amount")
     standing = _standing_tables(inputs, inputs.grid_weather().where(F.col("day") > window.end))
@@ -65,7 +59,7 @@ def anomaly_flags(
         clean = clean_rows(gold_rows(totals, *standing))
         return model.label(clean.select(*DAILY_KEY, "amount", *MEASURES)).drop(*MEASURES)
 
-    return RunningTotals(terms, folder, DAILY_KEY, "date", labelled)
+    return LiveTable(terms, DAILY_KEY, "date", labelled)
 
 
 def _standing_tables(inputs: Inputs, weather: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:

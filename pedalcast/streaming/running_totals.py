@@ -1,12 +1,13 @@
 """Exact running totals of a stream, kept in a stored table.
 
 Counts can be months late and none may be dropped, so no watermark applies and Spark's own aggregation
-state would grow for ever. Here the stored table is the state: each batch is summed and added to the months
-that it touches. A write is labelled with its batch, so a batch that is replayed after a stop is not added
+state would grow for ever. Here the stored table is the state: each batch is added to the partitions that
+it touches. A write is labelled with its batch, so a batch that is replayed after a stop is not added
 twice. The stream's checkpoint lies in the same folder as the tables, and they are only valid together.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -14,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pedalcast.operators.gold import sum_by
 from pedalcast.session import no_rows
 from pedalcast.sources.folders import Folder
-from pedalcast.sources.stored import MonthlyTable
+from pedalcast.sources.stored import DatedTable, Grain
 
 
 def start_stream(writer: DataStreamWriter, checkpoint: Folder, every: str | None) -> StreamingQuery:
@@ -23,28 +24,35 @@ def start_stream(writer: DataStreamWriter, checkpoint: Folder, every: str | None
     return writer.option("checkpointLocation", checkpoint.path).trigger(**trigger).start()
 
 
+@dataclass(frozen=True)
+class LiveTable:
+    """The sums by `key` of all other columns of the stream `terms`, or a `view` of those sums.
+
+    `dated_by` is the date or time in the key. A view must derive each day's rows from that day's sums alone.
+    """
+
+    terms: DataFrame
+    key: Sequence[str]
+    dated_by: str
+    view: Callable[[DataFrame], DataFrame] | None = None
+
+
 class RunningTotals:
-    """Sums every column of the stream `terms` by `key`, of which `dated_by` is the date or time.
+    """Keeps a live table current in `folder`.
 
-    With a `view`, a second table holds `view(totals)`; it must derive each month from that month alone.
+    A batch rewrites whole partitions. Months suit monthly deliveries and small networks; frequent batches
+    from a large network are cheaper with a `grain` of days.
     """
 
-    def __init__(
-        self,
-        terms: DataFrame,
-        folder: Folder,
-        key: Sequence[str],
-        dated_by: str,
-        view: Callable[[DataFrame], DataFrame] | None = None,
-    ):
-        self._terms, self._folder, self._key, self._view = terms, folder, key, view
-        self._schema = sum_by(terms, key).schema
-        self.totals = MonthlyTable(self._folder / "totals", dated_by)
-        self.published = self.totals if view is None else MonthlyTable(self._folder / "published", dated_by)
+    def __init__(self, table: LiveTable, folder: Folder, grain: Grain = "month"):
+        self._table, self._folder = table, folder
+        self._schema = sum_by(table.terms, table.key).schema
+        self.totals = DatedTable(folder / "totals", table.dated_by, grain)
+        self.published = DatedTable(folder / "published", table.dated_by, grain) if table.view else self.totals
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start or resume the stream, to run `every` interval such as "1 minute", or until it has caught up."""
-        return start_stream(self._terms.writeStream.foreachBatch(self._add), self._folder / "checkpoint", every)
+        return start_stream(self._table.terms.writeStream.foreachBatch(self._add), self._folder / "checkpoint", every)
 
     def run(self, every: str | None = None) -> DataFrame:
         """Start the stream, wait until it ends and return the table."""
@@ -54,14 +62,15 @@ class RunningTotals:
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
         nothing = no_rows(self._folder.spark, self._schema)
-        return self.published.read_or_empty((nothing if self._view is None else self._view(nothing)).schema)
+        return self.published.read_or_empty((self._table.view(nothing) if self._table.view else nothing).schema)
 
     def _add(self, batch: DataFrame, batch_id: int) -> None:
-        months, label = self.totals.months_of(batch), f"batch{batch_id}"
-        if not months:
+        touched, label = self.totals.partitions_of(batch), f"batch{batch_id}"
+        if not touched:
             return
         if self.totals.last_label() != label:
-            added = sum_by(self.totals.read_months(months, self._schema).unionByName(batch), self._key)
-            self.totals.replace_months(added, months, label)
+            added = sum_by(self.totals.read_partitions(touched, self._schema).unionByName(batch), self._table.key)
+            self.totals.replace_partitions(added, touched, label)
         if self.published.last_label() != label:
-            self.published.replace_months(self._view(self.totals.read_months(months, self._schema)), months, label)
+            derived = self._table.view(self.totals.read_partitions(touched, self._schema))
+            self.published.replace_partitions(derived, touched, label)
