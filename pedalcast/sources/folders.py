@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from pedalcast.session import checkpoint_folder
 
@@ -44,3 +44,14 @@ class Folder:
     def _locate(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+def store_iterate(table: DataFrame) -> DataFrame:
+    """Write the state of a loop to a scratch folder and read it back.
+
+    A checkpoint would keep the optimizer's size estimate, which every join multiplies until planning
+    takes longer than the work. A written table has its true size.
+    """
+    path = (Folder.scratch(table.sparkSession) / "rows").path
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from pedalcast.models import evaluation, features, iterative
 from pedalcast.models.boosting import Boosting, gradient_boosting
+from pedalcast.models.bootstrap import bootstrap_weights
 from pedalcast.models.deep_trees import grow_and_predict
 from pedalcast.models.features import ROW_COLUMNS, Design
-from pedalcast.models.forest import Forest, bootstrap_weights, random_forest
+from pedalcast.models.forest import Forest, random_forest
 from pedalcast.models.poisson import poisson_regression
 from pedalcast.models.trees import bin_edges
 from pedalcast.notices import NoInput

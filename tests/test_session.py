@@ -1,8 +1,10 @@
+import re
 from types import SimpleNamespace
 
 import pytest
 
 from pedalcast.session import checkpoint_folder, materialize
+from pedalcast.sources.folders import store_iterate
 
 
 class Context:
@@ -40,3 +42,11 @@ def test_materialized_rows_no_longer_depend_on_their_source(spark, tmp_path):
     stored = materialize(spark.read.text(str(source)))
     source.write_text("after\n")
     assert [row.value for row in stored.collect()] == ["before"]
+
+
+def test_size_estimates_stay_true_over_iterated_joins(spark, capsys):
+    state = spark.range(10)
+    for _ in range(4):
+        state = store_iterate(state.join(state.distinct(), "id"))
+    state.explain("cost")
+    assert re.search(r"sizeInBytes=[\d.]+ (B|KiB)", capsys.readouterr().out)
