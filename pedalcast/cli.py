@@ -30,6 +30,9 @@ JOBS = (
     stages.analyze_stored,
     stages.snapshot_stored,
     stages.rank_stored,
+    stages.cluster_summary_stored,
+    stages.anomaly_counts_stored,
+    stages.top_anomalies_stored,
     loading.load_counts,
     loading.enrich_counts,
     loading.load_site_weather,
@@ -136,9 +139,9 @@ OPTIONS = {
     "year": {"type": int, "help": "read only the files named after this year"},
     "site_id": {"type": int, "help": "the site whose file to read"},
     "districts": {"nargs": "*", "help": "districts to keep (default: all)"},
-    "counts": {"type": Feed, "help": "folder in which Parquet files of interval counts arrive"},
-    "lines": {"type": Feed, "help": "folder in which Parquet files of count lines arrive"},
-    "site_weather": {"type": Feed, "help": "folder in which Parquet files of site weather arrive"},
+    "counts": {"type": Feed, "help": "where counts arrive: a folder of Parquet files or a .csv pattern"},
+    "lines": {"type": Feed, "help": "where count lines arrive: a folder of Parquet files or a .csv pattern"},
+    "site_weather": {"type": Feed, "help": "where weather arrives: a folder of Parquet files or a .csv pattern"},
     "every": {"help": "keep running and look for input at this interval, such as '1 minute'"},
     "grain": {"choices": ["month", "day"], "help": "the partitions that a batch rewrites; fixed by the first run"},
 }

@@ -102,9 +102,7 @@ def anomaly_counts(spark: SparkSession, data_dir: str, window: Period = STUDY_WI
 def top_anomalies(spark: SparkSession, data_dir: str, window: Period = STUDY_WINDOW) -> DataFrame:
     """The 25 flagged rows with the most cyclists under each saved selection."""
     labelled = current_analysis(spark, data_dir, window, *DAILY_KEY, *PLACES).labelled()
-    picked = apply_selections(labelled, open_inputs(spark, data_dir).selections(), carry=["weather_measure"])
-    shown = ["amount", "name_site", "district", "council", "weather_value", "cluster_label", "anomaly_label"]
-    return analyzed_views.top_anomalies(with_chosen_measure(picked), BY).select(*BY, "rank", *DAILY_KEY, *shown)
+    return selected_anomalies(labelled, open_inputs(spark, data_dir).selections())
 
 
 def pca_scatter_sample(spark: SparkSession, data_dir: str, window: Period = STUDY_WINDOW) -> DataFrame:
@@ -149,6 +147,13 @@ def analyzed_points(outputs: Outputs, selections: DataFrame) -> DataFrame:
     return picked.select(*BY, *DAILY_KEY, "amount", "pca1", "pca2", "cluster_label", "anomaly_label")
 
 
+def selected_anomalies(analyzed: DataFrame, selections: DataFrame) -> DataFrame:
+    """Each selection's flagged rows with the most cyclists, with the value of its chosen measure."""
+    picked = with_chosen_measure(apply_selections(analyzed, selections, carry=["weather_measure"]))
+    shown = ["amount", "name_site", "district", "council", "weather_value", "cluster_label", "anomaly_label"]
+    return analyzed_views.top_anomalies(picked, BY).select(*BY, "rank", *DAILY_KEY, *shown)
+
+
 def current_analysis(spark: SparkSession, data_dir: str, window: Period, *carried: str) -> Analysis:
     """The analysis of current gold, keeping only the features and the `carried` columns."""
     clean = clean_rows(current_gold(spark, data_dir, window)).select(*carried, "amount", *MEASURES)

@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalcast.models.evaluation import leaderboard
+from pedalcast.operators.analyzed_views import anomaly_counts, cluster_summary
+from pedalcast.operators.selection import apply_selections
 from pedalcast.periods import STUDY_WINDOW, Holdout, Period
 from pedalcast.plans.dashboard import publish_snapshot
-from pedalcast.plans.mining import publish_analysis
+from pedalcast.plans.mining import BY, publish_analysis, selected_anomalies, stored_analyzed
 from pedalcast.plans.regression import publish_metrics, stored_metrics
 from pedalcast.sources.inputs import open_inputs
 from pedalcast.sources.outputs import Outputs
@@ -31,3 +33,22 @@ def snapshot_stored(spark: SparkSession, data_dir: str, output_dir: str) -> Data
 def rank_stored(spark: SparkSession, output_dir: str, districts: Sequence[str] = ()) -> DataFrame:
     """Rank the stored metrics report by R²."""
     return leaderboard(stored_metrics(Outputs(spark, output_dir)), districts)
+
+
+def cluster_summary_stored(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """The clusters of the stored analyzed table under each saved selection."""
+    return cluster_summary(apply_selections(*_analyzed_and_selections(spark, data_dir, output_dir)), BY)
+
+
+def anomaly_counts_stored(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """The anomaly counts of the stored analyzed table under each saved selection."""
+    return anomaly_counts(apply_selections(*_analyzed_and_selections(spark, data_dir, output_dir)), BY)
+
+
+def top_anomalies_stored(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """The busiest anomalies of the stored analyzed table under each saved selection."""
+    return selected_anomalies(*_analyzed_and_selections(spark, data_dir, output_dir))
+
+
+def _analyzed_and_selections(spark: SparkSession, data_dir: str, output_dir: str) -> tuple[DataFrame, DataFrame]:
+    return stored_analyzed(Outputs(spark, output_dir)), open_inputs(spark, data_dir).selections()

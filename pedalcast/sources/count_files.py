@@ -1,9 +1,10 @@
 """The monthly count files: six comma-separated fields per line and no header."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from pedalcast.functions.file_names import COUNT_FILES, count_file, delivered_in
+from pedalcast.functions.file_names import count_file, delivered_in
 from pedalcast.functions.parsing import computed_once, parse_value
 from pedalcast.notices import NoInput, log
 from pedalcast.periods import Period
@@ -14,17 +15,9 @@ from pedalcast.sources.stored import CSV_READING
 LINE_COLUMNS = ("line_id", "file_name", "raw_line")
 
 
-def read_count_csv(spark: SparkSession, folder: str, pattern: str = COUNT_FILES) -> DataFrame:
-    """Well-formed count files below `folder` as typed rows with their `file_name`.
-
-    Only the files named like `pattern` are opened. Values that cannot be parsed are null.
-    """
-    text = spark.read.options(**CSV_READING).csv(
-        folder,
-        schema=", ".join(f"{name} string" for name in COUNTS.names),
-        pathGlobFilter=pattern,
-        recursiveFileLookup=True,
-    )
+def read_count_csv(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """Well-formed count files as typed rows with their `file_name`. Values that cannot be parsed are null."""
+    text = reader.options(**CSV_READING).csv(path, ", ".join(f"{name} string" for name in COUNTS.names))
     typed = {
         name: parse_value(F.col(name), COUNTS[name].dataType) for name in ("site_id", "start_ts", "end_ts", "amount")
     }

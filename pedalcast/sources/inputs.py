@@ -117,7 +117,8 @@ class CsvInputs(Inputs):
     """A folder of files as they were delivered, told apart by name and found in any subfolder."""
 
     def counts(self, pattern: str | None = None) -> DataFrame:
-        return read_count_csv(self.spark, self.folder.path, pattern or file_names.COUNT_FILES)
+        reader = self.spark.read.options(pathGlobFilter=pattern or file_names.COUNT_FILES, recursiveFileLookup=True)
+        return read_count_csv(reader, self.folder.path)
 
     def monthly_counts(self, window: Period) -> DataFrame:
         return load_months(self.count_lines(), window)

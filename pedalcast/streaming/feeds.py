@@ -1,35 +1,49 @@
-"""Folders in which Parquet files keep arriving, read as streams with declared schemas."""
+"""Places where files keep arriving, read as streams with declared schemas."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamReader
 
 from pedalcast.operators.cleaning import nans_to_nulls
-from pedalcast.schemas import DELIVERED_COUNTS, DELIVERED_SITE_WEATHER, LINES
+from pedalcast.schemas import DELIVERED_COUNTS, DELIVERED_SITE_WEATHER, LINES, SITE_WEATHER
+from pedalcast.sources.count_files import read_count_csv
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A folder to follow, with its subfolders, and the most files to take in per batch."""
+    """A folder of Parquet files, or a pattern of CSV files such as `arrivals/data-*.csv`.
 
-    folder: str
+    Files must be complete when they appear. `files_per_batch` bounds a batch when there is a backlog.
+    """
+
+    path: str
     files_per_batch: int | None = None
 
     def of_counts(self, spark: SparkSession) -> DataFrame:
         """Interval counts with their `file_name`."""
-        return self._read(spark, DELIVERED_COUNTS)
+        if self._is_csv:
+            return read_count_csv(self._reader(spark), self.path)
+        return self._reader(spark).schema(DELIVERED_COUNTS).parquet(self.path)
 
     def of_site_weather(self, spark: SparkSession) -> DataFrame:
-        """Hourly site weather with its `file_name`."""
-        return self._read(spark, DELIVERED_SITE_WEATHER)
+        """Hourly site weather with its `file_name`. A CSV file with other columns stops the stream."""
+        if self._is_csv:
+            files = self._reader(spark).csv(self.path, SITE_WEATHER, header=True, enforceSchema=False)
+            return nans_to_nulls(files.select("*", "_metadata.file_name"))
+        return nans_to_nulls(self._reader(spark).schema(DELIVERED_SITE_WEATHER).parquet(self.path))
 
     def of_lines(self, spark: SparkSession) -> DataFrame:
-        """Unparsed lines."""
-        return self._read(spark, LINES)
-
-    def _read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-        if self.files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return nans_to_nulls(reader.parquet(self.folder))
+        """Unparsed lines. Those of CSV files have no `line_id`, because a stream cannot number them."""
+        if self._is_csv:
+            text = self._reader(spark).text(self.path)
+            return text.selectExpr("bigint(NULL) AS line_id", "_metadata.file_name", "value AS raw_line")
+        return self._reader(spark).schema(LINES).parquet(self.path)
+
+    @property
+    def _is_csv(self) -> bool:
+        return self.path.endswith(".csv")
+
+    def _reader(self, spark: SparkSession) -> DataStreamReader:
+        reader = spark.readStream.option("recursiveFileLookup", True)
+        return reader if self.files_per_batch is None else reader.option("maxFilesPerTrigger", self.files_per_batch)

@@ -1,4 +1,4 @@
-"""The streams as jobs: each follows a folder of arriving Parquet files and keeps a table in `output_dir` current.
+"""The streams as jobs: each follows a feed of arriving files and keeps a table in `output_dir` current.
 
 Without `every`, a job takes in what has arrived and returns the table; run again, it resumes where it
 stopped. With an interval such as "1 minute" it keeps running.

@@ -15,6 +15,7 @@ def spark():
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
         .config("spark.ui.showConsoleProgress", "false")
         # A zone with summer time shows any place where a wall-clock time is shifted.
         .config("spark.sql.session.timeZone", "Europe/Brussels")

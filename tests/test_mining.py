@@ -7,7 +7,7 @@ import pytest
 
 from pedalcast.models.analysis import Analysis, AnalysisModel
 from pedalcast.notices import NoInput
-from pedalcast.plans import building_sql, dashboard_sql, mining, mining_sql
+from pedalcast.plans import building_sql, dashboard_sql, mining, mining_sql, stages
 from pedalcast.schemas import DAILY_KEY, GOLD, MEASURES, SELECTIONS
 from pedalcast.session import materialize
 from pedalcast.sources.outputs import Outputs
@@ -111,20 +111,22 @@ def test_analyzed_points_under_saved_selections(spark, tables, picked):
     assert_same_rows(mining.filter_analyzed(spark, tables.folder), expected)
 
 
-def test_cluster_summary_under_saved_selections(spark, tables, picked):
+def test_cluster_summary_under_saved_selections(spark, tables, stored, picked):
     groups = picked.groupby(["selection_id", "cluster_label"], as_index=False)
     expected = groups.agg(avg_cyclists=("amount", "mean"), row_count=("amount", "size"))
     expected["rank"] = expected.groupby("selection_id").avg_cyclists.rank("first", ascending=False).astype(np.int32)
     assert_same_rows(mining.cluster_summary(spark, tables.folder), expected)
+    assert_same_rows(stages.cluster_summary_stored(spark, tables.folder, stored.folder.path), expected)
 
 
-def test_anomaly_counts_under_saved_selections(spark, tables, picked):
+def test_anomaly_counts_under_saved_selections(spark, tables, stored, picked):
     flags = picked.assign(row_count=1, anomalies=picked.anomaly_flag == -1, normals=picked.anomaly_flag == 1)
     expected = flags.groupby("selection_id", as_index=False)[["row_count", "anomalies", "normals"]].sum()
     assert_same_rows(mining.anomaly_counts(spark, tables.folder), expected)
+    assert_same_rows(stages.anomaly_counts_stored(spark, tables.folder, stored.folder.path), expected)
 
 
-def test_top_anomalies_under_saved_selections(spark, tables, picked):
+def test_top_anomalies_under_saved_selections(spark, tables, stored, picked):
     flagged = picked[picked.anomaly_flag == -1].assign(anomaly_label="Anomaly")
     flagged["weather_value"] = [row[row.weather_measure or "temp_max"] for _, row in flagged.iterrows()]
     order = ["amount", "date", "site_id", "direction", "weather_value"]
@@ -132,6 +134,7 @@ def test_top_anomalies_under_saved_selections(spark, tables, picked):
     flagged["rank"] = (flagged.groupby("selection_id").cumcount() + 1).astype(np.int32)
     result = mining.top_anomalies(spark, tables.folder)
     assert_same_rows(result, flagged[flagged["rank"] <= 25][result.columns])
+    assert_same_rows(stages.top_anomalies_stored(spark, tables.folder, stored.folder.path), result)
 
 
 def test_scatter_sample_represents_every_group(spark, tables, analyzed):
