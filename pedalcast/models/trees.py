@@ -1,19 +1,7 @@
-"""What the tree models share: bins for standardized features, and descent through trees of fixed depth."""
+"""Descending complete binary trees, as the boosted ensembles and the isolation forest have."""
 
 import numpy as np
 
-BINS = 255
-
-
-def bin_edges(bins: int = BINS) -> np.ndarray:
-    """Upper edges of all bins but the last, at quantiles of a logistic curve.
-
-    Features are standardized within their district, so one set of edges suits them all and no pass over
-    the data is needed to choose it.
-    """
-    quantiles = np.arange(1, bins) / bins
-    return np.log(quantiles / (1 - quantiles))
-
 
 def descend(features: np.ndarray, node: np.ndarray, feature_at: np.ndarray, threshold_at: np.ndarray) -> np.ndarray:
     """Move each row of `features` one level down. The root is node 1, and node n has children 2n and 2n + 1."""
@@ -21,7 +9,9 @@ def descend(features: np.ndarray, node: np.ndarray, feature_at: np.ndarray, thre
     return node + node + (values > threshold_at.take(node))
 
 
-def sum_of_leaves(features: np.ndarray, feature_at: np.ndarray, threshold_at: np.ndarray, leaves: np.ndarray):
+def sum_of_leaves(
+    features: np.ndarray, feature_at: np.ndarray, threshold_at: np.ndarray, leaves: np.ndarray
+) -> np.ndarray:
     """For each row, the sum over complete binary trees (one per row of the last three arrays) of its leaf value."""
     width = leaves.shape[1]
     result = np.zeros(len(features))

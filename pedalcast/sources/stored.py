@@ -25,8 +25,8 @@ Grain = Literal["month", "day"]
 
 # RFC 4180 quoting without trimming, so that any text survives being written and read.
 CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-# With a noncharacter as the null marker, an absent value is still null but a quoted "" stays text.
-CSV_READING = {**CSV_DIALECT, "nullValue": "\uffff"}
+# With a null marker that is no real text, an absent value is still null but a quoted "" stays text.
+CSV_READING = {**CSV_DIALECT, "nullValue": "\uffffabsent\uffff"}
 # Quoted line breaks keep Spark from splitting a CSV file, so files stay small enough for one task each.
 CSV_ROWS_PER_FILE = 1_000_000
 

@@ -14,7 +14,6 @@ from pedalcast.models.deep_trees import grow_and_predict
 from pedalcast.models.features import ROW_COLUMNS, Design
 from pedalcast.models.forest import Forest, random_forest
 from pedalcast.models.poisson import poisson_regression
-from pedalcast.models.trees import bin_edges
 from pedalcast.notices import NoInput
 from pedalcast.plans import regression, regression_sql
 from pedalcast.plans.building import current_gold
@@ -225,16 +224,24 @@ def test_deep_trees_match_exhaustive_search_on_their_own_points(depth):
 
 def test_boosting_matches_stagewise_exhaustive_trees(spark):
     rows = planted_rows({"a": 800})
-    binned = np.searchsorted(bin_edges(), rows[feature_names(rows)].to_numpy())[::2]
+    points = rows[feature_names(rows)].to_numpy()[::2]
     amount = rows.amount.to_numpy()[::2]
     expected = np.full(len(amount), amount.mean())
     for _ in range(4):
-        tree = brute_force.regression_tree(binned, np.ones(len(amount)), amount - expected, depth=5, min_leaf=20)
-        expected += 0.1 * np.array([tree(point) for point in binned])
+        tree = brute_force.regression_tree(points, np.ones(len(amount)), amount - expected, depth=5, min_leaf=20)
+        expected += 0.1 * np.array([tree(point) for point in points])
     predicted = predictions(partial(gradient_boosting, settings=Boosting(trees=4)), as_design(spark, rows))
     np.testing.assert_allclose(predicted.prediction[::2], expected)
 
 
+@pytest.mark.parametrize("regressor", [random_forest, gradient_boosting])
+def test_trees_still_resolve_a_feature_that_an_outlier_has_squeezed(spark, regressor):
+    rows = planted_rows({"a": 4000})
+    rows.loc[0, "z_warmth"] = 9999
+    rows["z_warmth"] = (rows.z_warmth - rows.z_warmth.mean()) / rows.z_warmth.std()
+    assert held_out_r2(predictions(regressor, as_design(spark, rows))) > 0.9
+
+
 @pytest.mark.parametrize("copies", [0, 1, 7, 50, 10_000])
 def test_bootstrap_weights_are_poisson_and_independent_between_trees(copies):
     lots = np.random.default_rng(0).integers(-(2**63), 2**63, 50_000)
