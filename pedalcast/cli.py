@@ -2,10 +2,12 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
 from datetime import date
 
+from pedalcast.operators.selection import Selection
 from pedalcast.periods import Period
 from pedalcast.plans import (
     building,
@@ -26,6 +28,7 @@ from pedalcast.streaming.feeds import Feed
 
 JOBS = (
     refresh.full_refresh,
+    stages.panel_stored,
     stages.compare_stored,
     stages.analyze_stored,
     stages.snapshot_stored,
@@ -132,12 +135,20 @@ def _period(text: str) -> Period:
     return Period(*map(date.fromisoformat, text.split(":")))
 
 
+def _selection(text: str) -> Selection:
+    filters = json.loads(text)
+    dates = {name: date.fromisoformat(filters[name]) for name in ("start_date", "end_date") if name in filters}
+    return Selection(**{**filters, **dates})
+
+
 OPTIONS = {
     "data_dir": {"help": "folder with the inputs, as Parquet tables or as delivered CSV files"},
     "output_dir": {"help": "folder for the stored tables; without it they last only for this run"},
     "window": {"type": _period, "metavar": "START:END", "help": "dates to study (default: %(default)s)"},
     "year": {"type": int, "help": "read only the files named after this year"},
     "site_id": {"type": int, "help": "the site whose file to read"},
+    "panel": {"choices": list(stages.PANELS)},
+    "selection": {"type": _selection, "metavar": "JSON", "help": 'filters, such as {"day_type": "Weekend"}'},
     "districts": {"nargs": "*", "help": "districts to keep (default: all)"},
     "counts": {"type": Feed, "help": "where counts arrive: a folder of Parquet files or a .csv pattern"},
     "lines": {"type": Feed, "help": "where count lines arrive: a folder of Parquet files or a .csv pattern"},

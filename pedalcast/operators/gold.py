@@ -3,7 +3,7 @@
 Counts are rolled up before any join, so the one shuffle of the large table carries partial sums and a
 site with a great share of the rows weighs no more than any other. Every join is a left join in which
 null keys never match and repeated keys multiply rows. Spark broadcasts a register only while its
-measured size allows, and splits skewed partitions of the joins that it shuffles.
+size is under its threshold, and splits skewed partitions of the joins that it shuffles.
 """
 
 from collections.abc import Sequence

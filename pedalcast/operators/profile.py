@@ -77,15 +77,16 @@ def describe(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def approximate_quartiles(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column and quartile, from mergeable sketches in a single pass."""
-    return (
-        table.select(*(F.col(name).cast("double") for name in columns))
-        .unpivot([], list(columns), "variable", "value")
-        .where(F.isnotnull("value"))
-        .groupBy("variable")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.percentile_approx("value", list(QUARTILES.values()), SKETCH_ACCURACY).alias("values"),
+    sketches = (
+        F.struct(
+            F.lit(name).alias("variable"),
+            F.count(name).alias("row_count"),
+            F.percentile_approx(F.col(name).cast("double"), list(QUARTILES.values()), SKETCH_ACCURACY).alias("values"),
         )
+        for name in columns
+    )
+    return (
+        table.agg(F.inline(F.array(*sketches)))
         .select("variable", "row_count", F.explode(F.map_from_arrays(F.lit(list(QUARTILES)), "values")))
         .select("variable", F.col("key").alias("statistic"), "row_count", "value")
     )

@@ -37,6 +37,11 @@ class Selection:
     start_date: date | None = None
     end_date: date | None = None
 
+    @property
+    def period(self) -> Period | None:
+        """The dates to keep, if both ends are given."""
+        return Period(self.start_date, self.end_date) if self.start_date and self.end_date else None
+
     def apply(self, rows: DataFrame) -> DataFrame:
         """The rows that the selection picks, through plain filters that reach the scan."""
         for place in PLACES:
@@ -44,8 +49,8 @@ class Selection:
                 rows = rows.where(F.col(place) == getattr(self, place))
         if "date" in rows.columns and self.day_type not in (None, ANY):
             rows = rows.where(day_type("date") == self.day_type)
-        if "date" in rows.columns and self.start_date and self.end_date:
-            rows = rows.where(Period(self.start_date, self.end_date).covers("date"))
+        if "date" in rows.columns and self.period:
+            rows = rows.where(self.period.covers("date"))
         return rows
 
 

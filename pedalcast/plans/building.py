@@ -88,10 +88,12 @@ def window_counts(inputs: Inputs, window: Period) -> DataFrame:
 
 
 def store_daily(outputs: Outputs, counts: DataFrame, directions: DataFrame, sites: DataFrame) -> DataFrame:
+    """Replace the daily table with the roll-up of `counts`."""
     return outputs.daily.write(describe_days(daily_counts(counts), directions, sites))
 
 
 def store_gold(
     outputs: Outputs, daily: DataFrame, sites: DataFrame, pixels: DataFrame, weather: DataFrame
 ) -> DataFrame:
+    """Replace gold with the rows of `daily` and their weather."""
     return outputs.gold.write(join_weather(attach_pixel(daily, sites, pixels), weather))

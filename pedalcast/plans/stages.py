@@ -1,12 +1,14 @@
 """Running one stage on what an earlier run stored, without going back to the counts."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalcast.models.evaluation import leaderboard
+from pedalcast.operators import panels
 from pedalcast.operators.analyzed_views import anomaly_counts, cluster_summary
-from pedalcast.operators.selection import apply_selections
+from pedalcast.operators.cleaning import prepare_for_views
+from pedalcast.operators.selection import Selection, apply_selections
 from pedalcast.periods import STUDY_WINDOW, Holdout, Period
 from pedalcast.plans.dashboard import publish_snapshot
 from pedalcast.plans.mining import BY, publish_analysis, selected_anomalies, stored_analyzed
@@ -14,6 +16,35 @@ from pedalcast.plans.regression import publish_metrics, stored_metrics
 from pedalcast.sources.inputs import open_inputs
 from pedalcast.sources.outputs import Outputs
 
+Panel = Callable[[DataFrame], DataFrame]
+
+
+def _over_days(panel: Panel) -> Panel:
+    return lambda rows: panel(panels.summarise_days(rows))
+
+
+PANELS: dict[str, Panel] = {
+    "traffic_kpis": panels.kpis,
+    "station_totals": panels.station_totals,
+    "top_directions": panels.top_directions,
+    "preview": panels.preview,
+    "daily_traffic": _over_days(panels.daily_traffic),
+    "monthly_totals": _over_days(panels.monthly_totals),
+    "weekday_totals": _over_days(panels.weekday_totals),
+    "day_type_average": _over_days(panels.day_type_average),
+    "daily_weather": _over_days(panels.daily_weather),
+    "weather_impact": _over_days(panels.weather_points),
+    "weather_correlation": _over_days(panels.weather_correlation),
+    "rain_bin_summary": _over_days(panels.rain_bin_summary),
+}
+
+
+def panel_stored(spark: SparkSession, output_dir: str, panel: str, selection: Selection = Selection()) -> DataFrame:
+    """One panel of stored gold under a selection. A date range reads only its own months."""
+    table = Outputs(spark, output_dir).gold
+    gold = table.read_partitions(selection.period.months()) if selection.period else table.read()
+    return PANELS[panel](selection.apply(prepare_for_views(gold)))
+
 
 def compare_stored(spark: SparkSession, output_dir: str, window: Period = STUDY_WINDOW) -> DataFrame:
     """Compare the regression models on stored gold."""

@@ -1,6 +1,9 @@
+from datetime import date
+
 import pytest
 
 from pedalcast import cli
+from pedalcast.operators.selection import Selection
 from pedalcast.plans import refresh
 from tests.support import rows_of
 
@@ -13,6 +16,12 @@ def test_every_job_has_help(capsys):
     assert "--data-dir" in capsys.readouterr().out
 
 
+def test_a_selection_is_given_as_json():
+    filters = '{"council": "Ashby", "start_date": "2024-05-01"}'
+    arguments = ["panel_stored", "--output-dir", "out", "--panel", "preview", "--selection", filters]
+    assert cli.build_parser().parse_args(arguments).selection == Selection(council="Ashby", start_date=date(2024, 5, 1))
+
+
 def test_a_result_is_saved_for_the_given_window(spark, odd_tables, tmp_path):
     saved = str(tmp_path / "months")
     arguments = ["--data-dir", odd_tables.folder, "--window", "2025-03-01:2025-04-30", "--save", saved]

@@ -57,6 +57,15 @@ def test_snapshot_needs_gold_but_not_all_of_its_columns(spark, odd_tables, gold,
     assert all(name in caplog.text for name in ("station map", "weather scatter", "top_directions", "rain_bin_summary"))
 
 
+def test_any_panel_of_stored_gold_reads_only_the_selected_months(spark, gold, outputs):
+    outputs.gold.write(gold)
+    selection = Selection(council="Ashby", start_date=date(2024, 5, 20), end_date=date(2024, 6, 10))
+    for name, panel in stages.PANELS.items():
+        result = stages.panel_stored(spark, outputs.folder.path, name, selection)
+        assert {path.split("/")[-2][-7:] for path in result.inputFiles()} == {"2024-05", "2024-06"}
+        assert_same_rows(result, panel(selection.apply(prepare_for_views(gold))))
+
+
 def test_text_columns_are_coerced(spark):
     content = [("2024-01-06 10:00:00", text, text) for text in ("3", "3.0", "x", "NaN", "", None)]
     stored = table(spark, content, "date string, amount string, pressure string")
