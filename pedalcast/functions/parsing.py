@@ -7,8 +7,8 @@ from pyspark.sql.types import DataType, DateType, DoubleType, IntegralType, Stri
 # Accepted spellings. Spark's casts alone are more lenient: they read "2024" as a date and "1d" as a number.
 INTEGER = r"^-?\d+(\.0)?\z"
 NUMBER = r"(?i)^\s*[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity)\s*\z"
-DATE = r"^(?!0000)\d{4}-\d{2}-\d{2}\z"
-TIMESTAMP = r"^(?!0000)\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?\z"
+DATE = r"^(?!0000)\d\d\d\d-\d\d-\d\d\z"
+TIMESTAMP = r"^(?!0000)\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d+)?\z"
 
 QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 

@@ -3,25 +3,26 @@
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StringType
 
 from pedalcast.functions.file_names import count_file, delivered_in
 from pedalcast.functions.parsing import computed_once, parse_value
 from pedalcast.notices import NoInput, log
 from pedalcast.periods import Period
-from pedalcast.schemas import COUNTS
+from pedalcast.schemas import COUNTS, schema
 from pedalcast.sources.lines import fields_by_position, non_empty
 from pedalcast.sources.stored import CSV_READING
 
 LINE_COLUMNS = ("line_id", "file_name", "raw_line")
+INTEGERS = ("site_id", "amount")
 
 
 def read_count_csv(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """Well-formed count files as typed rows with their `file_name`. Values that cannot be parsed are null."""
-    text = reader.options(**CSV_READING).csv(path, ", ".join(f"{name} string" for name in COUNTS.names))
-    typed = {
-        name: parse_value(F.col(name), COUNTS[name].dataType) for name in ("site_id", "start_ts", "end_ts", "amount")
-    }
-    return text.select("*", "_metadata.file_name").withColumns(typed)
+    # Spark's own parser would lose an integer written as 3.0, so integers are read as text first.
+    layout = schema(**{field.name: StringType() if field.name in INTEGERS else field.dataType for field in COUNTS})
+    integers = {name: parse_value(F.col(name), COUNTS[name].dataType) for name in INTEGERS}
+    return reader.options(**CSV_READING).csv(path, layout).select("*", "_metadata.file_name").withColumns(integers)
 
 
 def parse_count_lines(lines: DataFrame) -> DataFrame:

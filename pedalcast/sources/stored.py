@@ -1,8 +1,8 @@
 """Stored tables that a job can replace without ever exposing a partial result.
 
-Every write goes to a new numbered subfolder (`v000000001`, ...) and counts once Spark has put
-its `_SUCCESS` marker there. A stopped write therefore leaves the previous content in force, and a
-table can be rewritten from itself. Nothing is deleted; `superseded` lists what a retention job may drop.
+Every write goes to a new numbered subfolder, such as `v000000001`, and counts once Spark has put its
+`_SUCCESS` marker there. A stopped write therefore leaves the previous content in force, and a table
+can be rewritten from itself. Nothing is deleted; `superseded` lists what a retention job may drop.
 Each table has one writer at a time.
 """
 
@@ -48,18 +48,18 @@ class StoredTable(ABC):
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The table, with the stored columns unless `schema` names them. Raises `NoInput` if it is missing."""
-        return self._load(self.current_path(), schema)
+        if not self.exists():
+            raise NoInput(f"no table is stored in {self.folder.path}")
+        return self._load(self._reader(schema), self.current_paths())
 
     def read_or_empty(self, schema: StructType) -> DataFrame:
         """The table, or no rows if it has never been written."""
         return self.read(schema) if self.exists() else no_rows(self.spark, schema)
 
-    def current_path(self) -> str:
-        """The folder of the last complete write."""
+    def current_paths(self) -> list[str]:
+        """The folders that hold the table now, for readers outside this library."""
         latest = self._latest()
-        if latest is None:
-            raise NoInput(f"no table is stored in {self.folder.path}")
-        return (self.folder / latest).path
+        return [] if latest is None else [(self.folder / latest).path]
 
     def superseded(self) -> list[str]:
         """The folders of earlier and abandoned writes, which no new reader needs."""
@@ -71,8 +71,8 @@ class StoredTable(ABC):
         """Write `rows` into a folder that does not exist yet."""
 
     @abstractmethod
-    def _load(self, path: str, schema: StructType | None) -> DataFrame:
-        """Read the table whose last complete write is at `path`."""
+    def _load(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
+        """Read the given folders in the table's format."""
 
     def _reader(self, schema: StructType | None) -> DataFrameReader:
         return self.spark.read if schema is None else self.spark.read.schema(schema)
@@ -96,13 +96,13 @@ class StoredTable(ABC):
 
 
 class ParquetTable(StoredTable):
-    """A Parquet table that is always replaced as a whole."""
+    """A Parquet table."""
 
     def _save(self, rows: DataFrame, version: Folder) -> None:
         self._writer(rows).parquet(version.path)
 
-    def _load(self, path: str, schema: StructType | None) -> DataFrame:
-        return self._reader(schema).parquet(path)
+    def _load(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
+        return reader.parquet(*paths)
 
 
 class CsvTable(StoredTable):
@@ -114,12 +114,12 @@ class CsvTable(StoredTable):
         writer = self._writer(rows.withColumns(times)).options(maxRecordsPerFile=CSV_ROWS_PER_FILE, **CSV_DIALECT)
         writer.csv(version.path, header=True, lineSep="\n")
 
-    def _load(self, path: str, schema: StructType | None) -> DataFrame:
+    def _load(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
         # Naming the line separator stops the parser from rewriting the line breaks inside quotes.
-        return self._reader(schema).options(**CSV_READING).csv(path, header=True, multiLine=True, lineSep="\n")
+        return reader.options(**CSV_READING).csv(paths, header=True, multiLine=True, lineSep="\n")
 
 
-class DatedTable(StoredTable):
+class DatedTable(ParquetTable):
     """A Parquet table partitioned by the month or day of one column, in which single partitions can be replaced.
 
     A version that replaces only some partitions carries a label after its number. Each partition is read
@@ -156,8 +156,11 @@ class DatedTable(StoredTable):
         """The label of the last complete write; empty if that was a whole write or there is none."""
         return (self._latest() or "").partition("-")[2]
 
+    def current_paths(self) -> list[str]:
+        return [path for _, path in self._current_partitions()]
+
     def superseded(self) -> list[str]:
-        current, stale = {path for _, path in self._current_partitions()}, []
+        current, stale = set(self.current_paths()), []
         for version in super().superseded():
             paths = self._partitions_in(Folder(self.spark, version)).values()
             stale += [version] if current.isdisjoint(paths) else [path for path in paths if path not in current]
@@ -178,9 +181,6 @@ class DatedTable(StoredTable):
         balanced = rows.withColumn(self._column, self._partition()).hint("rebalance", self._column)
         self._writer(balanced).partitionBy(self._column).parquet(version.path, mode="append")
 
-    def _load(self, path: str, schema: StructType | None) -> DataFrame:
-        return self._reader(schema).parquet(*dict(self._current_partitions()).values())
-
     def _partitions_in(self, version: Folder) -> dict[str, str]:
         names = [name for name in version.names() if "=" in name]
         if any(not name.startswith(f"{self._column}=") for name in names):
