@@ -119,6 +119,7 @@ def _search_tree(points: DataFrame, cells: DataFrame) -> DataFrame:
     centres are made distinct first, so that a crowd on one spot is searched, or offered, once.
     """
     centres = materialize(cells.groupBy("cell_x", "cell_y").agg(F.min("pixel_id").alias("pixel_id")))
+    # A square has the bounding box of its centres, and its westernmost centre as a witness.
     squares = materialize(
         centres.withColumn("level", F.explode(F.lit(list(range(1, LEVELS + 1)))))
         .groupBy("level", *_square_of(F.col("level")))
