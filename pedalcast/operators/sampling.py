@@ -28,7 +28,8 @@ def stratified_sample(
 ) -> DataFrame:
     """Up to `size` rows of each group, each with the `weight` in rows that it stands for.
 
-    `identity` names the columns to hash, if the others follow from them and may carry float error.
+    The `by` columns must not be null. `identity` names the columns to hash, if the others follow from them
+    and may carry float error.
     """
     populations = broadcast_if_small(materialize(rows.groupBy(*by).agg(F.count("*").alias("population"))))
     drawn = _draw(_fold(rows).join(populations, list(by)), size, by, identity or rows.columns, seed)
