@@ -20,8 +20,8 @@ def _level(name: str, *columns: str) -> str:
 
 
 PICKED = f"""
-SELECT s.selection_id, s.weather_measure, g.*
-FROM (SELECT *, {DAY_TYPE} AS day_type FROM ({GOLD})) g JOIN saved_selections s
+WITH g AS MATERIALIZED (SELECT *, {DAY_TYPE} AS day_type FROM ({GOLD}))
+SELECT s.selection_id, s.weather_measure, g.* FROM g JOIN saved_selections s
     ON {_passes("district", "council", "name_site", "day_type")}
    AND (s.start_date IS NULL OR s.end_date IS NULL OR g.date BETWEEN s.start_date AND s.end_date)"""
 

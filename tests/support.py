@@ -19,7 +19,8 @@ class Dataset:
 
     def __init__(self, folder: str | Path):
         self.folder = str(folder)
-        self._connection = duckdb.connect()
+        # On one thread, DuckDB runs a query the same way every time.
+        self._connection = duckdb.connect(config={"threads": 1})
         for table in Path(folder).glob("*.parquet"):
             self._connection.read_parquet(str(table)).create_view(table.stem)
 
