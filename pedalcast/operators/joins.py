@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalcast.schemas import quoted
+from pedalcast.session import materialize, task_count
 
 BROADCAST_BYTES = 128 * 2**20
-SALTS = 64
 
 
 def fits_broadcast(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
@@ -34,15 +34,38 @@ def look_up(rows: DataFrame, register: DataFrame, key: Sequence[str], how: str =
 
 
 def look_up_skewed(
-    rows: DataFrame, register: DataFrame, key: Sequence[str], how: str = "left", max_bytes: int = BROADCAST_BYTES
+    rows: DataFrame,
+    register: DataFrame,
+    key: Sequence[str],
+    how: str = "left",
+    max_bytes: int = BROADCAST_BYTES,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """`look_up` for rows that far outnumber the register and of which one key may hold a large share.
 
-    A register that fits is broadcast, and the rows are not shuffled at all. A larger one is repeated once
-    per salt, so that the rows of each key are spread over that many tasks.
+    A register that fits is broadcast, and the rows are not shuffled at all. Otherwise only the hot keys are
+    salted: their rows are spread over several tasks, and their register rows repeated for each.
+    `key_counts`, the `count` of rows per key, saves a pass over the rows if it is already known.
     """
     if fits_broadcast(register, max_bytes):
         return look_up(rows, F.broadcast(register), key, how)
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)).cast("int"))
-    repeated = register.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return look_up(salted, repeated.hint("merge"), [*key, "salt"], how).drop("salt")
+    tasks = task_count(rows.sparkSession)
+    hot = F.broadcast(hot_keys(rows.groupBy(*key).count() if key_counts is None else key_counts, key, tasks))
+    # Rows with a null key match nothing, and so may go to any task.
+    unmatchable = F.expr(" OR ".join(f"{quoted(name)} IS NULL" for name in key))
+    salts = F.coalesce("key_salts", F.lit(1))
+    row_hash = F.xxhash64(*(quoted(name) for name, kind in rows.dtypes if "map<" not in kind))
+    salt = F.pmod(row_hash, F.when(unmatchable, tasks).otherwise(salts)).cast("int")
+    salted = look_up(rows, hot, key).withColumn("key_salt", salt).drop("key_salts")
+    repeated = look_up(register, hot, key).withColumn("key_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return look_up(salted, repeated.drop("key_salts"), [*key, "key_salt"], how).drop("key_salt")
+
+
+def hot_keys(key_counts: DataFrame, key: Sequence[str], tasks: int) -> DataFrame:
+    """The keys with more rows than one of `tasks` even tasks, and the number of `key_salts` that evens them out.
+
+    There are fewer than `tasks` such keys, so the result can always be broadcast.
+    """
+    share = F.col("count") / key_counts.agg(F.sum("count")).scalar()
+    salts = key_counts.select(*key, F.ceil(share * tasks).cast("int").alias("key_salts"))
+    return materialize(salts.where(F.col("key_salts") > 1))

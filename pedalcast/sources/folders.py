@@ -46,12 +46,12 @@ class Folder:
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
-def store_iterate(table: DataFrame) -> DataFrame:
-    """Write the state of a loop to a scratch folder and read it back.
+def store(table: DataFrame, folder: Folder | None = None) -> DataFrame:
+    """Write an intermediate result to a new `folder`, by default a scratch one, and read it back.
 
-    A checkpoint would keep the optimizer's size estimate, which every join multiplies until planning
-    takes longer than the work. A written table has its true size.
+    A checkpoint would keep the optimizer's size estimate, which every join of a loop multiplies until planning
+    takes longer than the work. A written table has its true size, and its columns can be read separately.
     """
-    path = (Folder.scratch(table.sparkSession) / "rows").path
+    path = (folder or Folder.scratch(table.sparkSession) / "rows").path
     table.write.parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from pedalcast.session import checkpoint_folder, materialize
-from pedalcast.sources.folders import store_iterate
+from pedalcast.sources.folders import store
 
 
 class Context:
@@ -47,6 +47,6 @@ def test_materialized_rows_no_longer_depend_on_their_source(spark, tmp_path):
 def test_size_estimates_stay_true_over_iterated_joins(spark, capsys):
     state = spark.range(10)
     for _ in range(4):
-        state = store_iterate(state.join(state.distinct(), "id"))
+        state = store(state.join(state.distinct(), "id"))
     state.explain("cost")
     assert re.search(r"sizeInBytes=[\d.]+ (B|KiB)", capsys.readouterr().out)
