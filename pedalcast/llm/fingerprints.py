@@ -82,16 +82,16 @@ def count_near(rows: DataFrame, radius: int = 3, key_blocks: int = 2, part_rows:
 
     def compare(entries: pa.RecordBatch, tiles: np.ndarray) -> pa.RecordBatch:
         ends, near = _matches(entries, tiles, masks, radius), np.zeros(len(entries), np.int64)
-        np.add.at(near, ends, entries["count"].to_numpy()[ends[::-1]])
+        np.add.at(near, ends, entries["rows"].to_numpy()[ends[::-1]])
         return pa.record_batch({"fingerprint": entries["fingerprint"], "near": near}).filter(near > 0)
 
     keyed = rows.select(carried(), F.col("fingerprint").cast("long"))
-    distinct = store(keyed.dropna(subset="fingerprint").groupBy("fingerprint").count())
+    distinct = store(keyed.dropna(subset="fingerprint").groupBy("fingerprint").agg(F.count("*").alias("rows")))
     totals = store(
         compare_in_tiles(distinct, masks, compare, "fingerprint long, near long", part_rows)
-        .unionByName(distinct.withColumn("near", F.col("count") - 1), allowMissingColumns=True)
+        .unionByName(distinct.withColumn("near", F.col("rows") - 1), allowMissingColumns=True)
         .groupBy("fingerprint")
-        .agg(F.sum("near").alias("near"), F.sum("count").alias("count"))
+        .agg(F.sum("near").alias("near"), F.sum("rows").alias("count"))
     )
     return restore(join_groups(keyed, totals, ["fingerprint"], "left"), near_rows=F.col("near"))
 
