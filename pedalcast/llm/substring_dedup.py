@@ -102,7 +102,8 @@ def _runs_by_portion(batches: Iterable[pa.RecordBatch], anchors: Anchors) -> Ite
     for batch in batches:
         for start, stop in portions(pc.binary_length(batch["bytes"]).to_numpy(), 2**20):
             portion = batch.slice(start, stop - start)
-            found = [(row, runs) for row, text in enumerate(each_value(portion["bytes"])) for runs in anchors.runs(text)]
+            texts = enumerate(each_value(portion["bytes"]))
+            found = [(row, runs) for row, text in texts for runs in anchors.runs(text)]
             if found:
                 rows, blocks = zip(*found)
                 yield portion, np.repeat(rows, [block.shape[1] for block in blocks]), np.hstack(blocks)

@@ -44,7 +44,7 @@ class Anchors:
             anchors = hashes[least[moves] & self.position_mask].view(np.int64)
             bounds = np.append(run_starts(anchors, moves // self.length), len(moves))
             edges = np.append(moves, len(least))[bounds]
-            yield np.array([edges[:-1] + offset, edges[1:] - edges[:-1], anchors[bounds[:-1]], bounds[1:] - bounds[:-1]])
+            yield np.array([edges[:-1] + offset, np.diff(edges), anchors[bounds[:-1]], np.diff(bounds)])
 
     def _hashes(self, block: np.ndarray) -> np.ndarray:
         """The polynomial hash of every substring of `anchor_length` bytes."""
