@@ -4,14 +4,21 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import fields
 from datetime import date
+from types import ModuleType
 
+from pyspark.sql import DataFrame
+
+import pedalcast
 from pedalcast.operators.selection import Selection
 from pedalcast.periods import Period
 from pedalcast.plans import (
     building,
     dashboard,
+    delivery,
+    exploring,
     loading,
     mining,
     network,
@@ -23,12 +30,14 @@ from pedalcast.plans import (
     updates,
 )
 from pedalcast.session import session_builder
+from pedalcast.settings import Settings, configured
 from pedalcast.streaming import jobs as streams
 from pedalcast.streaming.feeds import Feed
 
 JOBS = (
     refresh.full_refresh,
-    stages.panel_stored,
+    exploring.panel_stored,
+    exploring.explore_stored,
     stages.compare_stored,
     stages.analyze_stored,
     stages.snapshot_stored,
@@ -87,6 +96,7 @@ JOBS = (
     quality.reconcile_stage_totals,
     quality.weather_coverage,
     quality.counter_outages,
+    quality.fill_counter_gaps,
     quality.site_vs_grid_weather,
     regression.clean_model_rows,
     regression.district_eligibility,
@@ -103,6 +113,7 @@ JOBS = (
     regression.model_comparison,
     regression.model_leaderboard,
     regression.clipped_r2_comparison,
+    regression.backtest_monthly_retraining,
     mining.descriptive_statistics,
     mining.approx_profile_quartiles,
     mining.standard_scale,
@@ -113,6 +124,7 @@ JOBS = (
     mining.isolation_anomalies,
     mining.anomalous_days,
     mining.build_analyzed,
+    mining.analyze_discovered_features,
     mining.filter_analyzed,
     mining.cluster_summary,
     mining.anomaly_counts,
@@ -122,6 +134,7 @@ JOBS = (
     updates.upsert_count_corrections,
     updates.upsert_site_register,
     updates.refresh_gold_weather,
+    delivery.apply_delivery_to_gold,
     streams.stream_ingest_counts,
     streams.stream_daily_counts,
     streams.stream_gold,
@@ -143,13 +156,14 @@ def _selection(text: str) -> Selection:
 
 OPTIONS = {
     "data_dir": {"help": "folder with the inputs, as Parquet tables or as delivered CSV files"},
-    "output_dir": {"help": "folder for the stored tables; without it they last only for this run"},
+    "output_dir": {"help": "folder of the stored tables; without it they are built for this run only"},
     "window": {"type": _period, "metavar": "START:END", "help": "dates to study (default: %(default)s)"},
     "year": {"type": int, "help": "read only the files named after this year"},
     "site_id": {"type": int, "help": "the site whose file to read"},
-    "panel": {"choices": list(stages.PANELS)},
+    "panel": {"choices": list(exploring.PANELS)},
     "selection": {"type": _selection, "metavar": "JSON", "help": 'filters, such as {"day_type": "Weekend"}'},
     "districts": {"nargs": "*", "help": "districts to keep (default: all)"},
+    "exclude": {"nargs": "*", "help": "columns that are not features (default: %(default)s)"},
     "counts": {"type": Feed, "help": "where counts arrive: a folder of Parquet files or a .csv pattern"},
     "lines": {"type": Feed, "help": "where count lines arrive: a folder of Parquet files or a .csv pattern"},
     "site_weather": {"type": Feed, "help": "where weather arrives: a folder of Parquet files or a .csv pattern"},
@@ -158,30 +172,46 @@ OPTIONS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="pedalcast", description="Relate bicycle counts to the weather with Spark.")
+def build_parser(
+    jobs: Sequence[Callable] = JOBS, options: Mapping[str, dict] = OPTIONS, package: ModuleType = pedalcast
+) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=package.__name__, description=package.__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in JOBS:
+    for job in jobs:
         about = inspect.getdoc(job)
         command = commands.add_parser(job.__name__, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.set_defaults(job=job)
         for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
             need = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
-            command.add_argument(f"--{name.replace('_', '-')}", **need, **OPTIONS[name])
+            command.add_argument(f"--{name.replace('_', '-')}", **need, **options[name])
         command.add_argument("--save", metavar="PATH", help="write the whole result to this new folder as Parquet")
+        for setting in fields(Settings) if package is pedalcast else ():
+            command.add_argument(f"--{setting.name.replace('_', '-')}", help=setting.metadata["about"])
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run a job and save its result or show its first rows. Returns 1 if a stage of a full refresh failed."""
-    options = vars(build_parser().parse_args(arguments))
+def run_job(arguments: argparse.Namespace) -> DataFrame:
+    """Run the job that the parsed arguments name, and save its result or show its first rows."""
+    options = dict(vars(arguments))
     job, save = options.pop("job"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("pedalcast").setLevel(logging.INFO)
 
-    result = job(session_builder(f"pedalcast {job.__name__}").getOrCreate(), **options)
+    spark = session_builder(f"pedalcast {job.__name__}").getOrCreate()
+    settings = {setting.name: value for setting in fields(Settings) if (value := options.pop(setting.name, None))}
+    if options.get("output_dir") and not Settings.of(spark).findings_dir:
+        settings.setdefault("findings_dir", f"{options['output_dir']}/findings")
+    with configured(spark, **settings):
+        result = job(spark, **options)
     if save:
         result.write.parquet(save)
     else:
         result.show(truncate=40)
-    return int(job is refresh.full_refresh and not result.where("status = 'failed'").isEmpty())
+    return result
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run a job. Returns 1 if a stage of a full refresh failed."""
+    parsed = build_parser().parse_args(arguments)
+    result = run_job(parsed)
+    return int(parsed.job is refresh.full_refresh and not result.where("status = 'failed'").isEmpty())

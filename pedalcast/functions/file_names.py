@@ -5,12 +5,8 @@ from pyspark.sql import functions as F
 
 from pedalcast.periods import Period
 
-# Names of the delivered files; `*` stands for any text.
+# Names that carry a month or a site id in place of `*`. The other files are named in the settings.
 COUNT_FILES = "data-*.csv"
-SITE_FILE = "sites.csv"
-DIRECTION_FILE = "richtingen.csv"
-PIXEL_FILES = "pixel_metadata*"
-GRID_WEATHER_FILES = "grid_*.csv"
 SITE_WEATHER_FILES = "weather_site_*.csv"
 
 

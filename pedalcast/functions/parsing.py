@@ -23,15 +23,19 @@ def parse_value(text: Column, kind: DataType) -> Column:
     return F.when(text.rlike(spelling), text.try_cast(kind))
 
 
-def split_quoted(line: Column | str) -> Column:
-    """The fields of a comma-separated line in which a field may be quoted, with inner quotes doubled."""
+def split_quoted(line: Column | str, quoted_empty: str = "") -> Column:
+    """The fields of a comma-separated line in which a field may be quoted, with inner quotes doubled.
+
+    A pair of quotes with nothing between them gives `quoted_empty`.
+    """
     tokens = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(rf",({QUOTED_FIELD}(?=,|\z)|[^,]*)"))
 
     def unquote(token: Column) -> Column:
         inner = F.substring(token, 2, F.length(token) - 2)
-        return F.when(token.rlike(rf"^{QUOTED_FIELD}\z"), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(token)
+        text = F.when(inner == "", quoted_empty).otherwise(F.replace(inner, F.lit('""'), F.lit('"')))
+        return F.when(token.rlike(rf"^{QUOTED_FIELD}\z"), text).otherwise(token)
 
-    return F.transform(tokens, unquote)
+    return F.when(F.contains(line, F.lit('"')), F.transform(tokens, unquote)).otherwise(F.split(line, ","))
 
 
 def computed_once(value: Column) -> Column:

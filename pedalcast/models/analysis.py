@@ -12,18 +12,19 @@ from pedalcast.functions.labels import ANOMALY, NORMAL
 from pedalcast.models.isolation import ROWS_PER_TREE, TREES, IsolationForest
 from pedalcast.models.kmeans import Clusters
 from pedalcast.models.pca import Projection
-from pedalcast.models.scaling import Scaling
+from pedalcast.models.scaling import Scaling, all_finite
+from pedalcast.notices import warn_about
 from pedalcast.operators.profile import exact_quantiles
-from pedalcast.operators.sampling import uniform_sample
-from pedalcast.schemas import require_measures
+from pedalcast.operators.sampling import SEED, keyed_sample
+from pedalcast.schemas import DAILY_KEY, require_measures
 from pedalcast.session import materialize, run_together, spread
 
 ANOMALY_SHARE = 0.02
 
 
 def anomaly_flag(threshold: float, score: str = "score") -> Column:
-    """-1 where the score strictly exceeds the threshold, else 1."""
-    return F.when(F.col(score) > threshold, ANOMALY).otherwise(NORMAL)
+    """-1 where the score strictly exceeds the threshold, else 1; null without a score."""
+    return F.when(F.col(score) > threshold, ANOMALY).when(F.isnotnull(score), NORMAL)
 
 
 @dataclass(frozen=True)
@@ -73,32 +74,44 @@ class AnalysisModel:
 class Analysis:
     """Models of the standardized `features` of complete rows, each fitted when it is first asked for.
 
-    The features are `amount` and the weather measures unless they are named. The rows are scanned many
-    times, so they should be stored or materialized.
+    The features are `amount` and the weather measures unless they are named. Rows with an infinite feature are
+    reported, affect no model and get null results. The rows are scanned many times, so they should be stored or
+    materialized.
     """
 
     def __init__(self, rows: DataFrame, features: list[str] | None = None, anomaly_share: float = ANOMALY_SHARE):
         self.rows = rows
         self.anomaly_share = anomaly_share
-        self.scaling = Scaling.fit(self.rows, features or ["amount", *require_measures(rows)])
-        self._vectors = self.scaling.vectors(self.rows)
+        features = features or ["amount", *require_measures(rows)]
+        identity = [*(name for name in DAILY_KEY if name in rows.columns), *features]
+        self._lot = F.xxhash64(F.lit(SEED), *identity)
+        infinite = rows.where(~all_finite(features)).select(identity)
+        self.scaling, _ = run_together(
+            rows.sparkSession,
+            [lambda: Scaling.fit(rows, features), lambda: warn_about(infinite, "Left rows with infinities unlabelled")],
+        )
 
     @cached_property
     def sample(self) -> np.ndarray:
         """A uniform sample of standardized rows that has room for a separate draw for every isolation tree."""
         features = self.scaling.columns
-        sample = uniform_sample(self.rows.select(features), TREES * ROWS_PER_TREE, self.scaling.row_count)
-        drawn = sample.toArrow().sort_by("draw")
+        finite = self.rows.where(all_finite(features))
+        sample = keyed_sample(finite, TREES * ROWS_PER_TREE, self.scaling.row_count, self._lot)
+        drawn = sample.select(*features, "draw").toArrow().sort_by("draw")
         raw = np.column_stack([drawn[name].to_numpy().astype(float) for name in features])
         return (raw - self.scaling.mean) / self.scaling.scale
 
     @cached_property
     def clusters(self) -> Clusters:
-        return Clusters.fit(self._vectors, self.sample, self.scaling.row_count)
+        vectors = self.scaling.vectors(self.rows, self._lot.alias("lot")).persist()
+        try:
+            return Clusters.fit(vectors, len(self.scaling.columns))
+        finally:
+            vectors.unpersist()
 
     @cached_property
     def projection(self) -> Projection:
-        return Projection.fit(self._vectors, len(self.scaling.columns))
+        return Projection.fit(self.scaling.vectors(self.rows), len(self.scaling.columns))
 
     @cached_property
     def forest(self) -> IsolationForest:
@@ -129,10 +142,9 @@ class Analysis:
 
     def model(self) -> AnalysisModel:
         """All the models, fitted side by side."""
-        forest = self.forest
         fits = [lambda: self.clusters, lambda: self.projection, lambda: self.threshold]
         clusters, projection, threshold = run_together(self.rows.sparkSession, fits)
-        return AnalysisModel(self.scaling, clusters, projection, forest, threshold)
+        return AnalysisModel(self.scaling, clusters, projection, self.forest, threshold)
 
     def labelled(self) -> DataFrame:
         """The rows with `cluster_label`, `pca1`, `pca2` and `anomaly_flag`."""

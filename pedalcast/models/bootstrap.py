@@ -1,38 +1,32 @@
-"""Bootstrap samples that every task can draw for itself (Oza and Russell, AISTATS 2001).
+"""Random draws that every task can make for itself, above all bootstrap samples (Oza and Russell, AISTATS 2001).
 
 A tree draws each row a Poisson number of times with mean 1. The draw depends only on the row's lot, a
 64-bit hash, and on the tree's number, so any task and any retry makes the same one.
 """
 
-import numpy as np
-
-# Above this mean, the normal distribution stands in for the Poisson.
-NORMAL_FROM = 50
+import math
 
+import numpy as np
 
-def bootstrap_weights(lots: np.ndarray, copies: np.ndarray, tree: int) -> np.ndarray:
-    """How often `tree` draws each example, which stands for `copies` identical rows."""
-    chance = _uniform(lots, 2 * tree)
-    weights = np.zeros(len(lots))
-
-    counting = np.flatnonzero((copies > 0) & (copies <= NORMAL_FROM))
-    mass = np.exp(-copies[counting])
-    remaining = chance[counting]
-    while len(counting):
-        more = (remaining > mass) & (mass > 0)
-        counting, remaining = counting[more], (remaining - mass)[more]
-        weights[counting] += 1
-        mass = mass[more] * copies[counting] / weights[counting]
 
-    many = np.flatnonzero(copies > NORMAL_FROM)
-    normal = np.sqrt(-2 * np.log(chance[many])) * np.cos(2 * np.pi * _uniform(lots[many], 2 * tree + 1))
-    weights[many] = np.maximum(np.rint(copies[many] + np.sqrt(copies[many]) * normal), 0)
+def bootstrap_weights(lots: np.ndarray, copies: np.ndarray, trees: np.ndarray) -> np.ndarray:
+    """For each of `trees`, how often it draws each example, which stands for `copies` identical rows."""
+    chance = uniform(lots, trees[:, None])
+    weights = np.zeros(chance.shape)
+    for mean in np.unique(copies[copies > 0]).tolist():
+        # The distribution is tabulated as far as a chance of 52 bits can reach.
+        reach = 10 * math.isqrt(mean) + 30
+        draws = np.arange(max(mean - reach, 0), mean + reach)
+        log_mass = np.cumsum(np.log(mean / np.maximum(draws, 1)))
+        up_to = np.cumsum(np.exp(log_mass - log_mass.max()))
+        alike = np.flatnonzero(copies == mean)
+        weights[:, alike] = draws[0] + np.searchsorted(up_to / up_to[-1], chance[:, alike])
     return weights
 
 
-def _uniform(lots: np.ndarray, index: int) -> np.ndarray:
+def uniform(lots: np.ndarray, index: np.ndarray) -> np.ndarray:
     """Output `index` of the SplitMix64 generator seeded with each lot, as a number in (0, 1)."""
-    bits = lots.view(np.uint64) + np.uint64((index + 1) * 0x9E3779B97F4A7C15 % 2**64)
+    bits = lots.view(np.uint64) + (index.astype(np.uint64) + 1) * np.uint64(0x9E3779B97F4A7C15)
     bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
     return (((bits ^ (bits >> 31)) >> 12) + 0.5) / 2**52

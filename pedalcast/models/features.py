@@ -18,6 +18,8 @@ TRAIN = "train"
 TEST = "test"
 ROW_COLUMNS = ("district", "split", *DAILY_KEY, "amount")
 CALENDAR_NUMBERS = ("is_weekend", "month")
+# Errors that cost one district its model. Any other, such as a lack of memory, fails the job.
+FIT_ERRORS = (ArithmeticError, ValueError)
 # The alphabetically first day in a district's train rows is its baseline, so Friday never has an indicator.
 INDICATED_DAYS = sorted(DAY_NAMES)[1:]
 

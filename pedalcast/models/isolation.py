@@ -70,7 +70,7 @@ class IsolationForest:
         return cls(*(array.reshape(trees, width) for array in (feature_at, threshold_at, path_at)))
 
     def score(self, columns: Sequence[str]) -> Column:
-        """The anomaly score of the standardized `columns`, in (0, 1]. Higher is more unusual."""
+        """The anomaly score of the standardized `columns`, in (0, 1] or null where they are. Higher is rarer."""
 
         @F.arrow_udf("double")
         def isolation_score(*features: pa.Array) -> pa.Array:
@@ -78,4 +78,4 @@ class IsolationForest:
             paths = sum_of_leaves(points, self.feature_at, self.threshold_at, self.path_at)
             return pa.array(paths / len(self.path_at))
 
-        return F.pow(2.0, -isolation_score(*columns))
+        return F.when(F.isnotnull(columns[0]), F.pow(2.0, -isolation_score(*columns)))

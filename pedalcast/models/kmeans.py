@@ -1,27 +1,31 @@
 """k-means with several starts that share their passes over the data.
 
-Each start is seeded with k-means++ (Arthur and Vassilvitskii, SODA 2007) and brought close to its optimum
-on a small weighted stand-in for the table. Lloyd's iterations over all rows then finish every start that
-is still distinct, in the same few Spark jobs, and the lowest cost over all rows wins.
+Seeding is k-means|| (Bahmani et al., VLDB 2012): a few passes draw candidates from all rows, with odds by squared
+distance from the earlier ones, and one more weighs each candidate by the rows nearest to it. Every start
+reclusters these with its own k-means++ draws. Lloyd's iterations over all rows then run every start until it
+settles, and the lowest cost wins.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pedalcast.models.bootstrap import uniform
 from pedalcast.models.vectors import sql_double, sum_over_rows, to_matrix
 from pedalcast.operators.sampling import SEED
 
 CLUSTERS = 3
 STARTS = 10
+DRAWS = 2
+CANDIDATES_PER_DRAW = 400
 MAX_ITERATIONS = 300
 # A start has settled when its centres move by less than this, as a sum of squares.
 SETTLED = 1e-4
-SAME_SOLUTION = 1e-2
-FARTHEST_ROWS = 1000
+ROWS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -32,52 +36,64 @@ class Clusters:
 
     @classmethod
     def fit(
-        cls,
-        vectors: DataFrame,
-        sample: np.ndarray,
-        row_count: int,
-        clusters: int = CLUSTERS,
-        starts: int = STARTS,
-        seed: int = SEED,
+        cls, vectors: DataFrame, width: int, clusters: int = CLUSTERS, starts: int = STARTS, seed: int = SEED
     ) -> "Clusters":
-        """Cluster the `row_count` standardized `vectors`, of which `sample` is a uniform sample."""
-        if not row_count:
-            return cls(np.zeros((clusters, sample.shape[1])))
-        points, weights = _stand_in(vectors, sample, row_count)
-        random = np.random.default_rng(seed)
-        seeds = np.array([_seed_centres(points, weights, clusters, random) for _ in range(starts)])
-        warm, _ = _lloyd(seeds, lambda solutions: _cluster_sums(points, weights, solutions))
-
-        distinct = []
-        for centres in map(_in_order, warm):
-            if all(((centres - other) ** 2).sum() > SAME_SOLUTION for other in distinct):
-                distinct.append(centres)
+        """Cluster standardized vectors `z` of `width` features. Each row's `lot`, a hash, decides its draws."""
+        candidates = np.zeros((1, width))
+        for draw in range(DRAWS):
+            candidates = np.vstack([candidates, _draw_candidates(vectors, candidates, seed * DRAWS + draw)])
+        if len(candidates) == 1:
+            return cls(np.zeros((clusters, width)))
+        cells = sum_over_rows(vectors.select("z"), lambda batch: _cell_sums(batch, candidates)).reshape(-1, width + 1)
+        weights, totals = np.split(cells[cells[:, 0] > 0], [1], axis=1)
+        points, weights, random = totals / weights, weights.ravel(), np.random.default_rng(seed)
+        drawn = np.array([_seed_centres(points, weights, clusters, random) for _ in range(starts)])
+        seeds, _ = _lloyd(drawn, lambda solutions: _cluster_sums(points, weights, solutions))
 
         def sums_over_table(solutions: np.ndarray) -> np.ndarray:
-            return sum_over_rows(vectors, lambda batch: _cluster_sums(batch, np.ones(len(batch)), solutions))
+            return sum_over_rows(vectors.select("z"), lambda rows: _cluster_sums(rows, np.ones(len(rows)), solutions))
 
-        final, costs = _lloyd(np.array(distinct), sums_over_table)
-        return cls(_in_order(final[costs.argmin()]))
+        final, costs = _lloyd(seeds, sums_over_table)
+        # Of costs that differ only by the order of summation, the first wins.
+        return cls(_in_order(final[np.isclose(costs, costs.min(), rtol=1e-10).argmax()]))
 
     def label(self, columns: Sequence[str]) -> Column:
-        """The number of the centre nearest to the standardized `columns`."""
+        """The number of the centre nearest to the standardized `columns`; null where they are."""
         distances = (
             " + ".join(f"pow({name} - {sql_double(at)}, 2)" for name, at in zip(columns, centre))
             for centre in self.centres
         )
         candidates = (f"struct({distance} AS distance, {label} AS label)" for label, distance in enumerate(distances))
-        return F.expr(f"array_min(array({', '.join(candidates)})).label")
-
-
-def _stand_in(vectors: DataFrame, sample: np.ndarray, row_count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sample, plus the rows farthest from the mean, which a sample would miss but which can earn a cluster."""
-    if len(sample) == row_count:
-        return sample, np.ones(row_count)
-    norm = F.expr(" + ".join(f"z[{at}] * z[{at}]" for at in range(sample.shape[1])))
-    farthest = to_matrix(vectors.orderBy(norm.desc(), "z").limit(FARTHEST_ROWS).toArrow()["z"])
-    inner = sample[(sample**2).sum(axis=1) <= (farthest[-1] ** 2).sum() * (1 + 1e-12)]
-    stands_for = (row_count - len(farthest)) / max(len(inner), 1)
-    return np.vstack([farthest, inner]), np.repeat([1.0, stands_for], [len(farthest), len(inner)])
+        return F.when(F.isnotnull(columns[0]), F.expr(f"array_min(array({', '.join(candidates)})).label"))
+
+
+def _draw_candidates(vectors: DataFrame, earlier: np.ndarray, draw: int) -> np.ndarray:
+    """Rows race in exponential times at the rate of their squared distance from `earlier`; the first are drawn."""
+
+    def race(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            points = to_matrix(batch["z"])
+            squared = ((points - earlier[_nearest(points, earlier)]) ** 2).sum(axis=1)
+            running = np.flatnonzero(squared)
+            times = -np.log(uniform(batch["lot"].to_numpy()[running], np.array([draw]))) / squared[running]
+            times, first = (part[:CANDIDATES_PER_DRAW] for part in np.unique(times, return_index=True))
+            yield pa.record_batch({"time": times, "z": batch["z"].take(running[first])})
+
+    entrants = vectors.mapInArrow(race, "time double, z array<double>").distinct()
+    drawn = entrants.orderBy("time").limit(CANDIDATES_PER_DRAW).collect()
+    return np.array([row.z for row in drawn]).reshape(-1, earlier.shape[1])
+
+
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    half_squares = (centres**2).sum(axis=1) / 2
+    portions = np.split(points, range(ROWS_AT_ONCE, len(points), ROWS_AT_ONCE))
+    return np.concatenate([(half_squares - portion @ centres.T).argmin(axis=1) for portion in portions])
+
+
+def _cell_sums(points: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+    """For each candidate, the number and the coordinate sums of the points nearest to it."""
+    nearest = _nearest(points, candidates)
+    return np.column_stack([np.bincount(nearest, term, len(candidates)) for term in (np.ones(len(points)), *points.T)])
 
 
 def _seed_centres(points: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:

@@ -28,7 +28,10 @@ class Projection:
         variances, directions = np.linalg.eigh(scatter)
         loadings = directions.T[::-1][:components]
         signs = np.sign(np.take_along_axis(loadings, np.abs(loadings).argmax(axis=1, keepdims=True), axis=1))
-        return cls(loadings * signs, 100 * np.maximum(variances[::-1][:components], 0) / (scatter.trace() or 1))
+        shares = 100 * np.maximum(variances[::-1][:components], 0) / (scatter.trace() or 1)
+        # With fewer features than components, the spare components are 0.
+        spare = components - len(shares)
+        return cls(np.pad(loadings * signs, [(0, spare), (0, 0)]), np.pad(shares, (0, spare)))
 
     def scores(self, columns: Sequence[str]) -> dict[str, Column]:
         """`pca1`, `pca2`, ... of the standardized `columns`."""

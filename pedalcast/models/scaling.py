@@ -9,6 +9,13 @@ from pyspark.sql import functions as F
 
 from pedalcast.models.vectors import sql_double
 
+# Beyond this a sum of squares can overflow, so a value is as good as infinite.
+LARGEST_FEATURE = 1e100
+
+
+def all_finite(columns: Sequence[str]) -> Column:
+    return F.expr(" AND ".join(f"abs(double({name})) < {LARGEST_FEATURE}D" for name in columns))
+
 
 def scaling_aggregates(columns: Sequence[str]) -> list[Column]:
     """`mean_<column>` and `scale_<column>`. A constant is told by its extremes, which carry no float error."""
@@ -21,7 +28,7 @@ def scaling_aggregates(columns: Sequence[str]) -> list[Column]:
 
 @dataclass(frozen=True)
 class Scaling:
-    """The means and scales of some columns over a whole table."""
+    """The means and scales of some columns over the `row_count` rows of a table in which all are finite."""
 
     columns: list[str]
     mean: np.ndarray
@@ -30,11 +37,10 @@ class Scaling:
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> "Scaling":
-        fitted = rows.agg(F.count("*").alias("row_count"), *scaling_aggregates(columns)).first()
+        finite = rows.where(all_finite(columns))
+        fitted = finite.agg(F.count("*").alias("row_count"), *scaling_aggregates(columns)).first()
         mean = np.array([fitted[f"mean_{name}"] or 0.0 for name in columns])
         scale = np.array([fitted[f"scale_{name}"] or 1.0 for name in columns])
-        if not np.isfinite([mean, scale]).all():
-            raise ValueError("columns with infinite values cannot be standardized")
         return cls(list(columns), mean, scale, fitted.row_count)
 
     @property
@@ -42,13 +48,13 @@ class Scaling:
         return [f"z_{name}" for name in self.columns]
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Add a `z_<column>` for each column."""
+        """Add a `z_<column>` for each column. All are null in a row that is not finite."""
         scores = (
-            f"({name} - {sql_double(mean)}) / {sql_double(scale)} AS z_{name}"
+            f"IF(is_finite, ({name} - {sql_double(mean)}) / {sql_double(scale)}, NULL) AS z_{name}"
             for name, mean, scale in zip(self.columns, self.mean, self.scale)
         )
-        return rows.selectExpr("*", *scores)
+        return rows.withColumn("is_finite", all_finite(self.columns)).selectExpr("*", *scores).drop("is_finite")
 
-    def vectors(self, rows: DataFrame) -> DataFrame:
-        """The standardized rows as a single array column."""
-        return self.apply(rows).select(F.array(*self.z_names).alias("z"))
+    def vectors(self, rows: DataFrame, *others: Column) -> DataFrame:
+        """The standardized finite rows as one array column `z`, followed by the `others`."""
+        return self.apply(rows.where(all_finite(self.columns))).select(F.array(*self.z_names).alias("z"), *others)

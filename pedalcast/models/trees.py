@@ -1,7 +1,15 @@
-"""Descending complete binary trees, as the boosted ensembles and the isolation forest have."""
+"""What the tree models share: the scale on which they see features, and descending complete binary trees."""
 
 import numpy as np
 
+STEPS = 2**14
+
+
+def to_steps(features: np.ndarray) -> np.ndarray:
+    """Standardized values on one fixed scale of whole numbers. A step is 0.2% of a value, and 0.00002 around 0."""
+    from_centre = np.rint(500 * np.arcsinh(100 * features.astype(float)))
+    return np.clip(from_centre + STEPS // 2, 0, STEPS - 1).astype(np.uint16)
+
 
 def descend(features: np.ndarray, node: np.ndarray, feature_at: np.ndarray, threshold_at: np.ndarray) -> np.ndarray:
     """Move each row of `features` one level down. The root is node 1, and node n has children 2n and 2n + 1."""

@@ -1,9 +1,15 @@
 """Telling the person who runs a job about the input that it had to leave out."""
 
 import logging
+import re
+import uuid
 
 from pyspark.sql import DataFrame
 
+from pedalcast.session import checkpoint_folder
+from pedalcast.settings import Settings
+from pedalcast.sources.folders import Folder, store
+
 log = logging.getLogger("pedalcast")
 
 LISTED_ROWS = 20
@@ -20,10 +26,19 @@ def require_rows(table: DataFrame, problem: str) -> DataFrame:
     return table
 
 
-def warn_about(findings: DataFrame, subject: str) -> None:
-    """Log how many rows `findings` has, if any, and list the first of them."""
-    listed = findings.take(LISTED_ROWS)
-    if listed:
-        total = len(listed) if len(listed) < LISTED_ROWS else findings.count()
-        rows = (", ".join(f"{name}={value!r}" for name, value in row.asDict().items()) for row in listed)
-        log.warning("%s (%d): %s", subject, total, "; ".join(rows))
+def warn_about(findings: DataFrame, subject: str) -> str | None:
+    """Write all `findings`, if there are any, to a new Parquet table; log the first of them, and return its path.
+
+    The table goes to the `findings_dir` of the settings, or else beside the checkpoints, and outlasts the job.
+    """
+    if findings.isEmpty():
+        return None
+    spark = findings.sparkSession
+    parent = Folder(spark, Settings.of(spark).findings_dir or f"{checkpoint_folder(spark)}-findings")
+    folder = parent / "-".join([*re.findall(r"\w+", subject.lower()), uuid.uuid4().hex[:12]])
+    stored = store(findings, folder)
+    listed = stored.take(LISTED_ROWS)
+    total = len(listed) if len(listed) < LISTED_ROWS else stored.count()
+    rows = (", ".join(f"{name}={value!r}" for name, value in row.asDict().items()) for row in listed)
+    log.warning("%s (%d): %s. All are listed in %s", subject, total, "; ".join(rows), folder.path)
+    return folder.path

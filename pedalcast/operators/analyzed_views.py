@@ -25,7 +25,8 @@ def cluster_summary(analyzed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Mean cyclists and rows per cluster, ranked from the busiest."""
     busiest_first = Window.partitionBy(*by).orderBy(F.desc("avg_cyclists"), "cluster_label")
     return (
-        analyzed.groupBy(*by, "cluster_label")
+        analyzed.dropna(subset="cluster_label")
+        .groupBy(*by, "cluster_label")
         .agg(F.avg("amount").alias("avg_cyclists"), F.count("*").alias("row_count"))
         .withColumn("rank", F.row_number().over(busiest_first))
     )
@@ -50,7 +51,8 @@ def top_anomalies(analyzed: DataFrame, by: Sequence[str] = (), limit: int = TOP_
 def cluster_profiles(analyzed: DataFrame) -> DataFrame:
     """Each cluster's size and its mean cyclists and weather in their own units, which say what it stands for."""
     means = (F.avg(name).alias(name) for name in ["amount", *require_measures(analyzed)])
-    return analyzed.groupBy("cluster_label").agg(F.count("*").alias("row_count"), *means)
+    clusters = analyzed.dropna(subset="cluster_label").groupBy("cluster_label")
+    return clusters.agg(F.count("*").alias("row_count"), *means)
 
 
 def anomalous_days(analyzed: DataFrame) -> DataFrame:

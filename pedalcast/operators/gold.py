@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalcast.functions.calendar import day_of
-from pedalcast.operators.joins import look_up, look_up_skewed
+from pedalcast.operators.joins import fits_broadcast, look_up, look_up_skewed
 from pedalcast.operators.nearest import assign_cell
 from pedalcast.schemas import DAILY_KEY, MEASURES
 
@@ -47,8 +47,15 @@ def daily_counts(counts: DataFrame) -> DataFrame:
 
 
 def describe_days(totals: DataFrame, directions: DataFrame, sites: DataFrame) -> DataFrame:
-    """Add the direction's name and the site's attributes to daily totals."""
-    return look_up(look_up(totals, directions, DIRECTION_KEY), sites, ["site_id"])
+    """Add the direction's name and the site's attributes to daily totals.
+
+    Both joins go by site alone, so that they share one shuffle where neither register can be broadcast. For that
+    the direction is matched as a range of one value, which Spark checks on the few rows of each site.
+    """
+    named = directions.withColumnsRenamed({name: f"named_{name}" for name in DIRECTION_KEY})
+    direction = F.col("named_direction")
+    matches = (F.col("site_id") == F.col("named_site_id")) & F.col("direction").between(direction, direction)
+    return look_up(totals.join(named, matches, "left").drop("named_site_id", "named_direction"), sites, ["site_id"])
 
 
 def describe_intervals(counts: DataFrame, directions: DataFrame, sites: DataFrame) -> DataFrame:
@@ -64,7 +71,8 @@ def join_weather(rows: DataFrame, weather: DataFrame) -> DataFrame:
 def attach_pixel(daily: DataFrame, sites: DataFrame, pixels: DataFrame) -> DataFrame:
     """Add `pixel_id` to rows that carry coordinates from `sites`. The search runs per site, not per row."""
     location = ["site_id", "longitude", "latitude"]
-    return look_up(daily, assign_cell(sites.select(location).distinct(), pixels), location)
+    cells = assign_cell(sites.select(location).distinct(), pixels)
+    return look_up(daily, F.broadcast(cells) if fits_broadcast(sites.select(location)) else cells, location)
 
 
 def gold_rows(totals: DataFrame, directions: DataFrame, located_sites: DataFrame, weather: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Cycling by the hour, from the intervals that are short enough to belong to one hour."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,14 +33,14 @@ def hourly_profile(counts: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
-def hourly_terms(counts: DataFrame, site_weather: DataFrame) -> DataFrame:
-    """Counts and weather stacked as terms to be summed per site and hour.
+def hourly_terms(counts: DataFrame, site_weather: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Counts, with their `carry` columns, and weather stacked as terms to be summed per site and hour.
 
     Summing the stack does the work of two aggregations and a join in one shuffle, and gives the same
     result whichever of the two arrives first.
     """
     counted = short_intervals(counts).select(
-        "site_id", hour_of("start_ts").alias("hour_ts"), "amount", F.lit(1).alias("intervals")
+        "site_id", hour_of("start_ts").alias("hour_ts"), "amount", F.lit(1).alias("intervals"), *carry
     )
     measured = site_weather.where(F.isnotnull("time")).select(
         "site_id",

@@ -18,7 +18,8 @@ def fits_broadcast(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
         if kind in ("string", "binary"):
             widths.append(f"nvl(octet_length({quoted(name)}), 0)")
         elif kind.startswith("array"):
-            widths.append(f"8 * nvl(array_size({quoted(name)}), 0)")
+            # An array of structs takes a word for each field, besides the word that finds the struct.
+            widths.append(f"{8 * (1 + kind.count(':'))}L * nvl(array_size({quoted(name)}), 0)")
     return table.selectExpr(f"nvl(sum({' + '.join(widths)}), 0)").collect()[0][0] <= max_bytes
 
 

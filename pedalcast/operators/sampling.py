@@ -23,6 +23,17 @@ def uniform_sample(rows: DataFrame, size: int, row_count: int, seed: int = SEED)
     return _draw(folded, size, (), rows.columns, seed).select(*rows.columns, "draw")
 
 
+def keyed_sample(rows: DataFrame, size: int, row_count: int, lot: Column) -> DataFrame:
+    """`uniform_sample` for rows that a 64-bit hash of their key, their `lot`, tells apart.
+
+    Nothing is shuffled: a filter passes a few more than `size` rows, and those with the lowest lots are drawn.
+    Rows with the same lot are drawn together.
+    """
+    share = F.try_divide(_almost_surely_at_most(F.lit(size)), F.lit(row_count))
+    likely = rows.withColumn("lot", lot).where(F.col("lot") / 2.0**64 + 0.5 <= share)
+    return top_rows(likely, size, ["lot"], name="draw").select(*rows.columns, "draw")
+
+
 def stratified_sample(
     rows: DataFrame, size: int, by: Sequence[str], identity: Sequence[str] | None = None, seed: int = SEED
 ) -> DataFrame:

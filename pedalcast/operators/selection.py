@@ -9,14 +9,14 @@ from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalcast.functions.calendar import day_type
 from pedalcast.operators.joins import BROADCAST_BYTES, look_up_skewed
 from pedalcast.operators.ranking import number_rows
 from pedalcast.periods import Period
-from pedalcast.schemas import quoted, require_measures
+from pedalcast.schemas import SELECTIONS, quoted, require_measures
 from pedalcast.session import materialize
 
 ANY = "All"
@@ -28,7 +28,7 @@ FILTERS = (*PLACES, "day_type", "start_date", "end_date")
 
 @dataclass(frozen=True)
 class Selection:
-    """One setting of the dashboard's filters."""
+    """One setting of the dashboard's filters, and the measure to plot."""
 
     district: str | None = None
     council: str | None = None
@@ -36,6 +36,7 @@ class Selection:
     day_type: str | None = None
     start_date: date | None = None
     end_date: date | None = None
+    weather_measure: str | None = None
 
     @property
     def period(self) -> Period | None:
@@ -53,6 +54,16 @@ class Selection:
             rows = rows.where(self.period.covers("date"))
         return rows
 
+    def with_measure(self, rows: DataFrame) -> DataFrame:
+        """Add the `weather_variable` to plot and each row's `weather_value`."""
+        return with_chosen_measure(rows.withColumn("weather_measure", F.lit(self.weather_measure).cast("string")))
+
+    def as_saved(self, spark: SparkSession) -> DataFrame:
+        """A table of saved selections that holds only this one."""
+        values = {"selection_id": 0, **vars(self)}
+        columns = (F.lit(values[field.name]).cast(field.dataType).alias(field.name) for field in SELECTIONS)
+        return spark.range(1, numPartitions=1).select(*columns)
+
 
 def apply_selections(
     rows: DataFrame, selections: DataFrame, carry: Sequence[str] = (), broadcast_bytes: int = BROADCAST_BYTES

@@ -35,9 +35,13 @@ def gold_after(inputs: Inputs, totals: DataFrame, window: Period) -> DataFrame:
 
 
 def outputs_with_gold(spark: SparkSession, data_dir: str, output_dir: str | None, window: Period) -> Outputs:
-    """The output folder, after storing the current gold in it for a stage that reads stored gold."""
+    """The folder in which a job finds stored gold.
+
+    A given folder is taken as it is. Without one, gold is built from the inputs into a scratch folder.
+    """
     outputs = Outputs(spark, output_dir)
-    outputs.gold.write(current_gold(spark, data_dir, window))
+    if output_dir is None:
+        outputs.gold.write(current_gold(spark, data_dir, window))
     return outputs
 
 

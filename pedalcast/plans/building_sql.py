@@ -27,12 +27,12 @@ def nearest(sites: str, pixels: str) -> str:
     WHERE pixel_id IS NOT NULL QUALIFY squared = min(squared) OVER (PARTITION BY longitude, latitude)"""
 
 
-def _daily(totals: str, directions: str = "FROM site_directions", sites: str = SITES) -> str:
+def described(totals: str, directions: str = "FROM site_directions", sites: str = SITES) -> str:
     return f"""
     SELECT * FROM ({totals}) LEFT JOIN ({directions}) USING (site_id, direction) LEFT JOIN ({sites}) USING (site_id)"""
 
 
-def _gold(daily: str, weather: str, sites: str = SITES, pixels: str = "FROM grid_pixels") -> str:
+def with_weather(daily: str, weather: str, sites: str = SITES, pixels: str = "FROM grid_pixels") -> str:
     return f"""
     SELECT d.*, n.pixel_id, {each("w.{0}")}
     FROM ({daily}) d
@@ -44,12 +44,13 @@ def _gold(daily: str, weather: str, sites: str = SITES, pixels: str = "FROM grid
 WINDOW_COUNTS = f"SELECT * FROM traffic_counts WHERE {IN_WINDOW}"
 DAILY_TOTALS = daily_totals(WINDOW_COUNTS)
 DAILY_HISTORY = daily_totals("FROM traffic_counts")
-DAILY = _daily(DAILY_TOTALS)
-GOLD = _gold(DAILY, f"{GRID_WEATHER} WHERE year(day) IN (2024, 2025)")
-LATER_GOLD = _gold(_daily(daily_totals("FROM traffic_counts WHERE year(start_ts) >= 2026")), GRID_WEATHER)
+DAILY = described(DAILY_TOTALS)
+GOLD = with_weather(DAILY, f"{GRID_WEATHER} WHERE year(day) IN (2024, 2025)")
+LATER_GOLD = with_weather(described(daily_totals("FROM traffic_counts WHERE year(start_ts) >= 2026")), GRID_WEATHER)
 
-GOLD_FROM_TEXT = _gold(
-    _daily(daily_totals(loading_sql.COMBINED_COUNTS), loading_sql.DELIVERED_DIRECTIONS, loading_sql.DELIVERED_SITES),
+_DELIVERED_TOTALS = daily_totals(loading_sql.COMBINED_COUNTS)
+GOLD_FROM_TEXT = with_weather(
+    described(_DELIVERED_TOTALS, loading_sql.DELIVERED_DIRECTIONS, loading_sql.DELIVERED_SITES),
     loading_sql.DELIVERED_WEATHER,
     loading_sql.DELIVERED_SITES,
     loading_sql.DELIVERED_PIXELS,

@@ -74,7 +74,7 @@ def dashboard_rollup(
 def dashboard_snapshot(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, window: Period = STUDY_WINDOW
 ) -> DataFrame:
-    """Store gold, and then the panels, station map and scatter points of every saved selection."""
+    """From stored gold, store the panels, station map and scatter points of every saved selection."""
     outputs = outputs_with_gold(spark, data_dir, output_dir, window)
     return publish_snapshot(outputs, open_inputs(spark, data_dir).selections())
 

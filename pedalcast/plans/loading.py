@@ -40,7 +40,7 @@ def load_site_weather(spark: SparkSession, data_dir: str, site_id: int) -> DataF
 
 
 def load_all_site_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly weather of all site files, with the site id from each file's name."""
+    """The weather of all site files, stacked by column name, with the site id from each file's name."""
     weather = require_rows(open_inputs(spark, data_dir).site_weather(), f"{data_dir} has no site weather file")
     warn_about(files_without_site(weather), "Left out weather files whose name holds no site id")
     return with_site_from_file(weather)

@@ -110,16 +110,18 @@ SELECT line_id, {integer("f[1]")} AS site_id, {integer("f[2]")} AS site_nr, {num
 FROM ({_quoted_records("sites.csv", 11)})"""
 DELIVERED_SITES = f"SELECT * EXCLUDE (line_id) FROM ({SITE_RECORDS})"
 
-DELIVERED_DIRECTIONS = f"""
-SELECT {integer("f[1]")} AS site_id, f[2] AS direction, f[3] AS direction_name
+DIRECTION_RECORDS = f"""
+SELECT line_id, {integer("f[1]")} AS site_id, f[2] AS direction, f[3] AS direction_name
 FROM ({_quoted_records("richtingen.csv", 3)})"""
+DELIVERED_DIRECTIONS = f"SELECT * EXCLUDE (line_id) FROM ({DIRECTION_RECORDS})"
 
-DELIVERED_PIXELS = f"""
-SELECT {integer(_named("pixel_id"))} AS pixel_id,
+PIXEL_RECORDS = f"""
+SELECT line_id, {integer(_named("pixel_id"))} AS pixel_id,
        {each(number(_named("{0}")) + " AS {0}", ["pixel_lon_center", "pixel_lat_center"])}
 FROM ({_below_headers("register_lines")})
 WHERE starts_with(file_name, 'pixel_metadata') AND raw_line <> ''
   AND list_has_all(h, ['pixel_id', 'pixel_lon_center', 'pixel_lat_center'])"""
+DELIVERED_PIXELS = f"SELECT * EXCLUDE (line_id) FROM ({PIXEL_RECORDS})"
 
 WEATHER_RECORDS = f"""
 SELECT * FROM (

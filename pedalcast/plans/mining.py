@@ -1,5 +1,7 @@
 """Profiling, clustering, projecting and flagging the clean daily rows, and the views over the result."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,18 +9,21 @@ from pedalcast.functions.calendar import is_weekend
 from pedalcast.models.analysis import Analysis
 from pedalcast.notices import log
 from pedalcast.operators import analyzed_views, profile
-from pedalcast.operators.cleaning import clean_rows, coerce_types
+from pedalcast.operators.cleaning import clean_rows, coerce_types, numeric_columns
 from pedalcast.operators.sampling import stratified_sample
 from pedalcast.operators.selection import PLACES, apply_selections, with_chosen_measure
 from pedalcast.periods import STUDY_WINDOW, Period
 from pedalcast.plans.building import current_gold, outputs_with_gold
-from pedalcast.schemas import ANALYZED, DAILY_KEY, MEASURES, require_measures
+from pedalcast.schemas import ANALYZED, DAILY_KEY, MEASURES, quoted, require_measures
 from pedalcast.session import materialize, no_rows, run_together
 from pedalcast.sources.inputs import open_inputs
 from pedalcast.sources.outputs import Outputs
 
 BY = ["selection_id"]
 PLOTTED_PER_GROUP = 1000
+LABELS = ("cluster_label", "pca1", "pca2", "score", "anomaly_flag")
+# The columns that are the label or identify a row, and so are never discovered as features.
+NOT_FEATURES = ("amount", "date", "district", "site_id", "direction", "geometry", "type")
 
 
 def descriptive_statistics(
@@ -36,13 +41,13 @@ def approx_profile_quartiles(spark: SparkSession, data_dir: str, window: Period
 
 def standard_scale(spark: SparkSession, data_dir: str, window: Period = STUDY_WINDOW) -> DataFrame:
     """Cyclists and weather standardized over all clean rows."""
-    analysis = current_analysis(spark, data_dir, window, *DAILY_KEY)
+    analysis = current_analysis(spark, data_dir, window)
     return analysis.scaling.apply(analysis.rows).select(*DAILY_KEY, *analysis.scaling.z_names)
 
 
 def kmeans_clusters(spark: SparkSession, data_dir: str, window: Period = STUDY_WINDOW) -> DataFrame:
     """Each clean row's cluster among three profiles of traffic and weather."""
-    return current_analysis(spark, data_dir, window, *DAILY_KEY).clustered().drop(*MEASURES)
+    return current_analysis(spark, data_dir, window).clustered().drop(*MEASURES)
 
 
 def cluster_profiles(spark: SparkSession, data_dir: str, window: Period = STUDY_WINDOW) -> DataFrame:
@@ -52,7 +57,7 @@ def cluster_profiles(spark: SparkSession, data_dir: str, window: Period = STUDY_
 
 def pca_projection(spark: SparkSession, data_dir: str, window: Period = STUDY_WINDOW) -> DataFrame:
     """Each clean row's scores on the first two principal components."""
-    return current_analysis(spark, data_dir, window, *DAILY_KEY).projected().drop(*MEASURES)
+    return current_analysis(spark, data_dir, window).projected().drop(*MEASURES)
 
 
 def pca_explained_variance(spark: SparkSession, data_dir: str, window: Period = STUDY_WINDOW) -> DataFrame:
@@ -63,51 +68,86 @@ def pca_explained_variance(spark: SparkSession, data_dir: str, window: Period =
 
 def isolation_anomalies(spark: SparkSession, data_dir: str, window: Period = STUDY_WINDOW) -> DataFrame:
     """Each clean row's isolation forest score, with the most unusual 2% flagged."""
-    return current_analysis(spark, data_dir, window, *DAILY_KEY).flagged().drop(*MEASURES)
+    return current_analysis(spark, data_dir, window).flagged().drop(*MEASURES)
 
 
 def anomalous_days(spark: SparkSession, data_dir: str, window: Period = STUDY_WINDOW) -> DataFrame:
     """The share of each date's rows that is flagged, to tell unusual days from faulty counters."""
-    return analyzed_views.anomalous_days(current_analysis(spark, data_dir, window, "date").flagged())
+    return analyzed_views.anomalous_days(current_analysis(spark, data_dir, window).flagged())
 
 
 def build_analyzed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, window: Period = STUDY_WINDOW
 ) -> DataFrame:
-    """Store gold, and then its profile and its clean rows with cluster, component scores and anomaly flag."""
+    """From stored gold, store the profile and the clean rows with cluster, component scores and anomaly flag."""
     return publish_analysis(outputs_with_gold(spark, data_dir, output_dir, window))
 
 
+def analyze_discovered_features(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    window: Period = STUDY_WINDOW,
+    exclude: Sequence[str] = NOT_FEATURES,
+) -> DataFrame:
+    """Profile, cluster, project and flag stored gold on its amount and every numeric column that is not excluded."""
+    outputs = outputs_with_gold(spark, data_dir, output_dir, window)
+    gold = outputs.gold.read()
+    found = numeric_columns(gold, ["amount", *exclude])
+    log.info("Discovered the features %s", ", ".join(found))
+    # The models name their columns in SQL, so whatever was found goes by a plain name while they work.
+    plain = {f"feature_{number}": name for number, name in enumerate(found)}
+    values = (F.col(quoted(name)).cast("double").alias(alias) for alias, name in plain.items())
+    usable = coerce_types(gold).where(F.isnotnull("district") & (F.col("amount") >= 0))
+    rows = usable.select(*DAILY_KEY, "amount", *values).dropna(subset=["amount", *plain])
+
+    def store_profile() -> DataFrame:
+        flag = {} if "is_weekend" in found else {"is_weekend": is_weekend("date")}
+        described = profile.describe(rows.withColumns(flag), ["amount", *plain, *flag])
+        return outputs.discovered_profile.write(described.toDF("statistic", "amount", *found, *flag))
+
+    def store_labels() -> DataFrame:
+        analysis = Analysis(rows, ["amount", *plain])
+        labelled = analysis.model().label(analysis.scored)
+        return outputs.discovered_analyzed.write(labelled.select(*DAILY_KEY, "amount", *LABELS))
+
+    return run_together(spark, [store_profile, store_labels])[-1]
+
+
 def filter_analyzed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, window: Period = STUDY_WINDOW
 ) -> DataFrame:
-    """Store the analyzed table, and give the labelled points of it that each saved selection picks."""
+    """The labelled points of the stored analyzed table that each saved selection picks.
+
+    A given folder is only read. Without one, the columns that the view needs are built first.
+    """
     outputs = Outputs(spark, output_dir)
-    outputs.analyzed.write(_analysis_of(materialize(current_gold(spark, data_dir, window))).labelled())
+    if output_dir is None:
+        outputs.analyzed.write(current_analysis(spark, data_dir, window, *PLACES).labelled().drop(*MEASURES))
     return analyzed_points(outputs, open_inputs(spark, data_dir).selections())
 
 
 def cluster_summary(spark: SparkSession, data_dir: str, window: Period = STUDY_WINDOW) -> DataFrame:
     """The size and mean cyclists of each cluster under each saved selection."""
-    clustered = current_analysis(spark, data_dir, window, "date", *PLACES).clustered()
+    clustered = current_analysis(spark, data_dir, window, *PLACES).clustered()
     return analyzed_views.cluster_summary(apply_selections(clustered, open_inputs(spark, data_dir).selections()), BY)
 
 
 def anomaly_counts(spark: SparkSession, data_dir: str, window: Period = STUDY_WINDOW) -> DataFrame:
     """How many rows are anomalous and normal under each saved selection."""
-    flagged = current_analysis(spark, data_dir, window, "date", *PLACES).flagged()
+    flagged = current_analysis(spark, data_dir, window, *PLACES).flagged()
     return analyzed_views.anomaly_counts(apply_selections(flagged, open_inputs(spark, data_dir).selections()), BY)
 
 
 def top_anomalies(spark: SparkSession, data_dir: str, window: Period = STUDY_WINDOW) -> DataFrame:
     """The 25 flagged rows with the most cyclists under each saved selection."""
-    labelled = current_analysis(spark, data_dir, window, *DAILY_KEY, *PLACES).labelled()
+    labelled = current_analysis(spark, data_dir, window, *PLACES).labelled()
     return selected_anomalies(labelled, open_inputs(spark, data_dir).selections())
 
 
 def pca_scatter_sample(spark: SparkSession, data_dir: str, window: Period = STUDY_WINDOW) -> DataFrame:
     """A weighted sample of the analyzed rows that is small enough to plot and keeps rare groups visible."""
-    labelled = materialize(current_analysis(spark, data_dir, window, *DAILY_KEY).labelled())
+    labelled = materialize(current_analysis(spark, data_dir, window).labelled())
     identity = [*DAILY_KEY, "amount", *MEASURES]
     group = ["cluster_label", "anomaly_flag"]
     sample = stratified_sample(labelled, PLOTTED_PER_GROUP, group, identity)
@@ -121,13 +161,20 @@ def publish_profile(outputs: Outputs, clean: DataFrame) -> DataFrame:
 
 
 def publish_analysis(outputs: Outputs) -> DataFrame:
-    """From stored gold, replace the profile and the analyzed table, and log what the models found."""
-    analysis = _analysis_of(outputs.gold.read())
-    writes = [lambda: publish_profile(outputs, analysis.rows), lambda: outputs.analyzed.write(analysis.labelled())]
-    analyzed = run_together(outputs.spark, writes)[-1]
+    """From stored gold, replace the profile and the analyzed table. Neither waits for the other."""
+    clean = clean_rows(outputs.gold.read())
+    writes = [lambda: publish_profile(outputs, clean), lambda: publish_analyzed(outputs, clean)]
+    return run_together(outputs.spark, writes)[-1]
+
+
+def publish_analyzed(outputs: Outputs, clean: DataFrame) -> DataFrame:
+    """Replace the analyzed table with the given clean rows and their labels, and log what the models found."""
+    analysis = Analysis(clean.withColumn("is_weekend", is_weekend("date")))
+    analyzed = outputs.analyzed.write(analysis.labelled())
 
     log.info("The two components capture %.1f%% of the variance", analysis.projection.explained_pct.sum())
-    groups = analyzed.groupingSets([["cluster_label"], ["anomaly_flag"]], "cluster_label", "anomaly_flag")
+    labelled = analyzed.dropna(subset="cluster_label")
+    groups = labelled.groupingSets([["cluster_label"], ["anomaly_flag"]], "cluster_label", "anomaly_flag")
     for cluster, flag, mean, rows in groups.agg(F.avg("amount"), F.count("*")).collect():
         group = f"Cluster {cluster}" if flag is None else f"Anomaly flag {flag}"
         log.info("%s has %d rows with a mean amount of %.1f", group, rows, mean)
@@ -155,10 +202,6 @@ def selected_anomalies(analyzed: DataFrame, selections: DataFrame) -> DataFrame:
 
 
 def current_analysis(spark: SparkSession, data_dir: str, window: Period, *carried: str) -> Analysis:
-    """The analysis of current gold, keeping only the features and the `carried` columns."""
-    clean = clean_rows(current_gold(spark, data_dir, window)).select(*carried, "amount", *MEASURES)
+    """The analysis of current gold, keeping only the key, the features and the `carried` columns."""
+    clean = clean_rows(current_gold(spark, data_dir, window)).select(*DAILY_KEY, *carried, "amount", *MEASURES)
     return Analysis(materialize(clean))
-
-
-def _analysis_of(gold: DataFrame) -> Analysis:
-    return Analysis(clean_rows(gold).withColumn("is_weekend", is_weekend("date")))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pedalcast.operators import audits
 from pedalcast.operators.cleaning import clean_rows
+from pedalcast.operators.gaps import fill_gaps
 from pedalcast.operators.gold import daily_counts, describe_days, gold_rows, only_cyclists
 from pedalcast.operators.nearest import assign_cell, nearest_cells
 from pedalcast.periods import STUDY_WINDOW, Period
@@ -61,6 +62,12 @@ def counter_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.counter_outages(open_inputs(spark, data_dir).counts())
 
 
+def fill_counter_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A daily series per site without gaps, in which outages are estimated from the counters that worked."""
+    inputs = open_inputs(spark, data_dir)
+    return fill_gaps(inputs.counts(), inputs.sites())
+
+
 def site_vs_grid_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the nearest cell's temperature stands for the temperature in each site's own file."""
     inputs = open_inputs(spark, data_dir)

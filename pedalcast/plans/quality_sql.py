@@ -68,6 +68,24 @@ SELECT site_id, min(date) AS first_date, max(date) AS last_date, count(*) AS day
        count(*) FILTER (amounts > 0) AS zero_days
 FROM dead GROUP BY site_id, run"""
 
+FILLED_DAYS = """
+WITH seen AS (
+    SELECT site_id, start_ts::DATE AS date, sum(amount) FILTER (amount > 0)::BIGINT AS live
+    FROM traffic_counts WHERE type = 'FIETSERS' AND site_id IS NOT NULL AND start_ts IS NOT NULL GROUP BY ALL),
+span AS (
+    SELECT site_id, avg(live) AS level, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date
+    FROM seen GROUP BY site_id),
+estimated AS (
+    SELECT *, level * sum(live) OVER everywhere / sum(level) FILTER (live > 0) OVER everywhere AS by_network,
+           CASE WHEN district IS NOT NULL THEN level * sum(live) OVER nearby / sum(level) FILTER (live > 0) OVER nearby
+           END AS by_district
+    FROM span LEFT JOIN seen USING (site_id, date) LEFT JOIN count_sites USING (site_id)
+    WINDOW everywhere AS (PARTITION BY date), nearby AS (PARTITION BY date, district))
+SELECT site_id, date, coalesce(live, 0) AS counted, coalesce(live, by_district, by_network) AS amount,
+       CASE WHEN live > 0 THEN 'measured' WHEN by_district IS NOT NULL THEN 'district'
+            WHEN by_network IS NOT NULL THEN 'network' ELSE 'none' END AS source
+FROM estimated"""
+
 SITE_AGAINST_GRID = f"""
 SELECT site_id, pixel_id, count(*) AS days, avg(own - grid) AS mean_bias, avg(abs(own - grid)) AS mean_abs_diff
 FROM (SELECT site_id, time::DATE AS day, avg(temperature) AS own FROM ({ALL_SITE_WEATHER}) GROUP BY ALL)

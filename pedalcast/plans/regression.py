@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalcast.models import boosting, evaluation, features, forest, linear, poisson
+from pedalcast.models import backtest, boosting, evaluation, features, forest, linear, poisson
 from pedalcast.models.features import ROW_COLUMNS, Design
 from pedalcast.notices import warn_about
 from pedalcast.operators.gold import daily_counts
@@ -88,7 +88,7 @@ def score_new_days(
 def model_comparison(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, window: Period = STUDY_WINDOW
 ) -> DataFrame:
-    """Store gold, and then the test metrics of five regression models per district."""
+    """From stored gold, store the test metrics of five regression models per district."""
     return publish_metrics(outputs_with_gold(spark, data_dir, output_dir, window), Holdout.last_year_of(window))
 
 
@@ -99,17 +99,20 @@ def model_leaderboard(
     window: Period = STUDY_WINDOW,
     districts: Sequence[str] = (),
 ) -> DataFrame:
-    """Run the model comparison and rank its report by R², for the listed districts or all."""
-    outputs = Outputs(spark, output_dir)
-    model_comparison(spark, data_dir, outputs.folder.path, window)
-    return evaluation.leaderboard(stored_metrics(outputs), districts)
+    """Rank the stored metrics report by R², for the listed districts or all."""
+    return evaluation.leaderboard(_metrics_report(spark, data_dir, output_dir, window), districts)
 
 
 def clipped_r2_comparison(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, window: Period = STUDY_WINDOW
 ) -> DataFrame:
-    """Run the model comparison and lay out each district's R² per model for a chart, floored at -0.1."""
-    return evaluation.clipped_r2(model_comparison(spark, data_dir, output_dir, window))
+    """Lay out the stored R² of each district and model for a chart, floored at -0.1."""
+    return evaluation.clipped_r2(_metrics_report(spark, data_dir, output_dir, window))
+
+
+def backtest_monthly_retraining(spark: SparkSession, data_dir: str, window: Period = STUDY_WINDOW) -> DataFrame:
+    """Replay the test year with ridge models retrained before every month, beside models trained only once."""
+    return backtest.retrain_monthly(clean_model_rows(spark, data_dir, window), Holdout.last_year_of(window))
 
 
 def publish_metrics(
@@ -157,6 +160,13 @@ def prepare_design(gold: DataFrame, holdout: Holdout = STUDY_HOLDOUT) -> tuple[D
     return features.encode(rows, eligible), eligible
 
 
+def _metrics_report(spark: SparkSession, data_dir: str, output_dir: str | None, window: Period) -> DataFrame:
+    """The report in a given folder, for which nothing is fitted. Without a folder, the comparison is run first."""
+    if output_dir is None:
+        return model_comparison(spark, data_dir, window=window)
+    return stored_metrics(Outputs(spark, output_dir))
+
+
 def _current_design(spark: SparkSession, data_dir: str, window: Period) -> Design:
     return prepare_design(current_gold(spark, data_dir, window), Holdout.last_year_of(window))[0]
 

@@ -1,39 +1,54 @@
-"""The monthly count files: six comma-separated fields per line and no header."""
+"""The monthly count files: six comma-separated fields per line and no header.
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+A line with more fields means that records ran together. Loaders then skip its whole file, in batches and in
+streams alike, and the jobs that validate line by line set that line aside.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType
 
 from pedalcast.functions.file_names import count_file, delivered_in
-from pedalcast.functions.parsing import computed_once, parse_value
-from pedalcast.notices import NoInput, log
+from pedalcast.functions.parsing import computed_once, split_quoted
+from pedalcast.notices import NoInput, log, warn_about
+from pedalcast.operators.joins import broadcast_if_small
 from pedalcast.periods import Period
-from pedalcast.schemas import COUNTS, schema
+from pedalcast.schemas import COUNTS
+from pedalcast.session import materialize
+from pedalcast.settings import Settings
 from pedalcast.sources.lines import fields_by_position, non_empty
-from pedalcast.sources.stored import CSV_READING
 
 LINE_COLUMNS = ("line_id", "file_name", "raw_line")
-INTEGERS = ("site_id", "amount")
-
-
-def read_count_csv(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """Well-formed count files as typed rows with their `file_name`. Values that cannot be parsed are null."""
-    # Spark's own parser would lose an integer written as 3.0, so integers are read as text first.
-    layout = schema(**{field.name: StringType() if field.name in INTEGERS else field.dataType for field in COUNTS})
-    integers = {name: parse_value(F.col(name), COUNTS[name].dataType) for name in INTEGERS}
-    return reader.options(**CSV_READING).csv(path, layout).select("*", "_metadata.file_name").withColumns(integers)
+# Tells a quoted empty field, which is empty text, from a bare one, which is missing. No line can hold it.
+EMPTY_TEXT = "\n"
 
 
 def parse_count_lines(lines: DataFrame) -> DataFrame:
     """The count columns and `file_name` of every non-empty line. Absent and unparsable fields are null."""
-    return _split(lines).select(*fields_by_position(COUNTS), "file_name")
+    return _split(lines).select(*_typed(lines), "file_name")
+
+
+def unreadable_files(lines: DataFrame) -> DataFrame:
+    """The `file_name` of every line with too many fields."""
+    return lines.where(_overlong(lines)).select("file_name")
+
+
+def without_unreadable(rows: DataFrame, unreadable: DataFrame) -> DataFrame:
+    """Report the `unreadable_files` and leave out the rows that came from them."""
+    files = materialize(unreadable.distinct())
+    if not warn_about(files, "Skipped count files in which records ran together"):
+        return rows
+    return rows.join(broadcast_if_small(files), "file_name", "left_anti").select(rows.columns)
+
+
+def load_files(lines: DataFrame) -> DataFrame:
+    """The parsed lines of all readable files."""
+    return without_unreadable(parse_count_lines(lines), unreadable_files(lines))
 
 
 def check_count_lines(lines: DataFrame) -> DataFrame:
     """Every non-empty line with its count columns and the first `reason` to reject it, or null."""
-    parsed = _split(lines).select(*LINE_COLUMNS, "fields", F.inline(F.array(F.struct(*fields_by_position(COUNTS)))))
-    amount_given = ~F.get("fields", COUNTS.names.index("amount")).isin("", "NaN")
+    parsed = _split(lines).select(*LINE_COLUMNS, "fields", F.inline(F.array(F.struct(*_typed(lines)))))
+    amount_given = ~F.get("fields", COUNTS.names.index("amount")).isin("", EMPTY_TEXT, "NaN")
     reason = (
         F.when(F.size("fields") != len(COUNTS), "field_count")
         .when(F.isnull("site_id"), "bad_site")
@@ -56,17 +71,14 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
 
 
 def count_manifest(lines: DataFrame, window: Period) -> DataFrame:
-    """One row per month of `window`, saying whether its file is `loaded`, `missing` or `unreadable`.
-
-    A line with too many fields means that records ran together, which makes the whole file unreadable.
-    """
+    """One row per month of `window`, saying whether its file is `loaded`, `missing` or `unreadable`."""
     expected = lines.sparkSession.range(1, numPartitions=1).select(
         F.inline(F.arrays_zip(F.lit(window.months()), F.lit([count_file(month) for month in window.months()])))
     )
     delivered = (
         lines.where(delivered_in(window))
         .groupBy("file_name")
-        .agg(F.count_if(F.col("raw_line") != "").alias("lines"), F.bool_or(_overlong()).alias("unreadable"))
+        .agg(F.count_if(F.col("raw_line") != "").alias("lines"), F.bool_or(_overlong(lines)).alias("unreadable"))
     )
     status = F.when(F.isnull("lines"), "missing").when(F.col("unreadable"), "unreadable").otherwise("loaded")
     return (
@@ -96,8 +108,23 @@ def load_months(lines: DataFrame, window: Period) -> DataFrame:
 
 
 def _split(lines: DataFrame) -> DataFrame:
-    return non_empty(lines).withColumn("fields", computed_once(F.split("raw_line", ",")))
+    return non_empty(lines).withColumn("fields", computed_once(_fields(lines)))
+
+
+def _overlong(lines: DataFrame) -> Column:
+    return F.size(_fields(lines)) > len(COUNTS)
+
+
+def _fields(lines: DataFrame) -> Column:
+    return split_quoted("raw_line", quoted_empty=EMPTY_TEXT) if _has_quotes(lines) else F.split("raw_line", ",")
+
+
+def _typed(lines: DataFrame) -> list[Column]:
+    columns = dict(zip(COUNTS.names, fields_by_position(COUNTS)))
+    for name in ("direction", "type") if _has_quotes(lines) else ():
+        columns[name] = F.replace(columns[name], F.lit(EMPTY_TEXT)).alias(name)
+    return list(columns.values())
 
 
-def _overlong() -> Column:
-    return F.size(F.split("raw_line", ",")) > len(COUNTS)
+def _has_quotes(lines: DataFrame) -> bool:
+    return Settings.of(lines.sparkSession).quoted_counts.lower() == "true"

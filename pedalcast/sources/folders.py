@@ -1,6 +1,7 @@
 """Folders on whichever file system the session's Hadoop configuration serves."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,6 +42,17 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(path))
 
+    def read_note(self, name: str) -> str:
+        """The text of a small file in the folder."""
+        system, path = (self / name)._locate()
+        with closing(system.open(path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_note(self, name: str, text: str) -> None:
+        system, path = (self / name)._locate()
+        with closing(system.create(path)) as stream:
+            stream.write(text.encode())
+
     def _locate(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -12,7 +12,8 @@ from pedalcast.functions.file_names import delivered_in, file_matches
 from pedalcast.operators.cleaning import nans_to_nulls
 from pedalcast.periods import Period
 from pedalcast.session import materialize
-from pedalcast.sources.count_files import load_months, read_count_csv
+from pedalcast.settings import Settings
+from pedalcast.sources.count_files import load_files, load_months
 from pedalcast.sources.folders import Folder
 from pedalcast.sources.lines import read_lines
 from pedalcast.sources.register_files import parse_directions, parse_pixels, parse_sites
@@ -26,6 +27,7 @@ class Inputs(ABC):
     def __init__(self, folder: Folder):
         self.folder = folder
         self.spark = folder.spark
+        self.settings = Settings.of(folder.spark)
 
     @abstractmethod
     def counts(self, pattern: str | None = None) -> DataFrame:
@@ -67,9 +69,19 @@ class Inputs(ABC):
     def register_lines(self) -> DataFrame:
         """The unparsed lines of delivered site, direction and cell files."""
 
-    @abstractmethod
     def weather_lines(self) -> DataFrame:
-        """The unparsed lines of delivered grid weather files."""
+        """The unparsed lines of delivered grid weather files, from the weather folder if the settings name one."""
+        if self.settings.weather_dir:
+            return self._numbered_lines(self.settings.weather_files or "*", self.settings.weather_dir)
+        return self._own_weather_lines()
+
+    @abstractmethod
+    def _own_weather_lines(self) -> DataFrame:
+        """The unparsed lines of the grid weather files in this folder."""
+
+    def _numbered_lines(self, pattern: str, folder: str | None = None) -> DataFrame:
+        """Headers are found in one job and skipped in the next, so the line ids must not change in between."""
+        return materialize(read_lines(self.spark, folder or self.folder.path, pattern))
 
 
 class ParquetInputs(Inputs):
@@ -106,8 +118,8 @@ class ParquetInputs(Inputs):
     def register_lines(self) -> DataFrame:
         return self._table("register_lines", schemas.LINES)
 
-    def weather_lines(self) -> DataFrame:
-        return self._table("weather_lines", schemas.LINES)
+    def _own_weather_lines(self) -> DataFrame:
+        return self._table("weather_lines", schemas.LINES).where(file_matches(self.settings.weather_files or "*"))
 
     def _table(self, name: str, schema: StructType) -> DataFrame:
         return nans_to_nulls(self.spark.read.schema(schema).parquet((self.folder / f"{name}.parquet").path))
@@ -117,8 +129,7 @@ class CsvInputs(Inputs):
     """A folder of files as they were delivered, told apart by name and found in any subfolder."""
 
     def counts(self, pattern: str | None = None) -> DataFrame:
-        reader = self.spark.read.options(pathGlobFilter=pattern or file_names.COUNT_FILES, recursiveFileLookup=True)
-        return read_count_csv(reader, self.folder.path)
+        return load_files(read_lines(self.spark, self.folder.path, pattern or file_names.COUNT_FILES))
 
     def monthly_counts(self, window: Period) -> DataFrame:
         return load_months(self.count_lines(), window)
@@ -148,16 +159,13 @@ class CsvInputs(Inputs):
     def register_lines(self) -> DataFrame:
         return self._register_lines
 
-    def weather_lines(self) -> DataFrame:
-        return self._numbered_lines(file_names.GRID_WEATHER_FILES)
+    def _own_weather_lines(self) -> DataFrame:
+        return self._numbered_lines(self.settings.weather_files or "grid_*.csv")
 
     @cached_property
     def _register_lines(self) -> DataFrame:
-        return self._numbered_lines(f"{{{file_names.SITE_FILE},{file_names.DIRECTION_FILE},{file_names.PIXEL_FILES}}}")
-
-    def _numbered_lines(self, pattern: str) -> DataFrame:
-        """Headers are found in one job and skipped in the next, so the line ids must not change in between."""
-        return materialize(read_lines(self.spark, self.folder.path, pattern))
+        names = self.settings.site_file, self.settings.direction_file, self.settings.pixel_files
+        return self._numbered_lines(f"{{{','.join(names)}}}")
 
 
 def open_inputs(spark: SparkSession, data_dir: str) -> Inputs:

@@ -5,17 +5,20 @@ Working on lines lets one scan read any number of files with different headers,
 at hand for reports.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from pedalcast.functions.parsing import computed_once, parse_value, split_quoted
 from pedalcast.notices import warn_about
 from pedalcast.operators.joins import broadcast_if_small
 from pedalcast.session import materialize
 
+ORIGIN = ("line_id", "file_name")
+MAX_COLUMNS = 10_000
+
 
 def read_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """The lines of the files named like `pattern` anywhere below `folder`.
@@ -54,28 +57,55 @@ def parse_quoted_records(lines: DataFrame, schema: StructType) -> DataFrame:
     return split.where(fits).select("line_id", *fields_by_position(schema))
 
 
-def parse_by_header(lines: DataFrame, schema: StructType, separator: str, required: Sequence[str]) -> DataFrame:
+def split_at_semicolons(line: Column | str) -> Column:
+    return F.split(line, ";")
+
+
+def parse_by_header(
+    lines: DataFrame,
+    schema: StructType,
+    split: Callable[[Column | str], Column],
+    required: Sequence[str],
+    keep_others: bool = False,
+) -> DataFrame:
     """`line_id`, `file_name` and the typed record of each line below the header of its own file.
 
-    Columns are found by name, ignoring case and order; one that a file lacks is null in its rows.
+    Columns are found by name, ignoring case and order; one that a file lacks is null in its rows. With
+    `keep_others`, every further column of any file follows as text, in the order of the lower-cased names.
     Files that lack a `required` column are reported and give no rows.
     """
     file = "file_path" if "file_path" in lines.columns else "file_name"
+    header = F.min_by("raw_line", "line_id")
     headers = materialize(
-        lines.groupBy(file)
-        .agg(F.min("line_id").alias("header_id"), F.min_by("raw_line", "line_id").alias("header"))
-        .withColumn("names", F.split(F.lower("header"), separator))
-        .select(file, "header_id", *(F.array_position("names", name).cast("int").alias(name) for name in schema.names))
+        lines.groupBy(file).agg(F.min("line_id").alias("header_id"), split(F.lower(header)).alias("names"))
     )
-    usable = F.array_min(F.array(*required)) > 0
+    usable = F.size(F.array_except(F.lit(list(required)), "names")) == 0
     warn_about(headers.where(~usable).select(file), f"Left out files that lack one of {', '.join(required)}")
 
-    # Each column of `headers` now holds the position of that column in the file, or 0.
-    values = [parse_value(F.get("fields", F.col(field.name) - 1), field.dataType).alias(field.name) for field in schema]
+    columns = [*schema, *(_other_columns(headers.where(usable), schema.names) if keep_others else ())]
+    # The position of a column that the file lacks is -1.
+    positions = F.transform(F.lit([field.name for field in columns]), lambda name: F.array_position("names", name) - 1)
+    layouts = headers.where(usable).select(file, "header_id", positions.cast("array<int>").alias("positions"))
+    values = (
+        parse_value(F.get("fields", F.get("positions", at)), field.dataType).alias(_free_name(field.name))
+        for at, field in enumerate(columns)
+    )
     return (
-        lines.join(broadcast_if_small(headers.where(usable)), file)
+        lines.join(broadcast_if_small(layouts), file)
         .where(F.col("line_id") > F.col("header_id"))
         .transform(non_empty)
-        .withColumn("fields", computed_once(F.split("raw_line", separator)))
-        .select("line_id", "file_name", *values)
+        .withColumn("fields", computed_once(split("raw_line")))
+        .select(*ORIGIN, *values)
     )
+
+
+def _other_columns(headers: DataFrame, known: list[str]) -> list[StructField]:
+    others = headers.select(F.explode(F.array_except("names", F.lit(["", *known])))).distinct().take(MAX_COLUMNS + 1)
+    if len(others) > MAX_COLUMNS:
+        raise ValueError(f"the headers name over {MAX_COLUMNS} columns, which no table can hold")
+    return [StructField(name, StringType()) for (name,) in sorted(others)]
+
+
+def _free_name(name: str) -> str:
+    """A file's own column gives way to one that says where the row came from."""
+    return f"own_{name}" if name in ORIGIN else name

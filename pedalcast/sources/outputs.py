@@ -26,6 +26,8 @@ class Outputs:
         self.ridge_models = ParquetTable(folder / "ridge_models")
         self.profile = CsvTable(folder / "profile")
         self.analyzed = DatedTable(folder / "analyzed", dated_by="date")
+        self.discovered_profile = CsvTable(folder / "discovered_profile")
+        self.discovered_analyzed = ParquetTable(folder / "discovered_analyzed")
         self.analysis_model = ParquetTable(folder / "analysis_model")
 
         self.dashboard_panels = ParquetTable(folder / "dashboard_panels")
@@ -35,5 +37,8 @@ class Outputs:
 
         self.counts = DatedTable(folder / "counts", dated_by="start_ts")
         self.site_register = ParquetTable(folder / "site_register")
+        self.direction_register = ParquetTable(folder / "direction_register")
+        self.pixel_register = ParquetTable(folder / "pixel_register")
+        self.grid_weather = DatedTable(folder / "grid_weather", dated_by="day")
         self.merged_daily = DatedTable(folder / "merged_daily", dated_by="date")
         self.merged_files = ParquetTable(folder / "merged_files")

@@ -5,21 +5,23 @@ Each parser returns the records with their `line_id`, so that a later line can o
 
 from pyspark.sql import DataFrame
 
-from pedalcast.functions.file_names import DIRECTION_FILE, PIXEL_FILES, SITE_FILE, file_matches
+from pedalcast.functions.file_names import file_matches
 from pedalcast.schemas import DIRECTIONS, PIXELS, SITES
-from pedalcast.sources.lines import parse_by_header, parse_quoted_records
+from pedalcast.settings import Settings
+from pedalcast.sources.lines import parse_by_header, parse_quoted_records, split_at_semicolons
 
 
 def parse_sites(lines: DataFrame) -> DataFrame:
     """The records of the headerless site file."""
-    return parse_quoted_records(lines.where(file_matches(SITE_FILE)), SITES)
+    return parse_quoted_records(lines.where(file_matches(Settings.of(lines.sparkSession).site_file)), SITES)
 
 
 def parse_directions(lines: DataFrame) -> DataFrame:
     """The records of the headerless file of direction names."""
-    return parse_quoted_records(lines.where(file_matches(DIRECTION_FILE)), DIRECTIONS)
+    return parse_quoted_records(lines.where(file_matches(Settings.of(lines.sparkSession).direction_file)), DIRECTIONS)
 
 
 def parse_pixels(lines: DataFrame) -> DataFrame:
     """The cell centres of the semicolon files, each read by its own header."""
-    return parse_by_header(lines.where(file_matches(PIXEL_FILES)), PIXELS, ";", PIXELS.names).drop("file_name")
+    cell_lines = lines.where(file_matches(Settings.of(lines.sparkSession).pixel_files))
+    return parse_by_header(cell_lines, PIXELS, split_at_semicolons, PIXELS.names).drop("file_name")

@@ -3,15 +3,19 @@
 Every write goes to a new numbered subfolder, such as `v000000001`, and counts once Spark has put its
 `_SUCCESS` marker there. A stopped write therefore leaves the previous content in force, and a table
 can be rewritten from itself. Nothing is deleted; `superseded` lists what a retention job may drop.
-Each table has one writer at a time.
+Each table has one writer at a time. The note `_latest` tells readers where to start looking, so that the
+cost of a read does not grow with the number of writes.
 """
 
+import json
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator
-from itertools import islice
+from collections.abc import Iterable
+from contextlib import suppress
+from itertools import count, takewhile
 from typing import Literal
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -43,7 +47,9 @@ class StoredTable(ABC):
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Replace the table with `rows` and return it as read back."""
-        self._save(rows, self._next_version())
+        version = self._next_version()
+        self._save(rows, version)
+        self._note_latest(version)
         return self.read(rows.schema)
 
     def read(self, schema: StructType | None = None) -> DataFrame:
@@ -63,8 +69,8 @@ class StoredTable(ABC):
 
     def superseded(self) -> list[str]:
         """The folders of earlier and abandoned writes, which no new reader needs."""
-        latest = self._latest() or ""
-        return [(self.folder / name).path for name in self._versions() if name < latest]
+        needed = min([self._latest() or "", *self._versions_from_note()])
+        return [(self.folder / name).path for name in self._versions() if name < needed]
 
     @abstractmethod
     def _save(self, rows: DataFrame, version: Folder) -> None:
@@ -81,18 +87,26 @@ class StoredTable(ABC):
         return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
 
     def _versions(self) -> list[str]:
-        return [name for name in self.folder.names() if re.match(r"v\d{9}", name)]
+        return [name for name in self.folder.names() if re.fullmatch(r"v\d{9}", name)]
 
-    def _complete_versions(self) -> Iterator[str]:
-        """Newest first."""
-        return (name for name in reversed(self._versions()) if (self.folder / name / "_SUCCESS").exists())
+    def _versions_from_note(self) -> list[str]:
+        """The noted version and those after it; none if the note is missing or is just being written."""
+        with suppress(Py4JJavaError, ValueError):
+            if (self.folder / "_latest").exists():
+                names = (f"v{number:09d}" for number in count(int(self.folder.read_note("_latest"))))
+                return list(takewhile(lambda name: (self.folder / name).exists(), names))
+        return []
 
     def _latest(self) -> str | None:
-        return next(self._complete_versions(), None)
+        newest_first = reversed(self._versions_from_note() or self._versions())
+        return next((name for name in newest_first if (self.folder / name / "_SUCCESS").exists()), None)
 
-    def _next_version(self, suffix: str = "") -> Folder:
-        number = max((int(name[1:10]) for name in self._versions()), default=0) + 1
-        return self.folder / f"v{number:09d}{suffix}"
+    def _next_version(self) -> Folder:
+        number = max((int(name[1:]) for name in self._versions_from_note() or self._versions()), default=0) + 1
+        return self.folder / f"v{number:09d}"
+
+    def _note_latest(self, version: Folder) -> None:
+        self.folder.write_note("_latest", version.path[-9:])
 
 
 class ParquetTable(StoredTable):
@@ -122,8 +136,8 @@ class CsvTable(StoredTable):
 class DatedTable(ParquetTable):
     """A Parquet table partitioned by the month or day of one column, in which single partitions can be replaced.
 
-    A version that replaces only some partitions carries a label after its number. Each partition is read
-    from the newest version that has it, going no further back than the last whole write.
+    A version that replaces only some partitions has a note `_partitions`, with the label of the write and the
+    version that now holds each partition.
     """
 
     UNDATED = "undated"
@@ -141,28 +155,35 @@ class DatedTable(ParquetTable):
     def read_partitions(self, partitions: Iterable[str], schema: StructType | None = None) -> DataFrame:
         """The rows of some partitions; the files of the others are not even listed."""
         wanted = set(partitions)
-        paths = list(islice((path for name, path in self._current_partitions() if name in wanted), len(wanted)))
+        paths = [path for path in self.current_paths() if path.rpartition("=")[2] in wanted]
         schema = schema or self.read().schema
         return self._reader(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[str], label: str = "update") -> None:
         """Make `rows` the whole content of `partitions`, all at once. A partition without rows becomes empty."""
-        version = self._next_version(f"-{label}")
-        for name in partitions:
-            (version / f"{self._column}={name}").create()
+        version, names = self._next_version(), [f"{self._column}={name}" for name in partitions]
+        holders = self._holders() | dict.fromkeys(names, version.path.rpartition("/")[2])
+        version.write_note("_partitions", json.dumps({"label": label, "holders": holders}))
+        for name in names:
+            (version / name).create()
         self._write_partitioned(rows, version)
+        self._note_latest(version)
 
     def last_label(self) -> str:
         """The label of the last complete write; empty if that was a whole write or there is none."""
-        return (self._latest() or "").partition("-")[2]
+        return self._last_write()["label"]
+
+    def stored_grain(self) -> Grain | None:
+        """The grain that the table has been written with, if it has been."""
+        return next((name.partition("=")[0].removeprefix("stored_") for name in self._last_write()["holders"]), None)
 
     def current_paths(self) -> list[str]:
-        return [path for _, path in self._current_partitions()]
+        return [(self.folder / version / name).path for name, version in self._holders().items()]
 
     def superseded(self) -> list[str]:
         current, stale = set(self.current_paths()), []
         for version in super().superseded():
-            paths = self._partitions_in(Folder(self.spark, version)).values()
+            paths = [f"{version}/{name}" for name in self._partitions_in(Folder(self.spark, version))]
             stale += [version] if current.isdisjoint(paths) else [path for path in paths if path not in current]
         return stale
 
@@ -181,18 +202,19 @@ class DatedTable(ParquetTable):
         balanced = rows.withColumn(self._column, self._partition()).hint("rebalance", self._column)
         self._writer(balanced).partitionBy(self._column).parquet(version.path, mode="append")
 
-    def _partitions_in(self, version: Folder) -> dict[str, str]:
-        names = [name for name in version.names() if "=" in name]
-        if any(not name.startswith(f"{self._column}=") for name in names):
+    def _partitions_in(self, version: Folder) -> list[str]:
+        return [name for name in version.names() if "=" in name]
+
+    def _last_write(self) -> dict:
+        latest = self._latest()
+        if latest and (self.folder / latest / "_partitions").exists():
+            return json.loads((self.folder / latest).read_note("_partitions"))
+        names = self._partitions_in(self.folder / latest) if latest else []
+        return {"label": "", "holders": dict.fromkeys(names, latest)}
+
+    def _holders(self) -> dict[str, str]:
+        """The version that holds each partition, by the partition's folder name."""
+        holders = self._last_write()["holders"]
+        if any(not name.startswith(f"{self._column}=") for name in holders):
             raise ValueError(f"{self.folder.path} is not partitioned by {self._column}")
-        return {name.partition("=")[2]: (version / name).path for name in names}
-
-    def _current_partitions(self) -> Iterator[tuple[str, str]]:
-        """Each partition with its current folder. Versions are listed newest first, and only as far as needed."""
-        seen = set()
-        for version in self._complete_versions():
-            partitions = self._partitions_in(self.folder / version)
-            yield from ((name, path) for name, path in partitions.items() if name not in seen)
-            seen.update(partitions)
-            if "-" not in version:
-                return
+        return holders

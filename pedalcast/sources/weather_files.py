@@ -1,15 +1,14 @@
 """Delivered weather: daily semicolon files for the grid and hourly comma files for single sites."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
 from pedalcast.functions.file_names import weather_file_site
+from pedalcast.functions.parsing import NUMBER, parse_value, split_quoted
 from pedalcast.notices import warn_about
-from pedalcast.schemas import GRID_WEATHER, SITE_MEASURES, schema
-from pedalcast.sources.lines import parse_by_header
+from pedalcast.schemas import GRID_WEATHER, SITE_MEASURES, quoted, schema
+from pedalcast.sources.lines import ORIGIN, parse_by_header, split_at_semicolons
 
 DELIVERED_GRID_WEATHER = schema(GRID_WEATHER, wind_speed=DoubleType())
 
@@ -19,21 +18,30 @@ def parse_grid_weather(lines: DataFrame) -> DataFrame:
 
     Files without a cell or day column and lines without a real day are reported and left out.
     """
-    records = parse_by_header(lines, DELIVERED_GRID_WEATHER, ";", required=("pixel_id", "day"))
+    records = parse_by_header(lines, DELIVERED_GRID_WEATHER, split_at_semicolons, required=("pixel_id", "day"))
     warn_about(records.where(F.isnull("day")).select("file_name", "line_id"), "Left out weather lines with a bad day")
     return records.where(F.isnotnull("day")).drop("file_name")
 
 
-def parse_site_weather(lines: DataFrame, measures: Sequence[str] = SITE_MEASURES) -> DataFrame:
-    """`time`, the measures and `file_name` of site weather files. Any ISO 8601 spelling of the time is read."""
-    layout = schema(time=StringType(), **dict.fromkeys(measures, DoubleType()))
-    records = parse_by_header(lines, layout, ",", required=("time",))
-    return records.select(F.col("time").try_cast("timestamp_ntz").alias("time"), *measures, "file_name")
+def parse_site_weather(lines: DataFrame) -> DataFrame:
+    """`time`, the usual measures, every further column of any site weather file, and `file_name`.
+
+    Any ISO 8601 spelling of the time is read. A further column holds numbers if all its values are, else text.
+    """
+    layout = schema(time=StringType(), **dict.fromkeys(SITE_MEASURES, DoubleType()))
+    records = parse_by_header(lines, layout, split_quoted, required=("time",), keep_others=True)
+    further = {name: F.col(quoted(name)) for name in records.columns if name not in (*ORIGIN, *layout.names)}
+    if further:
+        is_text = (~text.rlike(NUMBER) & (F.lower(text) != "nan") for text in further.values())
+        for name, has_text in zip(further, records.agg(*map(F.bool_or, is_text)).first()):
+            further[name] = further[name] if has_text else parse_value(further[name], DoubleType()).alias(name)
+    time = F.col("time").try_cast("timestamp_ntz").alias("time")
+    return records.select(time, *SITE_MEASURES, *further.values(), "file_name")
 
 
 def with_site_from_file(site_weather: DataFrame) -> DataFrame:
-    """Replace `file_name` by the `site_id` that it ends with. Rows of files without one are left out."""
-    columns = [name for name in site_weather.columns if name != "file_name"]
+    """Replace `file_name`, and any `site_id`, by the id that the name ends with. Files without one are left out."""
+    columns = [quoted(name) for name in site_weather.columns if name not in ("file_name", "site_id")]
     return site_weather.select(weather_file_site().alias("site_id"), *columns).where(F.isnotnull("site_id"))
 
 

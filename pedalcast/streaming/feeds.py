@@ -1,13 +1,28 @@
 """Places where files keep arriving, read as streams with declared schemas."""
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from pedalcast.operators.cleaning import nans_to_nulls
 from pedalcast.schemas import DELIVERED_COUNTS, DELIVERED_SITE_WEATHER, LINES, SITE_WEATHER
-from pedalcast.sources.count_files import read_count_csv
+from pedalcast.sources.count_files import parse_count_lines, unreadable_files
+from pedalcast.sources.lines import non_empty
+
+
+class CountStream(NamedTuple):
+    """Interval counts with their `file_name` and, if they are parsed from text, the names of `unreadable` files.
+
+    A file arrives within one batch, so that batch is where the rows of an unreadable one are left out.
+    """
+
+    rows: DataFrame
+    unreadable: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -20,11 +35,11 @@ class Feed:
     path: str
     files_per_batch: int | None = None
 
-    def of_counts(self, spark: SparkSession) -> DataFrame:
-        """Interval counts with their `file_name`."""
+    def of_counts(self, spark: SparkSession) -> CountStream:
         if self._is_csv:
-            return read_count_csv(self._reader(spark), self.path)
-        return self._reader(spark).schema(DELIVERED_COUNTS).parquet(self.path)
+            lines = self._text(spark)
+            return CountStream(parse_count_lines(lines), unreadable_files(lines))
+        return CountStream(self._reader(spark).schema(DELIVERED_COUNTS).parquet(self.path))
 
     def of_site_weather(self, spark: SparkSession) -> DataFrame:
         """Hourly site weather with its `file_name`. A CSV file with other columns stops the stream."""
@@ -34,16 +49,32 @@ class Feed:
         return nans_to_nulls(self._reader(spark).schema(DELIVERED_SITE_WEATHER).parquet(self.path))
 
     def of_lines(self, spark: SparkSession) -> DataFrame:
-        """Unparsed lines. Those of CSV files have no `line_id`, because a stream cannot number them."""
+        """Unparsed lines. In a CSV file, `line_id` rises from a hash of the file's path."""
         if self._is_csv:
-            text = self._reader(spark).text(self.path)
-            return text.selectExpr("bigint(NULL) AS line_id", "_metadata.file_name", "value AS raw_line")
+            return self._text(spark).mapInArrow(_number_lines, LINES)
         return self._reader(spark).schema(LINES).parquet(self.path)
 
     @property
     def _is_csv(self) -> bool:
         return self.path.endswith(".csv")
 
+    def _text(self, spark: SparkSession) -> DataFrame:
+        """The non-empty lines, each with the `first_id` of its split. A split has fewer lines than bytes."""
+        first_id = "shiftrightunsigned(xxhash64(_metadata.file_path), 2) + _metadata.file_block_start AS first_id"
+        text = self._reader(spark).text(self.path)
+        return non_empty(text.selectExpr(first_id, "_metadata.file_name", "value AS raw_line"))
+
     def _reader(self, spark: SparkSession) -> DataStreamReader:
         reader = spark.readStream.option("recursiveFileLookup", True)
         return reader if self.files_per_batch is None else reader.option("maxFilesPerTrigger", self.files_per_batch)
+
+
+def _number_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count up from `first_id` within each split. Spark has no function that numbers the rows of a stream."""
+    next_ids = {}
+    for batch in batches:
+        first_ids, line_ids = batch["first_id"].to_numpy(), np.empty(len(batch), np.int64)
+        for first_id, lines in zip(*np.unique(first_ids, return_counts=True)):
+            start = next_ids.get(first_id, first_id)
+            line_ids[first_ids == first_id], next_ids[first_id] = start + np.arange(lines), start + lines
+        yield batch.set_column(0, "line_id", pa.array(line_ids))

@@ -26,11 +26,15 @@ def stream_ingest_counts(
 
 
 def stream_daily_counts(
-    spark: SparkSession, counts: Feed, output_dir: str | None = None, every: str | None = None, grain: Grain = "month"
+    spark: SparkSession,
+    counts: Feed,
+    output_dir: str | None = None,
+    every: str | None = None,
+    grain: Grain | None = None,
 ) -> DataFrame:
     """Keep the daily cyclist totals per site and direction current."""
     table = live_tables.daily_counts(counts.of_counts(spark))
-    return RunningTotals(table, Outputs(spark, output_dir).folder / "live_daily_counts", grain).run(every)
+    return RunningTotals(table, Outputs(spark, output_dir).folder / "live_daily_counts", every, grain).run()
 
 
 def stream_gold(
@@ -40,11 +44,11 @@ def stream_gold(
     output_dir: str | None = None,
     window: Period = STUDY_WINDOW,
     every: str | None = None,
-    grain: Grain = "month",
+    grain: Grain | None = None,
 ) -> DataFrame:
     """Keep gold current from arriving counts and the registers and weather in the data folder."""
     table = live_tables.gold(counts.of_counts(spark), open_inputs(spark, data_dir), window)
-    return RunningTotals(table, Outputs(spark, output_dir).folder / "live_gold", grain).run(every)
+    return RunningTotals(table, Outputs(spark, output_dir).folder / "live_gold", every, grain).run()
 
 
 def stream_district_traffic(
@@ -53,11 +57,11 @@ def stream_district_traffic(
     data_dir: str,
     output_dir: str | None = None,
     every: str | None = None,
-    grain: Grain = "month",
+    grain: Grain | None = None,
 ) -> DataFrame:
     """Keep the cyclists and active stations per district and day current."""
     table = live_tables.district_traffic(counts.of_counts(spark), open_inputs(spark, data_dir).sites())
-    return RunningTotals(table, Outputs(spark, output_dir).folder / "live_district_traffic", grain).run(every)
+    return RunningTotals(table, Outputs(spark, output_dir).folder / "live_district_traffic", every, grain).run()
 
 
 def stream_hourly_weather(
@@ -66,11 +70,11 @@ def stream_hourly_weather(
     site_weather: Feed,
     output_dir: str | None = None,
     every: str | None = None,
-    grain: Grain = "month",
+    grain: Grain | None = None,
 ) -> DataFrame:
     """Keep each site's hourly cyclists beside its own weather, whichever of the two arrives first."""
     table = live_tables.hourly_weather(counts.of_counts(spark), site_weather.of_site_weather(spark))
-    return RunningTotals(table, Outputs(spark, output_dir).folder / "live_hourly_weather", grain).run(every)
+    return RunningTotals(table, Outputs(spark, output_dir).folder / "live_hourly_weather", every, grain).run()
 
 
 def stream_anomaly_flags(
@@ -80,7 +84,7 @@ def stream_anomaly_flags(
     output_dir: str | None = None,
     window: Period = STUDY_WINDOW,
     every: str | None = None,
-    grain: Grain = "month",
+    grain: Grain | None = None,
 ) -> DataFrame:
     """Label the days after the window as their counts arrive, with models that are fitted and stored once."""
     outputs = Outputs(spark, output_dir)
@@ -88,4 +92,4 @@ def stream_anomaly_flags(
         outputs.analysis_model.write(current_analysis(spark, data_dir, window).model().to_table(spark))
     model = AnalysisModel.from_table(outputs.analysis_model.read())
     table = live_tables.anomaly_flags(counts.of_counts(spark), open_inputs(spark, data_dir), model, window)
-    return RunningTotals(table, outputs.folder / "live_anomaly_flags", grain).run(every)
+    return RunningTotals(table, outputs.folder / "live_anomaly_flags", every, grain).run()

@@ -14,25 +14,27 @@ from pedalcast.schemas import DAILY_KEY, MEASURES
 from pedalcast.session import materialize
 from pedalcast.sources.inputs import Inputs
 from pedalcast.sources.weather_files import with_site_from_file
+from pedalcast.streaming.feeds import CountStream
 from pedalcast.streaming.running_totals import LiveTable
 
+DAILY_TERMS = [*DAILY_KEY, "file_name", "amount"]
 
-def daily_counts(counts: DataFrame) -> LiveTable:
+
+def daily_counts(counts: CountStream) -> LiveTable:
     """Cyclists, intervals and intervals without an amount per site, direction and day."""
-    terms = dated_cyclists(counts).select(
-        *DAILY_KEY, "amount", F.lit(1).alias("intervals"), F.isnull("amount").cast("int").alias("missing_intervals")
-    )
-    return LiveTable(terms, DAILY_KEY, "date")
+    intervals = F.lit(1).alias("intervals"), F.isnull("amount").cast("int").alias("missing_intervals")
+    terms = dated_cyclists(counts.rows).select(*DAILY_TERMS, *intervals)
+    return LiveTable(terms, counts.unreadable, DAILY_KEY, "date")
 
 
-def gold(counts: DataFrame, inputs: Inputs, window: Period = STUDY_WINDOW) -> LiveTable:
+def gold(counts: CountStream, inputs: Inputs, window: Period = STUDY_WINDOW) -> LiveTable:
     """Gold, from streaming counts and the standing registers and weather of `inputs`."""
-    terms = dated_cyclists(counts.where(delivered_in(window))).select(*DAILY_KEY, "amount")
+    terms = dated_cyclists(counts.rows.where(delivered_in(window))).select(DAILY_TERMS)
     standing = _standing_tables(inputs, inputs.grid_weather().where(window.covers("day")))
-    return LiveTable(terms, DAILY_KEY, "date", lambda totals: gold_rows(totals, *standing))
+    return LiveTable(terms, counts.unreadable, DAILY_KEY, "date", lambda totals: gold_rows(totals, *standing))
 
 
-def district_traffic(counts: DataFrame, sites: DataFrame) -> LiveTable:
+def district_traffic(counts: CountStream, sites: DataFrame) -> LiveTable:
     """Cyclists and the exact number of active stations per district and day."""
     placed = sites.where(F.isnotnull("district")).select("site_id", "district", "name_site")
 
@@ -41,25 +43,29 @@ def district_traffic(counts: DataFrame, sites: DataFrame) -> LiveTable:
         return totals.join(placed, "site_id").groupBy("district", "date").agg(*figures)
 
     key = ["site_id", "date"]
-    return LiveTable(dated_cyclists(counts).select(*key, "amount"), key, "date", per_district)
+    terms = dated_cyclists(counts.rows).select(*key, "file_name", "amount")
+    return LiveTable(terms, counts.unreadable, key, "date", per_district)
 
 
-def hourly_weather(counts: DataFrame, site_weather: DataFrame) -> LiveTable:
+def hourly_weather(counts: CountStream, site_weather: DataFrame) -> LiveTable:
     """Each site's hourly cyclists beside its own weather, whichever of the two streams delivers first."""
-    terms = hourly.hourly_terms(counts, with_site_from_file(site_weather.where(file_matches(SITE_WEATHER_FILES))))
-    return LiveTable(terms, hourly.HOUR_KEY, "hour_ts", hourly.hours_from_sums)
+    weather = with_site_from_file(site_weather.where(file_matches(SITE_WEATHER_FILES)))
+    terms = hourly.hourly_terms(counts.rows, weather, carry=["file_name"])
+    return LiveTable(terms, counts.unreadable, hourly.HOUR_KEY, "hour_ts", hourly.hours_from_sums)
 
 
-def anomaly_flags(counts: DataFrame, inputs: Inputs, model: AnalysisModel, window: Period = STUDY_WINDOW) -> LiveTable:
+def anomaly_flags(
+    counts: CountStream, inputs: Inputs, model: AnalysisModel, window: Period = STUDY_WINDOW
+) -> LiveTable:
     """The clean days after the window, labelled by a model fitted on it. A late row relabels its day."""
-    terms = dated_cyclists(counts).where(F.col("date") > window.end).select(*DAILY_KEY, "amount")
+    terms = dated_cyclists(counts.rows).where(F.col("date") > window.end).select(DAILY_TERMS)
     standing = _standing_tables(inputs, inputs.grid_weather().where(F.col("day") > window.end))
 
     def labelled(totals: DataFrame) -> DataFrame:
         clean = clean_rows(gold_rows(totals, *standing))
         return model.label(clean.select(*DAILY_KEY, "amount", *MEASURES)).drop(*MEASURES)
 
-    return LiveTable(terms, DAILY_KEY, "date", labelled)
+    return LiveTable(terms, counts.unreadable, DAILY_KEY, "date", labelled)
 
 
 def _standing_tables(inputs: Inputs, weather: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:

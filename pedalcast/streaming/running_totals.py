@@ -10,10 +10,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pedalcast.operators.gold import sum_by
 from pedalcast.session import no_rows
+from pedalcast.sources.count_files import without_unreadable
 from pedalcast.sources.folders import Folder
 from pedalcast.sources.stored import DatedTable, Grain
 
@@ -26,12 +28,14 @@ def start_stream(writer: DataStreamWriter, checkpoint: Folder, every: str | None
 
 @dataclass(frozen=True)
 class LiveTable:
-    """The sums by `key` of all other columns of the stream `terms`, or a `view` of those sums.
+    """The sums by `key` of the numbers in the stream `terms`, or a `view` of those sums.
 
     `dated_by` is the date or time in the key. A view must derive each day's rows from that day's sums alone.
+    Terms carry their `file_name`, and do not count if it comes in the same batch of the stream `unreadable`.
     """
 
     terms: DataFrame
+    unreadable: DataFrame | None
     key: Sequence[str]
     dated_by: str
     view: Callable[[DataFrame], DataFrame] | None = None
@@ -40,23 +44,29 @@ class LiveTable:
 class RunningTotals:
     """Keeps a live table current in `folder`.
 
-    A batch rewrites whole partitions. Months suit monthly deliveries and small networks; frequent batches
-    from a large network are cheaper with a `grain` of days.
+    A batch rewrites whole partitions. The `grain` of the first run stays: unless it is given, that is days for a
+    stream that keeps running, whose batches are small, and months for one that takes in deliveries now and then.
     """
 
-    def __init__(self, table: LiveTable, folder: Folder, grain: Grain = "month"):
-        self._table, self._folder = table, folder
-        self._schema = sum_by(table.terms, table.key).schema
+    def __init__(self, table: LiveTable, folder: Folder, every: str | None = None, grain: Grain | None = None):
+        self._table, self._folder, self._every = table, folder, every
+        self._schema = sum_by(table.terms.drop("file_name"), table.key).schema
+        grain = grain or DatedTable(folder / "totals", table.dated_by).stored_grain() or ("day" if every else "month")
         self.totals = DatedTable(folder / "totals", table.dated_by, grain)
         self.published = DatedTable(folder / "published", table.dated_by, grain) if table.view else self.totals
 
-    def start(self, every: str | None = None) -> StreamingQuery:
+    def start(self) -> StreamingQuery:
         """Start or resume the stream, to run `every` interval such as "1 minute", or until it has caught up."""
-        return start_stream(self._table.terms.writeStream.foreachBatch(self._add), self._folder / "checkpoint", every)
-
-    def run(self, every: str | None = None) -> DataFrame:
+        terms, unreadable = self._table.terms, self._table.unreadable
+        if unreadable is None:
+            stream = terms.drop("file_name")
+        else:
+            stream = terms.unionByName(unreadable.withColumn("faults", F.lit(1)), allowMissingColumns=True)
+        return start_stream(stream.writeStream.foreachBatch(self._take_in), self._folder / "checkpoint", self._every)
+
+    def run(self) -> DataFrame:
         """Start the stream, wait until it ends and return the table."""
-        self.start(every).awaitTermination()
+        self.start().awaitTermination()
         return self.read()
 
     def read(self) -> DataFrame:
@@ -64,12 +74,24 @@ class RunningTotals:
         nothing = no_rows(self._folder.spark, self._schema)
         return self.published.read_or_empty((self._table.view(nothing) if self._table.view else nothing).schema)
 
-    def _add(self, batch: DataFrame, batch_id: int) -> None:
-        touched, label = self.totals.partitions_of(batch), f"batch{batch_id}"
+    def _take_in(self, batch: DataFrame, batch_id: int) -> None:
+        """The batch is scanned once; everything else reads its sums."""
+        may_have_faults = self._table.unreadable is not None
+        sums = sum_by(batch, [*self._table.key, "file_name"] if may_have_faults else self._table.key).persist()
+        try:
+            sound = sums
+            if may_have_faults:
+                sound = without_unreadable(sums, sums.where(F.col("faults") > 0).select("file_name"))
+            self._add(sound.select(self._schema.names), f"batch{batch_id}")
+        finally:
+            sums.unpersist()
+
+    def _add(self, sums: DataFrame, label: str) -> None:
+        touched = self.totals.partitions_of(sums)
         if not touched:
             return
         if self.totals.last_label() != label:
-            added = sum_by(self.totals.read_partitions(touched, self._schema).unionByName(batch), self._table.key)
+            added = sum_by(self.totals.read_partitions(touched, self._schema).unionByName(sums), self._table.key)
             self.totals.replace_partitions(added, touched, label)
         if self.published.last_label() != label:
             derived = self._table.view(self.totals.read_partitions(touched, self._schema))

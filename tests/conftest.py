@@ -45,3 +45,11 @@ def odd_tables(tmp_path_factory) -> Dataset:
 @pytest.fixture
 def outputs(spark, tmp_path) -> Outputs:
     return Outputs(spark, str(tmp_path / "outputs"))
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    """Spark broadcasts nothing of its own accord, as if every table were large."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -8,7 +8,7 @@ from pedalcast.notices import NoInput
 from pedalcast.operators import panels
 from pedalcast.operators.cleaning import coerce_types, numeric_columns, prepare_for_views
 from pedalcast.operators.selection import Selection, apply_selections
-from pedalcast.plans import dashboard, dashboard_sql, stages
+from pedalcast.plans import dashboard, dashboard_sql, exploring, stages
 from pedalcast.plans.building import current_gold
 from pedalcast.schemas import GOLD, MEASURES, SELECTIONS
 from pedalcast.session import materialize
@@ -40,7 +40,8 @@ def test_filters_on_absent_columns_are_ignored(spark, gold):
     assert apply_selections(gold, table(spark, [], SELECTIONS)).isEmpty()
 
 
-def test_snapshot_stores_map_and_scatter_and_reports_empty_selections(spark, odd_tables, outputs, caplog):
+def test_snapshot_stores_map_and_scatter_and_reports_empty_selections(spark, odd_tables, gold, outputs, caplog):
+    outputs.gold.write(gold)
     dashboard.dashboard_snapshot(spark, odd_tables.folder, outputs.folder.path)
     assert_same_rows(outputs.dashboard_stations.read(), odd_tables.query(dashboard_sql.SELECTION_STATIONS))
     assert_same_rows(outputs.dashboard_scatter.read(), odd_tables.query(dashboard_sql.SELECTION_SCATTER))
@@ -60,8 +61,8 @@ def test_snapshot_needs_gold_but_not_all_of_its_columns(spark, odd_tables, gold,
 def test_any_panel_of_stored_gold_reads_only_the_selected_months(spark, gold, outputs):
     outputs.gold.write(gold)
     selection = Selection(council="Ashby", start_date=date(2024, 5, 20), end_date=date(2024, 6, 10))
-    for name, panel in stages.PANELS.items():
-        result = stages.panel_stored(spark, outputs.folder.path, name, selection)
+    for name, panel in exploring.GOLD_PANELS.items():
+        result = exploring.panel_stored(spark, outputs.folder.path, name, selection)
         assert {path.split("/")[-2][-7:] for path in result.inputFiles()} == {"2024-05", "2024-06"}
         assert_same_rows(result, panel(selection.apply(prepare_for_views(gold))))
 

@@ -5,12 +5,16 @@ from pathlib import Path
 
 import pytest
 
+from pedalcast import cli
 from pedalcast.notices import NoInput
 from pedalcast.periods import Period
-from pedalcast.plans import building, building_sql, dashboard, loading, loading_sql
+from pedalcast.plans import building, building_sql, dashboard, loading, loading_sql, updates
+from pedalcast.settings import configured
 from pedalcast.sources.count_files import check_count_lines
 from pedalcast.sources.lines import read_lines
 from pedalcast.sources.register_files import parse_directions
+from pedalcast.streaming import jobs
+from pedalcast.streaming.feeds import Feed
 from tests import odd_tables as odd
 from tests.support import assert_same_rows, lines, rows_of
 
@@ -76,13 +80,15 @@ def test_gold_stores_the_daily_table_before_it_misses_the_weather(spark, odd_tab
 
 def test_counts_of_a_year_are_chosen_by_file_name(spark, tmp_path):
     late = '1,"IN,OUT",FIETSERS,2023-12-31 23:45:00.0,2024-01-01 00:00:00,3.0'
-    files = {"data-2024-01.csv": [late, "x,,,soon"], "data-2025-01.csv": [late], "data.txt": ["1"]}
+    files = {"data-2024-01.csv": [late, "x,,,soon", '2,"",,""'], "data-2025-01.csv": [late], "data.txt": ["1"]}
     folder = write_files(tmp_path, files, ending="\r\n")
-    assert rows_of(loading.load_counts(spark, folder, 2024)) == [
-        (1, "IN,OUT", "FIETSERS", datetime(2023, 12, 31, 23, 45), datetime(2024, 1, 1), 3),
-        (None,) * 6,
-    ]
-    assert loading.load_counts(spark, folder).count() == 3
+    with configured(spark, quoted_counts="true"):
+        assert rows_of(loading.load_counts(spark, folder, 2024)) == [
+            (1, "IN,OUT", "FIETSERS", datetime(2023, 12, 31, 23, 45), datetime(2024, 1, 1), 3),
+            (2, "", *[None] * 4),
+            (None,) * 6,
+        ]
+        assert loading.load_counts(spark, folder).count() == 4
     with pytest.raises(NoInput):
         loading.load_counts(spark, folder, 2023)
 
@@ -105,6 +111,56 @@ def test_site_weather_follows_each_header_and_file_name(spark, tmp_path, caplog)
         loading.load_site_weather(spark, folder, 13)
 
 
+def test_site_weather_keeps_every_column_of_any_file(spark, tmp_path):
+    files = {
+        "weather_site_1.csv": ["time,Snow.cm,sky,file_name", '2024-01-01T00:00,1.5,"low, grey",a', ",,,"],
+        "weather_site_2.csv": ["sky,temperature,snow.cm,time", "7,3,NaN,2024-01-02 00:00:00"],
+    }
+    stacked = loading.load_all_site_weather(spark, write_files(tmp_path, files)).drop("precipitation", "wind_speed")
+    assert stacked.dtypes[3:] == [("own_file_name", "string"), ("sky", "string"), ("snow.cm", "double")]
+    assert rows_of(stacked) == [
+        (1, datetime(2024, 1, 1), None, "a", "low, grey", 1.5),
+        (1, *[None] * 5),
+        (2, datetime(2024, 1, 2), 3.0, None, "7", None),
+    ]
+
+
+def test_cell_files_and_the_weather_folder_can_have_any_name(spark, odd_tables, tmp_path):
+    registers = {name.replace("pixel_metadata", "cells"): content for name, content in odd.REGISTER_FILES.items()}
+    data = write_files(tmp_path / "data", {**odd.COUNT_FILES, **registers})
+    weather = write_files(tmp_path / "meteo", {f"x{name}.txt": content for name, content in odd.WEATHER_FILES.items()})
+    settings = ["--pixel-files", "cells_*", "--weather-dir", weather, "--output-dir", str(tmp_path / "out")]
+    cli.main(["build_gold", "--data-dir", data, *settings, "--save", str(tmp_path / "gold")])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "gold")), odd_tables.query(building_sql.GOLD_FROM_TEXT))
+    assert any((tmp_path / "out" / "findings").iterdir())
+
+
+def test_no_job_takes_an_amount_from_a_file_in_which_records_ran_together(spark, delivery, odd_tables, caplog):
+    arriving = Feed(f"{delivery}/counts/data-*.csv", files_per_batch=3)
+    assert_same_rows(jobs.stream_gold(spark, arriving, delivery), odd_tables.query(building_sql.GOLD_FROM_TEXT))
+    for totals in (
+        lambda: building.daily_history(spark, delivery),
+        lambda: updates.merge_monthly_counts(spark, delivery),
+        lambda: jobs.stream_daily_counts(spark, arriving),
+    ):
+        caplog.clear()
+        assert rows_of(totals(), "date", "amount") == [
+            (date(2024, 3, 31), 0),
+            (date(2024, 6, 1), 5),
+            (date(2024, 6, 2), 7),
+            (date(2024, 10, 27), 1),
+        ]
+        assert "ran together (1): file_name='data-2024-07.csv'" in caplog.text
+
+
+def test_streamed_lines_get_ids_that_rise_across_the_splits_of_a_file(spark, tmp_path):
+    content = [f"{site},IN,FIETSERS,2024-01-01 08:00:00,2024-01-01 08:15:00,1" for site in range(40_000)]
+    folder = write_files(tmp_path, {"data-2024-01.csv": content, "data-2024-02.csv": content[:5]})
+    intervals = jobs.stream_ingest_counts(spark, Feed(f"{folder}/data-*.csv")).toArrow().to_pandas()
+    assert len(intervals) == intervals.line_id.nunique() == 40_005
+    assert intervals.sort_values("line_id").groupby("file_name").site_id.is_monotonic_increasing.all()
+
+
 def test_saved_selections_can_be_a_csv_file(spark, tmp_path):
     header = "selection_id,district,council,name_site,day_type,start_date,end_date,weather_measure"
     files = {**odd.COUNT_FILES, **odd.REGISTER_FILES, **odd.WEATHER_FILES}

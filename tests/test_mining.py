@@ -4,10 +4,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from pedalcast.models.analysis import Analysis, AnalysisModel
 from pedalcast.notices import NoInput
-from pedalcast.plans import building_sql, dashboard_sql, mining, mining_sql, stages
+from pedalcast.operators.selection import Selection
+from pedalcast.plans import building, building_sql, dashboard, dashboard_sql, exploring, mining, mining_sql, stages
 from pedalcast.schemas import DAILY_KEY, GOLD, MEASURES, SELECTIONS
 from pedalcast.session import materialize
 from pedalcast.sources.outputs import Outputs
@@ -21,6 +23,7 @@ ROW = [*DAILY_KEY, "amount"]
 @pytest.fixture(scope="module")
 def stored(spark, tables, tmp_path_factory) -> Outputs:
     outputs = Outputs(spark, str(tmp_path_factory.mktemp("analysis")))
+    building.build_gold(spark, tables.folder, outputs.folder.path)
     mining.build_analyzed(spark, tables.folder, outputs.folder.path)
     return outputs
 
@@ -37,8 +40,8 @@ def picked(tables, analyzed) -> pd.DataFrame:
     return tables.frame(f"SELECT * FROM ({dashboard_sql.PICKED}) WHERE {building_sql.IS_CLEAN}").merge(labels)
 
 
-def standardized(rows: pd.DataFrame) -> np.ndarray:
-    values = rows[FEATURES].to_numpy()
+def standardized(rows: pd.DataFrame, features: list[str] = FEATURES) -> np.ndarray:
+    values = rows[features].to_numpy(float)
     return (values - values.mean(axis=0)) / values.std(axis=0)
 
 
@@ -179,9 +182,9 @@ def test_stored_model_labels_as_the_fitted_one(spark, outputs):
 
 def test_analysis_needs_stored_gold_and_reports_its_findings(spark, odd_tables, outputs, caplog):
     with pytest.raises(NoInput):
-        mining.publish_analysis(outputs)
-    with caplog.at_level(logging.INFO, "pedalcast"):
         mining.build_analyzed(spark, odd_tables.folder, outputs.folder.path)
+    with caplog.at_level(logging.INFO, "pedalcast"):
+        mining.build_analyzed(spark, odd_tables.folder)
     assert all(finding in caplog.text for finding in ("of the variance", "Cluster 2", "Anomaly flag -1"))
 
 
@@ -191,3 +194,87 @@ def test_analyzed_points_tolerate_a_missing_table_or_filter_column(spark, stored
     assert mining.analyzed_points(stored, selections).isEmpty()
     outputs.analyzed.write(stored.analyzed.read().drop("council"))
     assert mining.analyzed_points(outputs, selections).count() == len(analyzed)
+
+
+def test_clusters_of_a_large_table_are_within_two_percent_of_an_independent_best_of_ten(spark):
+    random = np.random.default_rng(0)
+    points = random.standard_t(3, (60_000, 3)) + random.choice([-2, 0, 1, 3], (60_000, 1))
+    labels = analysis_of(spark, points).clustered().toArrow().sort_by("id")["cluster_label"].to_numpy()
+    scaled = (points - points.mean(axis=0)) / points.std(axis=0)
+    assert brute_force.kmeans_cost(scaled, labels) <= 1.02 * brute_force.best_kmeans_cost(scaled, random)
+
+
+def test_rows_with_an_infinite_feature_get_no_labels_and_change_no_others(spark, caplog):
+    points = np.random.default_rng(0).normal(size=(300, 3))
+    labels = labels_of(analysis_of(spark, np.vstack([points, [0, np.inf, 0], [-1e300, 0, 0]])))
+    results = ["cluster_label", "pca1", "pca2", "anomaly_flag"]
+    assert labels[results][300:].isna().all(axis=None) and "infinities unlabelled (2)" in caplog.text
+    np.testing.assert_allclose(labels[results][:300], labels_of(analysis_of(spark, points))[results], atol=1e-12)
+
+
+def test_an_infinite_measure_fails_neither_the_profile_nor_the_analysis(spark, odd_tables, outputs):
+    gold = building.current_gold(spark, odd_tables.folder)
+    outputs.gold.write(gold.withColumn("pressure", F.expr("IF(date = '2024-05-02', double('inf'), pressure)")))
+    analyzed = mining.publish_analysis(outputs)
+    assert outputs.profile.read().count() == 8 and analyzed.count() == len(odd_tables.query(building_sql.CLEAN))
+    assert rows_of(analyzed.where("anomaly_flag IS NULL").selectExpr("string(date)").distinct()) == [("2024-05-02",)]
+
+
+def test_any_numeric_column_of_gold_is_discovered_as_a_feature(spark, tables, stored, outputs, caplog):
+    with pytest.raises(NoInput):
+        mining.analyze_discovered_features(spark, tables.folder, outputs.folder.path)
+    added = {"wind m/s": F.day("date") % 7, "remark": F.lit("1")}
+    gold = outputs.gold.write(stored.gold.read().withColumns(added)).toArrow().to_pandas()
+    found = ["site_nr", "longitude", "latitude", "count_interval", "pixel_id", *MEASURES, "wind m/s"]
+    with caplog.at_level(logging.INFO, "pedalcast"):
+        result = mining.analyze_discovered_features(spark, tables.folder, outputs.folder.path).toArrow().to_pandas()
+    assert ", ".join(found) in caplog.text and not outputs.analyzed.exists()
+    assert outputs.discovered_profile.read().columns == ["statistic", "amount", *found, "is_weekend"]
+
+    rows = gold.dropna(subset=["district", *found]).query("amount >= 0")
+    points = standardized(rows, ["amount", *found])
+    directions = np.linalg.svd(points, full_matrices=False)[2][:2]
+    first, second = (points @ direction * np.sign(direction[np.abs(direction).argmax()]) for direction in directions)
+    assert_same_rows(result[[*ROW, "pca1", "pca2"]], rows[ROW].assign(pca1=first, pca2=second))
+
+    points, result = points[np.argsort(first)], result.sort_values("pca1")
+    best_cost = brute_force.best_kmeans_cost(points, np.random.default_rng(1))
+    assert brute_force.kmeans_cost(points, result.cluster_label.to_numpy()) <= 1.02 * best_cost
+    assert np.corrcoef(result.score, brute_force.isolation_scores(points, np.random.default_rng(1)))[0, 1] > 0.8
+    assert ((result.score > result.score.quantile(0.98)) == (result.anomaly_flag == -1)).all()
+
+
+def test_an_ad_hoc_selection_shows_what_the_same_saved_one_does(spark, tables, stored, picked, caplog):
+    saved = tables.query("FROM saved_selections WHERE district <> 'All' ORDER BY selection_id").to_pylist()
+    filters = max(saved, key=lambda row: (picked.selection_id == row["selection_id"]).sum())
+    own = F.col("selection_id") == filters.pop("selection_id")
+    with caplog.at_level(logging.INFO, "pedalcast"):
+        explored = materialize(exploring.explore_stored(spark, stored.folder.path, Selection(**filters)))
+    assert "of the selected rows are anomalies" in caplog.text and "Cluster 0" in caplog.text
+
+    views = {
+        "filter_options": dashboard.filter_options(spark, tables.folder),
+        "selection_weather_trend": dashboard.selection_weather_trend(spark, tables.folder).drop("weather_variable"),
+        "filter_analyzed": mining.filter_analyzed(spark, tables.folder, stored.folder.path),
+    }
+    for panel, view in views.items():
+        expected = view.where(own).drop("selection_id")
+        assert_same_rows(explored.where(F.col("panel") == panel).select(expected.columns), expected)
+    busiest = stages.top_anomalies_stored(spark, tables.folder, stored.folder.path).where(own)
+    ranked = rows_of(explored.dropna(subset="anomaly_rank"), "anomaly_rank", *ROW, "weather_value")
+    assert ranked and ranked == rows_of(busiest, "rank", *ROW, "weather_value")
+
+    summaries = {"cluster_summary": stages.cluster_summary_stored, "anomaly_counts": stages.anomaly_counts_stored}
+    for panel, job in summaries.items():
+        expected = job(spark, tables.folder, stored.folder.path).where(own).drop("selection_id")
+        assert_same_rows(exploring.panel_stored(spark, stored.folder.path, panel, Selection(**filters)), expected)
+
+
+def test_exploring_needs_gold_but_no_analyzed_table_and_reports_an_empty_selection(spark, stored, outputs, caplog):
+    with pytest.raises(NoInput):
+        exploring.explore_stored(spark, outputs.folder.path)
+    outputs.gold.write(stored.gold.read())
+    explored = exploring.explore_stored(spark, outputs.folder.path, Selection(name_site="No such station"))
+    assert rows_of(explored.select("panel").distinct()) == [("filter_options",)]
+    assert "picks nothing" in caplog.text and "no analyzed table" in caplog.text
+    assert exploring.panel_stored(spark, outputs.folder.path, "top_anomalies").isEmpty()

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalcast.operators.joins import fits_broadcast, look_up, look_up_skewed
+from pedalcast.operators.joins import fits_broadcast, hot_keys, look_up, look_up_skewed
+from pedalcast.operators.sampling import keyed_sample
 from pedalcast.operators.selection import Selection
 from pedalcast.plans import building, dashboard, loading, network, quality, studies
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_of
 
 
 def plan_of(result: DataFrame, capsys) -> str:
@@ -56,12 +57,32 @@ def test_a_selection_reaches_the_scan_of_stored_gold(spark, odd_tables, capsys):
     assert "EqualTo(district,North)" in plan and "GreaterThanOrEqual(date,2024-05-01)" in plan
 
 
-def test_a_register_too_large_to_broadcast_gives_the_same_rows_through_a_salted_join(spark, capsys):
+def test_a_register_too_large_to_broadcast_gives_the_same_rows_through_a_salted_join(spark, capsys, no_broadcasts):
     rows = spark.range(3000).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 7 WHEN id > 50 THEN id % 40 END AS site_id")
     register = spark.range(40).selectExpr("id % 30 AS site_id", "string(id) AS name")
     salted = look_up_skewed(rows, register, ["site_id"], max_bytes=100)
-    assert re.search(r"hashpartitioning\(site_id#\d+L, salt#", plan_of(salted, capsys))
+    assert re.search(r"hashpartitioning\(site_id#\d+L, key_salt#", plan_of(salted, capsys))
     assert_same_rows(salted, look_up(rows, register, ["site_id"]))
+    assert rows_of(hot_keys(rows.groupBy("site_id").count(), ["site_id"], tasks=8)) == [(7, 3)]
+
+
+def test_without_any_broadcast_the_facts_of_gold_are_shuffled_three_times(spark, tables, no_broadcasts):
+    def shuffles_above_counts(node) -> list[int]:
+        children = [node.children().apply(at) for at in range(node.children().size())]
+        below = [count for child in children for count in shuffles_above_counts(child)]
+        below += [0] * (not children and "start_ts" in node.schema().fieldNames())
+        return [count + (node.nodeName() == "Exchange") for count in below]
+
+    plan = building.current_gold(spark, tables.folder)._jdf.queryExecution().executedPlan()
+    assert shuffles_above_counts(plan.executedPlan()) == [3]
+
+
+def test_a_keyed_sample_is_filtered_and_never_shuffled(spark, capsys):
+    rows = spark.range(30_000)
+    sample = keyed_sample(rows, 900, 30_000, F.xxhash64("id"))
+    plan = plan_of(sample, capsys)
+    assert shuffles(plan) == 0 and "Filter" in plan
+    assert rows_of(sample, "id") == rows_of(rows.orderBy(F.xxhash64("id")).limit(900))
 
 
 def test_the_broadcast_check_weighs_texts_and_arrays(spark):

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial
 
@@ -7,18 +8,21 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from pedalcast.models import evaluation, features, iterative
+from pedalcast.models import backtest, evaluation, features, forest, iterative, linear, tree_tops
 from pedalcast.models.boosting import Boosting, gradient_boosting
 from pedalcast.models.bootstrap import bootstrap_weights
 from pedalcast.models.deep_trees import grow_and_predict
 from pedalcast.models.features import ROW_COLUMNS, Design
 from pedalcast.models.forest import Forest, random_forest
-from pedalcast.models.poisson import poisson_regression
+from pedalcast.models.poisson import PoissonLearner, poisson_regression
 from pedalcast.notices import NoInput
-from pedalcast.plans import regression, regression_sql
-from pedalcast.plans.building import current_gold
+from pedalcast.periods import STUDY_HOLDOUT
+from pedalcast.plans import refresh, regression, regression_sql
+from pedalcast.plans.building import build_gold, current_gold
 from pedalcast.schemas import MEASURES, METRICS, MissingColumns
 from pedalcast.session import materialize
+from pedalcast.settings import configured
+from pedalcast.sources.folders import store
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of, table
 
@@ -70,6 +74,24 @@ def predictions(regressor, design: Design) -> pd.DataFrame:
     return regressor(design).toArrow().sort_by("id").to_pandas()
 
 
+def plain_metrics(amount: pd.Series, prediction: np.ndarray) -> tuple[float, float, float]:
+    squared = ((prediction - amount) ** 2).mean()
+    r2_score = 1 - squared / amount.var(ddof=0) if np.ptp(amount) else float(squared < 1e-12)
+    return r2_score, squared**0.5, (prediction - amount).abs().mean()
+
+
+def plain_ridge(train: pd.DataFrame, test: pd.DataFrame) -> np.ndarray:
+    """Predictions for model rows, with the encoding, the scaling and the weights all learned from `train`."""
+    numbers, days = [*MEASURES, "is_weekend", "month"], sorted(set(train.day_of_week))[1:]
+    scale = train[numbers].std(ddof=0).where(train[numbers].nunique() > 1, 1)
+    known, new = (
+        np.column_stack([*(rows.day_of_week == day for day in days), (rows[numbers] - train[numbers].mean()) / scale])
+        for rows in (train, test)
+    )
+    model = brute_force.least_squares(known, train.amount.to_numpy(), 1.0)
+    return model[0] + new @ model[1:]
+
+
 def held_out_r2(predicted: pd.DataFrame) -> float:
     test = predicted[predicted.split == "test"]
     return 1 - ((test.prediction - test.amount) ** 2).mean() / test.amount.var(ddof=0)
@@ -146,10 +168,10 @@ def test_tree_models_hold_up_against_the_linear_ones(spark, tables, job):
         return np.median([rows.prediction.corr(rows.amount) for rows in varying])
 
     design = tables.frame(regression_sql.DESIGN_MATRIX)
-    linear, ridge = (predict_each_district(design, fit_each_district(design, penalty)) for penalty in (0.0, 1.0))
+    plain, ridge = (predict_each_district(design, fit_each_district(design, penalty)) for penalty in (0.0, 1.0))
     predicted = job(spark, tables.folder).toArrow().to_pandas()
     assert_same_rows(predicted[list(ROW_COLUMNS)], design[list(ROW_COLUMNS)])
-    assert train_error(predicted) <= train_error(linear)
+    assert train_error(predicted) <= train_error(plain)
     assert typical_correlation(predicted) >= 0.75 * typical_correlation(ridge)
 
 
@@ -183,20 +205,25 @@ def test_a_district_too_large_for_a_task_gets_the_same_model(spark, regressor, m
     np.testing.assert_allclose(sharded.prediction, in_tasks.prediction, rtol=1e-9)
 
 
-def test_a_district_too_large_for_a_task_gets_as_good_a_forest(spark):
+def test_a_district_too_large_for_a_task_gets_the_same_forest(spark, monkeypatch):
     rows = planted_rows({"large": 3000, "small": 300})
     # A third of the district sits on one point with many different amounts, which no split can shrink.
     rows.loc[:999, ["dow_off", "z_warmth", "z_noise"]] = 0, 6.0, 0.0
     rows.loc[:999, "amount"] = np.arange(1000)
-    design = as_design(spark, rows)
+    # A mirrored feature ties with the original in every node.
+    design, plans = as_design(spark, rows.assign(z_mirror=np.where(rows.split == "train", -rows.z_warmth, 0))), []
+
+    def store_and_note_plan(level):
+        plans.append(level._jdf.queryExecution().optimizedPlan().treeString().count("\n"))
+        return store(level)
+
+    monkeypatch.setattr(tree_tops, "store", store_and_note_plan)
     in_tasks, split = (
         predictions(partial(random_forest, settings=Forest(trees=20), task_examples=limit), design)
         for limit in (10**6, 400)
     )
-    assert held_out_r2(split[1000:]) > held_out_r2(in_tasks[1000:]) - 0.01
-    np.testing.assert_allclose(split.prediction[:1000], in_tasks.prediction[:1000])
-    np.testing.assert_array_equal(split.prediction[3000:], in_tasks.prediction[3000:])
-    assert split.prediction.corr(in_tasks.prediction) > 0.999
+    np.testing.assert_array_equal(split.prediction, in_tasks.prediction)
+    assert split.prediction.notna().all() and len(plans) > 3 and len(set(plans[1:])) == 1
 
 
 def test_forest_predictions_stay_within_the_train_range(spark):
@@ -213,7 +240,7 @@ def test_deep_trees_match_exhaustive_search_on_their_own_points(depth):
     weight = random.poisson(1.0, (4, 150)).astype(float)
     weight[2] = 0
     total = weight * random.integers(0, 10**6, 150)
-    predicted = grow_and_predict(points, weight, total, depth, random)
+    predicted = grow_and_predict(points, total + 1j * weight, np.arange(4), 1, depth)
     assert np.isnan(predicted[2]).all()
     for tree in (0, 1, 3):
         expected = brute_force.regression_tree(points, weight[tree], total[tree], depth)
@@ -245,7 +272,7 @@ def test_trees_still_resolve_a_feature_that_an_outlier_has_squeezed(spark, regre
 @pytest.mark.parametrize("copies", [0, 1, 7, 50, 10_000])
 def test_bootstrap_weights_are_poisson_and_independent_between_trees(copies):
     lots = np.random.default_rng(0).integers(-(2**63), 2**63, 50_000)
-    first, second = (bootstrap_weights(lots, np.full(len(lots), copies), tree) for tree in (0, 1))
+    first, second = bootstrap_weights(lots, np.full(len(lots), copies), np.arange(2))
     assert [first.mean(), first.var()] == pytest.approx([copies, copies], rel=0.03)
     assert abs(np.cov(first, second)[0, 1]) <= 0.02 * copies
 
@@ -292,7 +319,77 @@ def test_failed_fits_are_reported_and_left_out(spark, caplog):
     assert "Crash" in caplog.text and "broken" in caplog.text
 
 
+@pytest.mark.parametrize("task_points", [10**6, 20])
+def test_a_learner_that_fails_in_one_district_costs_only_its_row(spark, caplog, task_points):
+    class Fussy(PoissonLearner):
+        def advance(self, state, sums):
+            if sums[0] == 70:
+                raise np.linalg.LinAlgError("no solution")
+            return super().advance(state, sums)
+
+    def fussy(design: Design):
+        return linear.apply_weights(design, iterative.fit_by_district(design, Fussy(4, 1.0), task_points))
+
+    design = as_design(spark, planted_rows({"a": 100, "cursed": 140, "c": 120}))
+    assert rows_of(evaluation.compare_regressors(design, {"Fussy": fussy}), "district") == [("a",), ("c",)]
+    assert "cursed" in caplog.text
+
+
+def test_a_forest_that_fails_in_one_batch_of_trees_costs_only_that_district(spark, monkeypatch):
+    def fussy(features, sums, trees, root, max_depth):
+        if len(features) > 1000 and 1 in trees:
+            raise FloatingPointError("overflow")
+        return grow_and_predict(features, sums, trees, root, max_depth)
+
+    monkeypatch.setattr(forest, "grow_and_predict", fussy)
+    design = as_design(spark, planted_rows({"a": 100, "cursed": 1500}))
+    regressors = {"Forest": random_forest, "Ridge": linear.ridge_regression}
+    metrics = evaluation.compare_regressors(design, regressors)
+    assert rows_of(metrics, "district", "model") == [("a", "Forest"), ("a", "Ridge"), ("cursed", "Ridge")]
+
+
+def test_a_failure_of_spark_fails_the_report_instead_of_leaving_out_a_model(spark, odd_tables, monkeypatch):
+    def lost(design: Design):
+        return design.rows.withColumn("prediction", F.raise_error("disk full").cast("double"))
+
+    regressors = {"Lost": lost, "Ridge": linear.ridge_regression}
+    monkeypatch.setattr(refresh, "publish_metrics", partial(regression.publish_metrics, regressors=regressors))
+    report = refresh.full_refresh(spark, odd_tables.folder)
+    assert rows_of(report.where("status = 'failed'"), "output") == [("model_metrics",)]
+
+
+def test_every_skipped_district_is_kept_in_a_table(spark, tmp_path, caplog):
+    content = [(f"d{number:02d}", 1, "IN", date(2024, 1, 1), 5, 9.0) for number in range(25)]
+    columns = "district string, site_id int, direction string, date date, amount int, pressure double"
+    gold = table(spark, content, columns)
+    with configured(spark, findings_dir=str(tmp_path)):
+        regression.prepare_design(gold)
+    (findings,) = map(str, tmp_path.iterdir())
+    assert findings in caplog.text and "(25)" in caplog.text
+    assert rows_of(spark.read.parquet(findings)) == [(row[0], 1, 0) for row in content]
+
+
+@pytest.mark.parametrize("dataset, min_rows", [("tables", 500), ("odd_tables", 800)])
+def test_monthly_retraining_matches_a_fresh_fit_for_every_month(spark, request, dataset, min_rows):
+    data, expected = request.getfixturevalue(dataset), []
+    for district, rows in data.frame(regression_sql.MODEL_ROWS).groupby("district"):
+        months = rows.date.astype(str).str[:7]
+        eligible = min((rows.split == "train").sum(), (rows.split == "test").sum()) >= min_rows
+        for month, test in rows[months >= "2025"].groupby(months):
+            if len(train := rows[months < month]) >= min_rows:
+                fresh, sizes = plain_ridge(train, test), (len(train), len(test))
+                frozen = plain_metrics(test.amount, plain_ridge(rows[months < "2025"], test))[1] if eligible else None
+                bias = (fresh - test.amount).mean()
+                expected.append((district, month, *sizes, bias, *plain_metrics(test.amount, fresh), frozen))
+    holdout = replace(STUDY_HOLDOUT, min_rows=min_rows)
+    result = backtest.retrain_monthly(regression.clean_model_rows(spark, data.folder), holdout)
+    assert_same_rows(result, pd.DataFrame(expected, columns=result.columns), 1e-7)
+    assert {row[-1] is None for row in expected} == {True, False}
+
+
 def test_comparison_report_and_its_views(spark, odd_tables, outputs):
+    build_gold(spark, odd_tables.folder, outputs.folder.path)
+    regression.model_comparison(spark, odd_tables.folder, outputs.folder.path)
     board = regression.model_leaderboard(spark, odd_tables.folder, outputs.folder.path).toArrow().to_pandas()
     assert len(board) == 15 and board.shown_by_default.all()
     assert (board.mae <= board.rmse).all() and (board.r2_score <= 1).all()
@@ -300,14 +397,16 @@ def test_comparison_report_and_its_views(spark, odd_tables, outputs):
     assert list(ranked["rank"]) == list(range(1, 16))
     assert len(board[board.district == "Zero"][["r2_score", "rmse", "mae"]].drop_duplicates()) == 1
 
-    design = odd_tables.frame(regression_sql.DESIGN_MATRIX)
-    test = predict_each_district(design, fit_each_district(design, 1.0)).query("split == 'test'")
-    expected_mae = (test.prediction - test.amount).abs().groupby(test.district).mean()
-    np.testing.assert_allclose(board[board.model == "Ridge_Regression"].sort_values("district").mae, expected_mae)
+    design, _ = regression.prepare_design(outputs.gold.read())
+    for name, regressor in evaluation.REGRESSORS.items():
+        test = regressor(design).where("split = 'test'").toArrow().to_pandas()
+        expected = [plain_metrics(rows.amount, rows.prediction) for _, rows in test.groupby("district")]
+        reported = board[board.model == name].sort_values("district")[["r2_score", "rmse", "mae"]]
+        np.testing.assert_allclose(reported, expected, rtol=1e-8)
 
     chart = board.pivot(index="district", columns="model", values="r2_score")[list(evaluation.REGRESSORS)].clip(-0.1)
     assert board.r2_score.min() < -0.1
-    rerun = regression.clipped_r2_comparison(spark, odd_tables.folder, outputs.folder.path)
+    rerun = regression.clipped_r2_comparison(spark, odd_tables.folder)
     assert_same_rows(rerun, chart.rename(columns=str.lower).reset_index())
     assert_same_rows(regression.stored_metrics(outputs), board[METRICS.names])
 
