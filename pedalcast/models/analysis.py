@@ -17,7 +17,7 @@ from pedalcast.notices import warn_about
 from pedalcast.operators.profile import exact_quantiles
 from pedalcast.operators.sampling import SEED, keyed_sample
 from pedalcast.schemas import DAILY_KEY, require_measures
-from pedalcast.session import materialize, run_together, spread
+from pedalcast.session import cached, materialize, run_together, spread
 
 ANOMALY_SHARE = 0.02
 
@@ -103,11 +103,8 @@ class Analysis:
 
     @cached_property
     def clusters(self) -> Clusters:
-        vectors = self.scaling.vectors(self.rows, self._lot.alias("lot")).persist()
-        try:
+        with cached(self.scaling.vectors(self.rows, self._lot.alias("lot"))) as vectors:
             return Clusters.fit(vectors, len(self.scaling.columns))
-        finally:
-            vectors.unpersist()
 
     @cached_property
     def projection(self) -> Projection:

@@ -41,6 +41,10 @@ class Scaling:
         fitted = finite.agg(F.count("*").alias("row_count"), *scaling_aggregates(columns)).first()
         mean = np.array([fitted[f"mean_{name}"] or 0.0 for name in columns])
         scale = np.array([fitted[f"scale_{name}"] or 1.0 for name in columns])
+        if (np.abs(mean) > 1e6 * scale).any():
+            # A running variance loses digits to a large mean, such as that of serial numbers. One around it does not.
+            centred = (F.stddev_pop(F.col(name) - float(centre)) for name, centre in zip(columns, mean))
+            scale = np.array([deviation or 1.0 for deviation in finite.agg(*centred).first()])
         return cls(list(columns), mean, scale, fitted.row_count)
 
     @property

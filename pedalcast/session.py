@@ -1,8 +1,9 @@
 """The Spark session, and the helpers that depend on how it is configured."""
 
 import tempfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
@@ -46,6 +47,15 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+@contextmanager
+def cached(table: DataFrame) -> Iterator[DataFrame]:
+    """Keep `table` on the executors for the actions within the block. What a lost one held is computed again."""
+    try:
+        yield table.persist()
+    finally:
+        table.unpersist()
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

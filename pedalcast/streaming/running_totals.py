@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pedalcast.operators.gold import sum_by
-from pedalcast.session import no_rows
+from pedalcast.session import cached, no_rows
 from pedalcast.sources.count_files import without_unreadable
 from pedalcast.sources.folders import Folder
 from pedalcast.sources.stored import DatedTable, Grain
@@ -77,14 +77,11 @@ class RunningTotals:
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
         """The batch is scanned once; everything else reads its sums."""
         may_have_faults = self._table.unreadable is not None
-        sums = sum_by(batch, [*self._table.key, "file_name"] if may_have_faults else self._table.key).persist()
-        try:
-            sound = sums
+        by = [*self._table.key, "file_name"] if may_have_faults else self._table.key
+        with cached(sum_by(batch, by)) as sums:
             if may_have_faults:
-                sound = without_unreadable(sums, sums.where(F.col("faults") > 0).select("file_name"))
-            self._add(sound.select(self._schema.names), f"batch{batch_id}")
-        finally:
-            sums.unpersist()
+                sums = without_unreadable(sums, sums.where(F.col("faults") > 0).select("file_name"))
+            self._add(sums.select(self._schema.names), f"batch{batch_id}")
 
     def _add(self, sums: DataFrame, label: str) -> None:
         touched = self.totals.partitions_of(sums)
