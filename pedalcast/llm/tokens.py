@@ -1,7 +1,9 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
 import os
-from collections.abc import Iterable, Iterator
+import re
+import string
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import batched, chain
 from pathlib import Path
 
@@ -19,7 +21,10 @@ from pedalcast.session import spread
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 ID = np.dtype("<u4")
 PORTION_BYTES = 8 * 2**20
-REMEMBERED_BYTES = 32 * 2**20
+REMEMBERED_BYTES = 48 * 2**20
+TEXTS_AT_ONCE = 256
+CLOSING_MARKS = '!"#$%&)*,.:;?'
+PLAIN_WORD = re.compile(f"([A-Za-z]+)([{CLOSING_MARKS}]*)")
 
 
 def token_pieces(
@@ -63,12 +68,11 @@ class _TextEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
-        ids, counts = [np.empty(0, ID)], []
-        for some in batched(each_value(texts), 256):
-            lists = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(lists), ID))
-            counts.extend(map(len, lists))
-        return np.concatenate(ids), np.array(counts, np.int64)
+        parts = [_flatten(self._id_lists(some)) for some in batched(each_value(texts), TEXTS_AT_ONCE)]
+        return tuple(map(np.concatenate, zip(*parts)))
+
+    def _id_lists(self, texts: Sequence[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 class _WordEncoder(_TextEncoder):
@@ -77,20 +81,42 @@ class _WordEncoder(_TextEncoder):
     def __init__(self, definition: str):
         super().__init__(definition)
         self.words, self.ids, self.counts = pa.array([], pa.string()), np.empty(0, ID), np.empty(0, np.int64)
+        self.tokenize = self.tokenizer.model.tokenize
+        # The shortcut suits a tokenizer that lower-cases, splits punctuation off in runs and adds no plain token.
+        probes = ["a", "Cats.", "McDONALDS!!", f"{string.ascii_letters}{CLOSING_MARKS}"]
+        added = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        self.takes_plain_words = list(map(self._plain_ids, probes)) == self._id_lists(probes) and not any(
+            PLAIN_WORD.fullmatch(f"a{content}") for content in added
+        )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
         # Words are numbered in order of appearance, so the known ones keep their numbers.
         numbered = pa.concat_arrays([self.words, split.flatten()]).dictionary_encode()
         words, used = numbered.dictionary, numbered.indices.to_numpy()[len(self.words) :]
-        new_ids, new_counts = super().encode(words[len(self.words) :])
-        ids, counts = np.concatenate([self.ids, new_ids]), np.concatenate([self.counts, new_counts])
+        new = (words.slice(start, TEXTS_AT_ONCE) for start in range(len(self.words), len(words), TEXTS_AT_ONCE))
+        ids, counts = map(np.concatenate, zip((self.ids, self.counts), *map(self._encode_words, new)))
         if words.nbytes + ids.nbytes + counts.nbytes <= REMEMBERED_BYTES:
             self.words, self.ids, self.counts = words, ids, counts
         lengths = counts[used]
         before_word = np.concatenate([[0], np.cumsum(lengths)])
         return ids[ranges((np.cumsum(counts) - counts)[used], lengths)], np.diff(before_word[split.offsets.to_numpy()])
 
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        listed = words.to_numpy(zero_copy_only=False).tolist()
+        plain = [self._plain_ids(word) if self.takes_plain_words else None for word in listed]
+        others = iter(self._id_lists([word for word, ids in zip(listed, plain) if ids is None]))
+        return _flatten([next(others) if ids is None else ids for ids in plain])
+
+    def _plain_ids(self, word: str) -> list[int] | None:
+        """The ids of a `PLAIN_WORD` straight from the tokenizer's model, without its costlier steps around that."""
+        parts = PLAIN_WORD.fullmatch(word)
+        return parts and [token.id for part in parts.groups() if part for token in self.tokenize(part.lower())]
+
+
+def _flatten(id_lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    return np.fromiter(chain.from_iterable(id_lists), ID), np.fromiter(map(len, id_lists), np.int64)
+
 
 def _ignores_white_space(tokenizer: Tokenizer) -> bool:
     sample = " One, two\tthree\n\nfour "

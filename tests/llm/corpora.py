@@ -28,7 +28,7 @@ ODD_ROWS = [
     (None, prose(90, 1), None),
     (None, None, None),
     (-5, "One", "B"),
-    (6, "\u00a0É\u2003\x00\x1c😀 İ. <|endoftext|>", ""),
+    (6, "\u00a0É\u2003\x00\x1c😀 İ.\x00 <|endoftext|>", ""),
     (2**63 - 1, prose(40_000, 3), "é"),
 ]
 
