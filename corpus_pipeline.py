@@ -12,6 +12,7 @@ from pedalcast.llm.frames import WHITESPACE, carried, restore
 from pedalcast.llm.line_dedup import delete_repeated_lines
 from pedalcast.llm.mixing import repeat_copies, word_count
 from pedalcast.llm.near_dedup import drop_near_copies
+from pedalcast.llm.packing import pack
 from pedalcast.sources.folders import store
 
 
@@ -47,8 +48,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row, repeats included, in training sequences."""
-    return queries.pack_documents(docs)
+    """Place the pieces of every row, repeats included, in training sequences. The last column has their token ids."""
+    packed = pack(queries.encode_documents(docs), queries.SEQUENCE_LENGTH)
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 STAGES = [

@@ -42,14 +42,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The place of every piece of `docs`, with a checksum in place of its ids.
+def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of `docs` that fit a sequence, each with its `ids` and their checksum.
 
     The tokenizer is read from `tokenizer_dir`, by default the folder in the environment variable TOKENIZER_DIR.
     """
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
     pieces = token_pieces(docs, tokenizer_file, SEQUENCE_LENGTH, END_ID, by_word=True)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def mix_documents(sized: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def best_fit_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences of 4,096 tokens."""
-    return pack_documents(read_table(spark, data_dir), tokenizer_dir)
+    return pack(encode_documents(read_table(spark, data_dir), tokenizer_dir).drop("ids"), SEQUENCE_LENGTH)
 
 
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:

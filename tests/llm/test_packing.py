@@ -8,12 +8,12 @@ import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from pedalcast.llm import queries, tokens
 from pedalcast.llm.packing import assemble_sequences, best_fit, lower_bound, pack
 from pedalcast.llm.tokens import token_pieces
-from tests.llm.corpora import ODD_ROWS, assert_clashes_survive, with_clashes
+from tests.llm.corpora import ODD_ROWS, assert_clashes_survive, documents, with_clashes
 from tests.support import rows_of, table
 
 
@@ -110,4 +110,19 @@ def test_repeated_null_and_full_lengths_are_all_placed(spark):
 
 
 def test_no_documents_give_no_pieces(no_docs):
-    assert queries.pack_documents(no_docs).isEmpty()
+    assert pack(queries.encode_documents(no_docs), 10).isEmpty()
+
+
+@pytest.mark.parametrize("change", ["none", "keep_case", "split_at_spaces", "add_token"])
+def test_plain_words_take_a_shortcut_only_where_it_gives_the_same_ids(spark, tmp_path, change):
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    if change == "keep_case":
+        tokenizer.normalizer = normalizers.NFC()
+    elif change == "split_at_spaces":
+        tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    elif change == "add_token":
+        tokenizer.add_tokens(["uick"])
+    tokenizer.save(file := str(tmp_path / "tokenizer.json"))
+    rows = [(1, "The QUICK, quick fox's den... (Really?!) It's 42nd; J\u030cust e.g.")]
+    pieces = token_pieces(documents(spark, rows), file, 100, 1, by_word=True)
+    assert rows_of(pieces) == expected_pieces(rows, file, 100)
