@@ -157,6 +157,7 @@ def _selection(text: str) -> Selection:
 OPTIONS = {
     "data_dir": {"help": "folder with the inputs, as Parquet tables or as delivered CSV files"},
     "output_dir": {"help": "folder of the stored tables; without it they are built for this run only"},
+    "delivery_dir": {"help": "folder with the newly delivered files (default: the data folder)"},
     "window": {"type": _period, "metavar": "START:END", "help": "dates to study (default: %(default)s)"},
     "year": {"type": int, "help": "read only the files named after this year"},
     "site_id": {"type": int, "help": "the site whose file to read"},

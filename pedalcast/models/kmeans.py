@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalcast.models.bootstrap import uniform
-from pedalcast.models.vectors import sql_double, sum_over_rows, to_matrix
+from pedalcast.models.vectors import sql_double, sum_over_rows, to_matrix, to_vectors
 from pedalcast.operators.sampling import SEED
 
 CLUSTERS = 3
@@ -71,13 +71,16 @@ def _draw_candidates(vectors: DataFrame, earlier: np.ndarray, draw: int) -> np.n
     """Rows race in exponential times at the rate of their squared distance from `earlier`; the first are drawn."""
 
     def race(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        times, leaders = np.empty(0), earlier[:0]
         for batch in filter(len, batches):
             points = to_matrix(batch["z"])
             squared = ((points - earlier[_nearest(points, earlier)]) ** 2).sum(axis=1)
             running = np.flatnonzero(squared)
-            times = -np.log(uniform(batch["lot"].to_numpy()[running], np.array([draw]))) / squared[running]
+            chances = uniform(batch["lot"].to_numpy()[running], np.array([draw]))
+            times = np.append(times, -np.log(chances) / squared[running])
             times, first = (part[:CANDIDATES_PER_DRAW] for part in np.unique(times, return_index=True))
-            yield pa.record_batch({"time": times, "z": batch["z"].take(running[first])})
+            leaders = np.vstack([leaders, points[running]])[first]
+        yield pa.record_batch({"time": times, "z": to_vectors(leaders)})
 
     entrants = vectors.mapInArrow(race, "time double, z array<double>").distinct()
     drawn = entrants.orderBy("time").limit(CANDIDATES_PER_DRAW).collect()

@@ -8,7 +8,8 @@ import pytest
 from pedalcast import cli
 from pedalcast.notices import NoInput
 from pedalcast.periods import Period
-from pedalcast.plans import building, building_sql, dashboard, loading, loading_sql, updates
+from pedalcast.plans import building, building_sql, dashboard, delivery_sql, loading, loading_sql, updates
+from pedalcast.plans.delivery import apply_delivery_to_gold
 from pedalcast.settings import configured
 from pedalcast.sources.count_files import check_count_lines
 from pedalcast.sources.lines import read_lines
@@ -135,6 +136,24 @@ def test_cell_files_and_the_weather_folder_can_have_any_name(spark, odd_tables,
     assert any((tmp_path / "out" / "findings").iterdir())
 
 
+def test_a_delivery_of_files_under_other_names_updates_gold_built_from_tables(spark, odd_tables, tmp_path):
+    others = {**odd.REGISTER_FILES, **odd.WEATHER_FILES}
+    renamed = {name.replace("pixel_metadata", "cells").replace("grid", "meteo"): text for name, text in others.items()}
+    folder = write_files(tmp_path, {**odd.COUNT_FILES, **renamed})
+    with configured(spark, pixel_files="cells*", weather_files="meteo*"):
+        gold = apply_delivery_to_gold(spark, odd_tables.folder, delivery_dir=folder)
+    assert_same_rows(gold, odd_tables.query(delivery_sql.GOLD_AFTER_DELIVERY))
+
+
+def test_a_delivery_of_one_line_rewrites_one_month_of_gold(spark, odd_tables, outputs, tmp_path):
+    before = building.build_gold(spark, odd_tables.folder, outputs.folder.path)
+    line = "8,IN,FIETSERS,2024-05-02 08:00:00,2024-05-02 09:00:00,40"
+    folder = write_files(tmp_path / "delivery", {"data-2024-09.csv": [line]})
+    after = apply_delivery_to_gold(spark, odd_tables.folder, outputs.folder.path, delivery_dir=folder)
+    assert rows_of(after.exceptAll(before), "date", "amount", "name_site") == [(date(2024, 5, 2), 40, "Stuck")]
+    assert after.count() == before.count() and [path[-7:] for path in outputs.gold.superseded()] == ["2024-05"]
+
+
 def test_no_job_takes_an_amount_from_a_file_in_which_records_ran_together(spark, delivery, odd_tables, caplog):
     arriving = Feed(f"{delivery}/counts/data-*.csv", files_per_batch=3)
     assert_same_rows(jobs.stream_gold(spark, arriving, delivery), odd_tables.query(building_sql.GOLD_FROM_TEXT))
