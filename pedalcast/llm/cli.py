@@ -10,6 +10,7 @@ JOBS = (
     queries.url_filtering,
     queries.quality_classifier,
     queries.exact_dedup,
+    queries.document_fingerprints,
     queries.simhash_near_dedup,
     queries.line_dedup,
     queries.suffix_array_dedup,
