@@ -28,7 +28,8 @@ def delete_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     `n_chars`, if there is such a column, follows a changed text.
     """
-    cleaned = delete_repeated_lines(docs.select(carried(), "doc_id", "text"))
+    without_text = carried().withField("text", F.lit("")).alias("carried")
+    cleaned = delete_repeated_lines(docs.select(without_text, "doc_id", "text"))
     changed = F.size("deleted_lines") > 0
     row = F.col("carried").withField("text", F.col("text"))
     if "n_chars" in docs.columns:

@@ -57,8 +57,10 @@ def delete_repeated_lines(
         .agg(F.sort_array(F.collect_set("line")).alias("lines"))
     )
     marked = docs.select(carried(), *document_key()).join(lookup_side(deletions), DOCUMENT, "left")
-    lines = F.coalesce("lines", F.array().cast("array<int>"))
-    return restore(marked, text=without_lines(F.col("carried.text").cast("string"), lines), deleted_lines=lines)
+    # Only the texts that change go through Python.
+    text = F.col("carried.text").cast("string")
+    shortened = without_lines(F.when(F.isnotnull("lines"), text), "lines")
+    return restore(marked, text=F.coalesce(shortened, text), deleted_lines=F.coalesce("lines", F.array()))
 
 
 def winnow(hashes: list[int], window: int) -> list[int]:
@@ -110,7 +112,7 @@ def _extend(fingerprints: DataFrame, min_lines: int) -> DataFrame:
     )
 
 
-def _without_lines(text: str | None, numbers: list[int]) -> str | None:
+def _without_lines(text: str | None, numbers: list[int] | None) -> str | None:
     if not numbers:
         return text
     deleted = set(numbers)

@@ -20,8 +20,8 @@ from pedalcast.session import spread
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 ID = np.dtype("<u4")
-PORTION_BYTES = 8 * 2**20
-REMEMBERED_BYTES = 48 * 2**20
+PORTION_BYTES = 6 * 2**20
+REMEMBERED_BYTES = 24 * 2**20
 TEXTS_AT_ONCE = 256
 CLOSING_MARKS = '!"#$%&)*,.:;?'
 PLAIN_WORD = re.compile(f"([A-Za-z]+)([{CLOSING_MARKS}]*)")
@@ -53,6 +53,8 @@ def token_pieces(
                 ids, counts = shared.value["encoder"].encode(batch["text"][start:stop])
                 ended = np.insert(ids, np.cumsum(counts), end_id)
                 yield _cut(batch["doc_id"][start:stop], ended, counts + 1, max_length)
+                # Arrow would keep the freed word tables for as long as the worker lives, through all later jobs.
+                pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     return spread(texts).mapInArrow(encode, PIECES)
