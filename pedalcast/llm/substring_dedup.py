@@ -12,7 +12,7 @@ One suffix array of a whole corpus would take many times its size. But suffixes
 Hashes only route the suffixes. Every match is decided on the bytes.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from pedalcast.llm.batches import each_value, portions, ranges, run_starts, whole_groups
 from pedalcast.llm.frames import DOCUMENT, carried, document_key, join_groups, lookup_side, restore, text_bytes
 from pedalcast.llm.suffix_arrays import Anchors, longest_previous_factors, sort_suffixes
-from pedalcast.session import spread, task_count
+from pedalcast.session import cached, spread, task_count
 from pedalcast.sources.folders import store
 
 # The windows of one suffix array take about this many bytes at most when they are laid out for sorting.
@@ -52,15 +52,15 @@ def remove_repeated_substrings(
     anchor_lengths = _anchor_lengths(length)
 
     runs = store(_anchor_runs(texts, length, anchor_lengths[0]))
-    recurring = store(runs.groupBy("anchor").agg(F.sum("hits").alias("count")).where(F.col("count") > 1))
-    suspect_runs = join_groups(runs, recurring, ["anchor"]).select(*DOCUMENT, "start", "windows").distinct()
-    suspects = store(_outline(_edges(suspect_runs)))
-
-    regions = _regions(texts.join(lookup_side(suspects), DOCUMENT), length)
     window_budget = max(sorted_bytes // length, 1)
-    stretches = _distinct_stretches(regions, length, anchor_lengths, window_budget)
-    cleared = _edges(_unmatched_windows(stretches, length, keep_first, window_budget))
-    repeats = store(_outline(suspects.select(*DOCUMENT, F.explode("edges").alias("edge")).unionByName(cleared)))
+    with (
+        cached(runs.groupBy("anchor").agg(F.sum("hits").alias("count")).where(F.col("count") > 1)) as recurring,
+        cached(_outline(_edges(join_groups(runs, recurring, ["anchor"])), F.collect_set)) as suspects,
+    ):
+        regions = _regions(texts.join(lookup_side(suspects), DOCUMENT), length)
+        stretches = _distinct_stretches(regions, length, anchor_lengths, window_budget)
+        cleared = _edges(_unmatched_windows(stretches, length, keep_first, window_budget))
+        repeats = store(_outline(suspects.unionByName(cleared), F.collect_list))
 
     marked = docs.select(carried(), *document_key()).join(lookup_side(repeats), DOCUMENT, "left")
     content = F.coalesce(F.col("carried.text").cast("string").cast("binary"), F.lit(b""))
@@ -77,14 +77,16 @@ def _anchor_lengths(length: int) -> list[int]:
 
 
 def _edges(runs: DataFrame) -> DataFrame:
-    return runs.select(*DOCUMENT, F.explode(F.array("start", F.col("start") + F.col("windows"))).alias("edge"))
+    return runs.select(*DOCUMENT, F.array("start", F.col("start") + F.col("windows")).alias("edges"))
 
 
-def _outline(edges: DataFrame) -> DataFrame:
-    """Per document, the sorted `edges` at which a set of windows begins and ends by turns.
+def _outline(parts: DataFrame, gather: Callable[[str], Column]) -> DataFrame:
+    """Per document, the sorted `edges` at which a set of windows begins and ends by turns, in one shuffle.
 
-    Edges cancel in pairs. That joins runs that touch, and takes a run out of one that contains it.
+    The edges of the gathered parts cancel in pairs. That joins runs that touch, and takes a run out of one that
+    contains it.
     """
+    edges = parts.groupBy(*DOCUMENT).agg(F.explode(F.flatten(gather("edges"))).alias("edge"))
     unpaired = edges.groupBy(*DOCUMENT, "edge").count().where(F.col("count") % 2 == 1)
     return unpaired.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_list("edge")).alias("edges"))
 
@@ -147,20 +149,22 @@ def _distinct_stretches(regions: DataFrame, length: int, anchor_lengths: list[in
         )
         if anchor_length == length:
             break
-        loads = distinct.groupBy("anchor").agg(F.sum("windows").alias("load"))
-        crowded = store(loads.where(F.col("load") > window_budget).select("anchor"))
+        # A stretch of few windows still has a whole window's bytes to move.
+        load = F.sum(F.greatest("windows", F.lit(length // 4))).alias("load")
+        loads = distinct.groupBy("anchor").agg(load, F.count("*").alias("count"))
+        crowded = store(loads.where(F.col("load") > window_budget))
         if crowded.isEmpty():
             break
-        crowded = lookup_side(crowded)
-        settled.append(distinct.join(crowded, "anchor", "left_anti"))
-        regions = distinct.join(crowded, "anchor", "left_semi")
+        weighed = join_groups(distinct, crowded, ["anchor"], "left")
+        settled.append(weighed.where(F.isnull("load")).select(distinct.columns))
+        regions = weighed.where(F.isnotnull("load"))
     return reduce(DataFrame.unionByName, settled, distinct)
 
 
 def _unmatched_windows(stretches: DataFrame, length: int, keep_first: bool, window_budget: int) -> DataFrame:
     """The runs of windows that have no earlier match or, without `keep_first`, none at all."""
 
-    def judge(rows: pa.RecordBatch) -> pa.RecordBatch:
+    def unmatched(rows: pa.RecordBatch) -> pa.RecordBatch:
         rows = rows.sort_by([(name, "ascending") for name in (*DOCUMENT, "start")])
         offsets, windows, copies = (rows[name].to_numpy() for name in ("start", "windows", "copies"))
         # The stretches are now in corpus order, so positions in their concatenation compare like those in the corpus.
@@ -178,15 +182,15 @@ def _unmatched_windows(stretches: DataFrame, length: int, keep_first: bool, wind
         starts = ranges(offsets, windows)[firsts[clear]]
         return owners.append_column("start", pa.array(starts)).append_column("windows", pa.array(counts[clear]))
 
-    def judge_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sort_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, bounds in whole_groups(batches, "anchor"):
             loads = np.add.reduceat(rows["windows"].to_numpy(), bounds[:-1])
             # Small anchors share an array, of a size that stays in the processor's cache.
             for first, last in portions(loads, window_budget // 16 + 1):
-                yield judge(rows.slice(bounds[first], bounds[last] - bounds[first]))
+                yield unmatched(rows.slice(bounds[first], bounds[last] - bounds[first]))
 
     by_anchor = stretches.repartition(task_count(stretches.sparkSession), "anchor").sortWithinPartitions("anchor")
-    return by_anchor.mapInArrow(judge_all, RUNS)
+    return by_anchor.mapInArrow(sort_portions, RUNS)
 
 
 def _cut_windows(content: Column, edges: Column, length: int) -> Column:
