@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalcast.operators.joins import fits_broadcast, look_up_skewed
-from pedalcast.session import task_count
+from pedalcast.session import spread, task_count
 
 # Tasks that hold batches of texts have little room for broadcast tables.
 BROADCAST_BYTES = 32 * 2**20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 2**20
 WHITESPACE = " \t\n\x0b\x0c\r"
 DOCUMENT = ["place", "tag"]
 
@@ -32,6 +34,17 @@ def document_key() -> list[Column]:
     return [place.alias("place"), F.xxhash64("doc_id", whole_text()).alias("tag")]
 
 
+def for_python(texts: DataFrame) -> DataFrame:
+    """Ready a table of texts for work in Python: spread over the cores, and handed over in small batches.
+
+    Spark's batches of up to 64 MB are held several times over on both sides, outside the memory that it manages.
+    Their size is a setting of the session, which is lowered here unless the session has chosen one.
+    """
+    if texts.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        texts.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
+    return spread(texts)
+
+
 def carried() -> Column:
     """All columns of the caller's table in one, where no working column can clash with them."""
     return F.struct("*").alias("carried")

@@ -14,8 +14,16 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from pedalcast.llm.batches import each_value
-from pedalcast.llm.frames import DOCUMENT, carried, document_key, join_groups, lookup_side, restore, text_bytes
-from pedalcast.session import spread
+from pedalcast.llm.frames import (
+    DOCUMENT,
+    carried,
+    document_key,
+    for_python,
+    join_groups,
+    lookup_side,
+    restore,
+    text_bytes,
+)
 from pedalcast.sources.folders import store
 
 MIN_LINES = 3
@@ -96,7 +104,7 @@ def _fingerprints(docs: DataFrame, min_lines: int, long_line_bytes: int | None)
                     .append_column("numbers", pa.array(numbers, pa.list_(pa.int32())))
                 )
 
-    return spread(docs.select(*document_key(), text_bytes().alias("bytes"))).mapInArrow(fingerprint, FINGERPRINTS)
+    return for_python(docs.select(*document_key(), text_bytes().alias("bytes"))).mapInArrow(fingerprint, FINGERPRINTS)
 
 
 def _extend(fingerprints: DataFrame, min_lines: int) -> DataFrame:

@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 
 from pedalcast.llm.components import connected_components, smallest_reachable
 from pedalcast.llm.fingerprints import simhash
-from pedalcast.llm.frames import DOCUMENT, carried, document_key, join_groups, lookup_side, restore
+from pedalcast.llm.frames import DOCUMENT, carried, document_key, for_python, join_groups, lookup_side, restore
 from pedalcast.llm.tiles import PART_ROWS, compare_in_tiles, pairs_in_runs
-from pedalcast.session import spread
 from pedalcast.sources.folders import store
 
 POSITIONS = 8
@@ -93,7 +92,7 @@ def shard_positions(minimum: int) -> list[tuple[int, ...]]:
 
 def _fingerprint(docs: DataFrame, shingle: int) -> DataFrame:
     fingerprint = simhash(F.col("text"), shingle, weigh=None).alias("fingerprint")
-    return store(spread(docs.select("doc_id", "text")).select(*document_key(), "doc_id", fingerprint))
+    return store(for_python(docs.select("doc_id", "text")).select(*document_key(), "doc_id", fingerprint))
 
 
 def _components(prints: DataFrame, max_distance: int) -> tuple[DataFrame, DataFrame]:

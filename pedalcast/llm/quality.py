@@ -8,12 +8,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalcast.llm.frames import text_bytes
+from pedalcast.llm.frames import for_python, text_bytes
 from pedalcast.llm.network import Network, fit_network
 from pedalcast.llm.word_vectors import FEATURES, Pooler, learn_context_vectors
 from pedalcast.models.vectors import to_vectors
 from pedalcast.operators.sampling import SEED
-from pedalcast.session import spread
 
 MAX_EXAMPLES = 20_000
 
@@ -81,4 +80,4 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
         return (pa.array(network.probabilities(pooler.pool(texts)).round(9)) for texts in batches)
 
     # The mark keeps the optimizer from scoring once for a filter on the score and again for the column.
-    return spread(docs).withColumn("score", score.asNondeterministic()(text_bytes()))
+    return for_python(docs).withColumn("score", score.asNondeterministic()(text_bytes()))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pedalcast.llm.exact_dedup import mark_exact_copies
 from pedalcast.llm.fingerprints import count_near, simhash
-from pedalcast.llm.frames import text_bytes
+from pedalcast.llm.frames import for_python, text_bytes
 from pedalcast.llm.line_dedup import delete_repeated_lines
 from pedalcast.llm.mixing import cycled_weights, mix_sources, word_count
 from pedalcast.llm.near_dedup import group_near_copies
@@ -18,7 +18,6 @@ from pedalcast.llm.substring_dedup import remove_repeated_substrings
 from pedalcast.llm.tiles import as_hex
 from pedalcast.llm.tokens import token_pieces
 from pedalcast.llm.url_filter import Rule, judge_urls
-from pedalcast.session import spread
 from pedalcast.sources.folders import store
 
 TOKENIZER = "word_bpe_49k.json"
@@ -132,7 +131,7 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, and how many other documents have one within three bits of it."""
-    docs = spread(read_table(spark, data_dir).select("doc_id", "text"))
+    docs = for_python(read_table(spark, data_dir).select("doc_id", "text"))
     prints = store(docs.select("doc_id", simhash(F.col("text")).alias("fingerprint")))
     return count_near(prints, MAX_BIT_DISTANCE).withColumn("fingerprint", as_hex(F.col("fingerprint")))
 

@@ -23,9 +23,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from pedalcast.llm.batches import each_value, portions, ranges, run_starts, whole_groups
-from pedalcast.llm.frames import DOCUMENT, carried, document_key, join_groups, lookup_side, restore, text_bytes
+from pedalcast.llm.frames import (
+    DOCUMENT,
+    carried,
+    document_key,
+    for_python,
+    join_groups,
+    lookup_side,
+    restore,
+    text_bytes,
+)
 from pedalcast.llm.suffix_arrays import Anchors, longest_previous_factors, sort_suffixes
-from pedalcast.session import cached, spread, task_count
+from pedalcast.session import cached, task_count
 from pedalcast.sources.folders import store
 
 # The windows of one suffix array take about this many bytes at most when they are laid out for sorting.
@@ -48,7 +57,7 @@ def remove_repeated_substrings(
     """
     if length < 1:
         raise ValueError("length must be at least one byte")
-    texts = spread(docs.select(*document_key(), text_bytes().alias("bytes")))
+    texts = for_python(docs.select(*document_key(), text_bytes().alias("bytes")))
     anchor_lengths = _anchor_lengths(length)
 
     runs = store(_anchor_runs(texts, length, anchor_lengths[0]))

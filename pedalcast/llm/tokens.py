@@ -15,13 +15,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pedalcast.llm.batches import each_value, portions, ranges
-from pedalcast.llm.frames import whole_text
-from pedalcast.session import spread
+from pedalcast.llm.frames import for_python, whole_text
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 ID = np.dtype("<u4")
-PORTION_BYTES = 6 * 2**20
-REMEMBERED_BYTES = 24 * 2**20
+PORTION_BYTES = 4 * 2**20
+REMEMBERED_BYTES = 32 * 2**20
 TEXTS_AT_ONCE = 256
 CLOSING_MARKS = '!"#$%&)*,.:;?'
 PLAIN_WORD = re.compile(f"([A-Za-z]+)([{CLOSING_MARKS}]*)")
@@ -57,7 +56,7 @@ def token_pieces(
                 pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    return spread(texts).mapInArrow(encode, PIECES)
+    return for_python(texts).mapInArrow(encode, PIECES)
 
 
 class _TextEncoder:
@@ -93,13 +92,19 @@ class _WordEncoder(_TextEncoder):
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        # Words are numbered in order of appearance, so the known ones keep their numbers.
-        numbered = pa.concat_arrays([self.words, split.flatten()]).dictionary_encode()
-        words, used = numbered.dictionary, numbered.indices.to_numpy()[len(self.words) :]
-        new = (words.slice(start, TEXTS_AT_ONCE) for start in range(len(self.words), len(words), TEXTS_AT_ONCE))
+        numbered = split.flatten().dictionary_encode()
+        # The known words are looked up among these, not the reverse, so that the hash table stays small.
+        seen_as = pc.index_in(self.words, numbered.dictionary).fill_null(-1).to_numpy()
+        places, known = np.full(len(numbered.dictionary), -1), np.flatnonzero(seen_as >= 0)
+        places[seen_as[known]] = known
+        new_words = numbered.dictionary.filter(places < 0)
+        places[places < 0] = len(self.words) + np.arange(len(new_words))
+
+        new = (new_words.slice(start, TEXTS_AT_ONCE) for start in range(0, len(new_words), TEXTS_AT_ONCE))
         ids, counts = map(np.concatenate, zip((self.ids, self.counts), *map(self._encode_words, new)))
-        if words.nbytes + ids.nbytes + counts.nbytes <= REMEMBERED_BYTES:
-            self.words, self.ids, self.counts = words, ids, counts
+        if self.words.nbytes + new_words.nbytes + ids.nbytes + counts.nbytes <= REMEMBERED_BYTES:
+            self.words, self.ids, self.counts = pa.concat_arrays([self.words, new_words]), ids, counts
+        used = places[numbered.indices.to_numpy()]
         lengths = counts[used]
         before_word = np.concatenate([[0], np.cumsum(lengths)])
         return ids[ranges((np.cumsum(counts) - counts)[used], lengths)], np.diff(before_word[split.offsets.to_numpy()])

@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
 from pedalcast.llm.batches import each_value, portions
-from pedalcast.llm.frames import text_bytes
-from pedalcast.session import spread
+from pedalcast.llm.frames import for_python, text_bytes
 
 SLOTS = 2**15
 DIMENSIONS = 32
@@ -25,7 +24,7 @@ WINDOW = 2
 # Partial sums are added up in this many stripes of slots, each in a task of its own.
 STRIPES = 256
 STRIPE = "stripe long, sums binary"
-PORTION_BYTES = 8 * 2**20
+PORTION_BYTES = 4 * 2**20
 FEATURES = 3 * DIMENSIONS + 3
 # A word's shape keeps its length and symbols, and reduces its other bytes to their kind.
 SHAPES = bytes.maketrans(
@@ -53,7 +52,7 @@ def learn_context_vectors(docs: DataFrame, seed: int) -> np.ndarray:
         total = sum(np.frombuffer(sums, np.int64) for batch in batches for sums in each_value(batch["sums"]))
         yield pa.record_batch({"stripe": [key[0].as_py()], "sums": [total.tobytes()]})
 
-    partials = spread(docs.select(text_bytes().alias("bytes"))).mapInArrow(accumulate, STRIPE)
+    partials = for_python(docs.select(text_bytes().alias("bytes"))).mapInArrow(accumulate, STRIPE)
     contexts = np.zeros((SLOTS, DIMENSIONS))
     for stripe, sums in partials.groupBy("stripe").applyInArrow(add_up, STRIPE).collect():
         contexts.reshape(STRIPES, -1)[stripe] = np.frombuffer(sums, np.int64)
