@@ -65,9 +65,9 @@ def delete_repeated_lines(
         .agg(F.sort_array(F.collect_set("line")).alias("lines"))
     )
     marked = docs.select(carried(), *document_key()).join(lookup_side(deletions), DOCUMENT, "left")
-    # Only the texts that change go through Python.
+    # Only the texts that change go through Python, and the mark keeps a later filter from sending them twice.
     text = F.col("carried.text").cast("string")
-    shortened = without_lines(F.when(F.isnotnull("lines"), text), "lines")
+    shortened = without_lines.asNondeterministic()(F.when(F.isnotnull("lines"), text), "lines")
     return restore(marked, text=F.coalesce(shortened, text), deleted_lines=F.coalesce("lines", F.array()))
 
 
