@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from pedalcast.schemas import quoted
 from pedalcast.session import materialize, task_count
@@ -12,15 +13,10 @@ BROADCAST_BYTES = 128 * 2**20
 
 
 def fits_broadcast(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
-    """Measure `table`, texts and arrays included, and tell whether every executor can hold a copy."""
-    widths = [str(8 * len(table.columns) + 32)]
-    for name, kind in table.dtypes:
-        if kind in ("string", "binary"):
-            widths.append(f"nvl(octet_length({quoted(name)}), 0)")
-        elif kind.startswith("array"):
-            # An array of structs takes a word for each field, besides the word that finds the struct.
-            widths.append(f"{8 * (1 + kind.count(':'))}L * nvl(array_size({quoted(name)}), 0)")
-    return table.selectExpr(f"nvl(sum({' + '.join(widths)}), 0)").collect()[0][0] <= max_bytes
+    """Measure `table`, texts and nested values included, and tell whether every executor can hold a copy."""
+    contents = (_content_bytes(quoted(field.name), field.dataType) for field in table.schema)
+    width = " + ".join([f"{8 * len(table.columns) + 32}L", *filter(None, contents)])
+    return table.selectExpr(f"nvl(sum({width}), 0)").collect()[0][0] <= max_bytes
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -70,3 +66,21 @@ def hot_keys(key_counts: DataFrame, key: Sequence[str], tasks: int) -> DataFrame
     share = F.col("count") / key_counts.agg(F.sum("count")).scalar()
     salts = key_counts.select(*key, F.ceil(share * tasks).cast("int").alias("key_salts"))
     return materialize(salts.where(F.col("key_salts") > 1))
+
+
+def _content_bytes(value: str, kind: DataType) -> str | None:
+    """SQL for the bytes that `value` takes beyond the word that finds it; None if that word holds it."""
+    match kind:
+        case StringType() | BinaryType():
+            return f"nvl(octet_length({value}), 0)"
+        case StructType():
+            fields = (_content_bytes(f"{value}.{quoted(field.name)}", field.dataType) for field in kind)
+            return " + ".join([f"{8 * len(kind)}L", *filter(None, fields)])
+        case ArrayType() if each := _content_bytes("element", kind.elementType):
+            return f"nvl(aggregate({value}, 0L, (total, element) -> total + 8 + {each}), 0)"
+        case ArrayType():
+            return f"8L * nvl(array_size({value}), 0)"
+        case MapType():
+            entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+            return _content_bytes(f"map_entries({value})", ArrayType(entry))
+    return None

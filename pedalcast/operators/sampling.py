@@ -1,7 +1,7 @@
 """Samples of an exact size that do not depend on how the rows are partitioned or ordered.
 
 Every row waits an exponential time that is hashed from its values, and the earliest rows are drawn.
-Identical rows would share a hash, so k copies are folded into one row whose waits follow the order
+Identical rows would share a hash, so k copies are folded into one lot whose waits follow the order
 statistics of k draws: gaps of Exp(1) / k, Exp(1) / (k - 1), and so on.
 """
 
@@ -17,17 +17,11 @@ from pedalcast.session import materialize
 SEED = 42
 
 
-def uniform_sample(rows: DataFrame, size: int, row_count: int, seed: int = SEED) -> DataFrame:
-    """Up to `size` of the `row_count` rows, drawn uniformly without replacement and numbered by `draw`."""
-    folded = _fold(rows).withColumn("population", F.lit(row_count))
-    return _draw(folded, size, (), rows.columns, seed).select(*rows.columns, "draw")
-
-
 def keyed_sample(rows: DataFrame, size: int, row_count: int, lot: Column) -> DataFrame:
-    """`uniform_sample` for rows that a 64-bit hash of their key, their `lot`, tells apart.
+    """Up to `size` of the `row_count` rows, drawn uniformly without replacement and numbered by `draw`.
 
-    Nothing is shuffled: a filter passes a few more than `size` rows, and those with the lowest lots are drawn.
-    Rows with the same lot are drawn together.
+    Nothing is shuffled: a filter passes a few more than `size` rows, and those with the lowest `lot`, a 64-bit
+    hash of their key, are drawn. Rows with the same lot are drawn together.
     """
     share = F.try_divide(_almost_surely_at_most(F.lit(size)), F.lit(row_count))
     likely = rows.withColumn("lot", lot).where(F.col("lot") / 2.0**64 + 0.5 <= share)
@@ -39,33 +33,35 @@ def stratified_sample(
 ) -> DataFrame:
     """Up to `size` rows of each group, each with the `weight` in rows that it stands for.
 
+    Only the hashes are shuffled to count the copies; the few rows that are drawn are then fetched by theirs.
     The `by` columns must not be null. `identity` names the columns to hash, if the others follow from them
     and may carry float error.
     """
+    # A hash skips nulls, so their places are hashed too.
+    values = (term for name in identity or rows.columns for term in (F.isnull(name), name))
+    hashed, key = rows.withColumn("lot", F.xxhash64(F.lit(seed), *values)), [*by, "lot"]
     populations = broadcast_if_small(materialize(rows.groupBy(*by).agg(F.count("*").alias("population"))))
-    drawn = _draw(_fold(rows).join(populations, list(by)), size, by, identity or rows.columns, seed)
-    return drawn.select(*rows.columns, F.greatest(F.col("population") / size, F.lit(1.0)).alias("weight"))
-
-
-def _fold(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    lots = hashed.groupBy(key).agg(F.count("*").alias("copies")).join(populations, list(by))
+    drawn = broadcast_if_small(materialize(_draw(lots, size, by).select(*key, "population")))
+    fetched = hashed.join(drawn, key, "left_semi").dropDuplicates(key).join(drawn, key)
+    return fetched.select(*rows.columns, F.greatest(F.col("population") / size, F.lit(1.0)).alias("weight"))
 
 
-def _draw(folded: DataFrame, size: int, by: Sequence[str], identity: Sequence[str], seed: int) -> DataFrame:
+def _draw(lots: DataFrame, size: int, by: Sequence[str]) -> DataFrame:
     """Only a few more than `size` rows per group are ranked; the others wait too long to have a chance."""
 
     def gap(copy: Column) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), copy, *identity), 11)
+        bits = F.shiftrightunsigned(F.xxhash64("lot", copy), 11)
         return -F.log((bits + 1) / 2.0**53) / (F.col("copies") - copy)
 
     share = F.try_divide(_almost_surely_at_most(F.lit(size)), "population")
     early_copies = F.least("copies", _almost_surely_at_most(F.col("copies") * share)).cast("int")
     waits = (
-        folded.where(-F.expm1(-gap(F.lit(0))) <= share)
+        lots.where(-F.expm1(-gap(F.lit(0))) <= share)
         .withColumn("copy", F.explode(F.sequence(F.lit(0), early_copies - 1)))
-        .withColumn("wait", F.sum(gap(F.col("copy"))).over(Window.partitionBy(*folded.columns).orderBy("copy")))
+        .withColumn("wait", F.sum(gap(F.col("copy"))).over(Window.partitionBy(*by, "lot").orderBy("copy")))
     )
-    return top_rows(waits, size, ["wait"], by, name="draw")
+    return top_rows(waits, size, ["wait"], by)
 
 
 def _almost_surely_at_most(expected: Column) -> Column:

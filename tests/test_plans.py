@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalcast.operators.joins import fits_broadcast, hot_keys, look_up, look_up_skewed
-from pedalcast.operators.sampling import keyed_sample
+from pedalcast.operators.sampling import keyed_sample, stratified_sample
 from pedalcast.operators.selection import Selection
 from pedalcast.plans import building, dashboard, loading, network, quality, studies
 from tests.support import assert_same_rows, rows_of
@@ -90,3 +90,24 @@ def test_the_broadcast_check_weighs_texts_and_arrays(spark):
     assert fits_broadcast(rows, 1000)
     assert not fits_broadcast(rows.withColumn("text", F.repeat(F.lit("x"), 100)), 1000)
     assert not fits_broadcast(rows.withColumn("list", F.array_repeat("id", 20)), 1000)
+
+
+@pytest.mark.parametrize(
+    "nested",
+    ["named_struct('a.b', text)", "array(NULL, text)", "map(id, text)", "array(struct(array(array(text)) AS element))"],
+)
+def test_the_broadcast_check_finds_texts_at_any_depth(spark, nested):
+    def holding(length: int) -> DataFrame:
+        texts = spark.range(10).withColumn("text", F.repeat(F.lit("x"), length))
+        return texts.selectExpr(f"IF(id > 0, {nested}, NULL) AS total")
+
+    assert fits_broadcast(holding(1), 5000)
+    assert not fits_broadcast(holding(1000), 5000)
+
+
+def test_a_stratified_sample_shuffles_whole_rows_only_after_drawing_them(spark, capsys):
+    rows = spark.range(30_000).selectExpr("id % 3 AS kind", "sha2(string(id), 256) AS text")
+    sample = stratified_sample(rows, 10, ["kind"])
+    tree = plan_of(sample, capsys).partition("\n\n")[0]
+    assert tree.rindex("- Exchange") < tree.index("BroadcastHashJoin LeftSemi")
+    assert sample.distinct().count() == 30

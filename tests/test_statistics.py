@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pedalcast.operators.profile import approximate_quartiles, describe, exact_quantiles
 from pedalcast.operators.ranking import number_rows, top_rows
-from pedalcast.operators.sampling import stratified_sample, uniform_sample
+from pedalcast.operators.sampling import stratified_sample
 from pedalcast.plans import building_sql, mining
 from tests.support import rows_of, table
 
@@ -61,12 +61,18 @@ def test_approximate_quartiles_keep_their_rank_error(spark, tables):
 
 def test_sample_gives_copies_of_a_row_their_fair_share(spark):
     rows = spark.range(30_000).select(F.when(F.col("id") < 10_000, -1).otherwise(F.col("id")).alias("value"))
-    drawn = rows_of(uniform_sample(rows, 900, 30_000), "draw", "value")
-    draws, values = np.array(drawn).T
-    assert list(draws) == list(range(1, 901))
+    rows = rows.withColumn("kind", F.lit("all"))
+    drawn = rows_of(stratified_sample(rows, 900, ["kind"]), "value")
+    values = np.array(drawn).ravel()
+    assert len(values) == 900
     assert (values == -1).sum() == pytest.approx(300, abs=50)
     assert len(set(values[values >= 0])) == (values >= 0).sum()
-    assert rows_of(uniform_sample(rows.repartition(5), 900, 30_000), "draw", "value") == drawn
+    assert rows_of(stratified_sample(rows.repartition(5), 900, ["kind"]), "value") == drawn
+
+
+def test_sample_tells_rows_apart_by_where_their_nulls_are(spark):
+    rows = table(spark, [("all", 1, None), ("all", None, 1)], "kind string, left int, right int")
+    assert rows_of(stratified_sample(rows, 2, ["kind"]), "left", "right") == [(1, None), (None, 1)]
 
 
 def test_sample_takes_all_of_a_small_group(spark):
