@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pedalcast.llm.frames import WHITESPACE, join_groups, lookup_side, whole_text
+from pedalcast.llm.frames import WHITESPACE, join_groups, whole_text
 from pedalcast.session import task_count
 from pedalcast.sources.folders import Folder, store
 
@@ -112,7 +112,9 @@ def _directory(keys: DataFrame, bucket_keys: int, key_bits: int) -> tuple[DataFr
 def _fill_buckets(entries: DataFrame, directory: DataFrame, depth: int, key_bits: int) -> DataFrame:
     """In one shuffle, each owner takes a range of buckets, merges entries of equal bytes and chains the others."""
     owners = min(2**depth, task_count(entries.sparkSession))
-    addressed = entries.withColumn("slot", _slot(depth, key_bits)).join(lookup_side(directory), "slot")
+    # At `MAX_DEPTH` the directory is a million pairs of integers, whatever the size of the corpus.
+    addresses = F.broadcast(directory.select("slot", "bucket"))
+    addressed = entries.withColumn("slot", _slot(depth, key_bits)).join(addresses, "slot")
     owner = F.shiftright(F.col("bucket").cast("long") * owners, depth).cast("int")
     owned = addressed.withColumn("owner", owner).repartitionById(owners, "owner")
     chain = Window.partitionBy("owner", "bucket", "key")
