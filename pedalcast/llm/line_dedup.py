@@ -28,6 +28,7 @@ from pedalcast.sources.folders import store
 
 MIN_LINES = 3
 LONG_LINE_BYTES = 200
+SECOND_SEED = 1
 FINGERPRINTS = "place long, tag long, fingerprint long, hashes array<long>, numbers array<int>"
 
 
@@ -38,8 +39,8 @@ def delete_repeated_lines(
 
     A run is `min_lines` or more lines in a row, or a single line of `long_line_bytes`, such as a paragraph.
     Earlier means by `doc_id`, nulls last, then by line, and is judged on the input. Lines end at a line feed, are
-    numbered from 0 and are compared by 64-bit hashes, without the white space around them. Blank lines neither
-    count towards a run nor interrupt one, and go with a run that encloses them.
+    numbered from 0 and are hashed without the white space around them. Runs match on at least 128 bits of hashes.
+    Blank lines neither count towards a run nor interrupt one, and go with a run that encloses them.
 
     Null and empty texts stay as they are. Rows equal in id and text are one document and all get its result.
     Other columns are kept, unless they have the name of a result.
@@ -78,18 +79,24 @@ def winnow(hashes: list[int], window: int) -> list[int]:
 
 
 def _fingerprints(docs: DataFrame, min_lines: int, long_line_bytes: int | None) -> DataFrame:
-    """One row per fingerprint and position, with the `hashes` and `numbers` of the lines it can extend over."""
+    """One row per fingerprint and position, with the `hashes` and `numbers` of the lines it can extend over.
+
+    A line that is a run by itself is listed twice, under two hashes: among billions of lines, some share one.
+    """
+    lone_bytes = 0 if min_lines == 1 else long_line_bytes
 
     def select(text: bytes) -> Iterator[tuple[int, list[int], list[int]]]:
         lines = {number: line for number, line in enumerate(map(bytes.strip, text.split(b"\n"))) if line}
         numbers, hashes = list(lines), [xxh3_64_intdigest(line) - 2**63 for line in lines.values()]
-        for at in winnow(hashes, min_lines):
-            around = slice(max(at - min_lines + 1, 0), at + min_lines)
-            yield hashes[at], hashes[around], numbers[around]
-        if long_line_bytes is not None:
+        if min_lines > 1:
+            for at in winnow(hashes, min_lines):
+                around = slice(max(at - min_lines + 1, 0), at + min_lines)
+                yield hashes[at], hashes[around], numbers[around]
+        if lone_bytes is not None:
             for number, line_hash in zip(numbers, hashes):
-                if len(lines[number]) >= long_line_bytes:
-                    yield line_hash, [line_hash], [number]
+                if len(lines[number]) >= lone_bytes:
+                    both = [line_hash, xxh3_64_intdigest(lines[number], SECOND_SEED) - 2**63]
+                    yield min(both), both, [number, number]
 
     def fingerprint(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,7 +116,7 @@ def _fingerprints(docs: DataFrame, min_lines: int, long_line_bytes: int | None)
 
 def _extend(fingerprints: DataFrame, min_lines: int) -> DataFrame:
     """Every `run` that grows from a fingerprint by lines before and after it and has it as its minimum."""
-    length = F.least(F.lit(min_lines), F.size("hashes"))
+    length = F.least(F.lit(max(min_lines, 2)), F.size("hashes"))
     extended = fingerprints.withColumn("start", F.explode(F.sequence(F.lit(1), F.size("hashes") - length + 1)))
     run = F.slice("hashes", F.col("start"), length)
     return extended.where(F.array_min(run) == F.col("fingerprint")).select(

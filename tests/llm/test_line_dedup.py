@@ -2,8 +2,9 @@ import random
 from collections import Counter
 
 import pytest
+from xxhash import xxh3_64_intdigest
 
-from pedalcast.llm import queries
+from pedalcast.llm import line_dedup, queries
 from pedalcast.llm.line_dedup import delete_repeated_lines, winnow
 from tests.llm.corpora import ODD_ROWS, assert_clashes_survive, documents, prose
 from tests.support import rows_of
@@ -34,7 +35,7 @@ def test_the_query_matches_brute_force(spark, tables):
     assert 0 < sum(row[2] > 0 for row in expected) < len(expected) / 3
 
 
-@pytest.mark.parametrize("min_lines, long_line_bytes", [(1, 10), (3, None), (5, 10)])
+@pytest.mark.parametrize("min_lines, long_line_bytes", [(1, 10), (2, 10), (3, None), (5, 10)])
 def test_every_later_run_goes_even_where_its_fingerprint_first_stood_in_another(
     spark, shuffled_joins, min_lines, long_line_bytes
 ):
@@ -50,6 +51,14 @@ def test_a_match_is_extended_to_both_ends_of_the_run_and_shorter_repeats_stay(sp
     assert rows_of(result, "doc_id", "text") == [rows[0], (2, "x\ny\na\nb"), (3, "z")]
 
 
+@pytest.mark.parametrize("min_lines, long_line_bytes", [(1, None), (3, 4)])
+def test_a_single_line_is_not_deleted_for_sharing_one_hash_with_another(spark, monkeypatch, min_lines, long_line_bytes):
+    monkeypatch.setattr(line_dedup, "xxh3_64_intdigest", lambda line, seed=0: seed and xxh3_64_intdigest(line, seed))
+    docs = documents(spark, [(1, "first"), (2, "other"), (3, "first")])
+    result = delete_repeated_lines(docs, min_lines, long_line_bytes)
+    assert rows_of(result, "doc_id", "text") == [(1, "first"), (2, "other"), (3, "")]
+
+
 def test_winnowing_picks_a_minimum_in_every_window():
     assert winnow([77, 74, 42, 17, 98, 50, 17, 98, 8, 88], 4) == [3, 6, 8]
     assert winnow([1, 2], 3) == []
