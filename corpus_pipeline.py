@@ -13,7 +13,8 @@ from pedalcast.llm.line_dedup import delete_repeated_lines
 from pedalcast.llm.mixing import repeat_copies, word_count
 from pedalcast.llm.near_dedup import drop_near_copies
 from pedalcast.llm.packing import pack
-from pedalcast.sources.folders import store
+from pedalcast.sources.folders import Folder, store
+from pedalcast.sources.stored import ParquetTable
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,3 +70,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, output_dir: str, resume: bool = False) -> DataFrame:
+    """`run`, with each stage's result kept in `output_dir` as a table of the stage's name.
+
+    A folder that already holds a result is an error, unless `resume` says that it is from a stopped run over the
+    same documents. Its finished stages are then read, not run again.
+    """
+    tables = {name: ParquetTable(Folder(spark, output_dir) / name) for name, _ in STAGES}
+    if not resume and any(table.exists() for table in tables.values()):
+        raise FileExistsError(f"{output_dir} holds the results of an earlier run; resume it or name a new folder")
+    docs = queries.read_table(spark, sf_dir)
+    for name, stage in STAGES:
+        docs = tables[name].read() if tables[name].exists() else tables[name].write(stage(spark, docs, sf_dir))
+    return docs
