@@ -1,5 +1,6 @@
 """SimHash fingerprints (Charikar, STOC 2002) and their search by permuted block tables (Manku et al., WWW 2007)."""
 
+import math
 from collections.abc import Callable
 from itertools import combinations, islice, pairwise, repeat
 
@@ -17,6 +18,8 @@ from pedalcast.sources.folders import store
 BITS = 64
 HASH_SEED = 42
 VOTERS_AT_ONCE = 2**14
+# Shuffling and sorting an entry of a table is reckoned to cost as much as comparing this many pairs.
+PAIRS_PER_ENTRY = 64
 
 
 def damped(counts: np.ndarray) -> np.ndarray:
@@ -56,37 +59,42 @@ def likeness(fingerprint: Column, other: Column) -> Column:
     return 1 - F.bit_count(fingerprint.bitwiseXOR(other)) / BITS
 
 
-def near_pairs(rows: DataFrame, radius: int = 3, key_blocks: int = 2, part_rows: int = PART_ROWS) -> DataFrame:
+def near_pairs(
+    rows: DataFrame, radius: int = 3, key_blocks: int | None = None, part_rows: int = PART_ROWS
+) -> DataFrame:
     """Each pair of different values of `fingerprint` within `radius` bits, once: `low`, `high` and their `distance`.
 
-    Null fingerprints and other columns are ignored. See `block_masks` for `key_blocks`.
+    Null fingerprints and other columns are ignored. See `block_masks` for `key_blocks`, which by default
+    suit the number of fingerprints.
     """
-    masks = block_masks(radius, key_blocks)
+    distinct = store(rows.select(F.col("fingerprint").cast("long")).dropna().distinct())
+    masks = _masks_for(distinct, radius, key_blocks)
 
     def compare(entries: pa.RecordBatch, tiles: np.ndarray) -> pa.RecordBatch:
         ends = entries["fingerprint"].to_numpy()[_matches(entries, tiles, masks, radius)]
         distance = np.bitwise_count((ends[0] ^ ends[1]).view(np.uint64)).astype(np.int32)
         return pa.record_batch({"low": ends.min(axis=0), "high": ends.max(axis=0), "distance": distance})
 
-    distinct = store(rows.select(F.col("fingerprint").cast("long")).dropna().distinct())
     return compare_in_tiles(distinct, masks, compare, "low long, high long, distance int", part_rows)
 
 
-def count_near(rows: DataFrame, radius: int = 3, key_blocks: int = 2, part_rows: int = PART_ROWS) -> DataFrame:
+def count_near(
+    rows: DataFrame, radius: int = 3, key_blocks: int | None = None, part_rows: int = PART_ROWS
+) -> DataFrame:
     """Add `near_rows`, the number of other rows whose `fingerprint` lies within `radius` bits. No pair leaves a task.
 
     Repeated rows count one another, and a null fingerprint gets null. Other columns are kept, unless they have the
     name of the result. `rows` is read twice.
     """
-    masks = block_masks(radius, key_blocks)
+    keyed = rows.select(carried(), F.col("fingerprint").cast("long"))
+    distinct = store(keyed.dropna(subset="fingerprint").groupBy("fingerprint").agg(F.count("*").alias("rows")))
+    masks = _masks_for(distinct, radius, key_blocks)
 
     def compare(entries: pa.RecordBatch, tiles: np.ndarray) -> pa.RecordBatch:
         ends, near = _matches(entries, tiles, masks, radius), np.zeros(len(entries), np.int64)
         np.add.at(near, ends, entries["rows"].to_numpy()[ends[::-1]])
         return pa.record_batch({"fingerprint": entries["fingerprint"], "near": near}).filter(near > 0)
 
-    keyed = rows.select(carried(), F.col("fingerprint").cast("long"))
-    distinct = store(keyed.dropna(subset="fingerprint").groupBy("fingerprint").agg(F.count("*").alias("rows")))
     totals = store(
         compare_in_tiles(distinct, masks, compare, "fingerprint long, near long", part_rows)
         .unionByName(distinct.withColumn("near", F.col("rows") - 1), allowMissingColumns=True)
@@ -109,6 +117,26 @@ def block_masks(radius: int, key_blocks: int) -> list[int]:
     return [sum(lead) for lead in combinations([high - low for low, high in pairwise(edges)], key_blocks)]
 
 
+def cheapest_key_blocks(fingerprints: int, radius: int) -> int:
+    """The number of key blocks at which filling the tables and comparing within their buckets cost least together.
+
+    With a fixed number, the comparisons would grow with the square of the corpus. A single block is avoided,
+    because the fingerprints of related texts can crowd its few bits more than random ones would.
+    """
+    if not 0 <= radius < BITS:
+        raise ValueError(f"the radius must lie between 0 and {BITS - 1}")
+
+    def cost(key_blocks: int) -> float:
+        bucket_rows = fingerprints / 2 ** (BITS * key_blocks / (radius + key_blocks))
+        return math.comb(radius + key_blocks, key_blocks) * (PAIRS_PER_ENTRY + bucket_rows / 2)
+
+    return min(range(2, BITS - radius + 1), key=cost, default=1)
+
+
+def _masks_for(distinct: DataFrame, radius: int, key_blocks: int | None) -> list[int]:
+    return block_masks(radius, cheapest_key_blocks(distinct.count(), radius) if key_blocks is None else key_blocks)
+
+
 def _matches(entries: pa.RecordBatch, tiles: np.ndarray, masks: list[int], radius: int) -> np.ndarray:
     """The two rows of each pair within the radius. A pair that meets in several tables counts in the first."""
     values, tables = entries["fingerprint"].to_numpy().view(np.uint64), entries["table"].to_numpy()

@@ -11,7 +11,7 @@ from xxhash import xxh64_intdigest
 
 from pedalcast.llm import queries
 from pedalcast.llm.components import connected_components
-from pedalcast.llm.fingerprints import count_near, likeness, near_pairs, simhash
+from pedalcast.llm.fingerprints import cheapest_key_blocks, count_near, likeness, near_pairs, simhash
 from pedalcast.llm.near_dedup import drop_near_copies, group_near_copies, shard_positions, spanning_links
 from pedalcast.llm.tiles import signed
 from tests.llm.corpora import ODD_ROWS, assert_clashes_survive, documents, prose, with_clashes
@@ -71,13 +71,23 @@ def test_likeness_falls_with_the_share_of_changed_words(spark):
     assert [mean for _, mean in rows_of(means)] == pytest.approx([0.5, 0.667, 0.93, 1], abs=0.03)
 
 
-@pytest.mark.parametrize("radius, key_blocks, part_rows", [(3, 2, 16), (6, 1, 1024), (0, 1, 16)])
+@pytest.mark.parametrize(
+    "radius, key_blocks, part_rows", [(3, 2, 16), (3, 4, 1024), (6, 1, 1024), (5, None, 64), (0, 1, 16)]
+)
 def test_block_tables_find_each_pair_within_the_radius_once(spark, radius, key_blocks, part_rows):
     values = clustered_fingerprints()
     rows = table(spark, zip([*values, None]), "fingerprint long")
     assert rows_of(near_pairs(rows, radius, key_blocks, part_rows)) == close_pairs(values, radius)
 
 
+@pytest.mark.parametrize("radius", [1, 3, 6])
+def test_more_fingerprints_get_more_tables_so_that_buckets_stay_small(radius):
+    for fingerprints in (0, 10**4, 10**8, 10**10, 10**12):
+        key_blocks = cheapest_key_blocks(fingerprints, radius)
+        assert fingerprints / 2 ** (64 * key_blocks / (radius + key_blocks)) < 500
+        assert key_blocks == 2 or fingerprints > 10**4
+
+
 def test_near_rows_are_counted_with_their_repeats(spark, shuffled_joins):
     values = clustered_fingerprints()
     counted = count_near(with_clashes(table(spark, zip([*values, None]), "fingerprint long")), part_rows=16)
