@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pedalcast.llm.frames import WHITESPACE, join_groups, whole_text
+from pedalcast.llm.frames import DOCUMENT, WHITESPACE, document_key, join_groups, lookup_side, one_row_each, whole_text
 from pedalcast.session import task_count
 from pedalcast.sources.folders import Folder, store
 
@@ -24,6 +24,8 @@ BUCKET_KEYS = 8_192
 MAX_DEPTH = 20
 # The rows of a key that has more than this many are folded where they lie, before they go to its owner.
 CROWDED_ROWS = 32
+# The file that tells a reader how long the keys are. It is written last, and so also marks an index as complete.
+KEY_NOTE = "key_bits"
 
 
 def mark_exact_copies(
@@ -37,6 +39,56 @@ def mark_exact_copies(
 
     The index is written to `index_dir`, which must not hold one yet, or else to a scratch folder.
     """
+    return _probe(*_build_index(docs, index_dir, bucket_keys, key_bits)).drop(*DOCUMENT)
+
+
+def drop_exact_copies(docs: DataFrame, index_dir: str | None = None) -> DataFrame:
+    """The rows that `mark_exact_copies` keeps, with all their columns and their texts as they were."""
+    marked = _probe(*_build_index(docs, index_dir, BUCKET_KEYS, KEY_BITS))
+    verdicts = marked.groupBy(*DOCUMENT).agg(F.count("*").alias("count"), F.bool_or("kept").alias("kept"))
+    return one_row_each(docs, store(verdicts.where("kept").drop("kept")))
+
+
+def find_in_index(docs: DataFrame, index_dir: str) -> DataFrame:
+    """For every row its `doc_id`, whether an equal text is `indexed` in `index_dir`, and that text's `keep_id`.
+
+    This checks new documents against an earlier corpus, of whose texts only those with a matching key are moved.
+    Texts are compared on their bytes as in `mark_exact_copies`, and the index stays as it is. Each row is looked
+    up on its own, repeated ones too. Other columns are ignored.
+    """
+    spark, folder = docs.sparkSession, Folder(docs.sparkSession, index_dir)
+    if not (folder / KEY_NOTE).exists():
+        raise FileNotFoundError(f"{index_dir} holds no complete index")
+    records, buckets = (spark.read.parquet((folder / name).path) for name in ("records", "buckets"))
+    probes = store(_records(docs, int(folder.read_note(KEY_NOTE))).select("doc_id", "record", "key", "content"))
+    asked = store(probes.groupBy("key").count())
+    chains = store(buckets.select("key", "keep_id", "keep_record").join(lookup_side(asked), "key"))
+    texts = records.select(F.col("record").alias("keep_record"), "content").join(lookup_side(chains), "keep_record")
+    found = join_groups(probes, store(texts), ["key", "content"], "left")
+    return found.select("doc_id", F.isnotnull("keep_record").alias("indexed"), "keep_id")
+
+
+def grow_directory(key_counts: Mapping[int, int], prefix_bits: int, bucket_keys: int) -> list[int]:
+    """The local depth of the bucket behind each slot, given the number of keys per prefix of `prefix_bits`.
+
+    While any bucket is overfull the directory doubles. Overfull buckets split on the new bit, and the others
+    are pointed to by twice as many slots as before.
+    """
+    local_depths = [0]
+    for depth in range(prefix_bits):
+        loads = Counter()
+        for prefix, count in key_counts.items():
+            loads[prefix >> (prefix_bits - depth)] += count
+        if max(loads.values(), default=0) <= bucket_keys:
+            break
+        local_depths = [local + (loads[slot] > bucket_keys) for slot, local in enumerate(local_depths) for _ in (0, 1)]
+    return local_depths
+
+
+def _build_index(
+    docs: DataFrame, index_dir: str | None, bucket_keys: int, key_bits: int
+) -> tuple[DataFrame, DataFrame]:
+    """Write the index, and return its records and buckets."""
     if not 1 <= key_bits <= KEY_BITS:
         raise ValueError(f"key_bits must lie between 1 and {KEY_BITS}")
     folder = Folder(docs.sparkSession, index_dir) if index_dir else Folder.scratch(docs.sparkSession)
@@ -56,30 +108,16 @@ def mark_exact_copies(
         .unionByName(keys.where(F.col("count") == 1), allowMissingColumns=True)
     )
     directory, depth = _directory(keys, bucket_keys, key_bits)
-    buckets = _fill_buckets(inserted, store(directory, folder / "directory"), depth, key_bits)
-    return _probe(records, store(buckets, folder / "buckets"))
-
-
-def grow_directory(key_counts: Mapping[int, int], prefix_bits: int, bucket_keys: int) -> list[int]:
-    """The local depth of the bucket behind each slot, given the number of keys per prefix of `prefix_bits`.
-
-    While any bucket is overfull the directory doubles. Overfull buckets split on the new bit, and the others
-    are pointed to by twice as many slots as before.
-    """
-    local_depths = [0]
-    for depth in range(prefix_bits):
-        loads = Counter()
-        for prefix, count in key_counts.items():
-            loads[prefix >> (prefix_bits - depth)] += count
-        if max(loads.values(), default=0) <= bucket_keys:
-            break
-        local_depths = [local + (loads[slot] > bucket_keys) for slot, local in enumerate(local_depths) for _ in (0, 1)]
-    return local_depths
+    filled = _fill_buckets(inserted, store(directory, folder / "directory"), depth, key_bits)
+    buckets = store(filled, folder / "buckets")
+    folder.write_note(KEY_NOTE, str(key_bits))
+    return records, buckets
 
 
 def _records(docs: DataFrame, key_bits: int) -> DataFrame:
     content = reduce(lambda text, blank: F.replace(text, F.lit(blank)), WHITESPACE, whole_text())
-    normalised = docs.select("doc_id", F.length(whole_text()).alias("n_chars"), content.cast("binary").alias("content"))
+    n_chars = F.length(whole_text()).alias("n_chars")
+    normalised = docs.select("doc_id", *document_key(), n_chars, content.cast("binary").alias("content"))
     return normalised.withColumns(
         {
             "record": F.monotonically_increasing_id(),
@@ -139,5 +177,5 @@ def _probe(records: DataFrame, buckets: DataFrame) -> DataFrame:
     by_key = join_groups(records.drop("content"), buckets.where(alone).select("key", *entry), ["key"])
     chains = buckets.where(~alone).select("key", "content", *entry)
     found = by_key.unionByName(join_groups(records, chains, ["key", "content"]).drop("content"))
-    kept = F.col("record") == F.col("keep_record")
-    return found.select("doc_id", "keep_id", F.col("count").alias("group_size"), kept.alias("kept"), "text_sha256")
+    kept = (F.col("record") == F.col("keep_record")).alias("kept")
+    return found.select("doc_id", "keep_id", F.col("count").alias("group_size"), kept, "text_sha256", *DOCUMENT)

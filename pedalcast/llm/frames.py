@@ -69,6 +69,15 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: Sequence[str], how: str
     return look_up_skewed(rows, groups, key, how, BROADCAST_BYTES, key_counts=groups)
 
 
+def one_row_each(docs: DataFrame, staying: DataFrame) -> DataFrame:
+    """One row, with all its columns, of each document that `staying` lists with its key and `count` of rows."""
+    keyed, repeated = docs.select(carried(), *document_key()), F.col("count") > 1
+    single = keyed.join(lookup_side(staying.where(~repeated)), DOCUMENT, "left_semi")
+    # Only the few rows that are there several times need to be brought together to pick one.
+    picked = keyed.join(lookup_side(staying.where(repeated)), DOCUMENT, "left_semi").dropDuplicates(DOCUMENT)
+    return restore(single.unionByName(picked))
+
+
 def with_running_total(rows: DataFrame, by: Sequence[str], weight: Column, name: str) -> DataFrame:
     """Add the sum of `weight` over the earlier rows of each group, in the order of `lot`, a 64-bit hash.
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pedalcast.llm.components import connected_components, smallest_reachable
 from pedalcast.llm.fingerprints import simhash
-from pedalcast.llm.frames import DOCUMENT, carried, document_key, for_python, join_groups, lookup_side, restore
+from pedalcast.llm.frames import DOCUMENT, document_key, for_python, join_groups, lookup_side, one_row_each
 from pedalcast.llm.tiles import PART_ROWS, compare_in_tiles, pairs_in_runs
 from pedalcast.sources.folders import store
 
@@ -45,12 +45,7 @@ def drop_near_copies(docs: DataFrame, shingle: int = 3, max_distance: int = 3) -
     """Exactly one row, with all its columns, of each component of `group_near_copies`: one with the smallest id."""
     prints = _fingerprint(docs, shingle)
     leaders = _components(prints, max_distance)[1].select("leader.place", "leader.tag")
-    staying = store(prints.groupBy(*DOCUMENT).count().join(leaders, DOCUMENT, "left_semi"))
-    keyed, repeated = docs.select(carried(), *document_key()), F.col("count") > 1
-    single = keyed.join(lookup_side(staying.where(~repeated)), DOCUMENT, "left_semi")
-    # Only the few rows that are there several times need to be brought together to pick one.
-    picked = keyed.join(lookup_side(staying.where(repeated)), DOCUMENT, "left_semi").dropDuplicates(DOCUMENT)
-    return restore(single.unionByName(picked))
+    return one_row_each(docs, store(prints.groupBy(*DOCUMENT).count().join(leaders, DOCUMENT, "left_semi")))
 
 
 def spanning_links(distinct: DataFrame, max_distance: int, part_rows: int = PART_ROWS) -> DataFrame:

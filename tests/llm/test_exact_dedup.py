@@ -1,9 +1,11 @@
+from collections import Counter
+
 import duckdb
 import pytest
 
 from pedalcast.llm import queries, queries_sql
-from pedalcast.llm.exact_dedup import grow_directory, mark_exact_copies
-from tests.llm.corpora import documents, prose
+from pedalcast.llm.exact_dedup import drop_exact_copies, find_in_index, grow_directory, mark_exact_copies
+from tests.llm.corpora import ODD_ROWS, assert_clashes_survive, documents, prose
 from tests.support import assert_same_rows, rows_of
 
 
@@ -46,6 +48,32 @@ def test_texts_whose_keys_collide_are_chained_and_told_apart(spark, tmp_path, sh
     assert buckets.sort_values("key").bucket.is_monotonic_increasing
 
 
+def test_dropping_copies_leaves_one_whole_row_of_each_text(odd_docs, no_docs):
+    staying = drop_exact_copies(odd_docs)
+    assert Counter(rows_of(staying, "doc_id", "text", "source")) == Counter(ODD_ROWS[at] for at in (2, 3, 5, 8, 9, 10))
+    assert staying.dtypes == odd_docs.dtypes
+    assert_clashes_survive(staying)
+    assert drop_exact_copies(no_docs).isEmpty()
+
+
+def test_new_documents_are_found_in_a_stored_index_by_their_bytes(spark, tmp_path, shuffled_joins):
+    mark_exact_copies(documents(spark, [(at, prose(3, at % 40)) for at in range(80)]), str(tmp_path), 4, key_bits=3)
+    seeds = {100 + at: at % 60 if at % 3 else 7 for at in range(180)}
+    new = documents(spark, [(doc_id, prose(3, seed).replace(" ", "\n")) for doc_id, seed in seeds.items()])
+    expected = [(doc_id, seed < 40, seed if seed < 40 else None) for doc_id, seed in seeds.items()]
+    assert rows_of(find_in_index(new, str(tmp_path))) == expected
+
+
+def test_odd_documents_are_looked_up_and_an_unfinished_index_is_refused(spark, odd_docs, no_docs, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        find_in_index(odd_docs, str(tmp_path))
+    mark_exact_copies(documents(spark, [(7, None), (None, prose(90, 1))]), str(tmp_path))
+    matches = {"": (True, 7), prose(90, 1): (True, None)}
+    expected = [(doc_id, *matches.get((text or "").strip(), (False, None))) for doc_id, text, _ in ODD_ROWS]
+    assert Counter(rows_of(find_in_index(odd_docs, str(tmp_path)))) == Counter(expected)
+    assert find_in_index(no_docs, str(tmp_path)).isEmpty()
+
+
 def test_only_overfull_buckets_split_when_the_directory_doubles():
     assert grow_directory({}, 3, 2) == [0]
     assert grow_directory({0b000: 2, 0b001: 1, 0b110: 2}, 3, 2) == [3, 3, 2, 2, 1, 1, 1, 1]
