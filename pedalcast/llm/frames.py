@@ -73,7 +73,9 @@ def one_row_each(docs: DataFrame, staying: DataFrame) -> DataFrame:
     """One row, with all its columns, of each document that `staying` lists with its key and `count` of rows."""
     keyed, repeated = docs.select(carried(), *document_key()), F.col("count") > 1
     single = keyed.join(lookup_side(staying.where(~repeated)), DOCUMENT, "left_semi")
-    # Only the few rows that are there several times need to be brought together to pick one.
+    # Only the few rows that are there several times need to be brought together to pick one, in a second scan.
+    if staying.where(repeated).isEmpty():
+        return restore(single)
     picked = keyed.join(lookup_side(staying.where(repeated)), DOCUMENT, "left_semi").dropDuplicates(DOCUMENT)
     return restore(single.unionByName(picked))
 

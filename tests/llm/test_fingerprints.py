@@ -139,6 +139,11 @@ def test_odd_documents_are_grouped_and_one_row_of_each_group_stays(odd_docs):
     assert_clashes_survive(staying)
 
 
+def test_the_rows_that_stay_are_picked_in_one_scan_unless_some_repeat(spark, tiny_tables, capsys):
+    drop_near_copies(queries.read_table(spark, tiny_tables.folder)).explain()
+    assert len(re.findall(r"FileScan parquet \[doc_id#\d+L,text#", capsys.readouterr().out)) == 1
+
+
 def test_documents_without_ids_and_no_documents(spark, no_docs, shuffled_joins):
     assert rows_of(group_near_copies(documents(spark, [(None, "a"), (None, "A")])), "component_id") == [(None,)] * 2
     assert drop_near_copies(no_docs).isEmpty()
