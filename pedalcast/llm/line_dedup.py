@@ -1,12 +1,13 @@
 """Deleting repeated runs of lines, found by winnowing (Schleimer, Wilkerson and Aiken, SIGMOD 2003).
 
-The smallest line hash in every window of `min_lines` lines is a fingerprint, so two equal runs of that length
-are sure to share one. Only positions whose fingerprint recurs go on. They are extended over the lines before and
-after it, and each extension is joined to the earliest position that has the same. Overlapping matches add up to
-whole runs, and a run found in a million documents costs a million rows, not their pairs.
+The smallest line hash in every window of two lines is a fingerprint, and so is the hash of a long line, so two equal
+runs are sure to share one. Only positions whose fingerprint recurs go on. They are extended over the lines before and
+after it, and each extension with enough lines or bytes is joined to the earliest position that has the same.
+Overlapping matches add up to whole runs, and a run found in a million documents costs a million rows, not their pairs.
 """
 
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,7 +30,10 @@ from pedalcast.sources.folders import store
 MIN_LINES = 3
 LONG_LINE_BYTES = 200
 SECOND_SEED = 1
-FINGERPRINTS = "place long, tag long, fingerprint long, hashes array<long>, numbers array<int>"
+FINGERPRINTS = (
+    "place long, tag long, fingerprint long, second_hash long, at int, "
+    "hashes array<long>, numbers array<int>, offsets array<int>"
+)
 
 
 def delete_repeated_lines(
@@ -37,10 +41,10 @@ def delete_repeated_lines(
 ) -> DataFrame:
     """Delete from `text` every run of lines that also starts earlier, and list their numbers in `deleted_lines`.
 
-    A run is `min_lines` or more lines in a row, or a single line of `long_line_bytes`, such as a paragraph.
+    A run is `min_lines` or more lines in a row, or fewer that together hold `long_line_bytes`, such as a paragraph.
     Earlier means by `doc_id`, nulls last, then by line, and is judged on the input. Lines end at a line feed, are
-    numbered from 0 and are hashed without the white space around them. Runs match on at least 128 bits of hashes.
-    Blank lines neither count towards a run nor interrupt one, and go with a run that encloses them.
+    numbered from 0, and are hashed and measured without the white space around them. Runs match on at least 128 bits
+    of hashes. Blank lines neither count towards a run nor interrupt one, and go with a run that encloses them.
 
     Null and empty texts stay as they are. Rows equal in id and text are one document and all get its result.
     Other columns are kept, unless they have the name of a result.
@@ -54,7 +58,7 @@ def delete_repeated_lines(
 
     fingerprints = store(_fingerprints(docs, min_lines, long_line_bytes))
     recurring = store(fingerprints.groupBy("fingerprint").count().where(F.col("count") > 1))
-    runs = store(_extend(join_groups(fingerprints, recurring, ["fingerprint"]), min_lines))
+    runs = store(_extend(join_groups(fingerprints, recurring, ["fingerprint"]), min_lines, long_line_bytes))
 
     position = F.struct(*DOCUMENT, "first_line")
     earliest = runs.groupBy("run").agg(F.min(position).alias("earliest"), F.count("*").alias("count"))
@@ -81,49 +85,61 @@ def winnow(hashes: list[int], window: int) -> list[int]:
 def _fingerprints(docs: DataFrame, min_lines: int, long_line_bytes: int | None) -> DataFrame:
     """One row per fingerprint and position, with the `hashes` and `numbers` of the lines it can extend over.
 
-    A line that is a run by itself is listed twice, under two hashes: among billions of lines, some share one.
+    Its own line is number `at` of those, from 1. `offsets` counts the bytes before each of them and after the last.
+    A line can be a run by itself, so it also has a `second_hash`: among billions of lines, some share the first.
     """
-    lone_bytes = 0 if min_lines == 1 else long_line_bytes
+    window = min_lines if long_line_bytes is None else min(min_lines, 2)
 
-    def select(text: bytes) -> Iterator[tuple[int, list[int], list[int]]]:
+    def select(text: bytes) -> Iterator[tuple[int, int, int, list[int], list[int], list[int]]]:
         lines = {number: line for number, line in enumerate(map(bytes.strip, text.split(b"\n"))) if line}
         numbers, hashes = list(lines), [xxh3_64_intdigest(line) - 2**63 for line in lines.values()]
-        if min_lines > 1:
-            for at in winnow(hashes, min_lines):
-                around = slice(max(at - min_lines + 1, 0), at + min_lines)
-                yield hashes[at], hashes[around], numbers[around]
-        if lone_bytes is not None:
-            for number, line_hash in zip(numbers, hashes):
-                if len(lines[number]) >= lone_bytes:
-                    both = [line_hash, xxh3_64_intdigest(lines[number], SECOND_SEED) - 2**63]
-                    yield min(both), both, [number, number]
+        offsets = list(accumulate(map(len, lines.values()), initial=0))
+        picked = set(winnow(hashes, window))
+        if long_line_bytes is not None:
+            picked.update(at for at, line in enumerate(lines.values()) if len(line) >= long_line_bytes)
+        for at in picked:
+            low, high = max(at - min_lines + 1, 0), at + min_lines
+            second_hash = xxh3_64_intdigest(lines[numbers[at]], SECOND_SEED) - 2**63
+            yield hashes[at], second_hash, at - low + 1, hashes[low:high], numbers[low:high], offsets[low : high + 1]
 
     def fingerprint(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [(row, *picked) for row, text in enumerate(each_value(batch["bytes"])) for picked in select(text)]
             if found:
-                rows, minima, hashes, numbers = zip(*found)
+                rows, minima, second_hashes, ats, hashes, numbers, offsets = zip(*found)
                 yield (
                     batch.select(DOCUMENT)
                     .take(pa.array(rows))
                     .append_column("fingerprint", pa.array(minima, pa.int64()))
+                    .append_column("second_hash", pa.array(second_hashes, pa.int64()))
+                    .append_column("at", pa.array(ats, pa.int32()))
                     .append_column("hashes", pa.array(hashes, pa.list_(pa.int64())))
                     .append_column("numbers", pa.array(numbers, pa.list_(pa.int32())))
+                    .append_column("offsets", pa.array(offsets, pa.list_(pa.int32())))
                 )
 
     return for_python(docs.select(*document_key(), text_bytes().alias("bytes"))).mapInArrow(fingerprint, FINGERPRINTS)
 
 
-def _extend(fingerprints: DataFrame, min_lines: int) -> DataFrame:
-    """Every `run` that grows from a fingerprint by lines before and after it and has it as its minimum."""
-    length = F.least(F.lit(max(min_lines, 2)), F.size("hashes"))
-    extended = fingerprints.withColumn("start", F.explode(F.sequence(F.lit(1), F.size("hashes") - length + 1)))
-    run = F.slice("hashes", F.col("start"), length)
-    return extended.where(F.array_min(run) == F.col("fingerprint")).select(
+def _extend(fingerprints: DataFrame, min_lines: int, long_line_bytes: int | None) -> DataFrame:
+    """Every `run` that grows from a fingerprint by lines before and after it and has it as its leftmost minimum.
+
+    None needs to grow beyond `min_lines`, because those of that length cover every longer one.
+    """
+    at, first, last = F.col("at"), F.col("first"), F.col("last")
+    furthest = F.least(first + min_lines - 1, F.size("hashes"))
+    backward = fingerprints.withColumn("first", F.explode(F.sequence(F.lit(1), at)))
+    extended = backward.withColumn("last", F.explode(F.sequence(at, furthest)))
+    length = last - first + 1
+    long_enough = length == min_lines
+    if long_line_bytes is not None:
+        long_enough |= F.element_at("offsets", last + 1) - F.element_at("offsets", first) >= long_line_bytes
+    run = F.slice("hashes", first, length)
+    return extended.where(long_enough & (F.array_position(run, F.array_min(run)) == at - first + 1)).select(
         *DOCUMENT,
-        run.alias("run"),
-        F.element_at("numbers", F.col("start")).alias("first_line"),
-        F.element_at("numbers", F.col("start") + length - 1).alias("last_line"),
+        F.concat(run, F.array("second_hash")).alias("run"),
+        F.element_at("numbers", first).alias("first_line"),
+        F.element_at("numbers", last).alias("last_line"),
     )
 
 

@@ -16,8 +16,9 @@ def brute_force(rows: list[tuple], min_lines: int, long_line_bytes: int | None)
         lines, deleted = text.encode().split(b"\n"), set()
         filled = [number for number, line in enumerate(lines) if line.strip()]
         runs = [filled[at : at + min_lines] for at in range(len(filled) - min_lines + 1)]
-        if long_line_bytes and min_lines > 1:
-            runs += [[number] for number in filled if len(lines[number].strip()) >= long_line_bytes]
+        if long_line_bytes:
+            shorter = [filled[at : at + size] for size in range(1, min_lines) for at in range(len(filled) - size + 1)]
+            runs += [run for run in shorter if sum(len(lines[number].strip()) for number in run) >= long_line_bytes]
         for run in runs:
             content = tuple(lines[number].strip() for number in run)
             if content in seen:
@@ -51,6 +52,20 @@ def test_a_match_is_extended_to_both_ends_of_the_run_and_shorter_repeats_stay(sp
     assert rows_of(result, "doc_id", "text") == [rows[0], (2, "x\ny\na\nb"), (3, "z")]
 
 
+def test_a_repeated_passage_of_two_short_lines_goes(spark):
+    first, second = prose(27, 1), prose(27, 2)
+    assert max(len(first.encode()), len(second.encode())) < 200
+    rows = [(1, f"{first}\n{second}"), (2, f"x\n{first}\n\n{second}\ny"), (3, f"{second}\n{first}")]
+    result = delete_repeated_lines(documents(spark, rows))
+    assert rows_of(result, "doc_id", "text") == [rows[0], (2, "x\ny"), rows[2]]
+
+
+def test_the_bytes_of_a_run_add_up_without_the_white_space_around_its_lines(spark):
+    enough, too_few = f"{'é' * 50}\n{'a' * 100}", f" {'b' * 100} \n {'c' * 99} "
+    result = delete_repeated_lines(documents(spark, list(enumerate([enough, enough, too_few, too_few]))))
+    assert rows_of(result, "doc_id", "text") == list(enumerate([enough, "", too_few, too_few]))
+
+
 @pytest.mark.parametrize("min_lines, long_line_bytes", [(1, None), (3, 4)])
 def test_a_single_line_is_not_deleted_for_sharing_one_hash_with_another(spark, monkeypatch, min_lines, long_line_bytes):
     monkeypatch.setattr(line_dedup, "xxh3_64_intdigest", lambda line, seed=0: seed and xxh3_64_intdigest(line, seed))
