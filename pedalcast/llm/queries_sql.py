@@ -1,6 +1,6 @@
 """The corpus queries that DuckDB SQL can state over the input tables. The tests compare the two."""
 
-from pedalcast.llm.url_filter import SOFT_TERMS, STRICT_TERMS
+from pedalcast.llm.url_filter import FORMS, SOFT_TERMS, STRICT_TERMS
 
 EXACT_COPIES = r"""
 SELECT doc_id, first_value(doc_id) OVER preferred AS keep_id, count(*) OVER (PARTITION BY bare) AS group_size,
@@ -13,11 +13,12 @@ WITH parts AS (
     SELECT page_id, coalesce(url, '') AS address, regexp_extract(address, '://[^/?#]*([^?#]*)', 1) AS path,
            translate(regexp_extract(address, '://([^/?#]*)', 1),
                      'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
-           regexp_extract_all(lower(coalesce(try(url_decode(address)), address)), '\pL+') AS words
+           regexp_extract_all(lower(coalesce(try(url_decode(address)), address)), '\pL+') AS words,
+           [coalesce({list(FORMS.values())}[list_position({list(FORMS)}, word)], word) FOR word IN words] AS terms
     FROM pages),
 judged AS (
-    SELECT *, len(list_intersect(words, {STRICT_TERMS}))::INTEGER AS strict_hits,
-           len(list_intersect(words, {SOFT_TERMS}))::INTEGER AS soft_hits,
+    SELECT *, len(list_intersect(terms, {STRICT_TERMS}))::INTEGER AS strict_hits,
+           len(list_intersect(terms, {SOFT_TERMS}))::INTEGER AS soft_hits,
            CASE WHEN '.' || host LIKE '%.example.org' AND path LIKE '/en/1%' THEN ['example.org/en/1', 'block']
                 WHEN '.' || host LIKE '%.example.org' AND path LIKE '/es/%' THEN ['example.org/es/', 'block']
                 WHEN '.' || host LIKE '%.org' AND path LIKE '/%' THEN ['org/', 'allow']

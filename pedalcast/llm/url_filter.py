@@ -23,6 +23,19 @@ SOFT_TERMS = """
     ads adserver affiliate banner click popup promo track tracker
     backlinks crack farm free giveaway prize spam torrent
 """.split()
+# Each term before its other forms. They count as the term, so that /tracks/track-1 is not two soft hits.
+INFLECTIONS = """
+    keygen/keygens milf/milfs porn/porns porno/pornos pornography/pornographic
+    bet/bets/bettor/bettors bonus/bonuses casino/casinos jackpot/jackpots lottery/lotteries/lotto
+    roulette/roulettes slots/slot win/wins/winner/winners/winning/winnings
+    adult/adults erotic/erotica nude/nudes/nudity sex/sexual sexy/sexier/sexiest webcam/webcams
+    cheap/cheaper/cheapest loans/loan payday/paydays pharmacy/pharmacies/pharma pills/pill replica/replicas
+    ads/advert/adverts/advertising adserver/adservers affiliate/affiliates banner/banners click/clicks
+    popup/popups promo/promos track/tracks/tracking tracker/trackers
+    backlinks/backlink crack/cracks/cracked/cracking farm/farms free/freebie/freebies giveaway/giveaways
+    prize/prizes spam/spams/spammer/spammers/spamming torrent/torrents/torrenting
+""".split()
+FORMS = {form: term for term, *forms in (entry.split("/") for entry in INFLECTIONS) for form in forms}
 REJECTING_WEIGHT = 1.0
 VOCABULARY = dict.fromkeys(STRICT_TERMS, REJECTING_WEIGHT) | dict.fromkeys(SOFT_TERMS, REJECTING_WEIGHT / 2)
 
@@ -47,13 +60,18 @@ class Rule(NamedTuple):
     path: str
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule] = (), vocabulary: Mapping[str, float] = VOCABULARY) -> DataFrame:
+def judge_urls(
+    pages: DataFrame,
+    rules: Sequence[Rule] = (),
+    vocabulary: Mapping[str, float] = VOCABULARY,
+    forms: Mapping[str, str] = FORMS,
+) -> DataFrame:
     """Add the `host` and `path` of each `url`, the `rule` that fits it, and the `verdict`, allow or block.
 
     Of several rules the longest wins, then that with the longer host, then block. Without a rule, a page is
     blocked if the `term_weight` of the distinct terms in its decoded, lower-cased address reaches 1. A strict
     term weighs that much alone, and it takes several soft ones; `strict_hits` and `soft_hits` count both kinds.
-    A term counts only where no letter adjoins it.
+    A term counts only where no letter adjoins it. `forms` maps other lower-case words to the term they count as.
 
     An address that is null or lacks `://` has an empty host and path. Each row is judged on its own, without a
     shuffle. Other columns are kept, unless they have the name of a result.
@@ -64,12 +82,13 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = (), vocabulary: Mapping
             raise ValueError(f"the verdict for {host}{path} must be allow or block, not {verdict!r}")
         rules_by_host.setdefault(host, []).append((path, verdict))
     weights = {term.lower(): float(weight) for term, weight in vocabulary.items() if term}
+    spellings = {form: term for form, term in forms.items() if term in weights} | {term: term for term in weights}
 
     @F.arrow_udf(from_arrow_type(JUDGEMENT))
     def judge(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         automaton = ahocorasick.Automaton()
-        for term in weights:
-            automaton.add_word(term, term)
+        for spelling, term in spellings.items():
+            automaton.add_word(spelling, (term, len(spelling)))
         automaton.make_automaton()
 
         def judgement(url: str, host: str, path: str) -> tuple:
@@ -93,7 +112,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = (), vocabulary: Mapping
 def _terms_in(url: str, automaton: ahocorasick.Automaton) -> set[str]:
     padded = f" {unquote(url).lower()} "
     matches = automaton.iter(padded)
-    return {term for end, term in matches if not (padded[end - len(term)].isalpha() or padded[end + 1].isalpha())}
+    return {term for end, (term, size) in matches if not (padded[end - size].isalpha() or padded[end + 1].isalpha())}
 
 
 def _longest_rule(rules_by_host: Mapping[str, list], host: str, path: str) -> tuple[str, str] | None:

@@ -70,6 +70,18 @@ def test_one_strict_or_two_distinct_soft_terms_block_where_no_letter_adjoins_the
     assert judged(spark, expected, "strict_hits", "soft_hits", "verdict") == expected
 
 
+def test_other_forms_of_a_term_count_as_that_term(spark):
+    expected = {
+        "http://free-bets.example.com/": (0, 2, "block"),
+        "http://casinos.example.net/bonuses": (0, 2, "block"),
+        "http://example.net/cheapest-pill": (0, 2, "block"),
+        "http://example.net/keygens": (1, 0, "block"),
+        "http://example.net/tracks/track-1": (0, 1, "allow"),
+        "http://example.net/alphabets/twins": (0, 0, "allow"),
+    }
+    assert judged(spark, expected, "strict_hits", "soft_hits", "verdict") == expected
+
+
 def test_terms_weigh_what_the_vocabulary_says(spark):
     vocabulary = {"Get-Rich": 0.75, "rich": 0.125, "now": 0.125}
     expected = {"get-rich": (0.875, "allow"), "get-rich-now": (1.0, "block")}
