@@ -1,12 +1,16 @@
 """Folders on whichever file system the session's Hadoop configuration serves."""
 
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalcast.session import checkpoint_folder
 
+_scope: ContextVar[list["Scratch"] | None] = ContextVar("scratch_scope", default=None)
+
 
 class Folder:
     """A path on a local disk, HDFS or an object store."""
@@ -15,13 +19,15 @@ class Folder:
         self.spark = spark
         self.path = str(path).rstrip("/")
 
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> "Folder":
-        """Make a new folder beside the session's checkpoints. It lasts until the application ends."""
-        folder = cls(spark, f"{checkpoint_folder(spark)}/scratch-{uuid.uuid4().hex}")
-        folder.create()
-        system, path = folder._locate()
-        system.deleteOnExit(path)
+    @staticmethod
+    def scratch(spark: SparkSession, lasting: bool = False) -> "Scratch":
+        """Make a new folder beside the session's checkpoints.
+
+        It goes when the application ends or, unless it is `lasting`, with the `scratch_scope` that it is made in.
+        """
+        folder = Scratch(spark)
+        if not lasting and _scope.get() is not None:
+            _scope.get().append(folder)
         return folder
 
     def __truediv__(self, name: str) -> "Folder":
@@ -49,15 +55,47 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
 
     def write_note(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         system, path = (self / name)._locate()
         with closing(system.create(path)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def _locate(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
+class Scratch(Folder):
+    """A folder that this run has made for itself, which is the only kind that can be removed."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, f"{checkpoint_folder(spark)}/scratch-{uuid.uuid4().hex}")
+        self.create()
+        system, path = self._locate()
+        system.deleteOnExit(path)
+
+    def release(self) -> None:
+        """Remove the folder now. No table that reads from it may be used again."""
+        system, path = self._locate()
+        system.delete(path, True)
+        system.cancelDeleteOnExit(path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release the scratch folders made within the block when it ends. Its results must be written elsewhere by then."""
+    folders = []
+    outer = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for folder in folders:
+            folder.release()
+
+
 def store(table: DataFrame, folder: Folder | None = None) -> DataFrame:
     """Write an intermediate result to a new `folder`, by default a scratch one, and read it back.
 

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from pedalcast.session import checkpoint_folder, materialize
-from pedalcast.sources.folders import store
+from pedalcast.sources.folders import Folder, scratch_scope, store
 
 
 class Context:
@@ -50,3 +50,13 @@ def test_size_estimates_stay_true_over_iterated_joins(spark, capsys):
         state = store(state.join(state.distinct(), "id"))
     state.explain("cost")
     assert re.search(r"sizeInBytes=[\d.]+ (B|KiB)", capsys.readouterr().out)
+
+
+def test_a_scope_releases_only_the_scratch_folders_made_within_it(spark, tmp_path):
+    before, given = Folder.scratch(spark), Folder(spark, str(tmp_path / "given"))
+    with pytest.raises(InterruptedError), scratch_scope():
+        within, lasting = Folder.scratch(spark), Folder.scratch(spark, lasting=True)
+        result = store(store(spark.range(3)), given)
+        raise InterruptedError
+    assert [folder.exists() for folder in (before, within, lasting)] == [True, False, True]
+    assert result.count() == 3
