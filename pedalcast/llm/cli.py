@@ -17,9 +17,13 @@ JOBS = (
     queries.source_mixing,
     queries.balanced_sharding,
     queries.best_fit_packing,
+    queries.bpe_encoding,
+    queries.bpe_round_trip,
+    queries.conversation_repair,
+    queries.embedding_whitening,
 )
 OPTIONS = {
-    "data_dir": {"help": "folder with documents.parquet and, where needed, labels.parquet or pages.parquet"},
+    "data_dir": {"help": "folder with the Parquet tables that the job reads, such as documents.parquet"},
     "tokenizer_dir": {"help": f"folder with {queries.TOKENIZER} (default: the environment variable TOKENIZER_DIR)"},
 }
 

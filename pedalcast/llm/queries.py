@@ -1,10 +1,12 @@
-"""The corpus operators with their production settings, over the tables `documents`, `labels` and `pages`."""
+"""The corpus operators with their production settings, over the Parquet tables of a data folder."""
 
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pedalcast.llm.bpe import decode_ids, encode_texts
+from pedalcast.llm.conversation_repair import repair_conversations
 from pedalcast.llm.exact_dedup import mark_exact_copies
 from pedalcast.llm.fingerprints import count_near, simhash
 from pedalcast.llm.frames import for_python, text_bytes
@@ -18,6 +20,7 @@ from pedalcast.llm.substring_dedup import remove_repeated_substrings
 from pedalcast.llm.tiles import as_hex
 from pedalcast.llm.tokens import token_pieces
 from pedalcast.llm.url_filter import Rule, judge_urls
+from pedalcast.llm.whitening import fit_whitening, whiten
 from pedalcast.sources.folders import store
 
 TOKENIZER = "word_bpe_49k.json"
@@ -37,19 +40,21 @@ REPEAT_BYTES = 400
 SHARDS = 16
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 3
+WHITENED_COMPONENTS = 32
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The pieces of `docs` that fit a sequence, each with its `ids` and their checksum.
+def tokenizer_file(tokenizer_dir: str | None = None) -> str:
+    """The tokenizer in `tokenizer_dir`, by default the folder in the environment variable TOKENIZER_DIR."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
+
 
-    The tokenizer is read from `tokenizer_dir`, by default the folder in the environment variable TOKENIZER_DIR.
-    """
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
-    pieces = token_pieces(docs, tokenizer_file, SEQUENCE_LENGTH, END_ID, by_word=True)
+def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of `docs` that fit a sequence, each with its `ids` and their checksum."""
+    pieces = token_pieces(docs, tokenizer_file(tokenizer_dir), SEQUENCE_LENGTH, END_ID, by_word=True)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
@@ -140,3 +145,30 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint and the first document of its group of near copies."""
     grouped = group_near_copies(read_table(spark, data_dir), SHINGLE_WORDS, MAX_BIT_DISTANCE)
     return grouped.withColumn("fingerprint", as_hex(F.col("fingerprint")))
+
+
+def conversation_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation's turns after the cheapest repair of its structure, with its faults and the edits made."""
+    return repair_conversations(read_table(spark, data_dir, "conversations"))
+
+
+def bpe_encoding(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The token ids of each document."""
+    docs = read_table(spark, data_dir).select("doc_id", "text")
+    return encode_texts(docs, tokenizer_file(tokenizer_dir)).drop("text")
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
+    return decode_ids(bpe_encoding(spark, data_dir, tokenizer_dir), tokenizer_file(tokenizer_dir)).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's first 32 principal components, scaled to variance 1."""
+    embeddings = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return whiten(embeddings, fit_whitening(embeddings, max_components=WHITENED_COMPONENTS)).drop("embedding")

@@ -1,5 +1,6 @@
 """Small corpora for the tests. All their texts, corrupted ones included, are made up."""
 
+import hashlib
 import random
 import string
 
@@ -18,6 +19,10 @@ def prose(words: int, seed: int) -> str:
     return " ".join("".join(draw.choices(string.ascii_lowercase + "éß", k=draw.randint(2, 8))) for _ in range(words))
 
 
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 ODD_ROWS = [
     (1, None, "a"),
     (2, "", "a"),
