@@ -10,6 +10,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Spark's batches for Python, of up to 64 MB, are held several times over, outside the memory that it manages.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 2**20
+
 
 def session_builder(app_name: str = "pedalcast") -> SparkSession.Builder:
     """A builder with the settings the jobs are tuned for. Master and resources are left to the caller."""
@@ -22,9 +26,16 @@ def session_builder(app_name: str = "pedalcast") -> SparkSession.Builder:
         .config("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "64m")
         .config("spark.sql.files.openCostInBytes", "512k")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(BATCH_SETTING, BATCH_BYTES)
     )
 
 
+def limit_python_batches(spark: SparkSession) -> None:
+    """Give a session that was built elsewhere the batch size of `session_builder`, unless it has chosen one."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def checkpoint_folder(spark: SparkSession) -> str:
     """The session's folder under `spark.checkpoint.dir`, which every executor can reach.
 
