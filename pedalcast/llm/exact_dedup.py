@@ -117,7 +117,7 @@ def _build_index(
 def _records(docs: DataFrame, key_bits: int) -> DataFrame:
     content = reduce(lambda text, blank: F.replace(text, F.lit(blank)), WHITESPACE, whole_text())
     n_chars = F.length(whole_text()).alias("n_chars")
-    normalised = docs.select("doc_id", *document_key(), n_chars, content.cast("binary").alias("content"))
+    normalised = docs.select("doc_id", *document_key(docs), n_chars, content.cast("binary").alias("content"))
     return normalised.withColumns(
         {
             "record": F.monotonically_increasing_id(),

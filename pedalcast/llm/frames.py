@@ -4,14 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, NullType
 
 from pedalcast.operators.joins import fits_broadcast, look_up_skewed
-from pedalcast.session import spread, task_count
+from pedalcast.session import BATCH_BYTES, task_count
 
 # Tasks that hold batches of texts have little room for broadcast tables.
 BROADCAST_BYTES = 32 * 2**20
-BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 4 * 2**20
 WHITESPACE = " \t\n\x0b\x0c\r"
 DOCUMENT = ["place", "tag"]
 
@@ -25,24 +24,29 @@ def text_bytes() -> Column:
     return whole_text().cast("binary")
 
 
-def document_key() -> list[Column]:
+def document_id(docs: DataFrame) -> Column:
+    """The column `doc_id` as a 64-bit number. Raises `TypeError` unless it has an integer type."""
+    kind = docs.select("doc_id").schema[0].dataType
+    if not isinstance(kind, IntegralType | NullType):
+        raise TypeError(f"doc_id must be an integer, not {kind.simpleString()}; xxhash64 makes one of any other id")
+    return F.col("doc_id").cast("long")
+
+
+def document_key(docs: DataFrame) -> list[Column]:
     """Two numbers, never null, that identify a document and order it by `doc_id`, nulls last.
 
     Rows with one id but different texts are different documents. Rows equal in both are the same document.
     """
-    place = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
+    place = F.coalesce(document_id(docs), F.lit(2**63 - 1))
     return [place.alias("place"), F.xxhash64("doc_id", whole_text()).alias("tag")]
 
 
 def for_python(texts: DataFrame) -> DataFrame:
-    """Ready a table of texts for work in Python: spread over the cores, and handed over in small batches.
-
-    Spark's batches of up to 64 MB are held several times over on both sides, outside the memory that it manages.
-    Their size is a setting of the session, which is lowered here unless the session has chosen one.
-    """
-    if texts.sparkSession.conf.get(BATCH_SETTING, None) is None:
-        texts.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
-    return spread(texts)
+    """Spread a table over the cores if the files behind it are too small to occupy them. This runs nothing."""
+    sources = texts._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(str(sources.apply(at).stats().sizeInBytes())) for at in range(sources.size()))
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return texts.repartition(cores) if size <= cores * BATCH_BYTES else texts
 
 
 def carried() -> Column:
@@ -71,7 +75,7 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: Sequence[str], how: str
 
 def one_row_each(docs: DataFrame, staying: DataFrame) -> DataFrame:
     """One row, with all its columns, of each document that `staying` lists with its key and `count` of rows."""
-    keyed, repeated = docs.select(carried(), *document_key()), F.col("count") > 1
+    keyed, repeated = docs.select(carried(), *document_key(docs)), F.col("count") > 1
     single = keyed.join(lookup_side(staying.where(~repeated)), DOCUMENT, "left_semi")
     # Only the few rows that are there several times need to be brought together to pick one, in a second scan.
     if staying.where(repeated).isEmpty():

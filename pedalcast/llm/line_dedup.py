@@ -69,7 +69,7 @@ def delete_repeated_lines(
         .groupBy(*DOCUMENT)
         .agg(F.sort_array(F.collect_set("line")).alias("lines"))
     )
-    marked = docs.select(carried(), *document_key()).join(lookup_side(deletions), DOCUMENT, "left")
+    marked = docs.select(carried(), *document_key(docs)).join(lookup_side(deletions), DOCUMENT, "left")
     # Only the texts that change go through Python, and the mark keeps a later filter from sending them twice.
     text = F.col("carried.text").cast("string")
     shortened = without_lines.asNondeterministic()(F.when(F.isnotnull("lines"), text), "lines")
@@ -118,7 +118,8 @@ def _fingerprints(docs: DataFrame, min_lines: int, long_line_bytes: int | None)
                     .append_column("offsets", pa.array(offsets, pa.list_(pa.int32())))
                 )
 
-    return for_python(docs.select(*document_key(), text_bytes().alias("bytes"))).mapInArrow(fingerprint, FINGERPRINTS)
+    texts = docs.select(*document_key(docs), text_bytes().alias("bytes"))
+    return for_python(texts).mapInArrow(fingerprint, FINGERPRINTS)
 
 
 def _extend(fingerprints: DataFrame, min_lines: int, long_line_bytes: int | None) -> DataFrame:

@@ -87,7 +87,7 @@ def shard_positions(minimum: int) -> list[tuple[int, ...]]:
 
 def _fingerprint(docs: DataFrame, shingle: int) -> DataFrame:
     fingerprint = simhash(F.col("text"), shingle, weigh=None).alias("fingerprint")
-    return store(for_python(docs.select("doc_id", "text")).select(*document_key(), "doc_id", fingerprint))
+    return store(for_python(docs.select("doc_id", "text")).select(*document_key(docs), "doc_id", fingerprint))
 
 
 def _components(prints: DataFrame, max_distance: int) -> tuple[DataFrame, DataFrame]:

@@ -21,6 +21,7 @@ from pedalcast.llm.tiles import as_hex
 from pedalcast.llm.tokens import token_pieces
 from pedalcast.llm.url_filter import Rule, judge_urls
 from pedalcast.llm.whitening import fit_whitening, whiten
+from pedalcast.session import limit_python_batches
 from pedalcast.sources.folders import store
 
 TOKENIZER = "word_bpe_49k.json"
@@ -44,6 +45,8 @@ WHITENED_COMPONENTS = 32
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    """An input of a job. Jobs, unlike operators, see to it that their session limits its batches for Python."""
+    limit_python_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -57,7 +57,7 @@ def remove_repeated_substrings(
     """
     if length < 1:
         raise ValueError("length must be at least one byte")
-    texts = for_python(docs.select(*document_key(), text_bytes().alias("bytes")))
+    texts = for_python(docs.select(*document_key(docs), text_bytes().alias("bytes")))
     anchor_lengths = _anchor_lengths(length)
 
     runs = store(_anchor_runs(texts, length, anchor_lengths[0]))
@@ -71,7 +71,7 @@ def remove_repeated_substrings(
         cleared = _edges(_unmatched_windows(stretches, length, keep_first, window_budget))
         repeats = store(_outline(suspects.unionByName(cleared), F.collect_list))
 
-    marked = docs.select(carried(), *document_key()).join(lookup_side(repeats), DOCUMENT, "left")
+    marked = docs.select(carried(), *document_key(docs)).join(lookup_side(repeats), DOCUMENT, "left")
     content = F.coalesce(F.col("carried.text").cast("string").cast("binary"), F.lit(b""))
     cut = marked.withColumn("cut", _cut_windows(content, F.col("edges"), length))
     return restore(cut, n_bytes=F.length(content).cast("long"), spans=F.col("cut.spans"), kept=F.col("cut.kept"))

@@ -11,11 +11,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pedalcast.llm.batches import each_value, portions, ranges
-from pedalcast.llm.frames import for_python, whole_text
+from pedalcast.llm.frames import document_id, for_python, whole_text
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 ID = np.dtype("<u4")
@@ -55,7 +54,7 @@ def token_pieces(
                 # Arrow would keep the freed word tables for as long as the worker lives, through all later jobs.
                 pa.default_memory_pool().release_unused()
 
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    texts = docs.select(document_id(docs).alias("doc_id"), whole_text().alias("text"))
     return for_python(texts).mapInArrow(encode, PIECES)
 
 
