@@ -1,15 +1,18 @@
 """Exact deduplication through an extendible hash index on shared files (Fagin et al., TODS 1979).
 
-The index is three Parquet tables. `records` holds every row's normalised text under a hashed key. `directory`
-maps the leading bits of a key to a bucket. `buckets` has one entry per distinct text: each bucket is a range of
-keys that one task owns, and texts that share a key but not their bytes form a chain. Only built-in Spark
-functions touch the rows.
+The index is a few Parquet tables. `records` holds every row's normalised text under a hashed key. `directory` maps the
+leading bits of a key to a bucket, and doubles while any bucket is overfull. Once it is too large to broadcast, the
+owner of each overfull slot goes on splitting it in `subdirectory`. `buckets` has one entry per distinct text: a bucket
+is a range of keys, a task owns a range of buckets and writes them to files of its own, and texts that share a key but
+not their bytes form a chain. Only built-in Spark functions touch the rows.
 """
 
+import json
 import math
 from collections import Counter
 from collections.abc import Mapping
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,12 +23,39 @@ from pedalcast.sources.folders import Folder, store
 
 KEY_BITS = 63
 BUCKET_KEYS = 8_192
-# The directory stops doubling at 2**20 slots. Beyond that buckets overflow, which their owners bear by spilling.
-MAX_DEPTH = 20
+# The first level of the directory has at most 2**20 slots. Buckets that need more bits get them in the second.
+FIRST_LEVEL_BITS = 20
 # The rows of a key that has more than this many are folded where they lie, before they go to its owner.
 CROWDED_ROWS = 32
-# The file that tells a reader how long the keys are. It is written last, and so also marks an index as complete.
-KEY_NOTE = "key_bits"
+# The file that tells a reader which bits of a key to use. It is written last, and so also marks an index as complete.
+BITS_NOTE = "bits"
+# Records are numbered within the task that writes them, whose own number, their page, starts at this bit.
+PAGE_BIT = 33
+
+
+class Directory(NamedTuple):
+    """The `local_depth` of each `slot` of `depth` bits and, where that is overfull, of each `prefix` within it."""
+
+    slots: DataFrame
+    prefixes: DataFrame | None
+    key_bits: int
+    depth: int
+    prefix_bits: int
+    owners: int
+
+    def address(self, keys: DataFrame) -> DataFrame:
+        """Add the `bucket` of each `key`, named by the least key of its range, and that bucket's `owner`."""
+        first_level = F.broadcast(self.slots)
+        found = keys.withColumn("slot", F.shiftright("key", self.key_bits - self.depth)).join(first_level, "slot")
+        if self.prefixes is not None:
+            prefixed = found.withColumn("prefix", F.shiftright("key", self.key_bits - self.prefix_bits))
+            second_level = lookup_side(self.prefixes.withColumnRenamed("local_depth", "deeper"))
+            found = prefixed.join(second_level, "prefix", "left")
+            found = found.withColumn("local_depth", F.coalesce("deeper", "local_depth"))
+        unused = f"{self.key_bits} - local_depth"
+        bucket = F.expr(f"shiftleft(shiftright(key, {unused}), {unused})")
+        owner = F.least(F.floor(bucket / 2.0**self.key_bits * self.owners), F.lit(self.owners - 1)).cast("int")
+        return found.select(*keys.columns, bucket.alias("bucket"), owner.alias("owner"))
 
 
 def mark_exact_copies(
@@ -52,17 +82,23 @@ def drop_exact_copies(docs: DataFrame, index_dir: str | None = None) -> DataFram
 def find_in_index(docs: DataFrame, index_dir: str) -> DataFrame:
     """For every row its `doc_id`, whether an equal text is `indexed` in `index_dir`, and that text's `keep_id`.
 
-    This checks new documents against an earlier corpus, of whose texts only those with a matching key are moved.
-    Texts are compared on their bytes as in `mark_exact_copies`, and the index stays as it is. Each row is looked
-    up on its own, repeated ones too. Other columns are ignored.
+    This checks new documents against an earlier corpus. The directory leads to the files of their buckets, and the
+    entries there to the files of the texts to compare with; no other file of the index is opened. Texts are compared
+    on their bytes as in `mark_exact_copies`, and the index stays as it is. Each row is looked up on its own, repeated
+    ones too. Other columns are ignored.
     """
     spark, folder = docs.sparkSession, Folder(docs.sparkSession, index_dir)
-    if not (folder / KEY_NOTE).exists():
+    if not (folder / BITS_NOTE).exists():
         raise FileNotFoundError(f"{index_dir} holds no complete index")
-    records, buckets = (spark.read.parquet((folder / name).path) for name in ("records", "buckets"))
-    probes = store(_records(docs, int(folder.read_note(KEY_NOTE))).select("doc_id", "record", "key", "content"))
-    asked = store(probes.groupBy("key").count())
-    chains = store(buckets.select("key", "keep_id", "keep_record").join(lookup_side(asked), "key"))
+    levels = (folder / name for name in ("directory", "subdirectory"))
+    tables = (spark.read.parquet(level.path) if level.exists() else None for level in levels)
+    directory = Directory(*tables, *json.loads(folder.read_note(BITS_NOTE)))
+
+    probes = store(_records(docs, directory.key_bits).select("doc_id", "record", "key", "content"))
+    asked = store(directory.address(probes.groupBy("key").count()))
+    entries = _read_listed(folder, "buckets", asked.select("owner")).select("bucket", "key", "keep_id", "keep_record")
+    chains = store(entries.join(lookup_side(asked), ["bucket", "key"]).drop("bucket", "owner"))
+    records = _read_listed(folder, "records", chains.select(F.shiftright("keep_record", PAGE_BIT)))
     texts = records.select(F.col("record").alias("keep_record"), "content").join(lookup_side(chains), "keep_record")
     found = join_groups(probes, store(texts), ["key", "content"], "left")
     return found.select("doc_id", F.isnotnull("keep_record").alias("indexed"), "keep_id")
@@ -96,24 +132,40 @@ def _build_index(
     rank = F.struct((-F.col("n_chars")).alias("shortness"), F.isnull("doc_id").alias("unnamed"), "doc_id", "record")
     entries = records.select("key", "content", rank.alias("best"), F.lit(1).cast("long").alias("count"))
     keys = store(_fold(entries, "key"))
+    directory = _grow(keys, folder, bucket_keys, key_bits)
+    addressed = directory.address(keys)
 
     # Bytes are fetched only where there is something to compare them with.
-    shared = join_groups(entries.drop("count"), keys.where(F.col("count") > 1).drop("best"), ["key"])
+    shared = join_groups(entries.drop("count"), addressed.where(F.col("count") > 1).drop("best"), ["key"])
     contested = store(shared).withColumnRenamed("count", "rivals").withColumn("count", F.lit(1).cast("long"))
     crowded = F.col("rivals") > CROWDED_ROWS
     inserted = (
         contested.where(~crowded)
         .drop("rivals")
-        .unionByName(_fold(contested.where(crowded), "key", "content"))
-        .unionByName(keys.where(F.col("count") == 1), allowMissingColumns=True)
+        .unionByName(_fold(contested.where(crowded), "owner", "bucket", "key", "content"))
+        .unionByName(addressed.where(F.col("count") == 1), allowMissingColumns=True)
     )
-    directory, depth = _directory(keys, bucket_keys, key_bits)
-    filled = _fill_buckets(inserted, store(directory, folder / "directory"), depth, key_bits)
-    buckets = store(filled, folder / "buckets")
-    folder.write_note(KEY_NOTE, str(key_bits))
+    buckets = store(_fill_buckets(inserted, directory.owners), folder / "buckets")
+    if index_dir:
+        _list_files(folder, "records", records, F.shiftright("record", PAGE_BIT))
+        _list_files(folder, "buckets", buckets, F.col("owner"))
+        folder.write_note(BITS_NOTE, json.dumps(directory[2:]))
     return records, buckets
 
 
+def _list_files(folder: Folder, name: str, table: DataFrame, part: Column) -> None:
+    """Note which files of a table hold each `part` of it."""
+    store(table.select(part.alias("part"), "_metadata.file_name").distinct(), folder / f"files_of_{name}")
+
+
+def _read_listed(folder: Folder, name: str, parts: DataFrame) -> DataFrame:
+    """The files of a table that hold some of `parts`."""
+    reader = folder.spark.read
+    listed = reader.parquet((folder / f"files_of_{name}").path).join(parts.toDF("part").distinct(), "part")
+    paths = [(folder / name / row.file_name).path for row in listed.collect()]
+    return reader.parquet(*paths) if paths else reader.parquet((folder / name).path).limit(0)
+
+
 def _records(docs: DataFrame, key_bits: int) -> DataFrame:
     content = reduce(lambda text, blank: F.replace(text, F.lit(blank)), WHITESPACE, whole_text())
     n_chars = F.length(whole_text()).alias("n_chars")
@@ -131,35 +183,41 @@ def _fold(entries: DataFrame, *by: str) -> DataFrame:
     return entries.groupBy(*by).agg(F.min("best").alias("best"), F.sum("count").alias("count"))
 
 
-def _slot(depth: int, key_bits: int) -> Column:
-    return F.shiftright("key", key_bits - depth).cast("int")
-
-
-def _directory(keys: DataFrame, bucket_keys: int, key_bits: int) -> tuple[DataFrame, int]:
-    """The `local_depth` and `bucket` of each `slot`, and the global depth. A bucket is named by its first slot."""
-    # Keys are uniform, so three bits beyond an even split are more than the fullest bucket needs.
-    prefix_bits = min(math.ceil(keys.count() / bucket_keys).bit_length() + 3, key_bits, MAX_DEPTH)
-    key_counts = dict(keys.groupBy(_slot(prefix_bits, key_bits)).count().collect())
-    local_depths = grow_directory(key_counts, prefix_bits, bucket_keys)
+def _grow(keys: DataFrame, folder: Folder, bucket_keys: int, key_bits: int) -> Directory:
+    """Write a directory in which no bucket has more than `bucket_keys` of the distinct `keys`."""
+    # Keys are uniform, so three bits beyond an even split are nearly always more than the fullest bucket needs.
+    for prefix_bits in range(min(math.ceil(keys.count() / bucket_keys).bit_length() + 3, key_bits), key_bits + 1):
+        loads = store(keys.groupBy(F.shiftright("key", key_bits - prefix_bits).alias("prefix")).count())
+        slot_bits = min(prefix_bits, FIRST_LEVEL_BITS)
+        slot = F.shiftright("prefix", prefix_bits - slot_bits).alias("slot")
+        by_slot = loads.groupBy(slot).agg(F.sum("count").alias("keys"), F.max("count").alias("fullest")).toArrow()
+        if max(by_slot["fullest"].to_pylist(), default=0) <= bucket_keys:
+            break
+    key_counts = dict(zip(by_slot["slot"].to_pylist(), by_slot["keys"].to_pylist()))
+    local_depths = grow_directory(key_counts, slot_bits, bucket_keys)
     depth = len(local_depths).bit_length() - 1
     listed = F.posexplode(F.from_json(F.lit(str(local_depths)), "array<int>")).alias("slot", "local_depth")
-    bucket = F.expr(f"shiftleft(shiftright(slot, {depth} - local_depth), {depth} - local_depth)")
-    return keys.sparkSession.range(1, numPartitions=1).select(listed).withColumn("bucket", bucket), depth
-
-
-def _fill_buckets(entries: DataFrame, directory: DataFrame, depth: int, key_bits: int) -> DataFrame:
-    """In one shuffle, each owner takes a range of buckets, merges entries of equal bytes and chains the others."""
-    owners = min(2**depth, task_count(entries.sparkSession))
-    # At `MAX_DEPTH` the directory is a million pairs of integers, whatever the size of the corpus.
-    addresses = F.broadcast(directory.select("slot", "bucket"))
-    addressed = entries.withColumn("slot", _slot(depth, key_bits)).join(addresses, "slot")
-    owner = F.shiftright(F.col("bucket").cast("long") * owners, depth).cast("int")
-    owned = addressed.withColumn("owner", owner).repartitionById(owners, "owner")
+    slots, prefixes = store(keys.sparkSession.range(1, numPartitions=1).select(listed), folder / "directory"), None
+
+    if max(key_counts.values(), default=0) > bucket_keys:
+        # A prefix's bucket has split once for each overfull range that it lies in.
+        around = (Window.partitionBy("slot", F.shiftright("prefix", bits + 1)) for bits in range(prefix_bits - depth))
+        local_depth = depth + sum((F.sum("count").over(wider) > bucket_keys).cast("int") for wider in around)
+        split = loads.select("*", slot).repartition("slot").select("prefix", local_depth.alias("local_depth"))
+        prefixes = store(split.where(F.col("local_depth") > depth), folder / "subdirectory")
+    owners = min(2 ** (depth if prefixes is None else prefix_bits), task_count(keys.sparkSession))
+    return Directory(slots, prefixes, key_bits, depth, prefix_bits, owners)
+
+
+def _fill_buckets(entries: DataFrame, owners: int) -> DataFrame:
+    """In one shuffle, each owner takes its range of buckets, merges entries of equal bytes and chains the others."""
+    owned = entries.repartitionById(owners, "owner")
     chain = Window.partitionBy("owner", "bucket", "key")
     chained = _fold(owned, "owner", "bucket", "key", "content").withColumns(
         {"link": F.row_number().over(chain.orderBy("content")), "chain_length": F.count("*").over(chain)}
     )
     return chained.select(
+        "owner",
         "bucket",
         "key",
         "link",

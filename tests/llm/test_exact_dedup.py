@@ -1,11 +1,13 @@
+import re
 from collections import Counter
 
 import duckdb
 import pytest
 
-from pedalcast.llm import queries, queries_sql
+from pedalcast.llm import exact_dedup, queries, queries_sql
 from pedalcast.llm.exact_dedup import drop_exact_copies, find_in_index, grow_directory, mark_exact_copies
-from tests.llm.corpora import ODD_ROWS, assert_clashes_survive, documents, prose
+from pedalcast.sources.folders import store
+from tests.llm.corpora import ODD_ROWS, assert_clashes_survive, documents, prose, sha256
 from tests.support import assert_same_rows, rows_of
 
 
@@ -13,11 +15,40 @@ def by_sql(docs):
     return duckdb.from_arrow(docs.select("doc_id", "text").toArrow()).query("documents", queries_sql.EXACT_COPIES)
 
 
-def test_the_query_matches_sql_and_runs_no_python(spark, tables, capsys):
+def brute_force(rows: list[tuple]) -> list[tuple]:
+    """The result for rows with distinct ids."""
+    groups = {}
+    for doc_id, text in sorted(rows, key=lambda row: (-len(row[1] or ""), row[0])):
+        groups.setdefault(re.sub(r"[\x20\x09-\x0d]", "", text or ""), []).append(doc_id)
+    return sorted((one, ids[0], len(ids), one == ids[0], sha256(bare)) for bare, ids in groups.items() for one in ids)
+
+
+def test_the_query_matches_sql_and_no_step_runs_python(spark, tables, capsys, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "store", lambda table, *folder: table.explain() or store(table, *folder))
     marked = queries.exact_dedup(spark, tables.folder)
     assert_same_rows(marked, tables.query(queries_sql.EXACT_COPIES))
     marked.explain()
-    assert not any(word in capsys.readouterr().out for word in ("Python", "Arrow", "Pandas"))
+    plans = capsys.readouterr().out
+    assert plans.count("Physical Plan") > 5 and not any(word in plans for word in ("Python", "Arrow", "Pandas", "RDD"))
+
+
+@pytest.mark.parametrize("first_level_bits", [2, 20])
+def test_buckets_split_beyond_the_first_level_and_a_lookup_opens_only_its_own_files(
+    spark, tmp_path, monkeypatch, first_level_bits
+):
+    monkeypatch.setattr(exact_dedup, "FIRST_LEVEL_BITS", first_level_bits)
+    rows = [(at, prose(3, at % 700) + " " * (at % 3)) for at in range(1000)]
+    assert rows_of(mark_exact_copies(documents(spark, rows, 6), str(tmp_path), bucket_keys=2)) == brute_force(rows)
+    buckets = spark.read.parquet(str(tmp_path / "buckets")).toArrow().to_pandas().sort_values("key")
+    assert buckets.groupby("bucket").size().max() == 2 and buckets.bucket.is_monotonic_increasing
+    assert buckets.bucket.nunique() < 600 and (tmp_path / "subdirectory").exists() == (first_level_bits == 2)
+
+    # All files but the two that hold this text are corrupted on purpose.
+    for name, holder in [("buckets", "keep_id = 500"), ("records", "doc_id = 500")]:
+        needed = spark.read.parquet(str(tmp_path / name)).where(holder).select("_metadata.file_name").first()[0]
+        others = [file for file in (tmp_path / name).glob("part-*") if file.name != needed]
+        assert len([file.write_bytes(b"corrupt") for file in others]) >= 5
+    assert rows_of(find_in_index(documents(spark, [(1, prose(3, 500))]), str(tmp_path))) == [(1, True, 500)]
 
 
 def test_the_longest_text_stays_then_the_smallest_id(spark):
