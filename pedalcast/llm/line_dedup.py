@@ -4,10 +4,12 @@ The smallest line hash in every window of two lines is a fingerprint, and so is
 runs are sure to share one. Only positions whose fingerprint recurs go on. They are extended over the lines before and
 after it, and each extension with enough lines or bytes is joined to the earliest position that has the same.
 Overlapping matches add up to whole runs, and a run found in a million documents costs a million rows, not their pairs.
+Boilerplate is often one short line, which winnowing could miss, so all lines of a few words are fingerprints as well.
 """
 
 from collections.abc import Iterable, Iterator
 from itertools import accumulate
+from math import inf
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,6 +31,9 @@ from pedalcast.sources.folders import store
 
 MIN_LINES = 3
 LONG_LINE_BYTES = 200
+# A lone shorter line is boilerplate if this many documents have it, unless it is as short as a bracket or a "Yes."
+COMMON_LINE_DOCUMENTS = 5
+COMMON_LINE_BYTES = 16
 SECOND_SEED = 1
 FINGERPRINTS = (
     "place long, tag long, fingerprint long, second_hash long, at int, "
@@ -37,11 +42,15 @@ FINGERPRINTS = (
 
 
 def delete_repeated_lines(
-    docs: DataFrame, min_lines: int = MIN_LINES, long_line_bytes: int | None = LONG_LINE_BYTES
+    docs: DataFrame,
+    min_lines: int = MIN_LINES,
+    long_line_bytes: int | None = LONG_LINE_BYTES,
+    common_in: int | None = COMMON_LINE_DOCUMENTS,
 ) -> DataFrame:
     """Delete from `text` every run of lines that also starts earlier, and list their numbers in `deleted_lines`.
 
     A run is `min_lines` or more lines in a row, or fewer that together hold `long_line_bytes`, such as a paragraph.
+    So is a single line of at least `COMMON_LINE_BYTES` that stands in `common_in` or more different documents.
     Earlier means by `doc_id`, nulls last, then by line, and is judged on the input. Lines end at a line feed, are
     numbered from 0, and are hashed and measured without the white space around them. Runs match on at least 128 bits
     of hashes. Blank lines neither count towards a run nor interrupt one, and go with a run that encloses them.
@@ -56,14 +65,22 @@ def delete_repeated_lines(
     def without_lines(texts: pa.Array, numbers: pa.Array) -> pa.Array:
         return pa.array(map(_without_lines, each_value(texts), each_value(numbers)), pa.string())
 
-    fingerprints = store(_fingerprints(docs, min_lines, long_line_bytes))
+    fingerprints = store(_fingerprints(docs, min_lines, long_line_bytes, common_in))
     recurring = store(fingerprints.groupBy("fingerprint").count().where(F.col("count") > 1))
-    runs = store(_extend(join_groups(fingerprints, recurring, ["fingerprint"]), min_lines, long_line_bytes))
+    runs = store(_extend(join_groups(fingerprints, recurring, ["fingerprint"]), min_lines, long_line_bytes, common_in))
 
     position = F.struct(*DOCUMENT, "first_line")
-    earliest = runs.groupBy("run").agg(F.min(position).alias("earliest"), F.count("*").alias("count"))
+    # Only short runs are told apart by document, to count those.
+    by_document = runs.groupBy("run", "short", F.when(F.col("short"), F.col("tag"))).agg(
+        F.min(position).alias("earliest"), F.count("*").alias("count")
+    )
+    repeated = (
+        by_document.groupBy("run", "short")
+        .agg(F.min("earliest").alias("earliest"), F.sum("count").alias("count"), F.count("*").alias("documents"))
+        .where((F.col("count") > 1) & (~F.col("short") | (F.col("documents") >= (common_in or 0))))
+    )
     deletions = store(
-        join_groups(runs, store(earliest.where(F.col("count") > 1)), ["run"])
+        join_groups(runs, store(repeated.select("run", "earliest", "count")), ["run"])
         .where(position > F.col("earliest"))
         .select(*DOCUMENT, F.explode(F.sequence("first_line", "last_line")).alias("line"))
         .groupBy(*DOCUMENT)
@@ -82,22 +99,22 @@ def winnow(hashes: list[int], window: int) -> list[int]:
     return sorted({hashes.index(min(hashes[start : start + window]), start) for start in starts})
 
 
-def _fingerprints(docs: DataFrame, min_lines: int, long_line_bytes: int | None) -> DataFrame:
+def _fingerprints(docs: DataFrame, min_lines: int, long_line_bytes: int | None, common_in: int | None) -> DataFrame:
     """One row per fingerprint and position, with the `hashes` and `numbers` of the lines it can extend over.
 
     Its own line is number `at` of those, from 1. `offsets` counts the bytes before each of them and after the last.
     A line can be a run by itself, so it also has a `second_hash`: among billions of lines, some share the first.
     """
     window = min_lines if long_line_bytes is None else min(min_lines, 2)
+    lone_bytes = inf if long_line_bytes is None else long_line_bytes
+    if common_in is not None:
+        lone_bytes = min(lone_bytes, COMMON_LINE_BYTES)
 
     def select(text: bytes) -> Iterator[tuple[int, int, int, list[int], list[int], list[int]]]:
         lines = {number: line for number, line in enumerate(map(bytes.strip, text.split(b"\n"))) if line}
         numbers, hashes = list(lines), [xxh3_64_intdigest(line) - 2**63 for line in lines.values()]
         offsets = list(accumulate(map(len, lines.values()), initial=0))
-        picked = set(winnow(hashes, window))
-        if long_line_bytes is not None:
-            picked.update(at for at, line in enumerate(lines.values()) if len(line) >= long_line_bytes)
-        for at in picked:
+        for at in {*winnow(hashes, window), *(at for at, line in enumerate(lines.values()) if len(line) >= lone_bytes)}:
             low, high = max(at - min_lines + 1, 0), at + min_lines
             second_hash = xxh3_64_intdigest(lines[numbers[at]], SECOND_SEED) - 2**63
             yield hashes[at], second_hash, at - low + 1, hashes[low:high], numbers[low:high], offsets[low : high + 1]
@@ -122,22 +139,27 @@ def _fingerprints(docs: DataFrame, min_lines: int, long_line_bytes: int | None)
     return for_python(texts).mapInArrow(fingerprint, FINGERPRINTS)
 
 
-def _extend(fingerprints: DataFrame, min_lines: int, long_line_bytes: int | None) -> DataFrame:
+def _extend(fingerprints: DataFrame, min_lines: int, long_line_bytes: int | None, common_in: int | None) -> DataFrame:
     """Every `run` that grows from a fingerprint by lines before and after it and has it as its leftmost minimum.
 
-    None needs to grow beyond `min_lines`, because those of that length cover every longer one.
+    None needs to grow beyond `min_lines`, because those of that length cover every longer one. A `short` run is a
+    single line that counts only if it turns out to be common.
     """
     at, first, last = F.col("at"), F.col("first"), F.col("last")
     furthest = F.least(first + min_lines - 1, F.size("hashes"))
     backward = fingerprints.withColumn("first", F.explode(F.sequence(F.lit(1), at)))
     extended = backward.withColumn("last", F.explode(F.sequence(at, furthest)))
-    length = last - first + 1
-    long_enough = length == min_lines
+    length, size = last - first + 1, F.element_at("offsets", last + 1) - F.element_at("offsets", first)
+    long_enough, may_be_common = length == min_lines, F.lit(False)
     if long_line_bytes is not None:
-        long_enough |= F.element_at("offsets", last + 1) - F.element_at("offsets", first) >= long_line_bytes
+        long_enough |= size >= long_line_bytes
+    if common_in is not None:
+        may_be_common = (length == 1) & (size >= COMMON_LINE_BYTES) & (F.col("count") >= common_in)
     run = F.slice("hashes", first, length)
-    return extended.where(long_enough & (F.array_position(run, F.array_min(run)) == at - first + 1)).select(
+    is_leftmost_minimum = F.array_position(run, F.array_min(run)) == at - first + 1
+    return extended.where((long_enough | may_be_common) & is_leftmost_minimum).select(
         *DOCUMENT,
+        (~long_enough).alias("short"),
         F.concat(run, F.array("second_hash")).alias("run"),
         F.element_at("numbers", first).alias("first_line"),
         F.element_at("numbers", last).alias("last_line"),

@@ -10,8 +10,10 @@ from tests.llm.corpora import ODD_ROWS, assert_clashes_survive, documents, prose
 from tests.support import rows_of
 
 
-def brute_force(rows: list[tuple], min_lines: int, long_line_bytes: int | None) -> list[tuple]:
+def brute_force(rows: list[tuple], min_lines: int, long_line_bytes: int | None, common_in: int | None = 5) -> list:
     seen, results = set(), []
+    holders = Counter(line for _, text in rows for line in set(map(bytes.strip, text.encode().split(b"\n"))))
+    common = {line for line, documents in holders.items() if common_in and documents >= common_in and len(line) >= 16}
     for doc_id, text in sorted(rows):
         lines, deleted = text.encode().split(b"\n"), set()
         filled = [number for number, line in enumerate(lines) if line.strip()]
@@ -19,6 +21,7 @@ def brute_force(rows: list[tuple], min_lines: int, long_line_bytes: int | None)
         if long_line_bytes:
             shorter = [filled[at : at + size] for size in range(1, min_lines) for at in range(len(filled) - size + 1)]
             runs += [run for run in shorter if sum(len(lines[number].strip()) for number in run) >= long_line_bytes]
+        runs += [[number] for number in filled if lines[number].strip() in common and [number] not in runs]
         for run in runs:
             content = tuple(lines[number].strip() for number in run)
             if content in seen:
@@ -33,7 +36,17 @@ def test_the_query_matches_brute_force(spark, tables):
     rows = tables.frame("SELECT doc_id, text FROM documents").values.tolist()
     expected = [(doc_id, text, len(deleted)) for doc_id, text, deleted in brute_force(rows, 3, 200)]
     assert rows_of(queries.line_dedup(spark, tables.folder)) == expected
-    assert 0 < sum(row[2] > 0 for row in expected) < len(expected) / 3
+    by_runs_alone = sum(bool(deleted) for _, _, deleted in brute_force(rows, 3, 200, None))
+    assert 0 < by_runs_alone < len(expected) / 3 and by_runs_alone < sum(row[2] > 0 for row in expected)
+
+
+@pytest.mark.parametrize("common_in", [3, None])
+def test_a_short_line_in_many_documents_stays_once_and_rare_or_tiny_ones_stay(spark, common_in):
+    common, rare = "Subscribe to our newsletter", "A line that two documents have"
+    rows = [(at, f"Yes.\ntext {at}\n{common}") for at in range(4)]
+    rows += [(8, f"{rare}\none\n{rare}"), (9, rare), (9, rare)]
+    expected = [(at, text.removesuffix(f"\n{common}") if at and common_in else text) for at, text in rows]
+    assert rows_of(delete_repeated_lines(documents(spark, rows), common_in=common_in), "doc_id", "text") == expected
 
 
 @pytest.mark.parametrize("min_lines, long_line_bytes", [(1, 10), (2, 10), (3, None), (5, 10)])
