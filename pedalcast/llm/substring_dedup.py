@@ -12,8 +12,9 @@ One suffix array of a whole corpus would take many times its size. But suffixes
 Hashes only route the suffixes. Every match is decided on the bytes.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +35,8 @@ from pedalcast.llm.frames import (
     text_bytes,
 )
 from pedalcast.llm.suffix_arrays import Anchors, longest_previous_factors, sort_suffixes
-from pedalcast.session import cached, task_count
-from pedalcast.sources.folders import store
+from pedalcast.session import task_count
+from pedalcast.sources.folders import Folder, scratch_scope, store
 
 # The windows of one suffix array take about this many bytes at most when they are laid out for sorting.
 SORTED_BYTES = 32 * 2**20
@@ -43,6 +44,17 @@ RUNS = "place long, tag long, start long, windows long"
 CUT = pa.struct({"spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})), "kept": pa.binary()})
 
 
+class Removal(NamedTuple):
+    """Which repeats go: those of `length` bytes, but for the first unless not to `keep_first`.
+
+    With `whole_characters`, a removed span spares the characters that it would cut in two.
+    """
+
+    length: int
+    keep_first: bool = True
+    whole_characters: bool = False
+
+
 def remove_repeated_substrings(
     docs: DataFrame, length: int, keep_first: bool = True, sorted_bytes: int = SORTED_BYTES
 ) -> DataFrame:
@@ -55,26 +67,60 @@ def remove_repeated_substrings(
     within a character. Null counts as empty. Rows equal in id and text are copies of one another that are equally
     early, so they get the same result. Other columns are kept, unless they have the name of a result.
     """
-    if length < 1:
+    marked = _with_cuts(docs, {"cut": Removal(length, keep_first)}, sorted_bytes)
+    return restore(marked, n_bytes=F.col("n_bytes"), spans=F.col("cut.spans"), kept=F.col("cut.kept"))
+
+
+def compare_removals(docs: DataFrame, **removals: Removal) -> DataFrame:
+    """`remove_repeated_substrings` in several ways, each judged on the input, in the same scans of the corpus.
+
+    Adds `n_bytes` and, under each removal's lower-case name, a struct of its `spans` and `kept` bytes.
+    """
+    marked = _with_cuts(docs, {f"cut_{name}": removal for name, removal in removals.items()}, SORTED_BYTES)
+    return restore(marked, n_bytes=F.col("n_bytes"), **{name: F.col(f"cut_{name}") for name in removals})
+
+
+def _with_cuts(docs: DataFrame, removals: Mapping[str, Removal], sorted_bytes: int) -> DataFrame:
+    """A repeat lies within the repeats of any shorter length, so the regions of the shortest serve all removals."""
+    shortest = min(removal.length for removal in removals.values())
+    if shortest < 1:
         raise ValueError("length must be at least one byte")
     texts = for_python(docs.select(*document_key(docs), text_bytes().alias("bytes")))
-    anchor_lengths = _anchor_lengths(length)
-
-    runs = store(_anchor_runs(texts, length, anchor_lengths[0]))
-    window_budget = max(sorted_bytes // length, 1)
-    with (
-        cached(runs.groupBy("anchor").agg(F.sum("hits").alias("count")).where(F.col("count") > 1)) as recurring,
-        cached(_outline(_edges(join_groups(runs, recurring, ["anchor"])), F.collect_set)) as suspects,
-    ):
-        regions = _regions(texts.join(lookup_side(suspects), DOCUMENT), length)
-        stretches = _distinct_stretches(regions, length, anchor_lengths, window_budget)
-        cleared = _edges(_unmatched_windows(stretches, length, keep_first, window_budget))
-        repeats = store(_outline(suspects.unionByName(cleared), F.collect_list))
+    result = Folder.scratch(docs.sparkSession)
+    with scratch_scope():
+        regions = store(_suspect_regions(texts, shortest))
+        outlines = (
+            _repeated_windows(regions, removal, sorted_bytes).withColumnRenamed("edges", name)
+            for name, removal in removals.items()
+        )
+        repeats = store(reduce(lambda left, right: left.join(right, DOCUMENT, "full"), outlines), result / "rows")
 
     marked = docs.select(carried(), *document_key(docs)).join(lookup_side(repeats), DOCUMENT, "left")
     content = F.coalesce(F.col("carried.text").cast("string").cast("binary"), F.lit(b""))
-    cut = marked.withColumn("cut", _cut_windows(content, F.col("edges"), length))
-    return restore(cut, n_bytes=F.length(content).cast("long"), spans=F.col("cut.spans"), kept=F.col("cut.kept"))
+    uncut = F.struct(F.array().alias("spans"), content.alias("kept")).cast(from_arrow_type(CUT))
+    # Only the texts that change go through Python.
+    cuts = {
+        name: F.coalesce(_cut_windows(F.when(F.isnotnull(name), content), F.col(name), removal), uncut)
+        for name, removal in removals.items()
+    }
+    return marked.withColumns({"n_bytes": F.length(content).cast("long"), **cuts})
+
+
+def _suspect_regions(texts: DataFrame, length: int) -> DataFrame:
+    """The bytes under the windows whose anchor recurs."""
+    runs = store(_anchor_runs(texts, length, _anchor_lengths(length)[0]))
+    recurring = store(runs.groupBy("anchor").agg(F.sum("hits").alias("count")).where(F.col("count") > 1))
+    suspects = store(_outline(_edges(join_groups(runs, recurring, ["anchor"])), F.collect_set))
+    return _regions(texts.join(lookup_side(suspects), DOCUMENT), length)
+
+
+def _repeated_windows(regions: DataFrame, removal: Removal, sorted_bytes: int) -> DataFrame:
+    """Per document, the `edges` of the windows to remove: all in the regions but those found to have no match."""
+    length, window_budget = removal.length, max(sorted_bytes // removal.length, 1)
+    wide = regions.withColumn("windows", F.length("bytes") - length + 1).where(F.col("windows") > 0)
+    stretches = _distinct_stretches(wide, length, _anchor_lengths(length), window_budget)
+    cleared = _edges(_unmatched_windows(stretches, length, removal.keep_first, window_budget))
+    return store(_outline(_edges(wide).distinct().unionByName(cleared), F.collect_list))
 
 
 def _anchor_lengths(length: int) -> list[int]:
@@ -202,16 +248,27 @@ def _unmatched_windows(stretches: DataFrame, length: int, keep_first: bool, wind
     return by_anchor.mapInArrow(sort_portions, RUNS)
 
 
-def _cut_windows(content: Column, edges: Column, length: int) -> Column:
-    def cut(text: bytes, outline: list[int] | None) -> tuple[list[tuple[int, int]], bytes]:
+def _cut_windows(content: Column, edges: Column, removal: Removal) -> Column:
+    length, _, whole_characters = removal
+
+    def within_character(text: bytes, at: int) -> bool:
+        return whole_characters and at < len(text) and text[at] >> 6 == 0b10
+
+    def cut(text: bytes | None, outline: list[int] | None) -> tuple[list[tuple[int, int]], bytes] | None:
         if not outline:
-            return [], text
-        spans = []
+            return None
+        covered, spans = [], []
         for start, end in zip(outline[::2], outline[1::2]):
-            joins_previous = spans and start <= spans[-1][1]
-            spans.append((spans.pop()[0] if joins_previous else start, end + length - 1))
-        starts, ends = zip(*spans)
-        return spans, b"".join(text[after:before] for after, before in zip((0, *ends), (*starts, len(text))))
+            joins_previous = covered and start <= covered[-1][1]
+            covered.append((covered.pop()[0] if joins_previous else start, end + length - 1))
+        for start, end in covered:
+            while start < end and within_character(text, start):
+                start += 1
+            while start < end and within_character(text, end):
+                end -= 1
+            spans += [(start, end)] if start < end else []
+        bounds = [0, *(edge for span in spans for edge in span), len(text)]
+        return spans, b"".join(text[after:before] for after, before in zip(bounds[::2], bounds[1::2]))
 
     @F.arrow_udf(from_arrow_type(CUT))
     def cut_all(texts: pa.Array, outlines: pa.Array) -> pa.Array:
