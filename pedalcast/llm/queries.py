@@ -16,7 +16,7 @@ from pedalcast.llm.near_dedup import group_near_copies
 from pedalcast.llm.packing import pack
 from pedalcast.llm.quality import score_quality, train_quality_model
 from pedalcast.llm.sharding import assign_shards
-from pedalcast.llm.substring_dedup import remove_repeated_substrings
+from pedalcast.llm.substring_dedup import Removal, compare_removals
 from pedalcast.llm.tiles import as_hex
 from pedalcast.llm.tokens import token_pieces
 from pedalcast.llm.url_filter import Rule, judge_urls
@@ -38,6 +38,8 @@ URL_RULES = (
 )
 MIN_QUALITY = 0.7
 REPEAT_BYTES = 400
+# Fifty words of three letters and a space. Passages of that many words are hardly ever shorter.
+PASSAGE_BYTES = 200
 SHARDS = 16
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 3
@@ -107,14 +109,20 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What remains of each document without any string of 400 bytes that occurs twice in the corpus."""
+    """How much of each document lies in strings of 400 bytes that occur twice, and its text without later copies.
+
+    `text` is the deduplicated corpus: of each repeated passage only the first copy is left in it.
+    """
     docs = read_table(spark, data_dir).select("doc_id", "text")
-    return remove_repeated_substrings(docs, REPEAT_BYTES, keep_first=False).select(
+    every, later = Removal(REPEAT_BYTES, keep_first=False), Removal(PASSAGE_BYTES, whole_characters=True)
+    return compare_removals(docs, every=every, later=later).select(
         "doc_id",
         "n_bytes",
-        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
-        F.size("spans").cast("long").alias("n_spans"),
-        F.sha2("kept", 256).alias("kept_sha256"),
+        (F.col("n_bytes") - F.length("every.kept")).alias("n_removed"),
+        F.size("every.spans").cast("long").alias("n_spans"),
+        F.sha2("every.kept", 256).alias("kept_sha256"),
+        F.col("later.kept").cast("string").alias("text"),
+        (F.col("n_bytes") - F.length("later.kept")).alias("n_later_removed"),
     )
 
 

@@ -2,6 +2,7 @@ import hashlib
 import os
 import random
 from collections import Counter
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pytest
@@ -59,9 +60,26 @@ def test_the_query_matches_brute_force(spark, tiny_tables):
         (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for (_, text), (doc_id, spans, kept) in zip(rows, brute_force(rows, 400, keep_first=False))
     ]
-    assert rows_of(queries.suffix_array_dedup(spark, tiny_tables.folder)) == sorted(expected)
+    result = rows_of(queries.suffix_array_dedup(spark, tiny_tables.folder))
+    assert [row[:5] for row in result] == sorted(expected)
     assert 0 < sum(row[3] > 0 for row in expected) < len(expected) / 2
 
+    for (_, text), (_, spans, _), row in zip(sorted(rows), brute_force(sorted(rows), 200, keep_first=True), result):
+        bounds = pairwise(accumulate((len(letter.encode()) for letter in text), initial=0))
+        gone = [any(start <= low and high <= end for start, end in spans) for low, high in bounds]
+        left = "".join(letter for letter, removed in zip(text, gone) if not removed)
+        assert row[5:] == (left, len(text.encode()) - len(left.encode()))
+
+
+def test_the_query_leaves_the_first_copy_of_a_passage_of_51_words_and_cuts_no_character(spark, tmp_path):
+    # The letters on either side of the passage differ in only one of their two bytes.
+    passage = prose(51, 0)
+    assert len(passage.encode()) < 398
+    texts = [f"é{passage}é", f"{prose(9, 1)}ũ{passage}è", prose(300, 2)]
+    documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    result = rows_of(queries.suffix_array_dedup(spark, str(tmp_path)), "doc_id", "n_removed", "text")
+    assert result == [(0, 0, texts[0]), (1, 0, f"{prose(9, 1)}ũè"), (2, 0, texts[2])]
+
 
 @pytest.mark.parametrize("keep_first", [True, False])
 def test_crowded_anchors_are_split_without_losing_a_match(spark, shuffled_joins, monkeypatch, keep_first):
