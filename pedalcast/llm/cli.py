@@ -25,6 +25,7 @@ JOBS = (
 OPTIONS = {
     "data_dir": {"help": "folder with the Parquet tables that the job reads, such as documents.parquet"},
     "tokenizer_dir": {"help": f"folder with {queries.TOKENIZER} (default: the environment variable TOKENIZER_DIR)"},
+    "vocabulary_file": {"help": "weighted terms of unwanted addresses (default: url_terms.txt in this package)"},
 }
 
 

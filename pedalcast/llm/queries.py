@@ -1,6 +1,7 @@
 """The corpus operators with their production settings, over the Parquet tables of a data folder."""
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from pedalcast.llm.sharding import assign_shards
 from pedalcast.llm.substring_dedup import Removal, compare_removals
 from pedalcast.llm.tiles import as_hex
 from pedalcast.llm.tokens import token_pieces
-from pedalcast.llm.url_filter import Rule, judge_urls
+from pedalcast.llm.url_filter import VOCABULARY, Rule, judge_urls, parse_vocabulary
 from pedalcast.llm.whitening import fit_whitening, whiten
 from pedalcast.session import limit_python_batches
 from pedalcast.sources.folders import store
@@ -91,9 +92,10 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "copies")
 
 
-def url_filtering(spark: SparkSession, data_dir: str) -> DataFrame:
+def url_filtering(spark: SparkSession, data_dir: str, vocabulary_file: str | None = None) -> DataFrame:
     """Whether each page is allowed or blocked, and by which rule or terms."""
-    return judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES).drop("url")
+    vocabulary = parse_vocabulary(Path(vocabulary_file).read_text(encoding="utf-8")) if vocabulary_file else VOCABULARY
+    return judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES, vocabulary).drop("url")
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

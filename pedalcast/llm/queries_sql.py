@@ -1,6 +1,6 @@
 """The corpus queries that DuckDB SQL can state over the input tables. The tests compare the two."""
 
-from pedalcast.llm.url_filter import FORMS, SOFT_TERMS, STRICT_TERMS
+from pedalcast.llm.url_filter import VOCABULARY, Term
 
 EXACT_COPIES = r"""
 SELECT doc_id, first_value(doc_id) OVER preferred AS keep_id, count(*) OVER (PARTITION BY bare) AS group_size,
@@ -8,17 +8,21 @@ SELECT doc_id, first_value(doc_id) OVER preferred AS keep_id, count(*) OVER (PAR
 FROM (SELECT *, coalesce(text, '') AS whole, regexp_replace(whole, '[\x20\x09-\x0D]', '', 'g') AS bare FROM documents)
 WINDOW preferred AS (PARTITION BY bare ORDER BY length(whole) DESC, doc_id NULLS LAST)"""
 
+
+def _weight_of(term: Term) -> str:
+    found = f"regexp_matches(plain, '{'|'.join(term.forms)}')" if term.anywhere else f"words && {list(term.forms)}"
+    return f"IF({found}, {term.weight}, 0)::DOUBLE"
+
+
 URL_VERDICTS = rf"""
 WITH parts AS (
     SELECT page_id, coalesce(url, '') AS address, regexp_extract(address, '://[^/?#]*([^?#]*)', 1) AS path,
            translate(regexp_extract(address, '://([^/?#]*)', 1),
                      'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
-           regexp_extract_all(lower(coalesce(try(url_decode(address)), address)), '\pL+') AS words,
-           [coalesce({list(FORMS.values())}[list_position({list(FORMS)}, word)], word) FOR word IN words] AS terms
+           lower(coalesce(try(url_decode(address)), address)) AS plain, regexp_extract_all(plain, '\pL+') AS words
     FROM pages),
 judged AS (
-    SELECT *, len(list_intersect(terms, {STRICT_TERMS}))::INTEGER AS strict_hits,
-           len(list_intersect(terms, {SOFT_TERMS}))::INTEGER AS soft_hits,
+    SELECT *, [{", ".join(map(_weight_of, VOCABULARY))}] AS weights,
            CASE WHEN '.' || host LIKE '%.example.org' AND path LIKE '/en/1%' THEN ['example.org/en/1', 'block']
                 WHEN '.' || host LIKE '%.example.org' AND path LIKE '/es/%' THEN ['example.org/es/', 'block']
                 WHEN '.' || host LIKE '%.org' AND path LIKE '/%' THEN ['org/', 'allow']
@@ -26,8 +30,10 @@ judged AS (
                 WHEN '.' || host LIKE '%.com' AND path LIKE '/de/%' THEN ['com/de/', 'block'] END AS ruling
     FROM parts)
 SELECT page_id, host, path, ruling[1] AS rule,
-       coalesce(ruling[2], IF(strict_hits > 0 OR soft_hits > 1, 'block', 'allow')) AS verdict,
-       strict_hits, soft_hits, strict_hits + soft_hits / 2 AS term_weight
+       coalesce(ruling[2], IF(list_sum(weights) >= 1, 'block', 'allow')) AS verdict,
+       len([weight FOR weight IN weights IF weight >= 1])::INTEGER AS strict_hits,
+       len([weight FOR weight IN weights IF weight > 0 AND weight < 1])::INTEGER AS soft_hits,
+       list_sum(weights) AS term_weight
 FROM judged"""
 
 SOURCE_SIZES = r"""

@@ -1,6 +1,8 @@
 """Judging pages by their address: explicit rules first, then a weighted vocabulary of unwanted terms."""
 
-from collections.abc import Iterator, Mapping, Sequence
+import math
+from collections.abc import Iterator, Sequence
+from importlib import resources
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -11,44 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from pedalcast.llm.batches import each_value
-from pedalcast.llm.frames import carried, restore
-
-# Terms that mark adult or pirated content on their own.
-STRICT_TERMS = "camgirl camgirls hentai keygen milf nsfw porn porno pornography warez xxx".split()
-# Terms of gambling, adult, pill, advertising and spam sites that also have harmless uses.
-SOFT_TERMS = """
-    bet betting bonus casino jackpot lottery poker roulette slots win
-    adult dating erotic escort escorts naked nude sex sexy webcam
-    cheap cialis loans payday pharmacy pills replica viagra
-    ads adserver affiliate banner click popup promo track tracker
-    backlinks crack farm free giveaway prize spam torrent
-""".split()
-# Each term before its other forms. They count as the term, so that /tracks/track-1 is not two soft hits.
-INFLECTIONS = """
-    keygen/keygens milf/milfs porn/porns porno/pornos pornography/pornographic
-    bet/bets/bettor/bettors bonus/bonuses casino/casinos jackpot/jackpots lottery/lotteries/lotto
-    roulette/roulettes slots/slot win/wins/winner/winners/winning/winnings
-    adult/adults erotic/erotica nude/nudes/nudity sex/sexual sexy/sexier/sexiest webcam/webcams
-    cheap/cheaper/cheapest loans/loan payday/paydays pharmacy/pharmacies/pharma pills/pill replica/replicas
-    ads/advert/adverts/advertising adserver/adservers affiliate/affiliates banner/banners click/clicks
-    popup/popups promo/promos track/tracks/tracking tracker/trackers
-    backlinks/backlink crack/cracks/cracked/cracking farm/farms free/freebie/freebies giveaway/giveaways
-    prize/prizes spam/spams/spammer/spammers/spamming torrent/torrents/torrenting
-""".split()
-FORMS = {form: term for term, *forms in (entry.split("/") for entry in INFLECTIONS) for form in forms}
-REJECTING_WEIGHT = 1.0
-VOCABULARY = dict.fromkeys(STRICT_TERMS, REJECTING_WEIGHT) | dict.fromkeys(SOFT_TERMS, REJECTING_WEIGHT / 2)
+from pedalcast.llm.frames import BROADCAST_BYTES, carried, restore
+from pedalcast.operators.joins import look_up_skewed
 
+REJECTING_WEIGHT = 1.0
+BOUNDARY_RULES = ("word", "anywhere")
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-JUDGEMENT = pa.struct(
-    {
-        "rule": pa.string(),
-        "verdict": pa.string(),
-        "strict_hits": pa.int32(),
-        "soft_hits": pa.int32(),
-        "term_weight": pa.float64(),
-    }
+HITS = pa.struct({"strict_hits": pa.int32(), "soft_hits": pa.int32(), "term_weight": pa.float64()})
+# Of the rulings that fit an address, the greatest wins.
+RULING = pa.struct(
+    {"length": pa.int32(), "host_length": pa.int32(), "rule": pa.string(), "verdict": pa.string(), "path": pa.string()}
 )
 
 
@@ -60,67 +35,94 @@ class Rule(NamedTuple):
     path: str
 
 
-def judge_urls(
-    pages: DataFrame,
-    rules: Sequence[Rule] = (),
-    vocabulary: Mapping[str, float] = VOCABULARY,
-    forms: Mapping[str, str] = FORMS,
-) -> DataFrame:
+class Term(NamedTuple):
+    """The `forms` that add `weight` to an address once, where no letter adjoins them or else `anywhere`."""
+
+    forms: Sequence[str]
+    weight: float
+    anywhere: bool = False
+
+
+def parse_vocabulary(text: str) -> list[Term]:
+    """Read lines of a weight, a boundary rule (`word` or `anywhere`) and the forms of a term. `#` starts a comment."""
+    terms = []
+    for fields in filter(None, (line.partition("#")[0].split() for line in text.splitlines())):
+        if len(fields) < 3 or fields[1] not in BOUNDARY_RULES:
+            raise ValueError(f"{' '.join(fields)!r} is not a weight, a boundary rule and a term")
+        terms.append(Term(tuple(fields[2:]), float(fields[0]), fields[1] == "anywhere"))
+    return terms
+
+
+VOCABULARY = parse_vocabulary(resources.files(__package__).joinpath("url_terms.txt").read_text(encoding="utf-8"))
+
+
+def judge_urls(pages: DataFrame, rules: Sequence[Rule] = (), vocabulary: Sequence[Term] = VOCABULARY) -> DataFrame:
     """Add the `host` and `path` of each `url`, the `rule` that fits it, and the `verdict`, allow or block.
 
     Of several rules the longest wins, then that with the longer host, then block. Without a rule, a page is
     blocked if the `term_weight` of the distinct terms in its decoded, lower-cased address reaches 1. A strict
     term weighs that much alone, and it takes several soft ones; `strict_hits` and `soft_hits` count both kinds.
-    A term counts only where no letter adjoins it. `forms` maps other lower-case words to the term they count as.
+    A form that several terms list counts as the last of them.
 
-    An address that is null or lacks `://` has an empty host and path. Each row is judged on its own, without a
-    shuffle. Other columns are kept, unless they have the name of a result.
+    An address that is null or lacks `://` has an empty host and path. Each row is judged on its own, repeated ones
+    too, and without a shuffle if the rules fit a broadcast. Other columns are kept, unless named like a result.
     """
-    rules_by_host = {}
-    for verdict, host, path in rules:
-        if verdict not in ("allow", "block"):
-            raise ValueError(f"the verdict for {host}{path} must be allow or block, not {verdict!r}")
-        rules_by_host.setdefault(host, []).append((path, verdict))
-    weights = {term.lower(): float(weight) for term, weight in vocabulary.items() if term}
-    spellings = {form: term for form, term in forms.items() if term in weights} | {term: term for term in weights}
+    terms = [([form.lower() for form in forms if form], weight, anywhere) for forms, weight, anywhere in vocabulary]
 
-    @F.arrow_udf(from_arrow_type(JUDGEMENT))
-    def judge(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    @F.arrow_udf(from_arrow_type(HITS))
+    def count_hits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         automaton = ahocorasick.Automaton()
-        for spelling, term in spellings.items():
-            automaton.add_word(spelling, (term, len(spelling)))
+        for number, (forms, _, anywhere) in enumerate(terms):
+            for form in forms:
+                automaton.add_word(form, (number, len(form), anywhere))
         automaton.make_automaton()
 
-        def judgement(url: str, host: str, path: str) -> tuple:
-            found = sorted(weights[term] for term in _terms_in(url, automaton)) if weights else []
-            strict = sum(weight >= REJECTING_WEIGHT for weight in found)
-            by_terms = None, "block" if sum(found) >= REJECTING_WEIGHT else "allow"
-            return *(_longest_rule(rules_by_host, host, path) or by_terms), strict, len(found) - strict, sum(found)
+        def hits(url: str) -> tuple[int, int, float]:
+            weights = [terms[number][1] for number in _terms_in(url, automaton)] if len(automaton) else []
+            strict = sum(weight >= REJECTING_WEIGHT for weight in weights)
+            return strict, len(weights) - strict, math.fsum(weights)
 
-        for columns in batches:
-            yield pa.array(list(map(judgement, *map(each_value, columns))), JUDGEMENT)
+        for urls in batches:
+            yield pa.array(list(map(hits, each_value(urls))), HITS)
 
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     host = F.translate(F.regexp_extract(url, HOST_AND_PATH, 1), CAPITALS, CAPITALS.lower())
     path = F.regexp_extract(url, HOST_AND_PATH, 2)
-    parsed = pages.select(carried(), url.alias("url"), host.alias("host"), path.alias("path"))
-    judged = parsed.withColumn("judgement", judge("url", "host", "path"))
-    results = {name: F.col("judgement")[name] for name in JUDGEMENT.names}
-    return restore(judged, host=F.col("host"), path=F.col("path"), **results)
+    parsed = pages.select(carried(), host.alias("host"), path.alias("path"), count_hits(url).alias("hits"))
+    by_terms = F.when(F.col("hits.term_weight") >= REJECTING_WEIGHT, "block").otherwise("allow")
+    return restore(
+        _with_ruling(parsed, rules),
+        host=F.col("host"),
+        path=F.col("path"),
+        rule=F.col("ruling.rule"),
+        verdict=F.coalesce("ruling.verdict", by_terms),
+        **{name: F.col("hits")[name] for name in HITS.names},
+    )
+
+
+def _terms_in(url: str, automaton: ahocorasick.Automaton) -> set[int]:
+    padded = f" {unquote(url).lower()} "
+    return {
+        number
+        for end, (number, size, anywhere) in automaton.iter(padded)
+        if anywhere or not (padded[end - size].isalpha() or padded[end + 1].isalpha())
+    }
 
 
-def _terms_in(url: str, automaton: ahocorasick.Automaton) -> set[str]:
-    padded = f" {unquote(url).lower()} "
-    matches = automaton.iter(padded)
-    return {term for end, (term, size) in matches if not (padded[end - size].isalpha() or padded[end + 1].isalpha())}
-
-
-def _longest_rule(rules_by_host: Mapping[str, list], host: str, path: str) -> tuple[str, str] | None:
-    """The text and verdict of the winning rule, found with one lookup per parent domain."""
-    fitting = []
-    while host:
-        for prefix, verdict in rules_by_host.get(host, ()):
-            if path.startswith(prefix):
-                fitting.append((len(host) + len(prefix), len(host), host + prefix, verdict))
-        host = host.partition(".")[2]
-    return max(fitting)[2:] if fitting else None
+def _with_ruling(parsed: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Add the winning `ruling`, with one lookup of a parent domain for each number of labels that a rule's host has."""
+    by_labels = {}
+    for verdict, host, path in rules:
+        if verdict not in ("allow", "block"):
+            raise ValueError(f"the verdict for {host}{path} must be allow or block, not {verdict!r}")
+        ruling = len(host) + len(path), len(host), host + path, verdict, path
+        by_labels.setdefault(host.count(".") + 1, {}).setdefault(host, []).append(ruling)
+
+    ruled = parsed.withColumn("ruling", F.lit(None).cast(from_arrow_type(RULING)))
+    for labels, by_host in by_labels.items():
+        listed = pa.table({"domain": list(by_host), "rulings": pa.array(by_host.values(), pa.list_(RULING))})
+        asking = ruled.withColumn("domain", F.nullif(F.substring_index("host", ".", -labels), F.lit("")))
+        found = look_up_skewed(asking, parsed.sparkSession.createDataFrame(listed), ["domain"], "left", BROADCAST_BYTES)
+        fitting = F.filter("rulings", lambda ruling: F.col("path").startswith(ruling["path"]))
+        ruled = found.withColumn("ruling", F.greatest("ruling", F.array_max(fitting))).drop("domain", "rulings")
+    return ruled

@@ -1,13 +1,38 @@
 """All addresses are made up for the tests."""
 
+import random
+import re
+from urllib.parse import unquote
+
 import pytest
 from pyspark.sql import functions as F
 
 from pedalcast.llm import queries, queries_sql
-from pedalcast.llm.url_filter import Rule, judge_urls
+from pedalcast.llm.url_filter import VOCABULARY, Rule, Term, judge_urls, parse_vocabulary
 from tests.llm.corpora import assert_clashes_survive, with_clashes
 from tests.support import assert_same_rows, rows_of, table
 
+UNWANTED = """
+    bestpornvideos.test/latest hentaihub.test/gallery/7 livecamgirls.test/ xxx-clips.test/hd tube.test/tag/milf
+    mysexchat.test/rooms board.test/nsfw/top city-escorts.test/adult-services pics.test/sexy-nude-models
+    meet.test/adult-dating/hookups stream.test/naked-webcams read.test/free-erotica luckycasino.test/freespins
+    spin.test/no-deposit-bonus-codes play.test/slots/jackpot-city cards.test/poker-and-blackjack
+    tips.test/football-betting-odds megasportsbook.test/promo draw.test/lottery-jackpot meds.test/buy-viagra
+    rx.test/cheap-cialis shop.test/pharmacy/diet-pills cash.test/payday-loans luxe.test/cheap-replica-watches
+    soft.test/editor-keygen files.test/warez/apps get.test/cracked-games-torrent themes.test/nulled/download
+    apps.test/office-crack-free-download seo.test/buy-backlinks hotsingles.test/tonight coins.test/double-your-money
+""".split()
+HARMLESS = """
+    essex.test/council/bins sussex.test/study middlesex.test/cricket clinic.test/find-a-specialist
+    health.test/sex-education school.test/adult-learning/free-courses stars.test/naked-eye-planets
+    lab.test/carbon-dating cars.test/ford-escort-1975 films.test/casino-royale-review hr.test/annual-bonus-policy
+    travel.test/cheap-flights hardware.test/memory-slots build.test/repair-a-crack-in-plaster river.test/torrent
+    linux.test/free-download/iso mail.test/help/spam-filter town.test/pharmacy-opening-hours museum.test/replica-ship
+    news.test/booker-prize-winner shop.test/track-your-order farm.test/buy-free-range bank.test/student-loans
+    learn.test/alphabet-for-kids ski.test/webcams words.test/better-between-tibet maths.test/odds-and-evens
+    music.test/album/bonus-tracks art.test/the-nude-in-painting docs.test/ssh-keygen sport.test/super-bowl-xxxii
+""".split()
+
 
 def judged(spark, urls, *columns: str, **options) -> dict:
     return {url: tuple(rest) for url, *rest in rows_of(judge_urls(pages(spark, urls), **options), "url", *columns)}
@@ -83,10 +108,10 @@ def test_other_forms_of_a_term_count_as_that_term(spark):
 
 
 def test_terms_weigh_what_the_vocabulary_says(spark):
-    vocabulary = {"Get-Rich": 0.75, "rich": 0.125, "now": 0.125}
+    vocabulary = [Term(["Get-Rich"], 0.75), Term(["rich"], 0.125), Term(["now"], 0.125)]
     expected = {"get-rich": (0.875, "allow"), "get-rich-now": (1.0, "block")}
     assert judged(spark, expected, "term_weight", "verdict", vocabulary=vocabulary) == expected
-    assert judged(spark, ["xxx"], "verdict", vocabulary={}) == {"xxx": ("allow",)}
+    assert judged(spark, ["xxx"], "verdict", vocabulary=[]) == {"xxx": ("allow",)}
 
 
 def test_repeated_rows_other_columns_and_no_rows(spark):
@@ -94,3 +119,44 @@ def test_repeated_rows_other_columns_and_no_rows(spark):
     assert rows_of(result, "verdict") == [("block",)] * 2
     assert_clashes_survive(result)
     assert judge_urls(pages(spark, [])).isEmpty()
+
+
+def test_everyday_words_do_not_block_and_plain_terms_are_found_inside_joined_names(spark):
+    expected = {
+        "http://example.net/nobel-prize-winners": ("allow",),
+        "http://example.net/free-range-farm-eggs": ("allow",),
+        "http://example.net/track-and-field/winners": ("allow",),
+        "http://freeporn.example.net": ("block",),
+        "http://onlinecasino.example.net/bestbonus": ("block",),
+    }
+    assert judged(spark, expected, "verdict") == expected
+
+
+def test_precision_and_recall_on_labelled_addresses(spark):
+    blocked = {url for url, (verdict,) in judged(spark, UNWANTED + HARMLESS, "verdict").items() if verdict == "block"}
+    caught = len(blocked & set(UNWANTED))
+    assert caught / len(blocked) > 0.95 and caught / len(UNWANTED) > 0.9
+
+
+def test_the_automaton_agrees_with_a_plain_search_for_each_term(spark):
+    def plain_hits(url: str) -> tuple:
+        def occurs(term: Term) -> bool:
+            forms = "|".join(term.forms)
+            return bool(re.search(forms if term.anywhere else rf"(?<![a-zé])({forms})(?![a-zé])", unquote(url).lower()))
+
+        weights = [term.weight for term in VOCABULARY if occurs(term)]
+        return weights.count(1), len(weights) - weights.count(1), sum(weights)
+
+    draw, forms = random.Random(0), [form for term in VOCABULARY for form in term.forms]
+    joints = ["", "", "-", "/", "s", "É", "7", "%2F", "%41"]
+    urls = {"".join(draw.choice(forms) + draw.choice(joints) for _ in range(draw.randrange(6))) for _ in range(1500)}
+    expected = {url: plain_hits(url) for url in urls}
+    assert judged(spark, urls, "strict_hits", "soft_hits", "term_weight") == expected
+
+
+def test_the_job_reads_a_vocabulary_from_a_file(spark, tiny_tables, tmp_path):
+    (tmp_path / "terms.txt").write_text("# Made up.\n\n0.5 anywhere xampl\n0.5 word http https  # Either scheme.\n")
+    result = queries.url_filtering(spark, tiny_tables.folder, str(tmp_path / "terms.txt"))
+    assert rows_of(result.where("rule IS NULL AND host LIKE '%example%'").select("verdict").distinct()) == [("block",)]
+    with pytest.raises(ValueError, match="boundary rule"):
+        parse_vocabulary("0.5 casino")
