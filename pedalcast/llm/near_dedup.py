@@ -13,12 +13,12 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalcast.llm.components import connected_components, smallest_reachable
 from pedalcast.llm.fingerprints import simhash
-from pedalcast.llm.frames import DOCUMENT, document_key, for_python, join_groups, lookup_side, one_row_each
+from pedalcast.llm.frames import DOCUMENT, document_key, for_python, join_groups, lookup_side, one_row_each, whole_text
 from pedalcast.llm.tiles import PART_ROWS, compare_in_tiles, pairs_in_runs
 from pedalcast.sources.folders import store
 
@@ -41,10 +41,18 @@ def group_near_copies(docs: DataFrame, shingle: int = 3, max_distance: int = 3)
     return join_groups(prints, by_fingerprint, ["fingerprint"]).select("doc_id", "fingerprint", "component_id")
 
 
-def drop_near_copies(docs: DataFrame, shingle: int = 3, max_distance: int = 3) -> DataFrame:
-    """Exactly one row, with all its columns, of each component of `group_near_copies`: one with the smallest id."""
-    prints = _fingerprint(docs, shingle)
-    leaders = _components(prints, max_distance)[1].select("leader.place", "leader.tag")
+def drop_near_copies(
+    docs: DataFrame, shingle: int = 3, max_distance: int = 3, uncut: DataFrame | None = None
+) -> DataFrame:
+    """Exactly one row, with all its columns, of each component of `group_near_copies`: one with the smallest id.
+
+    Deleting the lines that a copy shares with its original moves the two apart. So `uncut` can give the corpus as it
+    was before any lines were deleted, and its links then count as well. A document is tied to the text there that has
+    its id and its longest line; one that has no such text is judged only as it is now.
+    """
+    prints = _fingerprint(docs, shingle, *([] if uncut is None else [_line_hashes()[0].alias("line")]))
+    ties = None if uncut is None else _ties(prints, _fingerprint(uncut, shingle, _line_hashes().alias("lines")))
+    leaders = _components(prints, max_distance, ties)[1].select("leader.place", "leader.tag")
     return one_row_each(docs, store(prints.groupBy(*DOCUMENT).count().join(leaders, DOCUMENT, "left_semi")))
 
 
@@ -85,16 +93,36 @@ def shard_positions(minimum: int) -> list[tuple[int, ...]]:
     return [chosen for pile in range(piles) for chosen in combinations(range(pile, POSITIONS, piles), size)]
 
 
-def _fingerprint(docs: DataFrame, shingle: int) -> DataFrame:
+def _fingerprint(docs: DataFrame, shingle: int, *others: Column) -> DataFrame:
     fingerprint = simhash(F.col("text"), shingle, weigh=None).alias("fingerprint")
-    return store(for_python(docs.select("doc_id", "text")).select(*document_key(docs), "doc_id", fingerprint))
+    return store(for_python(docs.select("doc_id", "text")).select(*document_key(docs), "doc_id", fingerprint, *others))
+
+
+def _line_hashes() -> Column:
+    """The hashes of a text's lines, the longest first."""
+    lines = F.transform(F.split(whole_text(), "\n"), lambda line: F.array(F.octet_length(line), F.hash(line)))
+    return F.transform(F.sort_array(lines, asc=False), lambda line: line[1])
+
+
+def _ties(prints: DataFrame, uncut: DataFrame) -> DataFrame:
+    """Each fingerprint from `before` lines were deleted, with that of what is left of its text, or else with itself."""
+    now = prints.select(F.col("doc_id").alias("left_id"), "line", F.col("fingerprint").alias("after")).distinct()
+    is_left_of = (F.col("left_id") == F.col("doc_id")) & F.array_contains("lines", F.col("line"))
+    paired = uncut.dropDuplicates(DOCUMENT).join(now, is_left_of, "left")
+    return store(paired.selectExpr("fingerprint AS before", "coalesce(after, fingerprint) AS after").distinct())
 
 
-def _components(prints: DataFrame, max_distance: int) -> tuple[DataFrame, DataFrame]:
+def _components(prints: DataFrame, max_distance: int, ties: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The `root` of each distinct fingerprint's component, and the earliest document, or `leader`, of each root."""
     count = F.count("*").alias("count")
     distinct = store(prints.groupBy("fingerprint").agg(F.min(F.struct(*DOCUMENT, "doc_id")).alias("first"), count))
-    roots = connected_components(spanning_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
+    if ties is None:
+        links = spanning_links(distinct, max_distance)
+    else:
+        known = store(distinct.select("fingerprint").union(ties.select("before")).distinct())
+        moved = ties.where("before != after").selectExpr("greatest(before, after)", "least(before, after)")
+        links = spanning_links(known, max_distance).union(moved)
+    roots = connected_components(links).withColumnRenamed("node", "fingerprint")
     rooted = distinct.join(lookup_side(roots), "fingerprint", "left")
     classes = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
     return classes, store(classes.groupBy("root").agg(F.min("first").alias("leader"), count))
