@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
-A stage takes the session, the documents that the stage before it kept, and the data folder. All but the last
-return the columns that they were given, whatever else those hold; an empty table stays empty.
+A stage takes the session, the documents that the stage before it kept, and the data folder. Every stage reads whole
+texts of any length, treats a null text as an empty one, and gives no rows for none. All but the last return the columns
+that they were given, whatever their names and whatever else they hold.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +14,15 @@ from pedalcast.llm.line_dedup import delete_repeated_lines
 from pedalcast.llm.mixing import repeat_copies, word_count
 from pedalcast.llm.near_dedup import drop_near_copies
 from pedalcast.llm.packing import pack
-from pedalcast.sources.folders import Folder, store
+from pedalcast.sources.folders import Folder, scratch_scope, store
 from pedalcast.sources.stored import ParquetTable
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects. A null text is judged as an empty one."""
+    """Drop the documents that the quality classifier rejects. A score exactly at the threshold passes.
+
+    Only the text decides, so repeated rows stay or go together, and nulls in other columns make no difference.
+    """
     labels = queries.read_table(spark, sf_dir, "labels")
     scored = queries.score_documents(docs.select(carried(), "doc_id", "text"), labels)
     return restore(scored.where(F.col("score") >= queries.MIN_QUALITY))
@@ -27,7 +31,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def delete_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete the runs of lines that occur earlier, and the documents of which this leaves only white space.
 
-    `n_chars`, if there is such a column, follows a changed text.
+    Earlier means by id, nulls last, and by a hash of the text where ids tie. Repeated rows are one document and all
+    get its result. A text that was null or blank to begin with stays. `n_chars`, if present, follows a changed text.
     """
     without_text = carried().withField("text", F.lit("")).alias("carried")
     cleaned = delete_repeated_lines(docs.select(without_text, "doc_id", "text"))
@@ -39,18 +44,31 @@ def delete_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of near copies."""
-    return drop_near_copies(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
+    """Keep one row of each group of documents that are near copies, or were before they lost their repeated lines.
+
+    The smallest id stays, nulls last, and a hash of the text settles ties. Of repeated rows one stays, and all null and
+    blank texts are one group. The texts as they were are the folder's `documents`, if it has that table.
+    """
+    uncut = queries.read_table(spark, sf_dir) if (Folder(spark, sf_dir) / "documents.parquet").exists() else None
+    return drop_near_copies(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE, uncut)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its share of the words. Repeats keep their id."""
+    """Repeat or leave out documents until each source has its share of the words. Repeats keep their id.
+
+    A null source is a source of its own, the last in order. Every row counts, repeated ones and those without an id
+    too, and one without words costs its source nothing. The draw is seeded, so reruns agree.
+    """
     sized = docs.select(carried(), "doc_id", "source", word_count().alias("size"))
     return restore(repeat_copies(queries.mix_documents(sized)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row, repeats included, in training sequences. The last column has their token ids."""
+    """Place the pieces of every row in training sequences. The last column has their token ids.
+
+    Repeated rows and those without an id are each placed, an empty text as the end token alone, and a long one in
+    several pieces. Equally long pieces are placed in the order of the scan. Other columns are dropped.
+    """
     packed = pack(queries.encode_documents(docs), queries.SEQUENCE_LENGTH)
     return packed.select(*packed.drop("ids").columns, "ids")
 
@@ -65,10 +83,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`. Each result is written as Parquet and read by the next stage."""
-    docs = queries.read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    """Apply all stages to the folder's `documents`. Each result is written as Parquet and read by the next stage.
+
+    Once a stage has written its result, its working tables and the result before it are released.
+    """
+    docs, consumed = queries.read_table(spark, sf_dir), None
+    for name, stage in STAGES:
+        result = Folder.scratch(spark)
+        with scratch_scope():
+            docs = store(stage(spark, docs, sf_dir), result / name)
+        if consumed:
+            consumed.release()
+        consumed = result
     return docs
 
 
@@ -83,5 +109,6 @@ def run_into(spark: SparkSession, sf_dir: str, output_dir: str, resume: bool = F
         raise FileExistsError(f"{output_dir} holds the results of an earlier run; resume it or name a new folder")
     docs = queries.read_table(spark, sf_dir)
     for name, stage in STAGES:
-        docs = tables[name].read() if tables[name].exists() else tables[name].write(stage(spark, docs, sf_dir))
+        with scratch_scope():
+            docs = tables[name].read() if tables[name].exists() else tables[name].write(stage(spark, docs, sf_dir))
     return docs
