@@ -126,3 +126,15 @@ def test_plain_words_take_a_shortcut_only_where_it_gives_the_same_ids(spark, tmp
     rows = [(1, "The QUICK, quick fox's den... (Really?!) It's 42nd; J\u030cust e.g.")]
     pieces = token_pieces(documents(spark, rows), file, 100, 1, by_word=True)
     assert rows_of(pieces) == expected_pieces(rows, file, 100)
+
+
+def test_the_placement_is_that_of_plain_best_fit_decreasing(spark):
+    lengths, filled, expected = np.random.default_rng(0).integers(1, 100, 400).tolist(), [], []
+    for length in sorted(lengths, reverse=True):
+        filled.append(0)
+        tightest = filled.index(max(load for load in filled if load + length <= 100))
+        expected.append((length, filled[tightest]))
+        filled[tightest] += length
+    packed = pack(table(spark, zip(lengths), "length long"), 100)
+    assert rows_of(packed, "length", "offset") == sorted(expected)
+    assert rows_of(packed.groupBy("sequence_id").sum("length"), "sum(length)") == sorted(zip(filter(None, filled)))

@@ -74,3 +74,10 @@ def test_no_documents_and_no_shards(no_docs):
     assert assign_shards(no_docs, 4, F.lit(1), F.col("text")).isEmpty()
     with pytest.raises(ValueError, match="at least one"):
         assign_shards(no_docs, 0, F.lit(1), F.col("text"))
+
+
+def test_the_query_gives_a_null_text_the_size_checksum_and_shard_of_an_empty_one(spark, tmp_path):
+    docs = spark.sql("VALUES (1, NULL), (2, ''), (3, 'é') AS docs(doc_id, text)")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    placed = rows_of(queries.balanced_sharding(spark, str(tmp_path)), "doc_id", "size", "text_crc32", "shard")
+    assert placed == [(1, 1, 0, 1), (2, 1, 0, 1), (3, 3, zlib.crc32("é".encode()), 0)]
