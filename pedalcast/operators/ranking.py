@@ -1,11 +1,13 @@
 """Numbering and cutting off sorted rows without sending a large group through one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pedalcast.operators.joins import broadcast_if_small
 from pedalcast.session import materialize
+from pedalcast.sources.folders import store
 
 
 def top_rows(
@@ -38,3 +40,40 @@ def number_rows(
     return ranges.join(offsets, [*by, "range"]).select(
         *rows.columns, (F.col("offset") + within_range).cast("int").alias(name)
     )
+
+
+def running_totals(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], **terms: Column) -> DataFrame:
+    """Add the sum of each named term over the earlier rows of the group and, as `<name>_total`, over all of them.
+
+    As in `number_rows`, a group of any size is summed in sorted ranges. The `by` columns must not be null.
+    """
+    ranges = store(rows.repartitionByRange(*by, *order).withColumn("range", F.spark_partition_id()))
+    shifted = _with_shifts(ranges, by, terms)
+    so_far = Window.partitionBy(*by, "range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = {name: F.col(f"{name}_shift") + F.sum(term).over(so_far) - term for name, term in terms.items()}
+    return shifted.withColumns(sums).select(*rows.columns, *terms, *(f"{name}_total" for name in terms))
+
+
+def with_positions(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], **terms: Column) -> DataFrame:
+    """Add each row's 64-bit `position` in its group, from 0, and the group's size as `position_total`.
+
+    The rows are shuffled only once. The group's sum of each further named term is added as `<name>_total`. The `by`
+    columns must not be null.
+    """
+    marks = {"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    ranges = store(rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order).withColumns(marks))
+    shifted = _with_shifts(ranges, by, {"position": F.lit(1), **terms}, F.min("serial").alias("first_serial"))
+    position = F.col("position_shift") + F.col("serial") - F.col("first_serial")
+    totals = (f"{name}_total" for name in ["position", *terms])
+    return shifted.select(*rows.columns, position.alias("position"), *totals)
+
+
+def _with_shifts(ranges: DataFrame, by: Sequence[str], terms: Mapping[str, Column], *others: Column) -> DataFrame:
+    """Add each term's sum over the group's earlier ranges and over all, and `others`, aggregates of the own range."""
+    own_sums = (F.sum(term).alias(f"{name}_sum") for name, term in terms.items())
+    sums, group = ranges.groupBy(*by, "range").agg(*own_sums, *others), Window.partitionBy(*by)
+    for name in terms:
+        own = F.col(f"{name}_sum")
+        shift, total = F.sum(own).over(group.orderBy("range")) - own, F.sum(own).over(group)
+        sums = sums.withColumns({f"{name}_shift": shift, f"{name}_total": total})
+    return ranges.join(broadcast_if_small(materialize(sums)), [*by, "range"])
