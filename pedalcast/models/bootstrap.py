@@ -1,27 +1,29 @@
-"""Random draws that every task can make for itself, above all bootstrap samples (Oza and Russell, AISTATS 2001).
+"""Random draws that every task, and every retry, can make for itself."""
 
-A tree draws each row a Poisson number of times with mean 1. The draw depends only on the row's lot, a
-64-bit hash, and on the tree's number, so any task and any retry makes the same one.
-"""
+import numpy as np
 
-import math
+DRAWN_TOGETHER = 2**14
 
-import numpy as np
 
+def bootstrap_draws(seed: int, tree: int, rows: int, start: int, stop: int) -> np.ndarray:
+    """How often each of the rows from `start` up to `stop` is among a tree's `rows` uniform draws from `rows`.
 
-def bootstrap_weights(lots: np.ndarray, copies: np.ndarray, trees: np.ndarray) -> np.ndarray:
-    """For each of `trees`, how often it draws each example, which stands for `copies` identical rows."""
-    chance = uniform(lots, trees[:, None])
-    weights = np.zeros(chance.shape)
-    for mean in np.unique(copies[copies > 0]).tolist():
-        # The distribution is tabulated as far as a chance of 52 bits can reach.
-        reach = 10 * math.isqrt(mean) + 30
-        draws = np.arange(max(mean - reach, 0), mean + reach)
-        log_mass = np.cumsum(np.log(mean / np.maximum(draws, 1)))
-        up_to = np.cumsum(np.exp(log_mass - log_mass.max()))
-        alike = np.flatnonzero(copies == mean)
-        weights[:, alike] = draws[0] + np.searchsorted(up_to / up_to[-1], chance[:, alike])
-    return weights
+    The draws of a range are dealt to its halves by a binomial draw that is seeded with the range. That gives the exact
+    multinomial, and a task follows only the branches that lead to its own rows.
+    """
+    counts, ranges = [np.empty(0, np.int64)], [(0, rows, rows)]
+    while ranges:
+        low, high, draws = ranges.pop()
+        if max(low, start) >= min(high, stop):
+            continue
+        random, middle = np.random.default_rng([seed, tree, low, high]), (low + high) // 2
+        if high - low <= DRAWN_TOGETHER:
+            drawn = np.bincount(random.integers(high - low, size=draws), minlength=high - low)
+            counts.append(drawn[max(start - low, 0) : stop - low])
+        else:
+            lower = random.binomial(draws, (middle - low) / (high - low))
+            ranges += [(middle, high, draws - lower), (low, middle, lower)]
+    return np.concatenate(counts)
 
 
 def uniform(lots: np.ndarray, index: np.ndarray) -> np.ndarray:

@@ -102,6 +102,13 @@ class Design:
         """A 128-bit fingerprint of the features, which is cheaper to carry and to join on than they are."""
         return [F.xxhash64(F.lit(half), *self.features).alias(f"point_{half}") for half in ("high", "low")]
 
+    def row_lot(self, seed: int) -> Column:
+        """A random number per row. It is not hashed from the features, whose last bits can differ between runs."""
+        return F.xxhash64(F.lit(seed), *(name for name in self.rows.columns if name not in self.features))
+
+    def train_only(self) -> "Design":
+        return Design(self.rows.where(F.col("split") == TRAIN), self.features)
+
     @property
     def points(self) -> DataFrame:
         """Each district's distinct `features`, with the `weight` in rows and `total` amount of their train rows.

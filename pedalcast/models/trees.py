@@ -1,14 +1,16 @@
-"""What the tree models share: the scale on which they see features, and descending complete binary trees."""
+"""What the tree models share: where a cut between two values lies, and descending complete binary trees."""
 
 import numpy as np
 
-STEPS = 2**14
 
+def midpoint(below: np.ndarray, above: np.ndarray) -> np.ndarray:
+    """The threshold between two neighbouring values, however close. Values up to it go left.
 
-def to_steps(features: np.ndarray) -> np.ndarray:
-    """Standardized values on one fixed scale of whole numbers. A step is 0.2% of a value, and 0.00002 around 0."""
-    from_centre = np.rint(500 * np.arcsinh(100 * features.astype(float)))
-    return np.clip(from_centre + STEPS // 2, 0, STEPS - 1).astype(np.uint16)
+    A value exactly halfway must go left whatever its last bits, which differ between runs for a standardized feature.
+    So the threshold lies a millionth of the gap above the middle.
+    """
+    middle = below + (above - below) * (0.5 + 2**-20)
+    return np.where(middle < above, middle, below)
 
 
 def descend(features: np.ndarray, node: np.ndarray, feature_at: np.ndarray, threshold_at: np.ndarray) -> np.ndarray:

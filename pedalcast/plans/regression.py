@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalcast.models import backtest, boosting, evaluation, features, forest, linear, poisson
-from pedalcast.models.features import ROW_COLUMNS, Design
-from pedalcast.notices import warn_about
+from pedalcast.models.features import ROW_COLUMNS, TEST, Design
+from pedalcast.notices import log, warn_about
 from pedalcast.operators.gold import daily_counts
 from pedalcast.periods import STUDY_HOLDOUT, STUDY_WINDOW, Holdout, Period
 from pedalcast.plans.building import current_gold, gold_after, outputs_with_gold
@@ -15,6 +15,7 @@ from pedalcast.schemas import DAILY_KEY, METRICS, require_columns
 from pedalcast.session import materialize, no_rows
 from pedalcast.sources.inputs import open_inputs
 from pedalcast.sources.outputs import Outputs
+from pedalcast.sources.stored import CsvTable
 
 
 def clean_model_rows(spark: SparkSession, data_dir: str, window: Period = STUDY_WINDOW) -> DataFrame:
@@ -115,6 +116,55 @@ def backtest_monthly_retraining(spark: SparkSession, data_dir: str, window: Peri
     return backtest.retrain_monthly(clean_model_rows(spark, data_dir, window), Holdout.last_year_of(window))
 
 
+def publish_boosted_models(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, window: Period = STUDY_WINDOW
+) -> DataFrame:
+    """From stored gold, store each district's boosted trees and their test metrics, and return the trees' nodes."""
+    outputs = outputs_with_gold(spark, data_dir, output_dir, window)
+    return store_boosted_models(outputs, Holdout.last_year_of(window)).select("district", F.inline("nodes"))
+
+
+def score_boosted_stored(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The stored boosted trees' predictions for the clean rows of stored gold. Nothing is fitted."""
+    outputs = Outputs(spark, output_dir)
+    predicted = score_with_boosted_models(outputs, features.model_rows(outputs.gold.read()))
+    return predicted.select("district", *DAILY_KEY, "amount", "prediction")
+
+
+def forest_out_of_bag_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, window: Period = STUDY_WINDOW
+) -> DataFrame:
+    """From stored gold, judge each train row by the forest's trees that never drew it, and store the errors.
+
+    The metrics per district estimate the forest's error without the test year, and the rows show which days fit badly.
+    """
+    outputs = outputs_with_gold(spark, data_dir, output_dir, window)
+    design, encodings = prepare_design(outputs.gold.read(), Holdout.last_year_of(window))
+    audited = outputs.out_of_bag_rows.write(forest.out_of_bag(design).drop("split"))
+    judged = audited.selectExpr("district", "amount", "oob_prediction AS prediction", f"'{TEST}' AS split").dropna()
+    metrics = evaluation.regression_metrics(judged, ["district"]).withColumnRenamed("test_rows", "judged_rows")
+    _report_metrics(outputs.out_of_bag_metrics, metrics, encodings, "out-of-bag")
+    return audited
+
+
+def store_boosted_models(
+    outputs: Outputs, holdout: Holdout = STUDY_HOLDOUT, settings: boosting.Boosting = boosting.Boosting()
+) -> DataFrame:
+    """Store one row per eligible district with its trees, encoding and scaling, and report on them as read back."""
+    gold = outputs.gold.read()
+    design, encodings = prepare_design(gold, holdout)
+    models = outputs.boosted_models.write(boosting.fit_ensembles(design, settings).join(encodings, "district"))
+    predicted = score_with_boosted_models(outputs, features.model_rows(gold, holdout).where(F.col("split") == TEST))
+    _report_metrics(outputs.boosted_metrics, evaluation.regression_metrics(predicted, ["district"]), encodings, "test")
+    return models
+
+
+def score_with_boosted_models(outputs: Outputs, rows: DataFrame) -> DataFrame:
+    """The stored trees' predictions for the `model_rows` of the districts that have some."""
+    models = outputs.boosted_models.read()
+    return boosting.apply_ensembles(features.encode(rows, models.drop("nodes")), models)
+
+
 def publish_metrics(
     outputs: Outputs,
     holdout: Holdout = STUDY_HOLDOUT,
@@ -160,6 +210,13 @@ def prepare_design(gold: DataFrame, holdout: Holdout = STUDY_HOLDOUT) -> tuple[D
     return features.encode(rows, eligible), eligible
 
 
+def _report_metrics(report: CsvTable, metrics: DataFrame, eligible: DataFrame, kind: str) -> None:
+    """Replace a report with the metrics per district, and name the eligible districts that have none."""
+    stored = report.write(metrics.hint("rebalance").sortWithinPartitions("district"))
+    log.info("The %s R², RMSE and MAE of each district are in %s", kind, *report.current_paths())
+    warn_about(eligible.select("district").join(stored, "district", "left_anti"), "Left out fits that failed")
+
+
 def _metrics_report(spark: SparkSession, data_dir: str, output_dir: str | None, window: Period) -> DataFrame:
     """The report in a given folder, for which nothing is fitted. Without a folder, the comparison is run first."""
     if output_dir is None:

@@ -17,13 +17,19 @@ class Outputs:
         self.combined_counts_csv = CsvTable(folder / "combined_counts_csv")
         self.daily = ParquetTable(folder / "daily")
         self.gold = DatedTable(folder / "gold", dated_by="date")
+        self.repaired_gold = DatedTable(folder / "repaired_gold", dated_by="date")
 
+        self.history_status = ParquetTable(folder / "history_status")
         self.history_counts = CsvTable(folder / "history_counts")
         self.history_export = CsvTable(folder / "history_export")
         self.quarantine = ParquetTable(folder / "quarantine")
 
         self.model_metrics = CsvTable(folder / "model_metrics")
         self.ridge_models = ParquetTable(folder / "ridge_models")
+        self.boosted_models = ParquetTable(folder / "boosted_models")
+        self.boosted_metrics = CsvTable(folder / "boosted_metrics")
+        self.out_of_bag_rows = ParquetTable(folder / "out_of_bag_rows")
+        self.out_of_bag_metrics = CsvTable(folder / "out_of_bag_metrics")
         self.profile = CsvTable(folder / "profile")
         self.analyzed = DatedTable(folder / "analyzed", dated_by="date")
         self.discovered_profile = CsvTable(folder / "discovered_profile")
@@ -42,3 +48,7 @@ class Outputs:
         self.grid_weather = DatedTable(folder / "grid_weather", dated_by="day")
         self.merged_daily = DatedTable(folder / "merged_daily", dated_by="date")
         self.merged_files = ParquetTable(folder / "merged_files")
+
+    def history_month(self, month: str) -> ParquetTable:
+        """The rows of the count file of one month, given as YYYY-MM."""
+        return ParquetTable(self.folder / "history" / month)

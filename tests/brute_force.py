@@ -1,5 +1,7 @@
 """Plain, slow versions of the numerical methods, written straight from their definitions."""
 
+from functools import cache
+
 import numpy as np
 
 
@@ -55,6 +57,31 @@ def regression_tree(x: np.ndarray, weight: np.ndarray, total: np.ndarray, depth:
     return lambda point: left(point) if point[feature] <= threshold else right(point)
 
 
+def leafwise_tree(x: np.ndarray, residual: np.ndarray, leaves: int, min_leaf: int) -> dict[str, tuple]:
+    """By path, each node's rows and its feature and threshold, from trying every split of every leaf at every step."""
+    nodes = {"T": (np.arange(len(x)), None, None)}
+
+    @cache
+    def best_split(path: str) -> tuple:
+        rows, best = nodes[path][0], (1e-9,)
+        for feature, column in enumerate(x[rows].T):
+            values = np.unique(column)
+            for threshold in (values[1:] + values[:-1]) / 2:
+                sides = rows[column <= threshold], rows[column > threshold]
+                gain = len(rows) * residual[rows].var() - sum(len(side) * residual[side].var() for side in sides)
+                if gain > best[0] * (1 + 1e-9) and min(map(len, sides)) >= min_leaf:
+                    best = gain, path, feature, threshold, sides
+        return best
+
+    for _ in range(leaves - 1):
+        _, *split = max(best_split(path) for path, node in nodes.items() if node[1] is None)
+        if split:
+            path, feature, threshold, (left, right) = split
+            nodes |= {path: (nodes[path][0], feature, threshold), path + "L": (left, None, None)}
+            nodes[path + "R"] = right, None, None
+    return nodes
+
+
 def kmeans_cost(x: np.ndarray, labels: np.ndarray) -> float:
     return sum(((x[labels == label] - x[labels == label].mean(axis=0)) ** 2).sum() for label in np.unique(labels))
 

@@ -17,6 +17,7 @@ def spark():
         .config("spark.driver.memory", "6g")
         .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.unix.domain.socket.enabled", "true")
         # A zone with summer time shows any place where a wall-clock time is shifted.
         .config("spark.sql.session.timeZone", "Europe/Brussels")
         .getOrCreate()

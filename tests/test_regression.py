@@ -8,13 +8,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from pedalcast.models import backtest, evaluation, features, forest, iterative, linear, tree_tops
+from pedalcast.models import backtest, deep_trees, evaluation, features, iterative, linear, tree_tops
 from pedalcast.models.boosting import Boosting, gradient_boosting
-from pedalcast.models.bootstrap import bootstrap_weights
 from pedalcast.models.deep_trees import grow_and_predict
 from pedalcast.models.features import ROW_COLUMNS, Design
 from pedalcast.models.forest import Forest, random_forest
+from pedalcast.models.leafwise import TreeShape
 from pedalcast.models.poisson import PoissonLearner, poisson_regression
+from pedalcast.models.ranks import Ranked
 from pedalcast.notices import NoInput
 from pedalcast.periods import STUDY_HOLDOUT
 from pedalcast.plans import refresh, regression, regression_sql
@@ -240,7 +241,7 @@ def test_deep_trees_match_exhaustive_search_on_their_own_points(depth):
     weight = random.poisson(1.0, (4, 150)).astype(float)
     weight[2] = 0
     total = weight * random.integers(0, 10**6, 150)
-    predicted = grow_and_predict(points, total + 1j * weight, np.arange(4), 1, depth)
+    predicted = grow_and_predict(Ranked.of(points.T.astype(float)), total + 1j * weight, np.arange(4), 1, depth)
     assert np.isnan(predicted[2]).all()
     for tree in (0, 1, 3):
         expected = brute_force.regression_tree(points, weight[tree], total[tree], depth)
@@ -257,7 +258,8 @@ def test_boosting_matches_stagewise_exhaustive_trees(spark):
     for _ in range(4):
         tree = brute_force.regression_tree(points, np.ones(len(amount)), amount - expected, depth=5, min_leaf=20)
         expected += 0.1 * np.array([tree(point) for point in points])
-    predicted = predictions(partial(gradient_boosting, settings=Boosting(trees=4)), as_design(spark, rows))
+    five_levels = Boosting(trees=4, shape=TreeShape(leaves=32, depth=5))
+    predicted = predictions(partial(gradient_boosting, settings=five_levels), as_design(spark, rows))
     np.testing.assert_allclose(predicted.prediction[::2], expected)
 
 
@@ -269,14 +271,6 @@ def test_trees_still_resolve_a_feature_that_an_outlier_has_squeezed(spark, regre
     assert held_out_r2(predictions(regressor, as_design(spark, rows))) > 0.9
 
 
-@pytest.mark.parametrize("copies", [0, 1, 7, 50, 10_000])
-def test_bootstrap_weights_are_poisson_and_independent_between_trees(copies):
-    lots = np.random.default_rng(0).integers(-(2**63), 2**63, 50_000)
-    first, second = bootstrap_weights(lots, np.full(len(lots), copies), np.arange(2))
-    assert [first.mean(), first.var()] == pytest.approx([copies, copies], rel=0.03)
-    assert abs(np.cov(first, second)[0, 1]) <= 0.02 * copies
-
-
 def test_split_and_eligibility_edges(spark):
     def days(district: str, start: date, count: int) -> list[tuple]:
         return [(district, 1, "IN", start + timedelta(offset % 300), 5, 9.0) for offset in range(count)]
@@ -337,11 +331,11 @@ def test_a_learner_that_fails_in_one_district_costs_only_its_row(spark, caplog,
 
 def test_a_forest_that_fails_in_one_batch_of_trees_costs_only_that_district(spark, monkeypatch):
     def fussy(features, sums, trees, root, max_depth):
-        if len(features) > 1000 and 1 in trees:
+        if sums.shape[1] > 1000 and 1 in trees:
             raise FloatingPointError("overflow")
         return grow_and_predict(features, sums, trees, root, max_depth)
 
-    monkeypatch.setattr(forest, "grow_and_predict", fussy)
+    monkeypatch.setattr(deep_trees, "grow_and_predict", fussy)
     design = as_design(spark, planted_rows({"a": 100, "cursed": 1500}))
     regressors = {"Forest": random_forest, "Ridge": linear.ridge_regression}
     metrics = evaluation.compare_regressors(design, regressors)
