@@ -1,10 +1,11 @@
 """The monthly count files: six comma-separated fields per line and no header.
 
 A line with more fields means that records ran together. Loaders then skip its whole file, in batches and in
-streams alike, and the jobs that validate line by line set that line aside.
+streams alike, and the jobs that validate line by line set that line aside. Loaders also skip a file that is not
+UTF-8 and, in batches, one that cannot be read to its end.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalcast.functions.file_names import count_file, delivered_in
@@ -15,11 +16,15 @@ from pedalcast.periods import Period
 from pedalcast.schemas import COUNTS
 from pedalcast.session import materialize
 from pedalcast.settings import Settings
-from pedalcast.sources.lines import fields_by_position, non_empty
+from pedalcast.sources.failures import summarise_readable
+from pedalcast.sources.lines import fields_by_position, non_empty, read_lines
+from pedalcast.sources.stored import CSV_READING
 
 LINE_COLUMNS = ("line_id", "file_name", "raw_line")
 # Tells a quoted empty field, which is empty text, from a bare one, which is missing. No line can hold it.
 EMPTY_TEXT = "\n"
+NOT_UTF8 = "the file is not valid UTF-8"
+OPEN_QUOTE = "a line ends within quotes"
 
 
 def parse_count_lines(lines: DataFrame) -> DataFrame:
@@ -28,21 +33,43 @@ def parse_count_lines(lines: DataFrame) -> DataFrame:
 
 
 def unreadable_files(lines: DataFrame) -> DataFrame:
-    """The `file_name` of every line with too many fields."""
-    return lines.where(_overlong(lines)).select("file_name")
+    """The `file_name` of every line that has too many fields or is not UTF-8."""
+    return lines.where(_faulty(lines)).select("file_name")
 
 
 def without_unreadable(rows: DataFrame, unreadable: DataFrame) -> DataFrame:
     """Report the `unreadable_files` and leave out the rows that came from them."""
     files = materialize(unreadable.distinct())
-    if not warn_about(files, "Skipped count files in which records ran together"):
+    if not warn_about(files, "Skipped count files in which records ran together or that are not UTF-8"):
         return rows
     return rows.join(broadcast_if_small(files), "file_name", "left_anti").select(rows.columns)
 
 
 def load_files(lines: DataFrame) -> DataFrame:
     """The parsed lines of all readable files."""
-    return without_unreadable(parse_count_lines(lines), unreadable_files(lines))
+    unreadable, failed = summarise_readable(lines, lambda readable: unreadable_files(readable).distinct())
+    return without_unreadable(parse_count_lines(lines.where(~F.col("file_name").isin(failed))), unreadable)
+
+
+def strict_counts(lines: DataFrame) -> DataFrame:
+    """The count columns of every non-empty line, in a single scan that fails at the first line that is no record."""
+    left_open = F.lit(_has_quotes(lines)) & (F.regexp_count("raw_line", F.lit('"')) % 2 == 1)
+    fault = (
+        F.when(~F.is_valid_utf8("raw_line"), NOT_UTF8)
+        .when(left_open, OPEN_QUOTE)
+        .when(F.size("fields") > len(COUNTS), "records ran together")
+    )
+    return _split(lines).where(F.isnull(F.assert_true(F.isnull(fault), fault))).select(_typed(lines))
+
+
+def read_multiline_counts(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """`strict_counts` for the files of one name that have line breaks within quotes, and so cannot be split."""
+    lines = read_lines(spark, folder, name)
+    lines.where(F.isnull(F.assert_true(F.is_valid_utf8("raw_line"), NOT_UTF8))).count()
+    reader = spark.read.options(**CSV_READING, pathGlobFilter=name, recursiveFileLookup=True, mode="FAILFAST")
+    records = reader.csv(folder, ", ".join(f"{field} string" for field in COUNTS.names), multiLine=True, lineSep="\n")
+    fields = F.array(*COUNTS.names[:-1], F.rtrim(COUNTS.names[-1], F.lit("\r")))
+    return records.select(fields.alias("fields")).select(fields_by_position(COUNTS))
 
 
 def check_count_lines(lines: DataFrame) -> DataFrame:
@@ -75,12 +102,11 @@ def count_manifest(lines: DataFrame, window: Period) -> DataFrame:
     expected = lines.sparkSession.range(1, numPartitions=1).select(
         F.inline(F.arrays_zip(F.lit(window.months()), F.lit([count_file(month) for month in window.months()])))
     )
-    delivered = (
-        lines.where(delivered_in(window))
-        .groupBy("file_name")
-        .agg(F.count_if(F.col("raw_line") != "").alias("lines"), F.bool_or(_overlong(lines)).alias("unreadable"))
-    )
-    status = F.when(F.isnull("lines"), "missing").when(F.col("unreadable"), "unreadable").otherwise("loaded")
+    figures = F.count_if(F.col("raw_line") != "").alias("lines"), F.bool_or(_faulty(lines)).alias("faulty")
+    in_window = lines.where(delivered_in(window))
+    delivered, failed = summarise_readable(in_window, lambda readable: readable.groupBy("file_name").agg(*figures))
+    unreadable = F.col("faulty") | F.col("file_name").isin(failed)
+    status = F.when(unreadable, "unreadable").when(F.isnull("lines"), "missing").otherwise("loaded")
     return (
         expected.toDF("source_month", "file_name")
         .join(delivered, "file_name", "left")
@@ -111,8 +137,8 @@ def _split(lines: DataFrame) -> DataFrame:
     return non_empty(lines).withColumn("fields", computed_once(_fields(lines)))
 
 
-def _overlong(lines: DataFrame) -> Column:
-    return F.size(_fields(lines)) > len(COUNTS)
+def _faulty(lines: DataFrame) -> Column:
+    return ~F.is_valid_utf8("raw_line") | (F.size(_fields(lines)) > len(COUNTS))
 
 
 def _fields(lines: DataFrame) -> Column:
