@@ -123,10 +123,10 @@ WHERE starts_with(file_name, 'pixel_metadata') AND raw_line <> ''
   AND list_has_all(h, ['pixel_id', 'pixel_lon_center', 'pixel_lat_center'])"""
 DELIVERED_PIXELS = f"SELECT * EXCLUDE (line_id) FROM ({PIXEL_RECORDS})"
 
+WEATHER_LINES = f"""
+SELECT {integer(_named("pixel_id"))} AS pixel_id, {day(_named("day"))} AS day,
+       {each(number(_named("{0}")) + " AS {0}", [*MEASURES, "wind_speed"])}, line_id, file_name
+FROM ({_below_headers("weather_lines")}) WHERE list_has_all(h, ['pixel_id', 'day'])"""
 WEATHER_RECORDS = f"""
-SELECT * FROM (
-    SELECT line_id, {integer(_named("pixel_id"))} AS pixel_id, {day(_named("day"))} AS day,
-           {each(number(_named("{0}")) + " AS {0}", [*MEASURES, "wind_speed"])}
-    FROM ({_below_headers("weather_lines")}) WHERE list_has_all(h, ['pixel_id', 'day']))
-WHERE year(day) IN (2024, 2025)"""
+SELECT line_id, * EXCLUDE (line_id, file_name) FROM ({WEATHER_LINES}) WHERE year(day) IN (2024, 2025)"""
 DELIVERED_WEATHER = f"SELECT * EXCLUDE (line_id) FROM ({WEATHER_RECORDS})"

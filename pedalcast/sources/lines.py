@@ -9,11 +9,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from pedalcast.functions.parsing import computed_once, parse_value, split_quoted
+from pedalcast.functions.parsing import NUMBER, computed_once, parse_value, split_quoted
 from pedalcast.notices import warn_about
 from pedalcast.operators.joins import broadcast_if_small
+from pedalcast.schemas import quoted
 from pedalcast.session import materialize
 
 ORIGIN = ("line_id", "file_name")
@@ -83,22 +84,53 @@ def parse_by_header(
     warn_about(headers.where(~usable).select(file), f"Left out files that lack one of {', '.join(required)}")
 
     columns = [*schema, *(_other_columns(headers.where(usable), schema.names) if keep_others else ())]
-    # The position of a column that the file lacks is -1.
-    positions = F.transform(F.lit([field.name for field in columns]), lambda name: F.array_position("names", name) - 1)
-    layouts = headers.where(usable).select(file, "header_id", positions.cast("array<int>").alias("positions"))
-    values = (
-        parse_value(F.get("fields", F.get("positions", at)), field.dataType).alias(_free_name(field.name))
-        for at, field in enumerate(columns)
-    )
+    layouts = headers.where(usable).select(file, "header_id", _positions(columns))
     return (
         lines.join(broadcast_if_small(layouts), file)
         .where(F.col("line_id") > F.col("header_id"))
         .transform(non_empty)
         .withColumn("fields", computed_once(split("raw_line")))
-        .select(*ORIGIN, *values)
+        .select(*ORIGIN, *_fields_by_name(columns))
+    )
+
+
+def parse_whole_files(files: DataFrame, schema: StructType, split: Callable[[Column | str], Column]) -> DataFrame:
+    """`parse_by_header` for small files, each a row of `file_name` and `content`. It keeps no state, and streams."""
+    unmarked = F.ltrim("content", F.lit("\N{BYTE ORDER MARK}"))
+    return (
+        files.select("file_name", computed_once(F.split(unmarked, "\r\n?|\n")).alias("lines"))
+        .withColumn("names", split(F.lower(F.get("lines", 0))))
+        .select("file_name", "lines", _positions(list(schema)))
+        .select("file_name", "positions", F.explode(F.slice("lines", 2, F.size("lines"))).alias("raw_line"))
+        .transform(non_empty)
+        .withColumn("fields", computed_once(split("raw_line")))
+        .select(*_fields_by_name(list(schema)), "file_name")
     )
 
 
+def numbers_where_possible(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Turn each of the named text columns into numbers if all its values are."""
+    if not names:
+        return records
+    texts = {name: F.col(quoted(name)) for name in names}
+    has_text = records.agg(*(F.bool_or(~text.rlike(NUMBER) & (F.lower(text) != "nan")) for text in texts.values()))
+    numeric = (name for name, found in zip(names, has_text.first()) if not found)
+    return records.withColumns({name: parse_value(texts[name], DoubleType()) for name in numeric})
+
+
+def _positions(columns: list[StructField]) -> Column:
+    """Where each column stands among a header's `names`; -1 if the file lacks it."""
+    positions = F.transform(F.lit([field.name for field in columns]), lambda name: F.array_position("names", name) - 1)
+    return positions.cast("array<int>").alias("positions")
+
+
+def _fields_by_name(columns: list[StructField]) -> list[Column]:
+    return [
+        parse_value(F.get("fields", F.get("positions", at)), field.dataType).alias(_free_name(field.name))
+        for at, field in enumerate(columns)
+    ]
+
+
 def _other_columns(headers: DataFrame, known: list[str]) -> list[StructField]:
     others = headers.select(F.explode(F.array_except("names", F.lit(["", *known])))).distinct().take(MAX_COLUMNS + 1)
     if len(others) > MAX_COLUMNS:
@@ -107,5 +139,5 @@ def _other_columns(headers: DataFrame, known: list[str]) -> list[StructField]:
 
 
 def _free_name(name: str) -> str:
-    """A file's own column gives way to one that says where the row came from."""
-    return f"own_{name}" if name in ORIGIN else name
+    """A file's own column gives way to one that says where the row came from or where it is stored."""
+    return f"own_{name}" if name in (*ORIGIN, "stored_month", "stored_day") else name

@@ -5,12 +5,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
 from pedalcast.functions.file_names import weather_file_site
-from pedalcast.functions.parsing import NUMBER, parse_value, split_quoted
+from pedalcast.functions.parsing import split_quoted
 from pedalcast.notices import warn_about
-from pedalcast.schemas import GRID_WEATHER, SITE_MEASURES, quoted, schema
-from pedalcast.sources.lines import ORIGIN, parse_by_header, split_at_semicolons
+from pedalcast.schemas import DELIVERED_SITE_WEATHER, GRID_WEATHER, SITE_MEASURES, quoted, schema
+from pedalcast.sources.lines import (
+    ORIGIN,
+    numbers_where_possible,
+    parse_by_header,
+    parse_whole_files,
+    split_at_semicolons,
+)
 
 DELIVERED_GRID_WEATHER = schema(GRID_WEATHER, wind_speed=DoubleType())
+SITE_FILE = schema(time=StringType(), **dict.fromkeys(SITE_MEASURES, DoubleType()))
 
 
 def parse_grid_weather(lines: DataFrame) -> DataFrame:
@@ -28,15 +35,19 @@ def parse_site_weather(lines: DataFrame) -> DataFrame:
 
     Any ISO 8601 spelling of the time is read. A further column holds numbers if all its values are, else text.
     """
-    layout = schema(time=StringType(), **dict.fromkeys(SITE_MEASURES, DoubleType()))
-    records = parse_by_header(lines, layout, split_quoted, required=("time",), keep_others=True)
-    further = {name: F.col(quoted(name)) for name in records.columns if name not in (*ORIGIN, *layout.names)}
-    if further:
-        is_text = (~text.rlike(NUMBER) & (F.lower(text) != "nan") for text in further.values())
-        for name, has_text in zip(further, records.agg(*map(F.bool_or, is_text)).first()):
-            further[name] = further[name] if has_text else parse_value(further[name], DoubleType()).alias(name)
-    time = F.col("time").try_cast("timestamp_ntz").alias("time")
-    return records.select(time, *SITE_MEASURES, *further.values(), "file_name")
+    records = site_weather_records(lines)
+    return numbers_where_possible(records, records.drop(*DELIVERED_SITE_WEATHER.names).columns)
+
+
+def site_weather_records(lines: DataFrame) -> DataFrame:
+    """`parse_site_weather` with all further columns as text."""
+    records = _with_time(parse_by_header(lines, SITE_FILE, split_quoted, required=("time",), keep_others=True))
+    return records.select(*(quoted(name) for name in records.columns if name not in ORIGIN), "file_name")
+
+
+def usual_site_weather(files: DataFrame) -> DataFrame:
+    """`time`, the usual measures and `file_name`, from rows with the whole `content` of a file with any header."""
+    return _with_time(parse_whole_files(files, SITE_FILE, split_quoted))
 
 
 def with_site_from_file(site_weather: DataFrame) -> DataFrame:
@@ -48,3 +59,7 @@ def with_site_from_file(site_weather: DataFrame) -> DataFrame:
 def files_without_site(site_weather: DataFrame) -> DataFrame:
     """The names of the files that `with_site_from_file` leaves out."""
     return site_weather.select("file_name").distinct().where(F.isnull(weather_file_site()))
+
+
+def _with_time(records: DataFrame) -> DataFrame:
+    return records.withColumn("time", F.col("time").try_cast("timestamp_ntz"))

@@ -8,11 +8,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StringType
 
 from pedalcast.operators.cleaning import nans_to_nulls
-from pedalcast.schemas import DELIVERED_COUNTS, DELIVERED_SITE_WEATHER, LINES, SITE_WEATHER
+from pedalcast.schemas import DELIVERED_COUNTS, DELIVERED_SITE_WEATHER, LINES, schema
 from pedalcast.sources.count_files import parse_count_lines, unreadable_files
 from pedalcast.sources.lines import non_empty
+from pedalcast.sources.weather_files import usual_site_weather
 
 
 class CountStream(NamedTuple):
@@ -42,10 +44,10 @@ class Feed:
         return CountStream(self._reader(spark).schema(DELIVERED_COUNTS).parquet(self.path))
 
     def of_site_weather(self, spark: SparkSession) -> DataFrame:
-        """Hourly site weather with its `file_name`. A CSV file with other columns stops the stream."""
+        """Hourly site weather with its `file_name`. A CSV file, which is one site's, is read by its own header."""
         if self._is_csv:
-            files = self._reader(spark).csv(self.path, SITE_WEATHER, header=True, enforceSchema=False)
-            return nans_to_nulls(files.select("*", "_metadata.file_name"))
+            files = self._reader(spark).text(self.path, wholetext=True)
+            return usual_site_weather(files.selectExpr("_metadata.file_name", "value AS content"))
         return nans_to_nulls(self._reader(spark).schema(DELIVERED_SITE_WEATHER).parquet(self.path))
 
     def of_lines(self, spark: SparkSession) -> DataFrame:
@@ -54,15 +56,27 @@ class Feed:
             return self._text(spark).mapInArrow(_number_lines, LINES)
         return self._reader(spark).schema(LINES).parquet(self.path)
 
+    def of_files(self, spark: SparkSession) -> DataFrame:
+        """`of_lines` for files with headers. A Parquet file must hold all lines of each `file_name` that it has."""
+        if self._is_csv:
+            lines = self._text(spark, "_metadata.file_path")
+            return lines.mapInArrow(_number_lines, schema(LINES, file_path=StringType()))
+        return self.of_lines(spark)
+
+    @property
+    def line_order(self) -> list[str]:
+        """What makes a line later than another. CSV files are taken in the order of their names."""
+        return ["file_name", "line_id"] if self._is_csv else ["line_id"]
+
     @property
     def _is_csv(self) -> bool:
         return self.path.endswith(".csv")
 
-    def _text(self, spark: SparkSession) -> DataFrame:
+    def _text(self, spark: SparkSession, *others: str) -> DataFrame:
         """The non-empty lines, each with the `first_id` of its split. A split has fewer lines than bytes."""
         first_id = "shiftrightunsigned(xxhash64(_metadata.file_path), 2) + _metadata.file_block_start AS first_id"
         text = self._reader(spark).text(self.path)
-        return non_empty(text.selectExpr(first_id, "_metadata.file_name", "value AS raw_line"))
+        return non_empty(text.selectExpr(first_id, "_metadata.file_name", "value AS raw_line", *others))
 
     def _reader(self, spark: SparkSession) -> DataStreamReader:
         reader = spark.readStream.option("recursiveFileLookup", True)

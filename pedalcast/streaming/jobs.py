@@ -12,10 +12,11 @@ from pedalcast.plans.mining import current_analysis
 from pedalcast.sources.inputs import open_inputs
 from pedalcast.sources.outputs import Outputs
 from pedalcast.sources.stored import Grain
-from pedalcast.streaming import live_tables
+from pedalcast.streaming import live_tables, live_weather
 from pedalcast.streaming.feeds import Feed
 from pedalcast.streaming.ingest import CountIngest
 from pedalcast.streaming.running_totals import RunningTotals
+from pedalcast.streaming.widening import WideningTable
 
 
 def stream_ingest_counts(
@@ -93,3 +94,27 @@ def stream_anomaly_flags(
     model = AnalysisModel.from_table(outputs.analysis_model.read())
     table = live_tables.anomaly_flags(counts.of_counts(spark), open_inputs(spark, data_dir), model, window)
     return RunningTotals(table, outputs.folder / "live_anomaly_flags", every, grain).run()
+
+
+def stream_weather_deliveries(
+    spark: SparkSession,
+    lines: Feed,
+    output_dir: str | None = None,
+    every: str | None = None,
+    grain: Grain | None = None,
+) -> DataFrame:
+    """Keep the weather per cell and day current as files arrive, with their revisions and any new columns."""
+    deliveries = live_weather.grid_weather(lines.of_files(spark), lines.line_order)
+    return WideningTable(deliveries, Outputs(spark, output_dir).folder / "live_grid_weather", every, grain).run()
+
+
+def stream_site_weather(
+    spark: SparkSession,
+    lines: Feed,
+    output_dir: str | None = None,
+    every: str | None = None,
+    grain: Grain | None = None,
+) -> DataFrame:
+    """Stack site weather files as they arrive, keeping every column that any of them has."""
+    deliveries = live_weather.site_weather(lines.of_files(spark))
+    return WideningTable(deliveries, Outputs(spark, output_dir).folder / "live_site_weather", every, grain).run()
