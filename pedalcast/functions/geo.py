@@ -19,3 +19,8 @@ def mercator_x(longitude: str) -> Column:
 def mercator_y(latitude: str) -> Column:
     """Metres north of the equator."""
     return F.expr(f"{EARTH_RADIUS_M} * ln(tan(pi() / 4 + radians({latitude}) / 2))")
+
+
+def projected(longitude: str, latitude: str) -> list[Column]:
+    """The columns `x` and `y` of a position."""
+    return [mercator_x(longitude).alias("x"), mercator_y(latitude).alias("y")]

@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalcast.operators import audits
+from pedalcast.operators.annual import annualize
 from pedalcast.operators.cleaning import clean_rows
 from pedalcast.operators.gaps import fill_gaps
 from pedalcast.operators.gold import daily_counts, describe_days, gold_rows, only_cyclists
 from pedalcast.operators.nearest import assign_cell, nearest_cells
+from pedalcast.operators.weather_gaps import fill_weather
 from pedalcast.periods import STUDY_WINDOW, Period
-from pedalcast.plans.building import current_gold
+from pedalcast.plans.building import current_gold, outputs_with_gold
+from pedalcast.schemas import DAILY_TOTALS, available_measures
 from pedalcast.session import materialize
 from pedalcast.sources.inputs import open_inputs
 from pedalcast.sources.weather_files import with_site_from_file
@@ -68,6 +71,22 @@ def fill_counter_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_gaps(inputs.counts(), inputs.sites())
 
 
+def fill_weather_gaps(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, window: Period = STUDY_WINDOW
+) -> DataFrame:
+    """From stored gold, store a copy whose missing weather comes from the nearest cell that has a value that day."""
+    inputs, outputs = open_inputs(spark, data_dir), outputs_with_gold(spark, data_dir, output_dir, window)
+    filled = fill_weather(outputs.gold.read(), inputs.pixels(), inputs.grid_weather(), window)
+    shown = *DAILY_TOTALS.names, "pixel_id", *available_measures(filled), "filled_measures", "max_distance_m"
+    return outputs.repaired_gold.write(filled).select(*shown)
+
+
+def annualize_short_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every site's annual average daily cyclists, with short counts scaled by the nearest permanent counter."""
+    inputs = open_inputs(spark, data_dir)
+    return annualize(inputs.counts(), inputs.sites())
+
+
 def site_vs_grid_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the nearest cell's temperature stands for the temperature in each site's own file."""
     inputs = open_inputs(spark, data_dir)

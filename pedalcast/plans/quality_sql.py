@@ -1,7 +1,16 @@
 """The data quality reports, stated in DuckDB SQL over the input tables. The tests compare the jobs with it."""
 
-from pedalcast.plans.building_sql import CLEAN, DAILY, DAILY_TOTALS, GOLD, HAS_WEATHER, WINDOW_COUNTS, nearest
-from pedalcast.plans.loading_sql import ALL_SITE_WEATHER, GRID_WEATHER, MONTHLY_FILE, SITES
+from pedalcast.plans.building_sql import (
+    CLEAN,
+    DAILY,
+    DAILY_TOTALS,
+    GOLD,
+    HAS_WEATHER,
+    WINDOW_COUNTS,
+    nearest,
+    projected,
+)
+from pedalcast.plans.loading_sql import ALL_SITE_WEATHER, GRID_WEATHER, MONTHLY_FILE, SITES, each
 
 NEAREST_CELLS = f"""
 SELECT site_id, pixel_id, x, y, sqrt(squared) AS distance_m,
@@ -92,3 +101,39 @@ FROM (SELECT site_id, time::DATE AS day, avg(temperature) AS own FROM ({ALL_SITE
 JOIN (SELECT site_id, pixel_id FROM ({NEAREST_CELLS}) WHERE chosen) USING (site_id)
 JOIN (SELECT pixel_id, day, avg(temp_avg) AS grid FROM ({GRID_WEATHER}) GROUP BY ALL) USING (pixel_id, day)
 WHERE own IS NOT NULL AND grid IS NOT NULL GROUP BY ALL"""
+
+_SQUARED = "(s.x - p.x) * (s.x - p.x) + (s.y - p.y) * (s.y - p.y)"
+
+FILLED_WEATHER = f"""
+WITH gold AS MATERIALIZED ({GOLD}),
+gaps AS MATERIALIZED (
+    SELECT DISTINCT site_id, date, x, y FROM ({projected("FROM gold", "longitude", "latitude")})
+    WHERE pixel_id IS NOT NULL AND year(date) IN (2024, 2025) AND NOT ({HAS_WEATHER})),
+donors AS MATERIALIZED (
+    SELECT pixel_id, day AS date, x, y, {each("avg({0}) AS {0}")} FROM ({GRID_WEATHER})
+    JOIN ({projected("FROM grid_pixels", "pixel_lon_center", "pixel_lat_center")}) USING (pixel_id) GROUP BY ALL),
+fills AS (
+    SELECT site_id, date,
+           {each("first([{0}, sqrt(squared)] ORDER BY squared, pixel_id) FILTER ({0} IS NOT NULL) AS {0}")}
+    FROM (SELECT site_id, p.*, {_SQUARED} AS squared FROM gaps s JOIN donors p USING (date)) GROUP BY site_id, date)
+SELECT * EXCLUDE (distances), list_count(distances)::INTEGER AS filled_measures, list_max(distances) AS max_distance_m
+FROM (
+    SELECT site_id, direction, date, amount, pixel_id, {each("coalesce(g.{0}, f.{0}[1]) AS {0}")},
+           [{each("IF(g.{0} IS NULL, f.{0}[2], NULL)")}] AS distances
+    FROM gold g LEFT JOIN fills f USING (site_id, date))"""
+
+ANNUAL_MEANS = f"""
+WITH days AS MATERIALIZED (
+    SELECT site_id, year(start_ts)::INTEGER AS year, start_ts::DATE AS date, sum(amount) AS counted FROM traffic_counts
+    WHERE type = 'FIETSERS' AND amount > 0 AND site_id IS NOT NULL AND start_ts IS NOT NULL GROUP BY ALL),
+years AS (SELECT site_id, year, count(*) AS live_days, avg(counted) AS counted_mean FROM days GROUP BY ALL),
+located AS MATERIALIZED (
+    SELECT days.*, live_days, counted_mean, x, y
+    FROM days JOIN years USING (site_id, year) JOIN ({projected(SITES, "longitude", "latitude")}) USING (site_id)),
+controls AS (
+    SELECT s.site_id, s.year, p.site_id AS control_site_id, count(*) AS shared_days,
+           min(p.counted_mean) * sum(s.counted) / sum(p.counted) AS scaled
+    FROM located s JOIN located p USING (date) WHERE s.live_days < 300 AND p.live_days >= 300 GROUP BY 1, 2, 3
+    QUALIFY row_number() OVER (PARTITION BY s.site_id, s.year ORDER BY min({_SQUARED}), p.site_id) = 1)
+SELECT * EXCLUDE (scaled), IF(live_days >= 300, counted_mean, scaled) AS annual_mean
+FROM years LEFT JOIN controls USING (site_id, year)"""
