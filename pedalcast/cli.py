@@ -15,6 +15,7 @@ import pedalcast
 from pedalcast.operators.selection import Selection
 from pedalcast.periods import Period
 from pedalcast.plans import (
+    backfill,
     building,
     dashboard,
     delivery,
@@ -57,6 +58,7 @@ JOBS = (
     loading.read_pixel_files,
     loading.read_grid_weather_files,
     loading.export_full_history,
+    backfill.backfill_failed_months,
     building.daily_history,
     building.build_daily,
     building.build_gold,
@@ -97,6 +99,8 @@ JOBS = (
     quality.weather_coverage,
     quality.counter_outages,
     quality.fill_counter_gaps,
+    quality.fill_weather_gaps,
+    quality.annualize_short_counts,
     quality.site_vs_grid_weather,
     regression.clean_model_rows,
     regression.district_eligibility,
@@ -114,6 +118,9 @@ JOBS = (
     regression.model_leaderboard,
     regression.clipped_r2_comparison,
     regression.backtest_monthly_retraining,
+    regression.publish_boosted_models,
+    regression.score_boosted_stored,
+    regression.forest_out_of_bag_audit,
     mining.descriptive_statistics,
     mining.approx_profile_quartiles,
     mining.standard_scale,
@@ -141,6 +148,8 @@ JOBS = (
     streams.stream_district_traffic,
     streams.stream_hourly_weather,
     streams.stream_anomaly_flags,
+    streams.stream_weather_deliveries,
+    streams.stream_site_weather,
 )
 
 
@@ -166,7 +175,7 @@ OPTIONS = {
     "districts": {"nargs": "*", "help": "districts to keep (default: all)"},
     "exclude": {"nargs": "*", "help": "columns that are not features (default: %(default)s)"},
     "counts": {"type": Feed, "help": "where counts arrive: a folder of Parquet files or a .csv pattern"},
-    "lines": {"type": Feed, "help": "where count lines arrive: a folder of Parquet files or a .csv pattern"},
+    "lines": {"type": Feed, "help": "where text lines arrive: a folder of Parquet files or a .csv pattern"},
     "site_weather": {"type": Feed, "help": "where weather arrives: a folder of Parquet files or a .csv pattern"},
     "every": {"help": "keep running and look for input at this interval, such as '1 minute'"},
     "grain": {"choices": ["month", "day"], "help": "the partitions that a batch rewrites; fixed by the first run"},
