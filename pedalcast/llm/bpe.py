@@ -31,7 +31,7 @@ LEXICON_WORDS = 250_000
 LONGEST_WORD_BYTES = 48
 # Compiling a word costs about as much as merging it this many times.
 MIN_WORD_COUNT = 4
-PORTION_BYTES = 4 * 2**20
+PORTION_BYTES = 2 * 2**20
 # The first bytes in UTF-8 of the white space beyond ASCII.
 WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
@@ -48,12 +48,14 @@ def build_lexicon(docs: DataFrame, tokenizer_file: str, max_words: int = LEXICON
     return compile_transducer(words.to_pylist(), _lists(ids, counts).to_pylist())
 
 
-def encode_texts(docs: DataFrame, tokenizer_file: str, lexicon: bytes | None = None) -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer_file: str, lexicon: bytes | None = None, decode: bool = False) -> DataFrame:
     """Add the `ids` that the tokenizers library gives each whole `text` without special tokens, truncation or padding.
 
     `tokenizer_file` defines a byte-level BPE in that library's format. `lexicon` is from `build_lexicon` with the same
     tokenizer and any corpus; by default it is built from `docs`. A null text counts as empty, and invalid UTF-8 as
-    U+FFFD. Each row is encoded on its own, repeated ones too. Other columns are kept, unless one is named `ids`.
+    U+FFFD. Each row is encoded on its own, repeated ones too. Other columns are kept, unless named like a result.
+
+    With `decode`, the same Python worker also adds what `decode_ids` would, where a second would take as much memory.
     """
     spark, name = docs.sparkSession, f"lexicon-{uuid.uuid4().hex}"
     folder = Folder.scratch(spark, lasting=True)
@@ -61,17 +63,22 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, lexicon: bytes | None = N
     spark.sparkContext.addFile((folder / name).path)
     shared = spark.sparkContext.broadcast({"definition": _definition(tokenizer_file)})
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("ids array<int>, decoded string")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model, transducer = _kept(shared, _Model), Transducer(SparkFiles.get(name))
-        for texts in batches:
-            parts = (_encode(texts[start:stop], model, transducer) for start, stop in _portions_of(texts))
-            yield pa.chunked_array(list(parts), pa.list_(pa.int32())).combine_chunks()
+        for texts in filter(len, batches):
+            parts = []
+            for ids in (_encode(texts[start:stop], model, transducer) for start, stop in _portions_of(texts)):
+                decoded = _kept(shared, _Spellings).join(ids) if decode else pa.nulls(len(ids), pa.string())
+                parts.append(pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"]))
+            yield pa.concat_arrays(parts)
+            # Arrow would keep the freed word tables for as long as the worker lives, through all later jobs.
+            pa.default_memory_pool().release_unused()
 
     text = _valid(F.coalesce(F.col("carried.text").cast("string"), F.lit("")))
     # The mark keeps the optimizer from encoding a text again for each later use of its ids.
-    encoded = for_python(docs.select(carried())).withColumn("ids", encode.asNondeterministic()(text))
-    return restore(encoded, ids=F.col("ids"))
+    encoded = for_python(docs.select(carried())).withColumn("encoded", encode.asNondeterministic()(text))
+    return restore(encoded, **{result: F.col("encoded")[result] for result in ["ids", "decoded"][: 1 + decode]})
 
 
 def decode_ids(rows: DataFrame, tokenizer_file: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalcast.llm.bpe import decode_ids, encode_texts
+from pedalcast.llm.bpe import encode_texts
 from pedalcast.llm.conversation_repair import repair_conversations
 from pedalcast.llm.exact_dedup import mark_exact_copies
 from pedalcast.llm.fingerprints import count_near, simhash
@@ -173,7 +173,8 @@ def bpe_encoding(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
-    return decode_ids(bpe_encoding(spark, data_dir, tokenizer_dir), tokenizer_file(tokenizer_dir)).select(
+    docs = read_table(spark, data_dir).select("doc_id", "text")
+    return encode_texts(docs, tokenizer_file(tokenizer_dir), decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
