@@ -135,7 +135,7 @@ def _other_columns(headers: DataFrame, known: list[str]) -> list[StructField]:
     others = headers.select(F.explode(F.array_except("names", F.lit(["", *known])))).distinct().take(MAX_COLUMNS + 1)
     if len(others) > MAX_COLUMNS:
         raise ValueError(f"the headers name over {MAX_COLUMNS} columns, which no table can hold")
-    return [StructField(name, StringType()) for (name,) in sorted(others)]
+    return [StructField(name, StringType()) for name in sorted((name for (name,) in others), key=_free_name)]
 
 
 def _free_name(name: str) -> str:
