@@ -40,7 +40,7 @@ def unreadable_files(lines: DataFrame) -> DataFrame:
 def without_unreadable(rows: DataFrame, unreadable: DataFrame) -> DataFrame:
     """Report the `unreadable_files` and leave out the rows that came from them."""
     files = materialize(unreadable.distinct())
-    if not warn_about(files, "Skipped count files in which records ran together or that are not UTF-8"):
+    if not warn_about(files, "Skipped count files that are not UTF-8 or in which records ran together"):
         return rows
     return rows.join(broadcast_if_small(files), "file_name", "left_anti").select(rows.columns)
 
