@@ -8,9 +8,10 @@ from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from pedalcast.session import BATCH_BYTES
 
@@ -40,6 +41,18 @@ def map_rows(table: DataFrame, work: Callable[[Row], Iterable[tuple]], schema: S
     return _map_partitions(table, lambda rows: (made for row in rows for made in work(row)), schema)
 
 
+def rows_made_by(work: Callable[[Row], Iterable[tuple]], columns: Sequence[str], schema: StructType) -> Column:
+    """`map_rows` over some `columns` as an expression, which is pickled once however many plans it is selected in."""
+    layout = pa.list_(pa.struct(to_arrow_schema(schema)))
+
+    @F.arrow_udf(ArrayType(schema))
+    def apply(rows: pa.Array) -> pa.Array:
+        return pa.array([list(work(Row(**row.as_py()))) for row in rows], layout)
+
+    # The mark keeps the optimizer from doing the work twice to see whether it makes any rows.
+    return F.inline(apply.asNondeterministic()(F.struct(*columns)))
+
+
 def map_groups(
     table: DataFrame,
     key: Sequence[str],

@@ -36,6 +36,16 @@ def limit_python_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
+def session_for_fixed_plans(spark: SparkSession, tasks: int) -> SparkSession:
+    """A copy of the session for long chains of short stages of so many `tasks`, whose plan needs no revising."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for setting in ("spark.sql.adaptive.enabled", "spark.sql.constraintPropagation.enabled"):
+        copy.conf.set(setting, False)
+    copy.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    copy.conf.set("spark.sql.shuffle.partitions", tasks)
+    return copy
+
+
 def checkpoint_folder(spark: SparkSession) -> str:
     """The session's folder under `spark.checkpoint.dir`, which every executor can reach.
 
