@@ -19,7 +19,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -85,16 +85,19 @@ def _with_cuts(docs: DataFrame, removals: Mapping[str, Removal], sorted_bytes: i
     shortest = min(removal.length for removal in removals.values())
     if shortest < 1:
         raise ValueError("length must be at least one byte")
-    texts = for_python(docs.select(*document_key(docs), text_bytes().alias("bytes")))
-    result = Folder.scratch(docs.sparkSession)
-    with scratch_scope():
-        regions = store(_suspect_regions(texts, shortest))
-        outlines = (
-            _repeated_windows(regions, removal, sorted_bytes).withColumnRenamed("edges", name)
-            for name, removal in removals.items()
-        )
-        repeats = store(reduce(lambda left, right: left.join(right, DOCUMENT, "full"), outlines), result / "rows")
-
+    spark, texts = docs.sparkSession, for_python(docs.select(*document_key(docs), text_bytes().alias("bytes")))
+
+    def outlines() -> DataFrame:
+        suspects = _result_of(spark, lambda: _suspects(texts, shortest))
+        regions = store(_distinct_regions(texts.join(lookup_side(suspects), DOCUMENT), shortest))
+        found = []
+        for name, removal in removals.items():
+            windows = _ranges(suspects).withColumn("windows", F.col("windows") + shortest - removal.length)
+            repeated = _result_of(spark, lambda: _repeated_windows(windows, regions, removal, sorted_bytes))
+            found.append(repeated.withColumnRenamed("edges", name))
+        return reduce(lambda left, right: left.join(right, DOCUMENT, "full"), found)
+
+    repeats = _result_of(spark, outlines)
     marked = docs.select(carried(), *document_key(docs)).join(lookup_side(repeats), DOCUMENT, "left")
     content = F.coalesce(F.col("carried.text").cast("string").cast("binary"), F.lit(b""))
     uncut = F.struct(F.array().alias("spans"), content.alias("kept")).cast(from_arrow_type(CUT))
@@ -106,21 +109,26 @@ def _with_cuts(docs: DataFrame, removals: Mapping[str, Removal], sorted_bytes: i
     return marked.withColumns({"n_bytes": F.length(content).cast("long"), **cuts})
 
 
-def _suspect_regions(texts: DataFrame, length: int) -> DataFrame:
-    """The bytes under the windows whose anchor recurs."""
+def _result_of(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """Store what a step returns, and release the working tables that it made on the way."""
+    result = Folder.scratch(spark)
+    with scratch_scope():
+        return store(step(), result / "rows")
+
+
+def _suspects(texts: DataFrame, length: int) -> DataFrame:
+    """Per document, the `edges` of the windows whose anchor recurs."""
     runs = store(_anchor_runs(texts, length, _anchor_lengths(length)[0]))
     recurring = store(runs.groupBy("anchor").agg(F.sum("hits").alias("count")).where(F.col("count") > 1))
-    suspects = store(_outline(_edges(join_groups(runs, recurring, ["anchor"])), F.collect_set))
-    return _regions(texts.join(lookup_side(suspects), DOCUMENT), length)
+    return _outline(_edges(join_groups(runs, recurring, ["anchor"])), F.collect_set)
 
 
-def _repeated_windows(regions: DataFrame, removal: Removal, sorted_bytes: int) -> DataFrame:
-    """Per document, the `edges` of the windows to remove: all in the regions but those found to have no match."""
+def _repeated_windows(suspects: DataFrame, regions: DataFrame, removal: Removal, sorted_bytes: int) -> DataFrame:
+    """Per document, the `edges` of the windows to remove: the runs of `suspects` but those found to have no match."""
     length, window_budget = removal.length, max(sorted_bytes // removal.length, 1)
-    wide = regions.withColumn("windows", F.length("bytes") - length + 1).where(F.col("windows") > 0)
-    stretches = _distinct_stretches(wide, length, _anchor_lengths(length), window_budget)
+    stretches = _distinct_stretches(regions, length, _anchor_lengths(length), window_budget)
     cleared = _edges(_unmatched_windows(stretches, length, removal.keep_first, window_budget))
-    return store(_outline(_edges(wide).distinct().unionByName(cleared), F.collect_list))
+    return _outline(_edges(suspects.where(F.col("windows") > 0)).unionByName(cleared), F.collect_list)
 
 
 def _anchor_lengths(length: int) -> list[int]:
@@ -146,12 +154,24 @@ def _outline(parts: DataFrame, gather: Callable[[str], Column]) -> DataFrame:
     return unpaired.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_list("edge")).alias("edges"))
 
 
-def _regions(outlined: DataFrame, length: int) -> DataFrame:
-    """The `bytes` under each outlined range of windows."""
+def _ranges(outlined: DataFrame) -> DataFrame:
+    """A row with the `start` and number of `windows` of each outlined range."""
     start, end = F.get("edges", "pair"), F.get("edges", F.col("pair") + 1)
-    content = F.col("bytes").substr((start + 1).cast("int"), (end - start + length - 1).cast("int"))
     pairs = outlined.withColumn("pair", F.explode(F.sequence(F.lit(0), F.size("edges") - 2, F.lit(2))))
-    return pairs.select(*DOCUMENT, start.alias("start"), F.lit(1).cast("long").alias("copies"), content.alias("bytes"))
+    return pairs.withColumns({"start": start, "windows": end - start})
+
+
+def _distinct_regions(outlined: DataFrame, length: int) -> DataFrame:
+    """The `bytes` under the outlined ranges. Copies are folded here, before stretches repeat each byte a few times."""
+    content = F.col("bytes").substr((F.col("start") + 1).cast("int"), (F.col("windows") + length - 1).cast("int"))
+    regions = _ranges(outlined).select(*DOCUMENT, "start", F.lit(1).alias("copies"), content.alias("bytes"))
+    return _earliest(regions.withColumn("hash", F.xxhash64("bytes")), "hash", "bytes").drop("hash")
+
+
+def _earliest(parts: DataFrame, *same: str) -> DataFrame:
+    """Of the parts that agree in the columns `same`, the earliest, with the `copies` of all."""
+    earliest = F.min(F.struct(*DOCUMENT, "start")).alias("earliest")
+    return parts.groupBy(*same).agg(earliest, F.sum("copies").alias("copies")).select("earliest.*", *same, "copies")
 
 
 def _runs_by_portion(batches: Iterable[pa.RecordBatch], anchors: Anchors) -> Iterator[tuple]:
@@ -179,14 +199,15 @@ def _stretches(regions: DataFrame, length: int, anchor_length: int) -> DataFrame
     """Cut regions into the bytes under each run of windows with one anchor."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion, rows, (starts, windows, anchors, _) in _runs_by_portion(batches, Anchors(length, anchor_length)):
+        for portion, rows, runs in _runs_by_portion(batches, Anchors(length, anchor_length)):
+            starts, windows, anchors, hits = runs
             texts, ends = portion["bytes"].to_pylist(), starts + windows + length - 1
             content = pa.array([texts[row][start:end] for row, start, end in zip(rows, starts, ends)], pa.binary())
             place, tag, offsets, copies = portion.select([*DOCUMENT, "start", "copies"]).take(rows).columns
-            columns = [place, tag, offsets.to_numpy() + starts, windows, anchors, copies, content]
-            yield pa.record_batch(columns, [*DOCUMENT, "start", "windows", "anchor", "copies", "bytes"])
+            columns = [place, tag, offsets.to_numpy() + starts, windows, anchors, hits, copies, content]
+            yield pa.record_batch(columns, [*DOCUMENT, "start", "windows", "anchor", "hits", "copies", "bytes"])
 
-    return regions.mapInArrow(cut, f"{RUNS}, anchor long, copies long, bytes binary")
+    return regions.mapInArrow(cut, f"{RUNS}, anchor long, hits long, copies long, bytes binary")
 
 
 def _distinct_stretches(regions: DataFrame, length: int, anchor_lengths: list[int], window_budget: int) -> DataFrame:
@@ -196,12 +217,7 @@ def _distinct_stretches(regions: DataFrame, length: int, anchor_lengths: list[in
     """
     settled = []
     for anchor_length in anchor_lengths:
-        distinct = store(
-            _stretches(regions, length, anchor_length)
-            .groupBy("anchor", "windows", "bytes")
-            .agg(F.min(F.struct(*DOCUMENT, "start")).alias("earliest"), F.sum("copies").alias("copies"))
-            .select("earliest.*", "windows", "anchor", "copies", "bytes")
-        )
+        distinct = store(_earliest(_stretches(regions, length, anchor_length), "anchor", "windows", "hits", "bytes"))
         if anchor_length == length:
             break
         # A stretch of few windows still has a whole window's bytes to move.
@@ -239,6 +255,12 @@ def _unmatched_windows(stretches: DataFrame, length: int, keep_first: bool, wind
 
     def sort_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, bounds in whole_groups(batches, "anchor"):
+            # Equal windows have their anchor at the same offset. So where it stands only once, only copies match.
+            sizes = np.diff(bounds)
+            lone = (sizes == 1) & (rows["hits"].to_numpy()[bounds[:-1]] == 1)
+            cleared = bounds[:-1][lone & (keep_first | (rows["copies"].to_numpy()[bounds[:-1]] == 1))]
+            yield rows.select([*DOCUMENT, "start", "windows"]).take(cleared)
+            rows, bounds = rows.filter(np.repeat(~lone, sizes)), np.append(0, np.cumsum(sizes[~lone]))
             loads = np.add.reduceat(rows["windows"].to_numpy(), bounds[:-1])
             # Small anchors share an array, of a size that stays in the processor's cache.
             for first, last in portions(loads, window_budget // 16 + 1):
