@@ -17,7 +17,9 @@ def spark():
         .config("spark.driver.memory", "6g")
         .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
         .config("spark.ui.showConsoleProgress", "false")
+        # The path of a socket must be short, which that of the JVM's temporary folder need not be.
         .config("spark.python.unix.domain.socket.enabled", "true")
+        .config("spark.python.unix.domain.socket.dir", "/tmp")
         # A zone with summer time shows any place where a wall-clock time is shifted.
         .config("spark.sql.session.timeZone", "Europe/Brussels")
         .getOrCreate()
