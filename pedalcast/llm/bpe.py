@@ -34,6 +34,10 @@ MIN_WORD_COUNT = 4
 PORTION_BYTES = 2 * 2**20
 # The first bytes in UTF-8 of the white space beyond ASCII.
 WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+# Most unseen words of Latin script are a blank, letters and closing marks, which can be spelled letter by letter.
+PLAIN_LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.isalpha())
+PLAIN_MARKS = "!,.:;?"
+PLAIN_WORD = re.compile(f"( [{PLAIN_LETTERS}]+)([{PLAIN_MARKS}]*)")
 UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
@@ -115,17 +119,25 @@ class _Model:
         rules = Tokenizer.from_str(json.dumps({**parts, "model": {**parts["model"], "vocab": {}, "merges": []}}))
         self.normalise = rules.normalizer.normalize_str if rules.normalizer is not None else str
         self.split = rules.pre_tokenizer.pre_tokenize_str
+        self.spelling = {ord(one): "".join(self.pieces(f"{one}a"))[:-1] for one in f" {PLAIN_LETTERS}{PLAIN_MARKS}"}
+        probe = f" {PLAIN_LETTERS}", PLAIN_MARKS
+        self.takes_plain_words = self.pieces("".join(probe)) == [part.translate(self.spelling) for part in probe]
+        self.takes_plain_words &= not any(PLAIN_WORD.fullmatch(f" a{content}") for content in self.added)
+
+    def pieces(self, text: str) -> list[str]:
+        return [piece for piece, _ in self.split(self.normalise(text))]
 
     def merge_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in a row, and how many each has."""
         pieces, piece_bounds, added = [], [0], {}
         for word in words:
-            for at, part in enumerate(self.any_added.split(word)):
-                if at % 2:
-                    added[len(pieces)] = self.added[part]
-                    pieces.append("!")
-                else:
-                    pieces += [piece for piece, _ in self.split(self.normalise(part))]
+            if plain := self.takes_plain_words and PLAIN_WORD.fullmatch(word):
+                pieces += [part.translate(self.spelling) for part in plain.groups() if part]
+            else:
+                for at, part in enumerate(self.any_added.split(word)):
+                    if at % 2:
+                        added[len(pieces)] = self.added[part]
+                    pieces += ["!"] if at % 2 else self.pieces(part)
             piece_bounds.append(len(pieces))
         letters = np.frombuffer("".join(pieces).encode("utf-16-le"), "<u2")
         ends = np.cumsum(np.fromiter(map(len, pieces), np.int64))
