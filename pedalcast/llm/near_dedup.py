@@ -47,12 +47,15 @@ def drop_near_copies(
     """Exactly one row, with all its columns, of each component of `group_near_copies`: one with the smallest id.
 
     Deleting the lines that a copy shares with its original moves the two apart. So `uncut` can give the corpus as it
-    was before any lines were deleted, and its links then count as well. A document is tied to the text there that has
-    its id and its longest line; one that has no such text is judged only as it is now.
+    was before any lines were deleted. Of the documents that were near copies then, all but the first go beforehand.
+    A document was the text there that has its id and its longest line; one without such a text is judged as it is.
     """
-    prints = _fingerprint(docs, shingle, *([] if uncut is None else [_line_hashes()[0].alias("line")]))
-    ties = None if uncut is None else _ties(prints, _fingerprint(uncut, shingle, _line_hashes().alias("lines")))
-    leaders = _components(prints, max_distance, ties)[1].select("leader.place", "leader.tag")
+    if uncut is None:
+        prints = _fingerprint(docs, shingle)
+    else:
+        now = _fingerprint(docs, shingle, _line_hashes()[0].alias("line"))
+        prints = _without_former_copies(now, _fingerprint(uncut, shingle, _line_hashes().alias("lines")), max_distance)
+    leaders = _components(prints, max_distance)[1].select("leader.place", "leader.tag")
     return one_row_each(docs, store(prints.groupBy(*DOCUMENT).count().join(leaders, DOCUMENT, "left_semi")))
 
 
@@ -104,25 +107,22 @@ def _line_hashes() -> Column:
     return F.transform(F.sort_array(lines, asc=False), lambda line: line[1])
 
 
-def _ties(prints: DataFrame, uncut: DataFrame) -> DataFrame:
-    """Each fingerprint from `before` lines were deleted, with that of what is left of its text, or else with itself."""
-    now = prints.select(F.col("doc_id").alias("left_id"), "line", F.col("fingerprint").alias("after")).distinct()
-    is_left_of = (F.col("left_id") == F.col("doc_id")) & F.array_contains("lines", F.col("line"))
-    paired = uncut.dropDuplicates(DOCUMENT).join(now, is_left_of, "left")
-    return store(paired.selectExpr("fingerprint AS before", "coalesce(after, fingerprint) AS after").distinct())
+def _without_former_copies(prints: DataFrame, uncut: DataFrame, max_distance: int) -> DataFrame:
+    """The two kinds of links are never chained: the equal remains of two copies say nothing about their originals."""
+    classes = store(_components(uncut, max_distance)[0].select("fingerprint", "root", "count"))
+    before = join_groups(uncut.dropDuplicates(DOCUMENT), classes, ["fingerprint"]).select("doc_id", "lines", "root")
+    paired = prints.select(*DOCUMENT, "doc_id", "line").distinct().join(before, "doc_id")
+    tied, document = store(paired.where("array_contains(lines, line)").select(*DOCUMENT, "root")), F.struct(*DOCUMENT)
+    firsts = tied.groupBy("root").agg(F.min(document).alias("first"), F.count("*").alias("count"))
+    later = join_groups(tied, store(firsts.where(F.col("count") > 1)), ["root"]).where(document > F.col("first"))
+    return store(prints.join(lookup_side(store(later.select(DOCUMENT))), DOCUMENT, "left_anti"))
 
 
-def _components(prints: DataFrame, max_distance: int, ties: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def _components(prints: DataFrame, max_distance: int) -> tuple[DataFrame, DataFrame]:
     """The `root` of each distinct fingerprint's component, and the earliest document, or `leader`, of each root."""
     count = F.count("*").alias("count")
     distinct = store(prints.groupBy("fingerprint").agg(F.min(F.struct(*DOCUMENT, "doc_id")).alias("first"), count))
-    if ties is None:
-        links = spanning_links(distinct, max_distance)
-    else:
-        known = store(distinct.select("fingerprint").union(ties.select("before")).distinct())
-        moved = ties.where("before != after").selectExpr("greatest(before, after)", "least(before, after)")
-        links = spanning_links(known, max_distance).union(moved)
-    roots = connected_components(links).withColumnRenamed("node", "fingerprint")
+    roots = connected_components(spanning_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
     rooted = distinct.join(lookup_side(roots), "fingerprint", "left")
     classes = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
     return classes, store(classes.groupBy("root").agg(F.min("first").alias("leader"), count))
