@@ -44,27 +44,27 @@ def is_usable(vector: Column) -> Column:
     return F.coalesce(finite, F.lit(False))
 
 
-def moments(rows: DataFrame, column: str = "embedding") -> tuple[int, np.ndarray, np.ndarray]:
+def moments(
+    rows: DataFrame, column: str = "embedding", rough_mean: np.ndarray | None = None
+) -> tuple[int, np.ndarray, np.ndarray]:
     """The count, mean and covariance, with the divisor n, of the usable vectors of the commonest length.
 
-    Of equally common lengths the greatest counts. Without any usable vector, the dimension is 0.
+    Of equally common lengths the greatest counts. Without any usable vector, the dimension is 0. Whoever knows a
+    `rough_mean`, as of whitened vectors, saves all passes but one; the vectors of its length then count.
     """
     vectors = rows.select(F.col(column).cast("array<double>").alias("vector")).where(is_usable(F.col("vector")))
-    lengths = vectors.groupBy(F.size("vector").alias("dimension")).count()
-    dimension, count = lengths.orderBy(F.desc("count"), F.desc("dimension")).first() or (0, 0)
-    if dimension > MAX_DIMENSION:
-        raise ValueError(f"vectors of {dimension} entries exceed the limit of {MAX_DIMENSION}")
+    rough = _rough_mean(vectors) if rough_mean is None else rough_mean
+    dimension = _checked(len(rough))
     vectors = vectors.where(F.size("vector") == dimension)
-    means = vectors.select(F.posexplode("vector")).groupBy("pos").avg("col")
-    rough = np.array([mean for _, mean in sorted(means.collect())])
 
     def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((dimension, dimension + 1))
+        # With a last entry of 1, the products also hold the sums and the count.
+        sums = np.zeros((dimension + 1, dimension + 1))
         for batch in filter(len, batches):
-            centred = to_matrix(batch["vector"]) - rough
-            sums += np.column_stack([centred.T @ centred, centred.sum(axis=0)])
+            centred = np.column_stack([to_matrix(batch["vector"]) - rough, np.ones(len(batch))])
+            sums += centred.T @ centred
         if sums.any():
-            yield pa.record_batch({"row": np.arange(dimension), "sums": to_vectors(sums)})
+            yield pa.record_batch({"row": np.arange(dimension + 1), "sums": to_vectors(sums)})
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {}
@@ -74,11 +74,13 @@ def moments(rows: DataFrame, column: str = "embedding") -> tuple[int, np.ndarray
         if totals:
             yield pa.record_batch({"row": list(totals), "sums": to_vectors(np.array(list(totals.values())))})
 
-    layout, averages = "row long, sums array<double>", np.zeros((dimension, dimension + 1))
+    layout, sums = "row long, sums array<double>", np.zeros((dimension + 1, dimension + 1))
     totals = vectors.mapInArrow(multiply, layout).repartition("row").mapInArrow(add_up, layout).toArrow()
     if len(totals):
-        averages[totals["row"].to_numpy()] = to_matrix(totals["sums"]) / count
-    # What the centred vectors still average is the rounding error of the first pass.
+        sums[totals["row"].to_numpy()] = to_matrix(totals["sums"])
+    count = int(sums[-1, -1])
+    averages = sums[:-1] / max(count, 1)
+    # What the centred vectors still average is the error of the rough mean.
     drift = averages[:, -1]
     return count, rough + drift, averages[:, :-1] - np.outer(drift, drift)
 
@@ -118,3 +120,18 @@ def whiten(rows: DataFrame, whitening: Whitening, column: str = "embedding") ->
     fitting = F.when(is_usable(vector) & (F.size(vector) == len(whitening.mean)), vector)
     # The mark keeps the optimizer from projecting a vector again for a later filter.
     return restore(rows.select(carried()), whitened=project.asNondeterministic()(fitting))
+
+
+def _rough_mean(vectors: DataFrame) -> np.ndarray:
+    """The mean of the vectors of the commonest length, with the rounding error of a plain sum, in one scan."""
+    entries = vectors.select(F.size("vector").alias("dimension"), F.posexplode("vector"))
+    means = entries.groupBy("dimension", "pos").agg(F.count("*").alias("vectors"), F.avg("col").alias("mean"))
+    # The commonest length sorts first, so these rows hold all its entries unless it is refused anyway.
+    leading = means.orderBy(F.desc("vectors"), F.desc("dimension"), "pos").limit(MAX_DIMENSION).collect()
+    return np.array([row.mean for row in leading[: _checked(leading[0].dimension)]] if leading else [])
+
+
+def _checked(dimension: int) -> int:
+    if dimension > MAX_DIMENSION:
+        raise ValueError(f"vectors of {dimension} entries exceed the limit of {MAX_DIMENSION}")
+    return dimension

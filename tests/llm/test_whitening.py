@@ -105,3 +105,26 @@ def test_the_dimension_is_checked_before_any_matrix_is_made(spark, monkeypatch):
     monkeypatch.setattr(whitening, "MAX_DIMENSION", 2)
     with pytest.raises(ValueError, match="3 entries"):
         fit_whitening(embeddings(spark, [[1.0, 2.0, 3.0]]))
+
+
+def test_a_known_rough_mean_gives_the_same_moments_in_one_scan(spark):
+    vectors, scanned = np.random.default_rng(0).normal(0.3, size=(200, 4)), spark.sparkContext.accumulator(0)
+    rows = embeddings(spark, [*vectors.tolist(), [1.0], None])
+
+    def count_rows(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    counted = rows.mapInArrow(count_rows, rows.schema)
+    for rough_mean, scans in [(np.zeros(4), 1), (None, 2)]:
+        scanned.value = 0
+        count, mean, covariance = moments(counted, rough_mean=rough_mean)
+        assert (count, scanned.value) == (200, 202 * scans)
+        np.testing.assert_allclose(mean, vectors.mean(axis=0))
+        np.testing.assert_allclose(covariance, np.cov(vectors.T, bias=True))
+
+
+def test_of_equally_common_lengths_the_greatest_is_fitted(spark):
+    count, mean, _ = moments(embeddings(spark, [[9.0], [7.0], [1.0, 2.0], [3.0, 6.0], [1.0, 1.0, 1.0]]))
+    assert (count, mean.tolist()) == (2, [2, 4])
