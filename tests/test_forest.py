@@ -9,6 +9,7 @@ from pedalcast.models import bootstrap, ranks, tree_tops
 from pedalcast.models.bootstrap import bootstrap_draws
 from pedalcast.models.deep_trees import ROOT, grow_and_predict
 from pedalcast.models.forest import Forest, out_of_bag, random_forest
+from pedalcast.models.packed import map_groups
 from pedalcast.models.ranks import Ranked
 from pedalcast.notices import NoInput
 from pedalcast.plans import regression, regression_sql
@@ -88,6 +89,22 @@ def test_features_with_too_many_values_for_short_ranks_give_the_same_forest(spar
     np.testing.assert_array_equal(split.prediction, in_tasks.prediction)
 
 
+def test_a_large_district_moves_in_few_parcels_of_two_bytes_per_feature_and_tree(spark, monkeypatch):
+    examples, trees, random, shuffled = 8000, 3, np.random.default_rng(0), {}
+    rows = planted_rows({"a": examples}).assign(**{f"z_{more}": random.normal(size=examples) for more in range(14)})
+
+    def note_and_group(table, key, order, work, schema, tasks):
+        shuffled[schema] = table
+        return map_groups(table, key, order, work, schema, tasks)
+
+    monkeypatch.setattr(tree_tops, "map_groups", note_and_group)
+    random_forest(as_design(spark, rows), Forest(trees=trees), task_examples=6000)
+    parcels = shuffled[tree_tops.VOTES].where("node IS NOT NULL")
+    count, size = parcels.selectExpr("count(*)", "sum(octet_length(content))").first()
+    assert 2 * trees <= count <= 8 * trees
+    assert 2 * 14 <= size / (examples * trees) <= 2 * len(feature_names(rows)) + 6
+
+
 def test_the_audit_job_keeps_its_laws_and_reports_each_district(spark, odd_tables, outputs):
     with pytest.raises(NoInput):
         regression.forest_out_of_bag_audit(spark, odd_tables.folder, outputs.folder.path)
