@@ -63,9 +63,14 @@ def restore(rows: DataFrame, **results: Column) -> DataFrame:
     )
 
 
+def fits_lookup(table: DataFrame) -> bool:
+    """Whether `table` is measured to be small enough for a broadcast to tasks that hold texts."""
+    return fits_broadcast(table, BROADCAST_BYTES)
+
+
 def lookup_side(table: DataFrame) -> DataFrame:
     """Hint a broadcast if `table` is measured to fit one; otherwise its join is left to shuffle."""
-    return F.broadcast(table) if fits_broadcast(table, BROADCAST_BYTES) else table
+    return F.broadcast(table) if fits_lookup(table) else table
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:

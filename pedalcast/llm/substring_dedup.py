@@ -28,6 +28,7 @@ from pedalcast.llm.frames import (
     DOCUMENT,
     carried,
     document_key,
+    fits_lookup,
     for_python,
     join_groups,
     lookup_side,
@@ -86,20 +87,29 @@ def _with_cuts(docs: DataFrame, removals: Mapping[str, Removal], sorted_bytes: i
     if shortest < 1:
         raise ValueError("length must be at least one byte")
     spark, texts = docs.sparkSession, for_python(docs.select(*document_key(docs), text_bytes().alias("bytes")))
+    content = F.coalesce(F.col("carried.text").cast("string").cast("binary"), F.lit(b""))
+    rows, spared = docs.select(carried(), *document_key(docs)), None
+    suspects = _result_of(spark, lambda: _suspects(texts, shortest), suspect_folder := Folder.scratch(spark))
+    if fits_lookup(suspects):
+        outlined = texts.join(F.broadcast(suspects), DOCUMENT)
+    else:
+        # The corpus is shuffled this once. Only its suspects move again, to meet their cuts.
+        sifted = store(rows.join(suspects, DOCUMENT, "left"))
+        rows, spared = sifted.where(F.isnotnull("edges")), sifted.where(F.isnull("edges"))
+        outlined = rows.select(*DOCUMENT, "edges", content.alias("bytes"))
 
     def outlines() -> DataFrame:
-        suspects = _result_of(spark, lambda: _suspects(texts, shortest))
-        regions = store(_distinct_regions(texts.join(lookup_side(suspects), DOCUMENT), shortest))
-        found = []
+        regions, found = store(_distinct_regions(outlined, shortest)), []
         for name, removal in removals.items():
             windows = _ranges(suspects).withColumn("windows", F.col("windows") + shortest - removal.length)
             repeated = _result_of(spark, lambda: _repeated_windows(windows, regions, removal, sorted_bytes))
             found.append(repeated.withColumnRenamed("edges", name))
         return reduce(lambda left, right: left.join(right, DOCUMENT, "full"), found)
 
-    repeats = _result_of(spark, outlines)
-    marked = docs.select(carried(), *document_key(docs)).join(lookup_side(repeats), DOCUMENT, "left")
-    content = F.coalesce(F.col("carried.text").cast("string").cast("binary"), F.lit(b""))
+    marked = rows.join(lookup_side(_result_of(spark, outlines)), DOCUMENT, "left")
+    suspect_folder.release()
+    if spared is not None:
+        marked = marked.unionByName(spared, allowMissingColumns=True)
     uncut = F.struct(F.array().alias("spans"), content.alias("kept")).cast(from_arrow_type(CUT))
     # Only the texts that change go through Python.
     cuts = {
@@ -109,9 +119,9 @@ def _with_cuts(docs: DataFrame, removals: Mapping[str, Removal], sorted_bytes: i
     return marked.withColumns({"n_bytes": F.length(content).cast("long"), **cuts})
 
 
-def _result_of(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
-    """Store what a step returns, and release the working tables that it made on the way."""
-    result = Folder.scratch(spark)
+def _result_of(spark: SparkSession, step: Callable[[], DataFrame], folder: Folder | None = None) -> DataFrame:
+    """Store what a step returns, by default in a new `folder`, and release the working tables made on the way."""
+    result = folder or Folder.scratch(spark)
     with scratch_scope():
         return store(step(), result / "rows")
 

@@ -103,6 +103,15 @@ def test_odd_documents_and_none(odd_docs, no_docs):
     assert remove_repeated_substrings(no_docs, 20).isEmpty()
 
 
+def test_without_broadcasts_texts_without_a_repeat_are_not_shuffled_to_meet_the_cuts(odd_docs, shuffled_joins):
+    result = remove_repeated_substrings(odd_docs.selectExpr("*", "NULL AS untyped"), 20, keep_first=False)
+    assert outcome(result) == Counter(brute_force(ODD_ROWS, 20, keep_first=False))
+    assert_clashes_survive(result)
+    branches = result._jdf.queryExecution().optimizedPlan().treeString().split("Union")[1]
+    suspect, spared = branches.index("Filter isnotnull(edges"), branches.index("Filter isnull(edges")
+    assert branches.count("Join") == 1 and branches.index("Join") < suspect < spared
+
+
 def test_repeated_rows_are_equally_early_and_a_null_id_is_last(spark):
     result = remove_repeated_substrings(documents(spark, [(None, "abcdef"), (5, "abcdef"), (5, "abcdef")]), 4)
     assert rows_of(result, "doc_id", "kept") == [(5, b"abcdef"), (5, b"abcdef"), (None, b"")]
