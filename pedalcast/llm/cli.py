@@ -17,6 +17,7 @@ JOBS = (
     queries.source_mixing,
     queries.balanced_sharding,
     queries.best_fit_packing,
+    queries.training_sequences,
     queries.bpe_encoding,
     queries.bpe_round_trip,
     queries.conversation_repair,

@@ -11,10 +11,10 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pedalcast.llm.frames import carried, lookup_side, restore
+from pedalcast.llm.frames import carried, fits_lookup, lookup_side, restore
 from pedalcast.session import task_count
 from pedalcast.sources.folders import store
 
@@ -34,43 +34,38 @@ def pack(
     Other columns are kept, unless they have the name of a result. Only lengths pass through the packing.
     Which rows share a sequence depends on how `pieces` is partitioned.
     """
-    length = F.zeroifnull(F.col("length").cast("long")).alias("length")
-    items = store(pieces.select(carried(), F.monotonically_increasing_id().alias("item"), length))
-    count, misfits = items.agg(F.count("*"), F.count_if(~F.col("length").between(0, capacity))).first()
-    if misfits:
-        raise ValueError(f"{misfits} pieces have a length outside 0 to {capacity}")
-
-    # At first every piece is a sequence of its own.
-    loose = items.select("item", "length", F.col("item").alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
-    improvable, settled = (F.col("gap") > 0) & (F.col("free") > 0), []
-    for deal in range(exchanges + 1):
-        placed = store(_repack(loose, capacity, max(1, math.ceil(count / partition_pieces)), deal))
-        settled.append(placed.where(~improvable))
-        loose = placed.where(improvable)
-        count, partners, saved = placed.agg(
-            F.count_if(improvable), F.count_distinct(F.when(improvable, F.col("partition"))), F.max("saved")
-        ).first()
-        if partners < 2 or not saved:
-            break
-    places = reduce(DataFrame.unionByName, settled, loose).select("item", "sequence_id", "offset", "gap")
+    items = _numbered(pieces)
+    places, _ = _place(items, capacity, partition_pieces, exchanges)
     joined = items.join(lookup_side(places), "item")
     return restore(joined, sequence_id=F.col("sequence_id"), offset=F.col("offset"), gap=F.col("gap"))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence of packed token pieces: its `ids`, and the `doc_ids` and `offsets` of its pieces."""
-    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
-    return (
-        packed.groupBy("sequence_id")
-        .agg(F.sum("length").alias("length"), in_order.alias("pieces"))
-        .select(
-            "sequence_id",
-            "length",
-            F.aggregate("pieces.ids", F.lit(b""), lambda head, tail: F.concat(head, tail)).alias("ids"),
-            F.col("pieces.doc_id").alias("doc_ids"),
-            F.col("pieces.offset").alias("offsets"),
-        )
-    )
+    return _assemble(packed, "sequence_id")
+
+
+def pack_and_assemble(
+    pieces: DataFrame, capacity: int, partition_pieces: int = PARTITION_PIECES, exchanges: int = EXCHANGES
+) -> DataFrame:
+    """`assemble_sequences` of `pack`, with the token ids shuffled once instead of twice.
+
+    Where the places are too many to broadcast, ids and places meet in the partition that the piece was first dealt to,
+    and its sequences are put together right there. Only those that an exchange made of several partitions move again.
+    """
+    items = _numbered(pieces.select("doc_id", "length", "ids"))
+    places, partitions = _place(items, capacity, partition_pieces, exchanges)
+    contents = items.select("item", "carried.*")
+    if fits_lookup(places):
+        return assemble_sequences(contents.join(F.broadcast(places), "item"))
+
+    home, sequence = _partition_of("item", partitions, deal=0), Window.partitionBy("sequence_id")
+    marked = places.withColumn("exchanged", F.min(home).over(sequence) != F.max(home).over(sequence))
+    both = contents.unionByName(marked.drop("gap"), allowMissingColumns=True).withColumn("home", home)
+    fields = [F.first(name, ignorenulls=True).alias(name) for name in both.drop("home", "item").columns]
+    met = both.repartitionById(partitions, "home").groupBy("home", "item").agg(*fields)
+    at_home = _assemble(met.where("NOT exchanged"), "home", "sequence_id")
+    return at_home.unionByName(assemble_sequences(met.where("exchanged")))
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -118,6 +113,52 @@ def lower_bound(lengths: np.ndarray, capacity: int) -> int:
     return bound
 
 
+def _numbered(pieces: DataFrame) -> DataFrame:
+    length = F.zeroifnull(F.col("length").cast("long")).alias("length")
+    return store(pieces.select(carried(), F.monotonically_increasing_id().alias("item"), length))
+
+
+def _place(items: DataFrame, capacity: int, partition_pieces: int, exchanges: int) -> tuple[DataFrame, int]:
+    """The place of each `item`, and the number of partitions of the first deal."""
+    count, misfits = items.agg(F.count("*"), F.count_if(~F.col("length").between(0, capacity))).first()
+    if misfits:
+        raise ValueError(f"{misfits} pieces have a length outside 0 to {capacity}")
+
+    # At first every piece is a sequence of its own.
+    loose = items.select("item", "length", F.col("item").alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    improvable, settled, partitions = (F.col("gap") > 0) & (F.col("free") > 0), [], []
+    for deal in range(exchanges + 1):
+        partitions.append(max(1, math.ceil(count / partition_pieces)))
+        placed = store(_repack(loose, capacity, partitions[deal], deal))
+        settled.append(placed.where(~improvable))
+        loose = placed.where(improvable)
+        count, partners, saved = placed.agg(
+            F.count_if(improvable), F.count_distinct(F.when(improvable, F.col("partition"))), F.max("saved")
+        ).first()
+        if partners < 2 or not saved:
+            break
+    return reduce(DataFrame.unionByName, settled, loose).select("item", "sequence_id", "offset", "gap"), partitions[0]
+
+
+def _partition_of(sequence: str, partitions: int, deal: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit(deal), sequence), F.lit(partitions)).cast("int")
+
+
+def _assemble(packed: DataFrame, *key: str) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    return (
+        packed.groupBy(*key)
+        .agg(F.sum("length").alias("length"), in_order.alias("pieces"))
+        .select(
+            "sequence_id",
+            "length",
+            F.aggregate("pieces.ids", F.lit(b""), lambda head, tail: F.concat(head, tail)).alias("ids"),
+            F.col("pieces.doc_id").alias("doc_ids"),
+            F.col("pieces.offset").alias("offsets"),
+        )
+    )
+
+
 def _repack(loose: DataFrame, capacity: int, partitions: int, deal: int) -> DataFrame:
     """Deal whole sequences into partitions and pack each anew. It keeps what it was dealt unless that saves any."""
 
@@ -135,7 +176,7 @@ def _repack(loose: DataFrame, capacity: int, partitions: int, deal: int) -> Data
         outcome = {"partition": dealt["partition"], "gap": np.full(len(ids), gap), "saved": np.full(len(ids), saved)}
         return pa.table(places | outcome)
 
-    partition = F.pmod(F.xxhash64(F.lit(deal), "sequence_id"), F.lit(partitions)).cast("int")
+    partition = _partition_of("sequence_id", partitions, deal)
     dealt = loose.select("item", "length", "sequence_id", "offset", partition.alias("partition"))
     tasks = min(partitions, task_count(loose.sparkSession))
     return dealt.repartitionById(tasks, "partition").groupBy("partition").applyInArrow(repack, PLACED)

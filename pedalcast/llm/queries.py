@@ -14,7 +14,7 @@ from pedalcast.llm.frames import for_python, text_bytes
 from pedalcast.llm.line_dedup import delete_repeated_lines
 from pedalcast.llm.mixing import cycled_weights, mix_sources, word_count
 from pedalcast.llm.near_dedup import group_near_copies
-from pedalcast.llm.packing import pack
+from pedalcast.llm.packing import pack, pack_and_assemble
 from pedalcast.llm.quality import score_quality, train_quality_model
 from pedalcast.llm.sharding import assign_shards
 from pedalcast.llm.substring_dedup import Removal, compare_removals
@@ -85,6 +85,11 @@ def best_fit_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return pack(encode_documents(read_table(spark, data_dir), tokenizer_dir).drop("ids"), SEQUENCE_LENGTH)
 
 
+def training_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The training sequences themselves: the token ids of each, and where its documents begin."""
+    return pack_and_assemble(encode_documents(read_table(spark, data_dir), tokenizer_dir), SEQUENCE_LENGTH)
+
+
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the mix takes, repeats counted."""
     mixed = mix_documents(store(read_table(spark, data_dir).select("doc_id", "source", word_count().alias("size"))))
