@@ -94,7 +94,7 @@ def weather_within(weather: DataFrame, window: Period) -> DataFrame:
 def export_full_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, window: Period | None = None
 ) -> DataFrame:
-    """Export every interval count up to today as CSV, once bare and once with direction and site attributes."""
+    """Export every interval count up to today as gzipped CSV, once bare and once with direction and site columns."""
     inputs, outputs = open_inputs(spark, data_dir), Outputs(spark, output_dir)
     delivered = inputs.monthly_counts(window or Period(HISTORY_START, date.today()))
     counts = spread(delivered).select(*COUNTS.names, source_month().alias("source_month"))

@@ -20,8 +20,8 @@ class Outputs:
         self.repaired_gold = DatedTable(folder / "repaired_gold", dated_by="date")
 
         self.history_status = ParquetTable(folder / "history_status")
-        self.history_counts = CsvTable(folder / "history_counts")
-        self.history_export = CsvTable(folder / "history_export")
+        self.history_counts = CsvTable(folder / "history_counts", gzipped=True)
+        self.history_export = CsvTable(folder / "history_export", gzipped=True)
         self.quarantine = ParquetTable(folder / "quarantine")
 
         self.model_metrics = CsvTable(folder / "model_metrics")

@@ -33,6 +33,7 @@ CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingW
 CSV_READING = {**CSV_DIALECT, "nullValue": "\uffffabsent\uffff"}
 # Quoted line breaks keep Spark from splitting a CSV file, so files stay small enough for one task each.
 CSV_ROWS_PER_FILE = 1_000_000
+CSV_GZIP = {"compression": "gzip", "zlib.compress.level": "THREE"}
 
 
 class StoredTable(ABC):
@@ -120,13 +121,20 @@ class ParquetTable(StoredTable):
 
 
 class CsvTable(StoredTable):
-    """A CSV table with a header, for people and tools outside Spark. Without a schema it reads as text."""
+    """A CSV table with a header, for people and tools outside Spark. Without a schema it reads as text.
+
+    The files of a `gzipped` table end in `.csv.gz`. That costs no parallelism, as a task reads a whole file anyway.
+    """
+
+    def __init__(self, folder: Folder, gzipped: bool = False):
+        super().__init__(folder)
+        self._compression = CSV_GZIP if gzipped else {}
 
     def _save(self, rows: DataFrame, version: Folder) -> None:
         # The writer's own time format would cut microseconds off.
         times = {name: F.col(name).cast("string") for name, kind in rows.dtypes if kind == "timestamp_ntz"}
         writer = self._writer(rows.withColumns(times)).options(maxRecordsPerFile=CSV_ROWS_PER_FILE, **CSV_DIALECT)
-        writer.csv(version.path, header=True, lineSep="\n")
+        writer.options(**self._compression).csv(version.path, header=True, lineSep="\n")
 
     def _load(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
         # Naming the line separator stops the parser from rewriting the line breaks inside quotes.
