@@ -3,22 +3,39 @@
 What is needed and what is on offer are sets of up to 63 things, such as measures or days, held as the bits of a number.
 The search is branch and bound down a tree of squares. A square knows the bounding box of its donors and what any and
 all of them offer, and an asker keeps only the squares that could beat the distance that some square guarantees.
+Joins descend only as far as squares that fit a task. Below those, where the candidates far outnumber the askers, the
+task goes on by the same rule, so they are never shuffled.
 """
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
+from pedalcast.operators.joins import broadcast_if_small
 from pedalcast.operators.nearest import CUTS, LEVELS, ROOT_SIDE_M
+from pedalcast.session import task_count
 from pedalcast.sources.folders import store
 
-# The search starts at a level with at most this many squares, and ends where each has at most this many spots.
+# The search starts at a level with at most this many squares.
 FAN_OUT = 24
+# A task searches among at most so many spots, for about so many askers.
+TASK_SPOTS = 250_000
+TASK_ASKERS = 250_000
+ASKERS_AT_ONCE = 1024
 SQUARE = ["square_x", "square_y"]
 
 
-def nearest_donors(askers: DataFrame, donors: DataFrame, by: Sequence[str]) -> DataFrame:
+def nearest_donors(
+    askers: DataFrame,
+    donors: DataFrame,
+    by: Sequence[str],
+    task_spots: int = TASK_SPOTS,
+    task_askers: int = TASK_ASKERS,
+) -> DataFrame:
     """Add to each asker the nearest `donor` that offers any bit of `wanted`, and the `squared` distance to it.
 
     Both tables have `x` and `y` in Web Mercator and the columns `by`, in which they must agree. `askers` are distinct
@@ -31,7 +48,7 @@ def nearest_donors(askers: DataFrame, donors: DataFrame, by: Sequence[str]) -> D
         .where(F.col("offered") != 0)
     )
     frontier, above = askers.withColumns(dict.fromkeys(SQUARE, F.lit(0).cast("long"))), 0
-    for level in _branching_levels(offers):
+    for level in _branching_levels(offers, task_spots):
         squares = offers.groupBy(*by, *_square(above, "square"), *_square(level, "child")).agg(
             *(F.min(f"donor_{axis}").alias(f"low_{axis}") for axis in "xy"),
             *(F.max(f"donor_{axis}").alias(f"high_{axis}") for axis in "xy"),
@@ -48,25 +65,82 @@ def nearest_donors(askers: DataFrame, donors: DataFrame, by: Sequence[str]) -> D
             .select(*askers.columns, F.col("child_x").alias("square_x"), F.col("child_y").alias("square_y"))
         )
         above = level
-    squared = _squared(F.col("x") - F.col("donor_x"), F.col("y") - F.col("donor_y")).alias("squared")
-    return (
-        frontier.join(offers.select("*", *_square(above, "square")), [*by, *SQUARE])
-        .where(_serves("offered"))
-        .groupBy(askers.columns)
-        .agg(F.min(F.struct(squared, "donor")).alias("nearest"))
-        .select(*askers.columns, "nearest.donor", "nearest.squared")
-    )
-
-
-def _branching_levels(offers: DataFrame) -> list[int]:
-    """The levels worth a step: those at which squares split, down to the first whose squares have few spots."""
+    placed = offers.select("*", *_square(above, "square"))
+    found = _nearest_by_square(store(frontier.dropna(subset=["x", "y", "wanted"])), placed, [*by, *SQUARE], task_askers)
+    if not above:
+        return found.drop(*SQUARE)
+    nearest = found.groupBy(askers.columns).agg(F.min(F.struct("squared", "donor")).alias("nearest"))
+    return nearest.select(*askers.columns, "nearest.donor", "nearest.squared")
+
+
+def _nearest_by_square(askers: DataFrame, offers: DataFrame, square: list[str], task_askers: int) -> DataFrame:
+    """Each asker's nearest donor within its square. A crowd of askers is dealt to lanes, which all get the offers."""
+
+    def search(asking: pa.Table, offering: pa.Table) -> pa.Table:
+        asker, offer, squared = _nearest_offers(asking, offering)
+        found = asking.take(asker).append_column("donor", offering["donor"].take(offer))
+        return found.drop_columns("lane").append_column("squared", pa.array(squared))
+
+    lanes = broadcast_if_small(store(askers.groupBy(square).agg(F.ceil(F.count("*") / task_askers).alias("lanes"))))
+    dealt = askers.join(lanes, square).withColumn("lane", F.pmod(F.xxhash64(*askers.columns), "lanes"))
+    repeated = offers.join(lanes, square).selectExpr("*", "explode(sequence(0L, lanes - 1)) AS lane")
+    lane, tasks = [*square, "lane"], task_count(askers.sparkSession)
+    left, right = (side.drop("lanes").repartition(tasks, *lane).groupBy(lane) for side in (dealt, repeated))
+    result = [*askers.schema, offers.schema["donor"], StructField("squared", DoubleType())]
+    return left.cogroup(right).applyInArrow(search, StructType(result))
+
+
+def _nearest_offers(asking: pa.Table, offering: pa.Table) -> list[np.ndarray]:
+    """The rows of the askers that have a fitting offer, the rows of their nearest ones, and the squared distances."""
+    found = [(np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0))]
+    points, wanted = np.array([asking[axis].to_numpy() for axis in "xy"]), asking["wanted"].to_numpy()
+    (order, levels), ids = _nested_boxes(offering), offering["donor"].to_numpy()
+    for first in range(0, len(asking), ASKERS_AT_ONCE) if len(offering) else ():
+        asker = np.arange(first, min(first + ASKERS_AT_ONCE, len(asking)))
+        box = np.zeros_like(asker)
+        for low, high, offered in levels:
+            asker, box = asker.repeat(CUTS), (box[:, None] * CUTS + np.arange(CUTS)).ravel()
+            fits = (box < len(offered)) & (offered.take(box, mode="clip") & wanted.take(asker) != 0)
+            asker, box = asker[fits], box[fits]
+            own = points.take(asker, axis=1)
+            before, beyond = low.take(box, axis=1) - own, own - high.take(box, axis=1)
+            at_least = (np.maximum(before, beyond).clip(0) ** 2).sum(axis=0)
+            guaranteed = np.full(ASKERS_AT_ONCE, np.inf)
+            np.minimum.at(guaranteed, asker - first, (np.minimum(before, beyond) ** 2).sum(axis=0))
+            contends = at_least <= guaranteed.take(asker - first)
+            asker, box, squared = asker[contends], box[contends], at_least[contends]
+        by_id = np.lexsort((ids[order[box]], asker))
+        lowest = by_id[np.unique(asker[by_id], return_index=True)[1]]
+        found.append((asker[lowest], order[box[lowest]], squared[lowest]))
+    return list(map(np.concatenate, zip(*found)))
+
+
+def _nested_boxes(offering: pa.Table) -> tuple[np.ndarray, list[tuple]]:
+    """An order of the offers, cut along x and y by turns, and per level the corners and the bits of its runs.
+
+    Each run is cut into `CUTS` runs of the next level, and those of the last are single offers.
+    """
+    spots, offered = np.array([offering[f"donor_{axis}"].to_numpy() for axis in "xy"]), offering["offered"].to_numpy()
+    order, levels, sizes = np.arange(len(offering)), [], [1]
+    while sizes[0] * CUTS < len(order):
+        sizes.insert(0, sizes[0] * CUTS)
+    for level, size in enumerate(sizes):
+        order = order[np.lexsort((spots[level % 2, order], np.arange(len(order)) // (size * CUTS)))]
+        starts = np.arange(0, len(order), size)
+        corners = (pick.reduceat(spots.take(order, axis=1), starts, axis=1) for pick in (np.minimum, np.maximum))
+        levels.append((*corners, np.bitwise_or.reduceat(offered[order], starts)))
+    return order, levels
+
+
+def _branching_levels(offers: DataFrame, task_spots: int) -> list[int]:
+    """The levels worth a step: those at which squares split, down to the first whose squares fit a task."""
     spots = offers.select("donor_x", "donor_y").distinct().selectExpr("*", f"explode(sequence(0, {LEVELS})) AS level")
     sizes = spots.groupBy("level", *_square(F.col("level"), "square")).count()
     levels, fewer = [], 1
     for level, squares, fullest in sorted(sizes.groupBy("level").agg(F.count("*"), F.max("count")).collect()):
         if squares > fewer:
             levels, fewer = [level] if squares <= FAN_OUT else [*levels, level], squares
-        if fullest <= FAN_OUT:
+        if fullest <= task_spots:
             break
     return levels
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pedalcast.functions.geo import is_projectable, projected
 from pedalcast.operators.donors import nearest_donors
-from pedalcast.operators.joins import look_up
+from pedalcast.operators.joins import broadcast_if_small, look_up
 from pedalcast.periods import Period
 from pedalcast.schemas import quoted, require_measures
 from pedalcast.sources.folders import store
@@ -36,7 +36,8 @@ def fill_weather(gold: DataFrame, pixels: DataFrame, weather: DataFrame, window:
     means = store(days.agg(*(F.avg(name).alias(name) for name in bits)))
     centre = "pixel_lon_center", "pixel_lat_center"
     cells = pixels.where(is_projectable(*centre)).select(F.col("pixel_id").alias("donor"), *projected(*centre))
-    donors = means.select("donor", "date", _mask(bits, F.isnotnull).alias("offered")).join(cells, "donor")
+    offers = means.select("donor", "date", _mask(bits, F.isnotnull).alias("offered"))
+    donors = offers.join(broadcast_if_small(cells), "donor")
 
     def donated(name: str) -> Column:
         value, squared = (F.max(F.when(F.col("wanted") == bits[name], F.col(part))) for part in (name, "squared"))
@@ -46,7 +47,9 @@ def fill_weather(gold: DataFrame, pixels: DataFrame, weather: DataFrame, window:
     fills = found.groupBy(PLACE_AND_DAY).agg(F.struct(*map(donated, bits)).alias("donated"))
     used = {name: F.when(repairable & F.isnull(name), F.col("donated")[name]) for name in bits}
     distances = F.array_compact(F.array(*(fill["distance"] for fill in used.values())))
-    return look_up(gold, fills, PLACE_AND_DAY).select(
+    # Only the rows with a gap are shuffled to meet their fills.
+    repaired = look_up(gold.where(lacking != 0), fills, PLACE_AND_DAY)
+    return repaired.unionByName(gold.where(lacking == 0), allowMissingColumns=True).select(
         *(F.coalesce(name, used[name]["value"]).alias(name) if name in used else quoted(name) for name in gold.columns),
         F.size(distances).alias("filled_measures"),
         F.array_max(distances).alias("max_distance_m"),

@@ -88,3 +88,29 @@ def test_the_control_is_the_nearest_permanent_site_that_shares_a_day(spark):
         (5, 2024, 1, 8.0, None, None, None),
         (6, 2024, 1, 9.0, None, None, None),
     ]
+
+
+@pytest.mark.parametrize("task_spots, task_askers", [(24, 1000), (1000, 7)])
+def test_the_search_is_exact_when_spots_or_askers_exceed_a_task(spark, task_spots, task_askers):
+    random = np.random.default_rng(1)
+    spots = [(5000.0 * across, 5000.0 * up) for across in range(20) for up in range(20)] + [(-9e6, 2e7)]
+    donors = [(0, int(donor), *spot, int(random.integers(4))) for donor, spot in zip(random.permutation(401), spots)]
+    places = {*map(tuple, (2500.0 * random.integers(-10, 50, (40, 2))).tolist()), (-8e6, 1.9e7)}
+    askers = [(0, x, y, wanted) for x, y in places for wanted in (1, 3)]
+
+    def nearest(_, x, y, wanted):
+        return min(((x - at) ** 2 + (y - up) ** 2, donor) for _, donor, at, up, bits in donors if bits & wanted)[::-1]
+
+    asking = table(spark, [*askers, (0, 0.0, 0.0, 4)], "day int, x double, y double, wanted long")
+    offering = table(spark, donors, "day int, donor long, x double, y double, offered long")
+    found = nearest_donors(asking, offering, ["day"], task_spots, task_askers)
+    assert rows_of(found) == sorted((*asker, *nearest(*asker)) for asker in askers)
+
+
+def test_candidates_among_spots_that_fit_a_task_are_not_ranked_in_a_shuffle(spark, capsys):
+    grid = spark.range(2500).selectExpr("0 AS day", "id AS donor", "id % 50 * 5e3 AS x", "id DIV 50 * 5e3 AS y")
+    asking = table(spark, [(0, 5100.0, 0.0, 1)], "day int, x double, y double, wanted long")
+    found = nearest_donors(asking, grid.selectExpr("*", "1L AS offered"), ["day"])
+    found.explain()
+    assert "Window" not in capsys.readouterr().out
+    assert rows_of(found, "donor", "squared") == [(1, 10_000.0)]
