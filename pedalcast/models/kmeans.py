@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pedalcast.functions.parsing import computed_once
 from pedalcast.models.bootstrap import uniform
 from pedalcast.models.vectors import sql_double, sum_over_rows, to_matrix, to_vectors
 from pedalcast.operators.sampling import SEED
@@ -58,13 +59,17 @@ class Clusters:
         return cls(_in_order(final[np.isclose(costs, costs.min(), rtol=1e-10).argmax()]))
 
     def label(self, columns: Sequence[str]) -> Column:
-        """The number of the centre nearest to the standardized `columns`; null where they are."""
+        """The number of the centre nearest to the standardized `columns`; null where they are.
+
+        It is `computed_once`: copied into a filter along with the scaling, it is more code than the JVM will compile.
+        """
         distances = (
             " + ".join(f"pow({name} - {sql_double(at)}, 2)" for name, at in zip(columns, centre))
             for centre in self.centres
         )
         candidates = (f"struct({distance} AS distance, {label} AS label)" for label, distance in enumerate(distances))
-        return F.when(F.isnotnull(columns[0]), F.expr(f"array_min(array({', '.join(candidates)})).label"))
+        nearest = F.expr(f"array_min(array({', '.join(candidates)})).label")
+        return computed_once(F.when(F.isnotnull(columns[0]), nearest))
 
 
 def _draw_candidates(vectors: DataFrame, earlier: np.ndarray, draw: int) -> np.ndarray:

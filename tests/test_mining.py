@@ -278,3 +278,9 @@ def test_exploring_needs_gold_but_no_analyzed_table_and_reports_an_empty_selecti
     assert rows_of(explored.select("panel").distinct()) == [("filter_options",)]
     assert "picks nothing" in caplog.text and "no analyzed table" in caplog.text
     assert exploring.panel_stored(spark, outputs.folder.path, "top_anomalies").isEmpty()
+
+
+def test_a_filter_on_the_cluster_does_not_repeat_the_distances(spark, capsys):
+    clustered = analysis_of(spark, np.random.default_rng(0).normal(size=(60, 3))).clustered()
+    clustered.dropna(subset="cluster_label").explain()
+    assert capsys.readouterr().out.count("array_min(") == 1
