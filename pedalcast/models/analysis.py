@@ -17,7 +17,8 @@ from pedalcast.notices import warn_about
 from pedalcast.operators.profile import exact_quantiles
 from pedalcast.operators.sampling import SEED, keyed_sample
 from pedalcast.schemas import DAILY_KEY, require_measures
-from pedalcast.session import cached, materialize, run_together, spread
+from pedalcast.session import cached, run_together, spread
+from pedalcast.sources.folders import store
 
 ANOMALY_SHARE = 0.02
 
@@ -116,9 +117,9 @@ class Analysis:
 
     @cached_property
     def scored(self) -> DataFrame:
-        """The rows with their isolation `score`."""
+        """The rows with their isolation `score`, stored by column so that the passes for the threshold read no other."""
         z = self.scaling.z_names
-        return materialize(self.scaling.apply(spread(self.rows)).withColumn("score", self.forest.score(z)).drop(*z))
+        return store(self.scaling.apply(spread(self.rows)).withColumn("score", self.forest.score(z)).drop(*z))
 
     @cached_property
     def threshold(self) -> float:

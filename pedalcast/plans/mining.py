@@ -16,6 +16,7 @@ from pedalcast.periods import STUDY_WINDOW, Period
 from pedalcast.plans.building import current_gold, outputs_with_gold
 from pedalcast.schemas import ANALYZED, DAILY_KEY, MEASURES, quoted, require_measures
 from pedalcast.session import materialize, no_rows, run_together
+from pedalcast.sources.folders import store
 from pedalcast.sources.inputs import open_inputs
 from pedalcast.sources.outputs import Outputs
 
@@ -204,4 +205,4 @@ def selected_anomalies(analyzed: DataFrame, selections: DataFrame) -> DataFrame:
 def current_analysis(spark: SparkSession, data_dir: str, window: Period, *carried: str) -> Analysis:
     """The analysis of current gold, keeping only the key, the features and the `carried` columns."""
     clean = clean_rows(current_gold(spark, data_dir, window)).select(*DAILY_KEY, *carried, "amount", *MEASURES)
-    return Analysis(materialize(clean))
+    return Analysis(store(clean))

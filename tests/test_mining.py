@@ -284,3 +284,8 @@ def test_a_filter_on_the_cluster_does_not_repeat_the_distances(spark, capsys):
     clustered = analysis_of(spark, np.random.default_rng(0).normal(size=(60, 3))).clustered()
     clustered.dropna(subset="cluster_label").explain()
     assert capsys.readouterr().out.count("array_min(") == 1
+
+
+def test_the_scores_can_be_scanned_without_the_other_columns(spark, capsys):
+    analysis_of(spark, np.random.default_rng(0).normal(size=(60, 3))).scored.select("score").explain()
+    assert "ReadSchema: struct<score:double>" in capsys.readouterr().out
