@@ -3,7 +3,7 @@ from datetime import date
 import pytest
 
 from pedalcast.operators import joins
-from pedalcast.plans import updates
+from pedalcast.plans import delivery, updates
 from pedalcast.sources.folders import Folder, store
 from pedalcast.sources.stored import DatedTable
 from tests.support import assert_same_rows, rows_of, table
@@ -42,3 +42,10 @@ def test_an_upsert_does_not_shuffle_the_rows_that_stay_in_their_month(spark, tmp
     updates.upsert(monthly, table(spark, [(2, day, 21), (3, day, 30)], layout), ["id", "date"])
     assert "hashpartitioning" not in capsys.readouterr().out
     assert rows_of(monthly.read(), "id", "amount") == [(1, 10), (2, 21), (3, 30)]
+
+
+def test_finding_the_untouched_gold_rows_does_not_shuffle_them(spark, no_broadcasts, monkeypatch):
+    monkeypatch.setattr(joins, "fits_broadcast", lambda *given: False)
+    kept = delivery._matching(spark.range(20_000), spark.range(0, 20_000, 100), ["id"], "left_anti")
+    assert rows_of(kept) == [(number,) for number in range(20_000) if number % 100]
+    assert 0 < shuffled_rows(kept._jdf.queryExecution().executedPlan()) < 2000
