@@ -17,7 +17,7 @@ from pedalcast.notices import warn_about
 from pedalcast.operators.profile import exact_quantiles
 from pedalcast.operators.sampling import SEED, keyed_sample
 from pedalcast.schemas import DAILY_KEY, require_measures
-from pedalcast.session import cached, run_together, spread
+from pedalcast.session import run_together, spread
 from pedalcast.sources.folders import store
 
 ANOMALY_SHARE = 0.02
@@ -104,8 +104,7 @@ class Analysis:
 
     @cached_property
     def clusters(self) -> Clusters:
-        with cached(self.scaling.vectors(self.rows, self._lot.alias("lot"))) as vectors:
-            return Clusters.fit(vectors, len(self.scaling.columns))
+        return Clusters.fit(self.scaling.vectors(self.rows, self._lot.alias("lot")), len(self.scaling.columns))
 
     @cached_property
     def projection(self) -> Projection:

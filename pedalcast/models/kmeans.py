@@ -3,7 +3,7 @@
 Seeding is k-means|| (Bahmani et al., VLDB 2012): a few passes draw candidates from all rows, with odds by squared
 distance from the earlier ones, and one more weighs each candidate by the rows nearest to it. Every start
 reclusters these with its own k-means++ draws. Lloyd's iterations over all rows then run every start until it
-settles, and the lowest cost wins.
+settles, and the lowest cost wins. The rows are packed into blocks once, so that no pass converts them one by one.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from pedalcast.functions.parsing import computed_once
 from pedalcast.models.bootstrap import uniform
-from pedalcast.models.vectors import sql_double, sum_over_rows, to_matrix, to_vectors
+from pedalcast.models.packed import each_row, map_rows, pack, unpack
+from pedalcast.models.vectors import sql_double, sum_of_partials, to_matrix, to_vectors
 from pedalcast.operators.sampling import SEED
+from pedalcast.session import cached
 
 CLUSTERS = 3
 STARTS = 10
@@ -26,7 +28,8 @@ CANDIDATES_PER_DRAW = 400
 MAX_ITERATIONS = 300
 # A start has settled when its centres move by less than this, as a sum of squares.
 SETTLED = 1e-4
-ROWS_AT_ONCE = 256
+# So many distances stay in the processor's cache.
+DISTANCES_AT_ONCE = 2**15
 
 
 @dataclass(frozen=True)
@@ -40,19 +43,24 @@ class Clusters:
         cls, vectors: DataFrame, width: int, clusters: int = CLUSTERS, starts: int = STARTS, seed: int = SEED
     ) -> "Clusters":
         """Cluster standardized vectors `z` of `width` features. Each row's `lot`, a hash, decides its draws."""
+        with cached(vectors.mapInArrow(_pack_blocks, "z binary, lot binary")) as blocks:
+            return cls._fit_blocks(blocks, width, clusters, starts, seed)
+
+    @classmethod
+    def _fit_blocks(cls, blocks: DataFrame, width: int, clusters: int, starts: int, seed: int) -> "Clusters":
         candidates = np.zeros((1, width))
         for draw in range(DRAWS):
-            candidates = np.vstack([candidates, _draw_candidates(vectors, candidates, seed * DRAWS + draw)])
+            candidates = np.vstack([candidates, _draw_candidates(blocks, candidates, seed * DRAWS + draw)])
         if len(candidates) == 1:
             return cls(np.zeros((clusters, width)))
-        cells = sum_over_rows(vectors.select("z"), lambda batch: _cell_sums(batch, candidates)).reshape(-1, width + 1)
+        cells = _sum_over_blocks(blocks, lambda batch: _cell_sums(batch, candidates)).reshape(-1, width + 1)
         weights, totals = np.split(cells[cells[:, 0] > 0], [1], axis=1)
         points, weights, random = totals / weights, weights.ravel(), np.random.default_rng(seed)
         drawn = np.array([_seed_centres(points, weights, clusters, random) for _ in range(starts)])
         seeds, _ = _lloyd(drawn, lambda solutions: _cluster_sums(points, weights, solutions))
 
         def sums_over_table(solutions: np.ndarray) -> np.ndarray:
-            return sum_over_rows(vectors.select("z"), lambda rows: _cluster_sums(rows, np.ones(len(rows)), solutions))
+            return _sum_over_blocks(blocks, lambda rows: _cluster_sums(rows, np.ones(len(rows)), solutions))
 
         final, costs = _lloyd(seeds, sums_over_table)
         # Of costs that differ only by the order of summation, the first wins.
@@ -72,30 +80,41 @@ class Clusters:
         return computed_once(F.when(F.isnotnull(columns[0]), nearest))
 
 
-def _draw_candidates(vectors: DataFrame, earlier: np.ndarray, draw: int) -> np.ndarray:
+def _pack_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        yield pa.record_batch({"z": [pack(to_matrix(batch["z"]))], "lot": [pack(batch["lot"].to_numpy())]})
+
+
+def _sum_over_blocks(blocks: DataFrame, summarise: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    partials = map_rows(blocks.select("z"), lambda row: [(summarise(unpack(row.z)).ravel(),)], "partial array<double>")
+    return sum_of_partials(partials)
+
+
+def _draw_candidates(blocks: DataFrame, earlier: np.ndarray, draw: int) -> np.ndarray:
     """Rows race in exponential times at the rate of their squared distance from `earlier`; the first are drawn."""
 
     def race(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         times, leaders = np.empty(0), earlier[:0]
-        for batch in filter(len, batches):
-            points = to_matrix(batch["z"])
+        for block in each_row(batches):
+            points = unpack(block.z)
             squared = ((points - earlier[_nearest(points, earlier)]) ** 2).sum(axis=1)
             running = np.flatnonzero(squared)
-            chances = uniform(batch["lot"].to_numpy()[running], np.array([draw]))
+            chances = uniform(unpack(block.lot)[running], np.array([draw]))
             times = np.append(times, -np.log(chances) / squared[running])
             times, first = (part[:CANDIDATES_PER_DRAW] for part in np.unique(times, return_index=True))
             leaders = np.vstack([leaders, points[running]])[first]
         yield pa.record_batch({"time": times, "z": to_vectors(leaders)})
 
-    entrants = vectors.mapInArrow(race, "time double, z array<double>").distinct()
+    entrants = blocks.mapInArrow(race, "time double, z array<double>").distinct()
     drawn = entrants.orderBy("time").limit(CANDIDATES_PER_DRAW).collect()
     return np.array([row.z for row in drawn]).reshape(-1, earlier.shape[1])
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    half_squares = (centres**2).sum(axis=1) / 2
-    portions = np.split(points, range(ROWS_AT_ONCE, len(points), ROWS_AT_ONCE))
-    return np.concatenate([(half_squares - portion @ centres.T).argmin(axis=1) for portion in portions])
+    """Half a squared distance is, up to a term that all centres share, one product of a point extended by 1."""
+    factors, rows = np.vstack([-centres.T, (centres**2).sum(axis=1) / 2]), DISTANCES_AT_ONCE // len(centres) + 1
+    portions = np.split(np.column_stack([points, np.ones(len(points))]), range(rows, len(points), rows))
+    return np.concatenate([(portion @ factors).argmin(axis=1) for portion in portions])
 
 
 def _cell_sums(points: np.ndarray, candidates: np.ndarray) -> np.ndarray:

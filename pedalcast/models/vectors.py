@@ -43,7 +43,11 @@ def sum_over_rows(vectors: DataFrame, summarise: Callable[[np.ndarray], np.ndarr
         if summaries:
             yield pa.record_batch({"partial": to_vectors(sum(summaries).reshape(1, -1))})
 
-    partials = vectors.mapInArrow(summarise_partition, "partial array<double>")
+    return sum_of_partials(vectors.mapInArrow(summarise_partition, "partial array<double>"))
+
+
+def sum_of_partials(partials: DataFrame) -> np.ndarray:
+    """The sum of the arrays in the column `partial`."""
     return np.array([value for _, value in sorted(_sum_elements(partials, "partial", ()).collect())])
 
 

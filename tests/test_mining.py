@@ -289,3 +289,11 @@ def test_a_filter_on_the_cluster_does_not_repeat_the_distances(spark, capsys):
 def test_the_scores_can_be_scanned_without_the_other_columns(spark, capsys):
     analysis_of(spark, np.random.default_rng(0).normal(size=(60, 3))).scored.select("score").explain()
     assert "ReadSchema: struct<score:double>" in capsys.readouterr().out
+
+
+def test_the_passes_of_kmeans_read_blocks_instead_of_single_rows(spark, monkeypatch):
+    analysis, kept = analysis_of(spark, np.random.default_rng(0).normal(size=(4000, 3))), []
+    persist = type(analysis.rows).persist
+    monkeypatch.setattr(type(analysis.rows), "persist", lambda rows: kept.append(rows) or persist(rows))
+    assert analysis.clusters.centres.shape == (3, 3)
+    assert [rows.count() for rows in kept] == [4]
