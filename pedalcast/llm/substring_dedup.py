@@ -42,6 +42,7 @@ from pedalcast.sources.folders import Folder, scratch_scope, store
 # The windows of one suffix array take about this many bytes at most when they are laid out for sorting.
 SORTED_BYTES = 32 * 2**20
 RUNS = "place long, tag long, start long, windows long"
+STRETCH = ["anchor", "windows", "hits", "bytes"]
 CUT = pa.struct({"spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})), "kept": pa.binary()})
 
 
@@ -136,7 +137,7 @@ def _suspects(texts: DataFrame, length: int) -> DataFrame:
 def _repeated_windows(suspects: DataFrame, regions: DataFrame, removal: Removal, sorted_bytes: int) -> DataFrame:
     """Per document, the `edges` of the windows to remove: the runs of `suspects` but those found to have no match."""
     length, window_budget = removal.length, max(sorted_bytes // removal.length, 1)
-    stretches = _distinct_stretches(regions, length, _anchor_lengths(length), window_budget)
+    stretches = _fitting_stretches(regions, length, _anchor_lengths(length), window_budget)
     cleared = _edges(_unmatched_windows(stretches, length, removal.keep_first, window_budget))
     return _outline(_edges(suspects.where(F.col("windows") > 0)).unionByName(cleared), F.collect_list)
 
@@ -220,26 +221,31 @@ def _stretches(regions: DataFrame, length: int, anchor_length: int) -> DataFrame
     return regions.mapInArrow(cut, f"{RUNS}, anchor long, hits long, copies long, bytes binary")
 
 
-def _distinct_stretches(regions: DataFrame, length: int, anchor_lengths: list[int], window_budget: int) -> DataFrame:
-    """The earliest of each set of equal stretches, with its number of `copies`, under anchors that fit a task.
+def _fitting_stretches(regions: DataFrame, length: int, anchor_lengths: list[int], window_budget: int) -> DataFrame:
+    """The stretches, with their number of `copies`, under anchors that fit a task.
 
-    The last anchor length is the whole window. Under it all windows of an anchor are equal and fold together.
+    Equal stretches are folded here only under busy anchors. The others move once, to the task that folds and sorts
+    them. The last anchor length is the whole window. Under it all windows of an anchor are equal and fold together.
     """
-    settled = []
-    for anchor_length in anchor_lengths:
-        distinct = store(_earliest(_stretches(regions, length, anchor_length), "anchor", "windows", "hits", "bytes"))
-        if anchor_length == length:
+    settled, busy = _by_load(store(_stretches(regions, length, anchor_lengths[0])), length, window_budget // 16)
+    for longer in [*anchor_lengths[1:], None]:
+        if busy is None:
             break
-        # A stretch of few windows still has a whole window's bytes to move.
-        load = F.sum(F.greatest("windows", F.lit(length // 4))).alias("load")
-        loads = distinct.groupBy("anchor").agg(load, F.count("*").alias("count"))
-        crowded = store(loads.where(F.col("load") > window_budget))
-        if crowded.isEmpty():
-            break
-        weighed = join_groups(distinct, crowded, ["anchor"], "left")
-        settled.append(weighed.where(F.isnull("load")).select(distinct.columns))
-        regions = weighed.where(F.isnotnull("load"))
-    return reduce(DataFrame.unionByName, settled, distinct)
+        distinct = store(_earliest(busy, *STRETCH))
+        fitting, crowded = _by_load(distinct, length, window_budget) if longer else (distinct, None)
+        settled, busy = settled.unionByName(fitting), None if crowded is None else _stretches(crowded, length, longer)
+    return settled
+
+
+def _by_load(stretches: DataFrame, length: int, windows: int) -> tuple[DataFrame, DataFrame | None]:
+    """The stretches of the anchors with at most so many `windows`, and the others if there are any."""
+    # A stretch of few windows still has a whole window's bytes to move.
+    load = F.sum(F.greatest("windows", F.lit(length // 4))).alias("load")
+    heavy = store(stretches.groupBy("anchor").agg(load, F.count("*").alias("count")).where(F.col("load") > windows))
+    if heavy.isEmpty():
+        return stretches, None
+    weighed = join_groups(stretches, heavy, ["anchor"], "left")
+    return weighed.where(F.isnull("load")).select(stretches.columns), weighed.where(F.isnotnull("load"))
 
 
 def _unmatched_windows(stretches: DataFrame, length: int, keep_first: bool, window_budget: int) -> DataFrame:
@@ -276,8 +282,8 @@ def _unmatched_windows(stretches: DataFrame, length: int, keep_first: bool, wind
             for first, last in portions(loads, window_budget // 16 + 1):
                 yield unmatched(rows.slice(bounds[first], bounds[last] - bounds[first]))
 
-    by_anchor = stretches.repartition(task_count(stretches.sparkSession), "anchor").sortWithinPartitions("anchor")
-    return by_anchor.mapInArrow(sort_portions, RUNS)
+    by_anchor = stretches.repartition(task_count(stretches.sparkSession), "anchor")
+    return _earliest(by_anchor, *STRETCH).sortWithinPartitions("anchor").mapInArrow(sort_portions, RUNS)
 
 
 def _cut_windows(content: Column, edges: Column, removal: Removal) -> Column:

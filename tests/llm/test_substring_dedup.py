@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pedalcast.llm import queries, suffix_arrays
+from pedalcast.llm import queries, substring_dedup, suffix_arrays
 from pedalcast.llm.substring_dedup import remove_repeated_substrings
 from pedalcast.llm.suffix_arrays import Anchors, longest_previous_factors, sort_suffixes
 from tests.llm.corpora import ODD_ROWS, assert_clashes_survive, documents, prose
@@ -134,3 +134,12 @@ def test_equal_windows_have_equal_anchors(text, anchor_length):
     _, windows, anchors, _ = np.hstack(list(Anchors(6, anchor_length).runs(text.encode())))
     pairs = set(zip((text[at : at + 6] for at in range(len(text) - 5)), np.repeat(anchors, windows), strict=True))
     assert len(pairs) == len(dict(pairs))
+
+
+def test_stretches_under_quiet_anchors_are_shuffled_by_anchor_alone(spark, monkeypatch, capsys):
+    store, rows = substring_dedup.store, tangled_corpus()
+    monkeypatch.setattr(substring_dedup, "store", lambda table, *folder: table.explain() or store(table, *folder))
+    result = remove_repeated_substrings(documents(spark, rows), 32)
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning(anchor" in line]
+    assert shuffles and not any("bytes#" in line for line in shuffles)
+    assert outcome(result) == Counter(brute_force(rows, 32, keep_first=True))
