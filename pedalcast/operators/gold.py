@@ -3,10 +3,10 @@
 Counts are rolled up before any join, so the one shuffle of the large table carries partial sums and a
 site with a great share of the rows weighs no more than any other. Every join is a left join in which
 null keys never match and repeated keys multiply rows. Spark broadcasts a register only while its
-size is under its threshold, and splits skewed partitions of the joins that it shuffles.
+size is under its threshold or has been measured, and splits skewed partitions of the joins that it shuffles.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pedalcast.functions.calendar import day_of
 from pedalcast.operators.joins import fits_broadcast, look_up, look_up_skewed
 from pedalcast.operators.nearest import assign_cell
-from pedalcast.schemas import DAILY_KEY, MEASURES
+from pedalcast.schemas import DAILY_KEY, MEASURES, quoted
+from pedalcast.session import materialize
 
 # The value of `type` that marks cyclists.
 CYCLISTS = "FIETSERS"
@@ -64,8 +65,18 @@ def describe_intervals(counts: DataFrame, directions: DataFrame, sites: DataFram
 
 
 def join_weather(rows: DataFrame, weather: DataFrame) -> DataFrame:
-    """Add the measures of each row's own cell and date. Gaps in the weather are not filled."""
-    return look_up(rows, weather.selectExpr("pixel_id", "day AS date", *MEASURES), ["pixel_id", "date"])
+    """Add the measures of each row's own cell and date. Gaps in the weather are not filled.
+
+    The join goes by a hash of the cell and the month, and both are then matched as in `describe_days`. One number
+    sorts faster than two, and a site's days stay together, so that whatever follows compresses well.
+    """
+    dated = weather.selectExpr("pixel_id AS weather_cell", "day AS weather_day", *MEASURES)
+    own, other = ("pixel_id", "date"), ("weather_cell", "weather_day")
+    left, right = (F.xxhash64(F.col(cell).cast("long"), F.trunc(day, "month")) for cell, day in (own, other))
+    same_cell, same_day = (F.col(name).between(F.col(value), F.col(value)) for name, value in zip(own, other))
+    keyed, dated = rows.withColumn("cell_month", left), dated.withColumn("weather_month", right)
+    matches = (F.col("cell_month") == F.col("weather_month")) & same_day & same_cell
+    return keyed.join(dated, matches, "left").drop("cell_month", "weather_month", *other)
 
 
 def attach_pixel(daily: DataFrame, sites: DataFrame, pixels: DataFrame) -> DataFrame:
@@ -75,6 +86,29 @@ def attach_pixel(daily: DataFrame, sites: DataFrame, pixels: DataFrame) -> DataF
     return look_up(daily, F.broadcast(cells) if fits_broadcast(sites.select(location)) else cells, location)
 
 
-def gold_rows(totals: DataFrame, directions: DataFrame, located_sites: DataFrame, weather: DataFrame) -> DataFrame:
-    """Gold from daily totals and sites that have been through `assign_cell`."""
-    return join_weather(describe_days(totals, directions, located_sites), weather)
+def gold_rows(
+    totals: DataFrame, directions: DataFrame, located_sites: DataFrame, weather: DataFrame, broadcast: bool = False
+) -> DataFrame:
+    """Gold from daily totals and sites that have been through `assign_cell`.
+
+    With `broadcast`, for registers that are known to fit, only the bare totals and the weather of the cells in use
+    are shuffled, and the registers' columns are added last. The sites are then read three times.
+    """
+    if not broadcast:
+        return join_weather(describe_days(totals, directions, located_sites), weather)
+    cells = located_sites.select("site_id", "pixel_id").distinct()
+    in_use = weather.join(F.broadcast(cells.select("pixel_id")), "pixel_id", "left_semi")
+    measured = join_weather(look_up(totals, F.broadcast(cells), ["site_id"]), in_use)
+    sites = F.broadcast(located_sites.withColumnRenamed("pixel_id", "site_cell"))
+    # A site that is listed at two places gets the weather of each with that listing only.
+    described = describe_days(measured, F.broadcast(directions), sites).where("site_cell <=> pixel_id")
+    return described.select(*map(quoted, describe_days(totals, directions, located_sites).columns), *MEASURES)
+
+
+def gold_maker(
+    directions: DataFrame, sites: DataFrame, pixels: DataFrame, weather: DataFrame
+) -> Callable[[DataFrame], DataFrame]:
+    """`gold_rows` for any totals. The nearest cells are searched, and the registers measured, once and for all."""
+    located_sites = materialize(assign_cell(sites, pixels))
+    fit = fits_broadcast(located_sites) and fits_broadcast(directions)
+    return lambda totals: gold_rows(totals, directions, located_sites, weather, fit)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalcast.notices import require_rows
-from pedalcast.operators.gold import attach_pixel, daily_counts, describe_days, gold_rows, join_weather
+from pedalcast.operators.gold import attach_pixel, daily_counts, describe_days, gold_maker, gold_rows, join_weather
 from pedalcast.operators.nearest import assign_cell
 from pedalcast.periods import STUDY_WINDOW, Period
 from pedalcast.plans import loading
@@ -24,6 +24,14 @@ def current_gold(spark: SparkSession, data_dir: str, window: Period = STUDY_WIND
     )
 
 
+def gold_to_keep(spark: SparkSession, data_dir: str, window: Period = STUDY_WINDOW) -> DataFrame:
+    """`current_gold` for jobs that store its rows, for which it pays to measure the registers first."""
+    inputs = open_inputs(spark, data_dir)
+    weather = inputs.grid_weather().where(window.covers("day"))
+    gold_of = gold_maker(inputs.directions(), inputs.sites(), inputs.pixels(), weather)
+    return gold_of(daily_counts(inputs.monthly_counts(window)))
+
+
 def gold_after(inputs: Inputs, totals: DataFrame, window: Period) -> DataFrame:
     """Gold rows for the daily totals dated after the window."""
     return gold_rows(
@@ -41,7 +49,7 @@ def outputs_with_gold(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     outputs = Outputs(spark, output_dir)
     if output_dir is None:
-        outputs.gold.write(current_gold(spark, data_dir, window))
+        outputs.gold.write(gold_to_keep(spark, data_dir, window))
     return outputs
 
 

@@ -13,7 +13,7 @@ from pedalcast.operators.cleaning import clean_rows, coerce_types, numeric_colum
 from pedalcast.operators.sampling import stratified_sample
 from pedalcast.operators.selection import PLACES, apply_selections, with_chosen_measure
 from pedalcast.periods import STUDY_WINDOW, Period
-from pedalcast.plans.building import current_gold, outputs_with_gold
+from pedalcast.plans.building import current_gold, gold_to_keep, outputs_with_gold
 from pedalcast.schemas import ANALYZED, DAILY_KEY, MEASURES, quoted, require_measures
 from pedalcast.session import materialize, no_rows, run_together
 from pedalcast.sources.folders import store
@@ -204,5 +204,5 @@ def selected_anomalies(analyzed: DataFrame, selections: DataFrame) -> DataFrame:
 
 def current_analysis(spark: SparkSession, data_dir: str, window: Period, *carried: str) -> Analysis:
     """The analysis of current gold, keeping only the key, the features and the `carried` columns."""
-    clean = clean_rows(current_gold(spark, data_dir, window)).select(*DAILY_KEY, *carried, "amount", *MEASURES)
+    clean = clean_rows(gold_to_keep(spark, data_dir, window)).select(*DAILY_KEY, *carried, "amount", *MEASURES)
     return Analysis(store(clean))

@@ -226,7 +226,7 @@ def _metrics_report(spark: SparkSession, data_dir: str, output_dir: str | None,
 
 
 def _current_design(spark: SparkSession, data_dir: str, window: Period) -> Design:
-    return prepare_design(current_gold(spark, data_dir, window), Holdout.last_year_of(window))[0]
+    return prepare_design(gold_to_keep(spark, data_dir, window), Holdout.last_year_of(window))[0]
 
 
 def _predict(regressor: evaluation.Regressor, spark: SparkSession, data_dir: str, window: Period) -> DataFrame:
