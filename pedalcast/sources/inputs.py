@@ -15,7 +15,7 @@ from pedalcast.session import materialize
 from pedalcast.settings import Settings
 from pedalcast.sources.count_files import load_files, load_months
 from pedalcast.sources.folders import Folder
-from pedalcast.sources.lines import read_lines
+from pedalcast.sources.lines import read_files, read_lines
 from pedalcast.sources.register_files import parse_directions, parse_pixels, parse_sites
 from pedalcast.sources.stored import CSV_READING
 from pedalcast.sources.weather_files import parse_grid_weather, parse_site_weather
@@ -147,7 +147,8 @@ class CsvInputs(Inputs):
         return parse_grid_weather(self.weather_lines()).select(schemas.GRID_WEATHER.names)
 
     def site_weather(self, pattern: str = file_names.SITE_WEATHER_FILES) -> DataFrame:
-        return parse_site_weather(self._numbered_lines(pattern))
+        reader = self.spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True)
+        return parse_site_weather(read_files(reader, self.folder.path))
 
     def selections(self) -> DataFrame:
         reader = self.spark.read.schema(schemas.SELECTIONS).options(**CSV_READING)

@@ -1,5 +1,7 @@
 """Delivered weather: daily semicolon files for the grid and hourly comma files for single sites."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
@@ -12,6 +14,7 @@ from pedalcast.sources.lines import (
     ORIGIN,
     numbers_where_possible,
     parse_by_header,
+    parse_files,
     parse_whole_files,
     split_at_semicolons,
 )
@@ -30,18 +33,20 @@ def parse_grid_weather(lines: DataFrame) -> DataFrame:
     return records.where(F.isnotnull("day")).drop("file_name")
 
 
-def parse_site_weather(lines: DataFrame) -> DataFrame:
+def parse_site_weather(delivered: DataFrame) -> DataFrame:
     """`time`, the usual measures, every further column of any site weather file, and `file_name`.
 
-    Any ISO 8601 spelling of the time is read. A further column holds numbers if all its values are, else text.
+    The files are `delivered` as a table of lines or of whole files. Any ISO 8601 spelling of the time is read.
+    A further column holds numbers if all its values are, else text.
     """
-    records = site_weather_records(lines)
+    records = site_weather_records(delivered)
     return numbers_where_possible(records, records.drop(*DELIVERED_SITE_WEATHER.names).columns)
 
 
-def site_weather_records(lines: DataFrame) -> DataFrame:
+def site_weather_records(delivered: DataFrame) -> DataFrame:
     """`parse_site_weather` with all further columns as text."""
-    records = _with_time(parse_by_header(lines, SITE_FILE, split_quoted, required=("time",), keep_others=True))
+    parse = parse_files if "content" in delivered.columns else partial(parse_by_header, keep_others=True)
+    records = _with_time(parse(delivered, SITE_FILE, split_quoted, required=("time",)))
     return records.select(*(quoted(name) for name in records.columns if name not in ORIGIN), "file_name")
 
 
