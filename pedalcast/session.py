@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 # Spark's batches for Python, of up to 64 MB, are held several times over, outside the memory that it manages.
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 * 2**20
+LISTING_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def session_builder(app_name: str = "pedalcast") -> SparkSession.Builder:
@@ -36,6 +37,12 @@ def limit_python_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
+def limit_listing_tasks(spark: SparkSession) -> None:
+    """Have a session look up many files in a few tasks per core, not in one each, unless it has chosen a number."""
+    if spark.conf.get(LISTING_SETTING, None) is None:
+        spark.conf.set(LISTING_SETTING, 4 * spark.sparkContext.defaultParallelism)
+
+
 def session_for_fixed_plans(spark: SparkSession, tasks: int) -> SparkSession:
     """A copy of the session for long chains of short stages of so many `tasks`, whose plan needs no revising."""
     copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())

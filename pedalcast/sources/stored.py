@@ -145,7 +145,7 @@ class DatedTable(ParquetTable):
     """A Parquet table partitioned by the month or day of one column, in which single partitions can be replaced.
 
     A version that replaces only some partitions has a note `_partitions`, with the label of the write and the
-    version that now holds each partition.
+    versions that now hold each partition.
     """
 
     UNDATED = "undated"
@@ -168,20 +168,32 @@ class DatedTable(ParquetTable):
         return self._reader(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Iterable[str], label: str = "update", gathered: bool = False
+        self,
+        rows: DataFrame,
+        partitions: Iterable[str],
+        label: str = "update",
+        gathered: bool = False,
+        extended: Iterable[str] = (),
     ) -> None:
         """Make `rows` the whole content of `partitions`, all at once. A partition without rows becomes empty.
 
         Rows that are `gathered` by partition already, most of them having just been read from it, are not shuffled.
+        Those of the partitions that are `extended` keep their stored rows too, in the files that have them.
         """
         version, names = self._next_version(), [f"{self._column}={name}" for name in partitions]
-        holders = self._holders() | dict.fromkeys(names, version.path.rpartition("/")[2])
+        before, number = self._holders(), version.path.rpartition("/")[2]
+        kept = before.keys() & {f"{self._column}={name}" for name in extended} & {*names}
+        holders = before | dict.fromkeys(names, number) | {name: f"{before[name]} {number}" for name in kept}
         version.write_note("_partitions", json.dumps({"label": label, "holders": holders}))
         for name in names:
             (version / name).create()
         self._write_partitioned(rows, version, gathered)
         self._note_latest(version)
 
+    def pieces(self) -> dict[str, int]:
+        """The number of writes that each partition is made of."""
+        return {name.partition("=")[2]: len(versions.split()) for name, versions in self._holders().items()}
+
     def last_label(self) -> str:
         """The label of the last complete write; empty if that was a whole write or there is none."""
         return self._last_write()["label"]
@@ -191,7 +203,8 @@ class DatedTable(ParquetTable):
         return next((name.partition("=")[0].removeprefix("stored_") for name in self._last_write()["holders"]), None)
 
     def current_paths(self) -> list[str]:
-        return [(self.folder / version / name).path for name, version in self._holders().items()]
+        holders = self._holders().items()
+        return [(self.folder / version / name).path for name, versions in holders for version in versions.split()]
 
     def superseded(self) -> list[str]:
         current, stale = set(self.current_paths()), []
@@ -227,7 +240,7 @@ class DatedTable(ParquetTable):
         return {"label": "", "holders": dict.fromkeys(names, latest)}
 
     def _holders(self) -> dict[str, str]:
-        """The version that holds each partition, by the partition's folder name."""
+        """The versions that hold each partition, separated by spaces, by the partition's folder name."""
         holders = self._last_write()["holders"]
         if any(not name.startswith(f"{self._column}=") for name in holders):
             raise ValueError(f"{self.folder.path} is not partitioned by {self._column}")

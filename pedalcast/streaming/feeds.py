@@ -13,7 +13,7 @@ from pyspark.sql.types import StringType
 from pedalcast.operators.cleaning import nans_to_nulls
 from pedalcast.schemas import DELIVERED_COUNTS, DELIVERED_SITE_WEATHER, LINES, schema
 from pedalcast.sources.count_files import parse_count_lines, unreadable_files
-from pedalcast.sources.lines import non_empty
+from pedalcast.sources.lines import non_empty, read_files
 from pedalcast.sources.weather_files import usual_site_weather
 
 
@@ -63,6 +63,10 @@ class Feed:
             return lines.mapInArrow(_number_lines, schema(LINES, file_path=StringType()))
         return self.of_lines(spark)
 
+    def of_small_files(self, spark: SparkSession) -> DataFrame:
+        """`of_files` for many files that are mostly small. CSV files come whole, as from `read_files`."""
+        return read_files(self._reader(spark), self.path) if self._is_csv else self.of_files(spark)
+
     @property
     def line_order(self) -> list[str]:
         """What makes a line later than another. CSV files are taken in the order of their names."""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pedalcast.models.analysis import AnalysisModel
 from pedalcast.periods import STUDY_WINDOW, Period
 from pedalcast.plans.mining import current_analysis
+from pedalcast.session import limit_listing_tasks
 from pedalcast.sources.inputs import open_inputs
 from pedalcast.sources.outputs import Outputs
 from pedalcast.sources.stored import Grain
@@ -116,5 +117,6 @@ def stream_site_weather(
     grain: Grain | None = None,
 ) -> DataFrame:
     """Stack site weather files as they arrive, keeping every column that any of them has."""
-    deliveries = live_weather.site_weather(lines.of_files(spark))
+    limit_listing_tasks(spark)
+    deliveries = live_weather.site_weather(lines.of_small_files(spark))
     return WideningTable(deliveries, Outputs(spark, output_dir).folder / "live_site_weather", every, grain).run()

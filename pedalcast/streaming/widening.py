@@ -1,6 +1,6 @@
 """Stored tables that take in a stream of files with headers of their own, and gain the columns that these bring.
 
-The stream itself is only lines, so its schema never changes. Each batch is parsed by its files' headers and merged into
+The stream itself is only text, so its schema never changes. Each batch is parsed by its files' headers and merged into
 the partitions that it touches; the others stay as they are, and read as null in the columns that they lack. Further
 columns are stored as text, so that no later value can contradict their type. The label of a write has the number of its
 batch and the names of all further columns, so rows and columns are committed together, and exactly once.
@@ -19,19 +19,23 @@ from pedalcast.sources.lines import numbers_where_possible
 from pedalcast.sources.stored import DatedTable, Grain
 from pedalcast.streaming.running_totals import start_stream
 
+# Rows that need no merging are added beside the stored ones, until a partition is in so many pieces.
+MAX_PIECES = 16
+
 
 @dataclass(frozen=True)
 class Deliveries:
     """A stream of the `lines` of whole files, which `parse` turns into rows of `layout` and further text columns.
 
     `merge` makes the new content of some partitions from their stored rows and the arrived ones, stacked.
+    Without it, all of them stay.
     """
 
     lines: DataFrame
     parse: Callable[[DataFrame], DataFrame]
     layout: StructType
     dated_by: str
-    merge: Callable[[DataFrame], DataFrame] = lambda stacked: stacked
+    merge: Callable[[DataFrame], DataFrame] | None = None
 
 
 class WideningTable:
@@ -62,12 +66,14 @@ class WideningTable:
         if last_batch == batch_id:
             return
         with scratch_scope():
-            arrived = store(self._deliveries.parse(store(batch)))
+            # Lines are numbered once for all passes. Whole files are cheaper to read again than to store.
+            arrived = store(self._deliveries.parse(store(batch) if "line_id" in batch.columns else batch))
             further = sorted({*known, *arrived.columns} - {*self._deliveries.layout.names})
-            touched = self.rows.partitions_of(arrived)
-            stored = self.rows.read_partitions(touched, self._schema(further))
-            merged = self._deliveries.merge(stored.unionByName(arrived, allowMissingColumns=True))
-            self.rows.replace_partitions(merged, touched, json.dumps([batch_id, further]))
+            touched, merge, pieces = self.rows.partitions_of(arrived), self._deliveries.merge, self.rows.pieces()
+            extended = {name for name in touched if not merge and pieces.get(name, 0) < MAX_PIECES}
+            stored = self.rows.read_partitions({*touched} - extended, self._schema(further))
+            stacked, label = stored.unionByName(arrived, allowMissingColumns=True), json.dumps([batch_id, further])
+            self.rows.replace_partitions(merge(stacked) if merge else stacked, touched, label, False, extended)
 
     def _last_write(self) -> tuple[int | None, list[str]]:
         return json.loads(self.rows.last_label() or "[null, []]")
