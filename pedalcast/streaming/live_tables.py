@@ -1,5 +1,7 @@
 """The tables that are kept current from streaming counts. After every batch, each equals a rebuild."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,11 +9,9 @@ from pedalcast.functions.file_names import SITE_WEATHER_FILES, delivered_in, fil
 from pedalcast.models.analysis import AnalysisModel
 from pedalcast.operators import hourly
 from pedalcast.operators.cleaning import clean_rows
-from pedalcast.operators.gold import dated_cyclists, gold_rows, total
-from pedalcast.operators.nearest import assign_cell
+from pedalcast.operators.gold import dated_cyclists, gold_maker, total
 from pedalcast.periods import STUDY_WINDOW, Period
 from pedalcast.schemas import DAILY_KEY, MEASURES
-from pedalcast.session import materialize
 from pedalcast.sources.inputs import Inputs
 from pedalcast.sources.weather_files import with_site_from_file
 from pedalcast.streaming.feeds import CountStream
@@ -30,8 +30,8 @@ def daily_counts(counts: CountStream) -> LiveTable:
 def gold(counts: CountStream, inputs: Inputs, window: Period = STUDY_WINDOW) -> LiveTable:
     """Gold, from streaming counts and the standing registers and weather of `inputs`."""
     terms = dated_cyclists(counts.rows.where(delivered_in(window))).select(DAILY_TERMS)
-    standing = _standing_tables(inputs, inputs.grid_weather().where(window.covers("day")))
-    return LiveTable(terms, counts.unreadable, DAILY_KEY, "date", lambda totals: gold_rows(totals, *standing))
+    gold_of = _with_standing_tables(inputs, inputs.grid_weather().where(window.covers("day")))
+    return LiveTable(terms, counts.unreadable, DAILY_KEY, "date", gold_of)
 
 
 def district_traffic(counts: CountStream, sites: DataFrame) -> LiveTable:
@@ -59,15 +59,14 @@ def anomaly_flags(
 ) -> LiveTable:
     """The clean days after the window, labelled by a model fitted on it. A late row relabels its day."""
     terms = dated_cyclists(counts.rows).where(F.col("date") > window.end).select(DAILY_TERMS)
-    standing = _standing_tables(inputs, inputs.grid_weather().where(F.col("day") > window.end))
+    gold_of = _with_standing_tables(inputs, inputs.grid_weather().where(F.col("day") > window.end))
 
     def labelled(totals: DataFrame) -> DataFrame:
-        clean = clean_rows(gold_rows(totals, *standing))
+        clean = clean_rows(gold_of(totals))
         return model.label(clean.select(*DAILY_KEY, "amount", *MEASURES)).drop(*MEASURES)
 
     return LiveTable(terms, counts.unreadable, DAILY_KEY, "date", labelled)
 
 
-def _standing_tables(inputs: Inputs, weather: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """What `gold_rows` joins to. The nearest cells are searched once, not for every batch."""
-    return inputs.directions(), materialize(assign_cell(inputs.sites(), inputs.pixels())), weather
+def _with_standing_tables(inputs: Inputs, weather: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    return gold_maker(inputs.directions(), inputs.sites(), inputs.pixels(), weather)

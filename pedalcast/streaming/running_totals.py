@@ -19,6 +19,9 @@ from pedalcast.sources.count_files import without_unreadable
 from pedalcast.sources.folders import Folder
 from pedalcast.sources.stored import DatedTable, Grain
 
+# Up to so many partitions, each task writes a file into every one. The rows of more are first shuffled together.
+PARTITIONS_PER_TASK = 100
+
 
 def start_stream(writer: DataStreamWriter, checkpoint: Folder, every: str | None) -> StreamingQuery:
     """Start a stream that looks for input `every` interval or, without one, stops once it has caught up."""
@@ -87,9 +90,12 @@ class RunningTotals:
         touched = self.totals.partitions_of(sums)
         if not touched:
             return
+        in_place = len(touched) <= PARTITIONS_PER_TASK
         if self.totals.last_label() != label:
-            added = sum_by(self.totals.read_partitions(touched, self._schema).unionByName(sums), self._table.key)
-            self.totals.replace_partitions(added, touched, label)
+            # A series has a row per day or hour. Kept in one task, it compresses well in every later file and shuffle.
+            series = [name for name in self._table.key if name != self._table.dated_by] or self._table.key
+            terms = self.totals.read_partitions(touched, self._schema).unionByName(sums).repartition(*series)
+            self.totals.replace_partitions(sum_by(terms, self._table.key), touched, label, in_place)
         if self.published.last_label() != label:
             derived = self._table.view(self.totals.read_partitions(touched, self._schema))
-            self.published.replace_partitions(derived, touched, label)
+            self.published.replace_partitions(derived, touched, label, in_place)
