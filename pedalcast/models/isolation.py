@@ -4,7 +4,7 @@ By its definition each tree sees only 256 rows, so the forest has a fixed size,
 with the tasks that score the table.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pedalcast.models.trees import sum_of_leaves
+from pedalcast.models.trees import LeafSums
 from pedalcast.operators.sampling import SEED
 
 TREES = 100
@@ -73,9 +73,10 @@ class IsolationForest:
         """The anomaly score of the standardized `columns`, in (0, 1] or null where they are. Higher is rarer."""
 
         @F.arrow_udf("double")
-        def isolation_score(*features: pa.Array) -> pa.Array:
-            points = np.column_stack([feature.to_numpy(zero_copy_only=False) for feature in features])
-            paths = sum_of_leaves(points, self.feature_at, self.threshold_at, self.path_at)
-            return pa.array(paths / len(self.path_at))
+        def isolation_score(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+            paths = LeafSums(self.feature_at, self.threshold_at, self.path_at, len(columns))
+            for batch in batches:
+                features = batch if isinstance(batch, tuple) else (batch,)
+                yield pa.array(paths([each.to_numpy(zero_copy_only=False) for each in features]) / len(self.path_at))
 
         return F.when(F.isnotnull(columns[0]), F.pow(2.0, -isolation_score(*columns)))

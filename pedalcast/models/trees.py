@@ -1,7 +1,14 @@
-"""What the tree models share: where a cut between two values lies, and descending complete binary trees."""
+"""What the tree models share: where a cut between two values lies, and evaluating complete binary trees."""
+
+from collections.abc import Sequence
+from functools import reduce
+from operator import iand
 
 import numpy as np
 
+# The masks of so many rows stay in the processor's cache.
+MASKED_TOGETHER = 384
+
 
 def midpoint(below: np.ndarray, above: np.ndarray) -> np.ndarray:
     """The threshold between two neighbouring values, however close. Values up to it go left.
@@ -13,21 +20,45 @@ def midpoint(below: np.ndarray, above: np.ndarray) -> np.ndarray:
     return np.where(middle < above, middle, below)
 
 
-def descend(features: np.ndarray, node: np.ndarray, feature_at: np.ndarray, threshold_at: np.ndarray) -> np.ndarray:
-    """Move each row of `features` one level down. The root is node 1, and node n has children 2n and 2n + 1."""
-    values = features.ravel().take(np.arange(0, features.size, features.shape[1]) + feature_at.take(node))
-    return node + node + (values > threshold_at.take(node))
+class LeafSums:
+    """Sums of leaf values over complete binary trees, found without descending them (Lucchese et al., SIGIR 2015).
 
+    The arrays have a row per tree. The root is node 1, node n has children 2n and 2n + 1, and a value above the
+    threshold goes right. Each leaf that can be reached gets a bit. For every stretch between two thresholds of a
+    feature, a mask tells the leaves that such values allow, and a row's masks have one bit per tree in common.
+    """
 
-def sum_of_leaves(
-    features: np.ndarray, feature_at: np.ndarray, threshold_at: np.ndarray, leaves: np.ndarray
-) -> np.ndarray:
-    """For each row, the sum over complete binary trees (one per row of the last three arrays) of its leaf value."""
-    width = leaves.shape[1]
-    result = np.zeros(len(features))
-    for tree_features, tree_thresholds, tree_leaves in zip(feature_at.astype(np.intp), threshold_at, leaves):
-        node = np.ones(len(features), np.intp)
+    def __init__(self, feature_at: np.ndarray, threshold_at: np.ndarray, leaves: np.ndarray, features: int):
+        (trees, width), unbounded = leaves.shape, np.full((len(leaves), features), np.inf)
+        tree, node, low, high = np.arange(trees), np.ones(trees, np.intp), -unbounded, unbounded
         for _ in range(width.bit_length() - 1):
-            node = descend(features, node, tree_features, tree_thresholds)
-        result += tree_leaves.take(node - width)
-    return result
+            cut, threshold = np.arange(features) == feature_at[tree, node, None], threshold_at[tree, node, None]
+            low = np.vstack([low, np.where(cut, np.maximum(low, threshold), low)])
+            high = np.vstack([np.where(cut, np.minimum(high, threshold), high), high])
+            children = np.tile(tree, 2), np.append(2 * node, 2 * node + 1), low, high
+            reached = (low < high).all(axis=1)
+            tree, node, low, high = (part[reached] for part in children)
+
+        # A word of 64 bits belongs to one tree. Its 65th value, 0, counts where the tree's leaf is in another word.
+        order, counts = np.argsort(tree, kind="stable"), np.bincount(tree)
+        words = -(-counts // 64)
+        bit = np.arange(len(tree)) + np.repeat(64 * (np.cumsum(words) - words) - (np.cumsum(counts) - counts), counts)
+        self._values, self._cuts, self._masks = np.zeros((words.sum(), 65)), [], []
+        self._values[bit // 64, bit % 64] = leaves[tree, node - width][order]
+        for above, up_to in zip(low[order].T, high[order].T):
+            cuts = np.unique(up_to[up_to < np.inf])
+            toggles = np.zeros((len(cuts) + 2, words.sum()), np.uint64)
+            for stretch in (np.searchsorted(cuts, above, "right"), np.searchsorted(cuts, up_to) + 1):
+                np.bitwise_xor.at(toggles, (stretch, bit // 64), 1 << (bit % 64).astype(np.uint64))
+            self._cuts.append(cuts)
+            self._masks.append(np.bitwise_xor.accumulate(toggles))
+
+    def __call__(self, columns: Sequence[np.ndarray]) -> np.ndarray:
+        """The sum for each row, given a column per feature."""
+        stretches = np.array([np.searchsorted(*feature) for feature in zip(self._cuts, columns)])
+        firsts, sums = np.arange(0, self._values.size, 65), []
+        for rows in np.split(stretches, range(MASKED_TOGETHER, stretches.shape[1], MASKED_TOGETHER), axis=1):
+            allowed = reduce(iand, (masks.take(own, axis=0) for masks, own in zip(self._masks, rows)))
+            allowed -= 1
+            sums.append(self._values.take(np.bitwise_count(allowed) + firsts).sum(axis=1))
+        return np.concatenate(sums)
