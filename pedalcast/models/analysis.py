@@ -117,13 +117,12 @@ class Analysis:
     @cached_property
     def scored(self) -> DataFrame:
         """The rows with their isolation `score`, stored by column so that the passes for the threshold read no other."""
-        z = self.scaling.z_names
-        return store(self.scaling.apply(spread(self.rows)).withColumn("score", self.forest.score(z)).drop(*z))
+        return store(self._with_score())
 
     @cached_property
     def threshold(self) -> float:
         """The score above which lies the anomalous share of the rows."""
-        return exact_quantiles(self.scored, ["score"], [1 - self.anomaly_share])["score"][0] or 1.0
+        return self._threshold_of(self.scored)
 
     def clustered(self) -> DataFrame:
         """The rows with their `cluster_label`."""
@@ -137,15 +136,26 @@ class Analysis:
         """The rows with their `score` and `anomaly_flag`."""
         return self.scored.withColumn("anomaly_flag", anomaly_flag(self.threshold))
 
-    def model(self) -> AnalysisModel:
-        """All the models, fitted side by side."""
-        fits = [lambda: self.clusters, lambda: self.projection, lambda: self.threshold]
+    def model(self, keep_scored: bool = False) -> AnalysisModel:
+        """All the models, fitted side by side. Only the scores are stored, unless `scored` is to be used afterwards."""
+
+        def fit_threshold() -> float:
+            return self.threshold if keep_scored else self._threshold_of(store(self._with_score().select("score")))
+
+        fits = [lambda: self.clusters, lambda: self.projection, fit_threshold]
         clusters, projection, threshold = run_together(self.rows.sparkSession, fits)
         return AnalysisModel(self.scaling, clusters, projection, self.forest, threshold)
 
     def labelled(self) -> DataFrame:
         """The rows with `cluster_label`, `pca1`, `pca2` and `anomaly_flag`."""
-        return self.model().label(self.scored).drop("score")
+        return self.model(keep_scored=True).label(self.scored).drop("score")
+
+    def _with_score(self) -> DataFrame:
+        z = self.scaling.z_names
+        return self.scaling.apply(spread(self.rows)).withColumn("score", self.forest.score(z)).drop(*z)
+
+    def _threshold_of(self, scores: DataFrame) -> float:
+        return exact_quantiles(scores, ["score"], [1 - self.anomaly_share])["score"][0] or 1.0
 
     def _with_columns(self, columns: dict[str, Column]) -> DataFrame:
         return self.scaling.apply(self.rows).withColumns(columns).drop(*self.scaling.z_names)

@@ -109,7 +109,7 @@ def analyze_discovered_features(
 
     def store_labels() -> DataFrame:
         analysis = Analysis(rows, ["amount", *plain])
-        labelled = analysis.model().label(analysis.scored)
+        labelled = analysis.model(keep_scored=True).label(analysis.scored)
         return outputs.discovered_analyzed.write(labelled.select(*DAILY_KEY, "amount", *LABELS))
 
     return run_together(spark, [store_profile, store_labels])[-1]
