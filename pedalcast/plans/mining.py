@@ -148,7 +148,7 @@ def top_anomalies(spark: SparkSession, data_dir: str, window: Period = STUDY_WIN
 
 def pca_scatter_sample(spark: SparkSession, data_dir: str, window: Period = STUDY_WINDOW) -> DataFrame:
     """A weighted sample of the analyzed rows that is small enough to plot and keeps rare groups visible."""
-    labelled = materialize(current_analysis(spark, data_dir, window).labelled())
+    labelled = current_analysis(spark, data_dir, window).labelled()
     identity = [*DAILY_KEY, "amount", *MEASURES]
     group = ["cluster_label", "anomaly_flag"]
     sample = stratified_sample(labelled, PLOTTED_PER_GROUP, group, identity)
