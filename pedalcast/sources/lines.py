@@ -11,7 +11,6 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from pedalcast.functions.parsing import NUMBER, computed_once, parse_value, split_quoted
@@ -44,7 +43,7 @@ def read_lines(spark: SparkSession, folder: str | list[str], pattern: str) -> Da
     )
 
 
-def read_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+def read_files(reader: DataFrameReader, path: str | list[str]) -> DataFrame:
     """A row per file with its `file_name`, `file_path` and `content`, or for a large one only its `large_path`."""
     files = reader.format("binaryFile").schema(BINARY_FILE).load(path)
     names, is_small = ["_metadata.file_name", "_metadata.file_path"], F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
@@ -54,6 +53,11 @@ def read_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
     return small.coalesce(task_count(files.sparkSession, per_core=4)).unionByName(large, allowMissingColumns=True)
 
 
+def read_listed_files(listed: DataFrame) -> DataFrame:
+    """`read_files` of each `path` in a table."""
+    return read_files(listed.sparkSession.read, _as_patterns(listed.select("path")))
+
+
 def non_empty(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("raw_line") != "")
 
@@ -120,9 +124,8 @@ def parse_files(
     usable = _usable_headers(headers.where(F.isnull("large_path")), "file_path", required)
     columns = StructType([*schema, *_other_columns(usable, schema.names)])
     records = parse_whole_files(files.where(F.isnull("large_path")), columns, split, required)
-    if large := headers.select("large_path").dropna().collect():
-        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for (path,) in large]
-        lines = store(read_lines(files.sparkSession, paths, "*"))
+    if large := _as_patterns(headers.select("large_path").dropna()):
+        lines = store(read_lines(files.sparkSession, large, "*"))
         by_lines = parse_by_header(lines, schema, split, required, keep_others=True).drop("line_id")
         records = records.unionByName(by_lines, allowMissingColumns=True)
     others = sorted({*records.columns} - {*schema.names, "file_name"})
@@ -157,6 +160,11 @@ def numbers_where_possible(records: DataFrame, names: Sequence[str]) -> DataFram
     return records.withColumns({name: parse_value(texts[name], DoubleType()) for name in numeric})
 
 
+def _as_patterns(paths: DataFrame) -> list[str]:
+    """A column of paths as patterns for Spark's readers, each of which matches only its own file."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for (path,) in paths.collect()]
+
+
 def _has_all(required: Sequence[str]) -> Column:
     return F.size(F.array_except(F.lit(list(required)).cast("array<string>"), "names")) == 0
 

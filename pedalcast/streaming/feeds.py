@@ -12,8 +12,9 @@ from pyspark.sql.types import StringType
 
 from pedalcast.operators.cleaning import nans_to_nulls
 from pedalcast.schemas import DELIVERED_COUNTS, DELIVERED_SITE_WEATHER, LINES, schema
+from pedalcast.session import task_count
 from pedalcast.sources.count_files import parse_count_lines, unreadable_files
-from pedalcast.sources.lines import non_empty, read_files
+from pedalcast.sources.lines import BINARY_FILE, non_empty
 from pedalcast.sources.weather_files import usual_site_weather
 
 
@@ -64,8 +65,11 @@ class Feed:
         return self.of_lines(spark)
 
     def of_small_files(self, spark: SparkSession) -> DataFrame:
-        """`of_files` for many files that are mostly small. CSV files come whole, as from `read_files`."""
-        return read_files(self._reader(spark), self.path) if self._is_csv else self.of_files(spark)
+        """`of_files` for many small files. A CSV file is only a `file_name` and `path`, for `read_listed_files`."""
+        if not self._is_csv:
+            return self.of_files(spark)
+        files = self._reader(spark).format("binaryFile").schema(BINARY_FILE).load(self.path)
+        return files.select("_metadata.file_name", "path").coalesce(task_count(spark))
 
     @property
     def line_order(self) -> list[str]:

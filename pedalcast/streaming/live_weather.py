@@ -9,7 +9,7 @@ from pyspark.sql.types import LongType, StringType
 from pedalcast.functions.file_names import SITE_WEATHER_FILES, file_matches
 from pedalcast.notices import warn_about
 from pedalcast.schemas import SITE_WEATHER, schema
-from pedalcast.sources.lines import ORIGIN, parse_by_header, split_at_semicolons
+from pedalcast.sources.lines import ORIGIN, parse_by_header, read_listed_files, split_at_semicolons
 from pedalcast.sources.weather_files import (
     DELIVERED_GRID_WEATHER,
     files_without_site,
@@ -45,6 +45,6 @@ def site_weather(lines: DataFrame) -> Deliveries:
 
     def parse(batch: DataFrame) -> DataFrame:
         warn_about(files_without_site(batch), "Left out weather files whose name holds no site id")
-        return with_site_from_file(site_weather_records(batch))
+        return with_site_from_file(site_weather_records(read_listed_files(batch) if "path" in batch.columns else batch))
 
     return Deliveries(lines.where(file_matches(SITE_WEATHER_FILES)), parse, STACKED_SITE_WEATHER, "time")

@@ -14,3 +14,8 @@ def test_arriving_rows_leave_the_stored_files_alone_until_a_month_has_too_many(s
     first, second, third = map(deliver, (1, 2, 3))
     assert set(first.inputFiles()) < set(second.inputFiles()) and len(third.inputFiles()) == 1
     assert rows_of(second, "temperature") == [(1,), (2,)] and rows_of(third, "temperature") == [(1,), (2,), (3,)]
+
+
+def test_a_batch_without_any_site_file_adds_nothing(spark, tmp_path):
+    (tmp_path / "other.csv").write_text("time\n2024-05-01T08:00\n")
+    assert jobs.stream_site_weather(spark, Feed(f"{tmp_path}/*.csv")).isEmpty()
