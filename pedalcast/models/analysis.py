@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pedalcast.functions.labels import ANOMALY, NORMAL
 from pedalcast.models.isolation import ROWS_PER_TREE, TREES, IsolationForest
 from pedalcast.models.kmeans import Clusters
+from pedalcast.models.moments import Moments
 from pedalcast.models.pca import Projection
 from pedalcast.models.scaling import Scaling, all_finite
 from pedalcast.notices import warn_about
@@ -86,11 +87,10 @@ class Analysis:
         features = features or ["amount", *require_measures(rows)]
         identity = [*(name for name in DAILY_KEY if name in rows.columns), *features]
         self._lot = F.xxhash64(F.lit(SEED), *identity)
-        infinite = rows.where(~all_finite(features)).select(identity)
-        self.scaling, _ = run_together(
-            rows.sparkSession,
-            [lambda: Scaling.fit(rows, features), lambda: warn_about(infinite, "Left rows with infinities unlabelled")],
-        )
+        self._moments = Moments.measure(rows, features)
+        self.scaling = Scaling.fit(self._moments, features)
+        if self._moments.left_out:
+            warn_about(rows.where(~all_finite(features)).select(identity), "Left rows with infinities unlabelled")
 
     @cached_property
     def sample(self) -> np.ndarray:
@@ -108,7 +108,7 @@ class Analysis:
 
     @cached_property
     def projection(self) -> Projection:
-        return Projection.fit(self.scaling.vectors(self.rows), len(self.scaling.columns))
+        return Projection.fit(self._moments, self.scaling.scale)
 
     @cached_property
     def forest(self) -> IsolationForest:
@@ -142,9 +142,8 @@ class Analysis:
         def fit_threshold() -> float:
             return self.threshold if keep_scored else self._threshold_of(store(self._with_score().select("score")))
 
-        fits = [lambda: self.clusters, lambda: self.projection, fit_threshold]
-        clusters, projection, threshold = run_together(self.rows.sparkSession, fits)
-        return AnalysisModel(self.scaling, clusters, projection, self.forest, threshold)
+        clusters, threshold = run_together(self.rows.sparkSession, [lambda: self.clusters, fit_threshold])
+        return AnalysisModel(self.scaling, clusters, self.projection, self.forest, threshold)
 
     def labelled(self) -> DataFrame:
         """The rows with `cluster_label`, `pca1`, `pca2` and `anomaly_flag`."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pedalcast.functions.parsing import computed_once
 from pedalcast.models.bootstrap import uniform
-from pedalcast.models.packed import each_row, map_rows, pack, unpack
+from pedalcast.models.packed import each_row, pack, unpack
 from pedalcast.models.vectors import sql_double, sum_of_partials, to_matrix, to_vectors
 from pedalcast.operators.sampling import SEED
 from pedalcast.session import cached
@@ -86,8 +86,12 @@ def _pack_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sum_over_blocks(blocks: DataFrame, summarise: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    partials = map_rows(blocks.select("z"), lambda row: [(summarise(unpack(row.z)).ravel(),)], "partial array<double>")
-    return sum_of_partials(partials)
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(summarise(unpack(block.z)) for block in each_row(batches))
+        if np.ndim(total):
+            yield pa.record_batch({"partial": to_vectors(total.reshape(1, -1))})
+
+    return sum_of_partials(blocks.select("z").mapInArrow(add_up, "partial array<double>"))
 
 
 def _draw_candidates(blocks: DataFrame, earlier: np.ndarray, draw: int) -> np.ndarray:
@@ -151,12 +155,20 @@ def _lloyd(solutions: np.ndarray, cluster_sums: Callable[[np.ndarray], np.ndarra
 def _cluster_sums(points: np.ndarray, weights: np.ndarray, solutions: np.ndarray) -> np.ndarray:
     """For each solution and centre: the weight, summed squared norm and coordinate sums of its points."""
     terms = np.column_stack([np.ones(len(points)), np.einsum("ij,ij->i", points, points), points]) * weights[:, None]
-    sums = []
+    sums, columns = [], np.ascontiguousarray(points.T)
     for centres in solutions:
-        nearest = ((centres**2).sum(axis=1)[:, None] - 2 * centres @ points.T).argmin(axis=0)
-        sums.append((nearest == np.arange(len(centres))[:, None]).astype(float) @ terms)
+        sums.append(_first_least((centres**2).sum(axis=1)[:, None] - 2 * centres @ columns).astype(float) @ terms)
     return np.array(sums)
 
 
+def _first_least(distances: np.ndarray) -> np.ndarray:
+    """Marks what `argmin` would find in each column, but by whole rows, which is far quicker when they are few."""
+    marks, unclaimed = distances == distances.min(axis=0), np.ones(distances.shape[1], bool)
+    for row in marks:
+        row &= unclaimed
+        unclaimed ^= row
+    return marks
+
+
 def _in_order(centres: np.ndarray) -> np.ndarray:
     return centres[np.lexsort(centres.T[::-1])]

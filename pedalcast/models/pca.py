@@ -8,7 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalcast.models.vectors import sql_double, sum_over_rows
+from pedalcast.models.moments import Moments
+from pedalcast.models.vectors import sql_double
 
 COMPONENTS = 2
 
@@ -21,10 +22,9 @@ class Projection:
     explained_pct: np.ndarray
 
     @classmethod
-    def fit(cls, vectors: DataFrame, width: int, components: int = COMPONENTS) -> "Projection":
-        """The leading components of centred `vectors` of `width` features."""
-        sums = sum_over_rows(vectors, lambda batch: batch.T @ batch)
-        scatter = sums.reshape(width, width) if len(sums) else np.zeros((width, width))
+    def fit(cls, moments: Moments, scale: np.ndarray, components: int = COMPONENTS) -> "Projection":
+        """The leading components of the features with these `moments`, each divided by its `scale`."""
+        scatter = moments.scatter / scale / scale[:, None]
         variances, directions = np.linalg.eigh(scatter)
         loadings = directions.T[::-1][:components]
         signs = np.sign(np.take_along_axis(loadings, np.abs(loadings).argmax(axis=1, keepdims=True), axis=1))

@@ -7,11 +7,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pedalcast.models.moments import LARGEST_FEATURE, Moments
 from pedalcast.models.vectors import sql_double
 
-# Beyond this a sum of squares can overflow, so a value is as good as infinite.
-LARGEST_FEATURE = 1e100
-
 
 def all_finite(columns: Sequence[str]) -> Column:
     return F.expr(" AND ".join(f"abs(double({name})) < {LARGEST_FEATURE}D" for name in columns))
@@ -36,16 +34,9 @@ class Scaling:
     row_count: int
 
     @classmethod
-    def fit(cls, rows: DataFrame, columns: Sequence[str]) -> "Scaling":
-        finite = rows.where(all_finite(columns))
-        fitted = finite.agg(F.count("*").alias("row_count"), *scaling_aggregates(columns)).first()
-        mean = np.array([fitted[f"mean_{name}"] or 0.0 for name in columns])
-        scale = np.array([fitted[f"scale_{name}"] or 1.0 for name in columns])
-        if (np.abs(mean) > 1e6 * scale).any():
-            # A running variance loses digits to a large mean, such as that of serial numbers. One around it does not.
-            centred = (F.stddev_pop(F.col(name) - float(centre)) for name, centre in zip(columns, mean))
-            scale = np.array([deviation or 1.0 for deviation in finite.agg(*centred).first()])
-        return cls(list(columns), mean, scale, fitted.row_count)
+    def fit(cls, moments: Moments, columns: Sequence[str]) -> "Scaling":
+        deviation = np.sqrt(moments.scatter.diagonal() / (moments.rows or 1))
+        return cls(list(columns), moments.mean, np.where(deviation > 0, deviation, 1.0), moments.rows)
 
     @property
     def z_names(self) -> list[str]:

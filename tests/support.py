@@ -7,6 +7,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -42,6 +43,18 @@ def table(spark: SparkSession, rows: Iterable[tuple | dict], schema: StructType
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count of how many of them all actions have read."""
+    read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), read
+
+
 def line_rows(files: Mapping[str, list[str]]) -> list[tuple]:
     flat = [(name, line) for name, content in files.items() for line in content]
     return [(number, name, line) for number, (name, line) in enumerate(flat, start=1)]
