@@ -164,14 +164,17 @@ def publish_profile(outputs: Outputs, clean: DataFrame) -> DataFrame:
 def publish_analysis(outputs: Outputs) -> DataFrame:
     """From stored gold, replace the profile and the analyzed table. Neither waits for the other."""
     clean = clean_rows(outputs.gold.read())
-    writes = [lambda: publish_profile(outputs, clean), lambda: publish_analyzed(outputs, clean)]
+    writes = [lambda: publish_profile(outputs, clean), lambda: publish_analyzed(outputs, clean, gathered=True)]
     return run_together(outputs.spark, writes)[-1]
 
 
-def publish_analyzed(outputs: Outputs, clean: DataFrame) -> DataFrame:
-    """Replace the analyzed table with the given clean rows and their labels, and log what the models found."""
+def publish_analyzed(outputs: Outputs, clean: DataFrame, gathered: bool = False) -> DataFrame:
+    """Replace the analyzed table with the given clean rows and their labels, and log what the models found.
+
+    Rows that are `gathered` by month, as those of stored gold are, stay so while they are labelled and need no shuffle.
+    """
     analysis = Analysis(clean.withColumn("is_weekend", is_weekend("date")))
-    analyzed = outputs.analyzed.write(analysis.labelled())
+    analyzed = outputs.analyzed.write(analysis.labelled(), gathered)
 
     log.info("The two components capture %.1f%% of the variance", analysis.projection.explained_pct.sum())
     labelled = analyzed.dropna(subset="cluster_label")

@@ -154,6 +154,16 @@ class DatedTable(ParquetTable):
         super().__init__(folder)
         self._dated_by, self._monthly, self._column = dated_by, grain == "month", f"stored_{grain}"
 
+    def write(self, rows: DataFrame, gathered: bool = False) -> DataFrame:
+        """Replace the table with `rows` and return it as read back.
+
+        Rows that are `gathered` by partition already, such as those read from another dated table, are not shuffled.
+        """
+        version = self._next_version()
+        self._save(rows, version, gathered)
+        self._note_latest(version)
+        return self.read(rows.schema)
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that `rows` belong to."""
         day = day_of(self._dated_by)
@@ -217,8 +227,8 @@ class DatedTable(ParquetTable):
         name = year_month(self._dated_by) if self._monthly else day_of(self._dated_by).cast("string")
         return F.coalesce(name, F.lit(self.UNDATED))
 
-    def _save(self, rows: DataFrame, version: Folder) -> None:
-        self._write_partitioned(rows, version)
+    def _save(self, rows: DataFrame, version: Folder, gathered: bool = False) -> None:
+        self._write_partitioned(rows, version, gathered)
         if not self._partitions_in(version):
             # A partitioned write of no rows leaves no file from which to learn the columns.
             rows.limit(0).write.parquet((version / f"{self._column}={self.UNDATED}").path)
